@@ -4,50 +4,39 @@
 the wrong type is null, so ``"2"`` and ``2.0`` are not integers.
 """
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import ColumnOrName, column
+from tablewright.functions.columns import ColumnOrName, column, computed_once
 from tablewright.sources.formats import MICROSECOND_TIMES
 
+ROOT = "$[0]"
 
-def allow_repeated_names(spark: SparkSession) -> None:
-    """Let the last of two equal member names count; Spark otherwise calls the whole text malformed.
-
-    Spark reads this setting when a query runs, so it stays set for the session.
-    """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
+def with_parsed(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add a variant column that has the value of ``text`` at ``ROOT``; null unless it is well-formed JSON.
 
-def parse_sealed(text: ColumnOrName) -> Column:
-    """Parse ``[text, checksum of text]``, for :func:`unseal` to open.
+    Spark's parser stops after the first value and ignores whatever follows. So what is parsed is the array
+    ``[text, checksum of text]``: the checksum comes out second only if the text is exactly one value.
 
-    Spark's parser stops after the first value and ignores whatever follows. The checksum comes out as the
-    second element only if the text is exactly one value.
+    Of two members with the same name the last counts. Spark needs a setting for that and reads it when the
+    query runs, so it stays set for the session.
     """
-    text = column(text)
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
-
-
-def unseal(sealed: ColumnOrName, text: ColumnOrName) -> Column:
-    """The variant of ``text``, or null unless it is one well-formed JSON value."""
-    intact = F.try_variant_get(column(sealed), "$[1]", "bigint") == F.xxhash64(column(text))
-    return F.when(intact, member(sealed, "$[0]"))
-
-
-def member(value: ColumnOrName, path: str) -> Column:
-    """The variant at a path such as ``$.device.os``; null if there is none."""
-    return F.try_variant_get(column(value), path, "variant")
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    checksum = F.xxhash64(column(text))
+    sealed = F.concat(F.lit("["), column(text), F.lit(","), checksum.cast("string"), F.lit("]"))
+    intact = F.try_variant_get(name, "$[1]", "bigint") == checksum
+    return df.withColumn(name, computed_once(F.try_parse_json(sealed))).withColumn(name, F.when(intact, F.col(name)))
 
 
 def typed_member(value: ColumnOrName, path: str, data_type: str) -> Column:
-    """The ``string``, ``bigint`` or ``boolean`` at ``path``; null if anything else is there."""
-    has_type = F.schema_of_variant(member(value, path)) == data_type.upper()
-    return F.when(has_type, F.try_variant_get(column(value), path, data_type))
+    """The ``string``, ``bigint`` or ``boolean`` at a path such as ``$.device.os``; null for anything else."""
+    found_type = F.schema_of_variant(F.try_variant_get(column(value), path, "variant"))
+    return F.when(found_type == data_type.upper(), F.try_variant_get(column(value), path, data_type))
 
 
-def is_object(value: ColumnOrName) -> Column:
-    return F.try_variant_get(column(value), "$", "struct<>").isNotNull()
+def is_object(value: ColumnOrName, path: str) -> Column:
+    return F.try_variant_get(column(value), path, "struct<>").isNotNull()
 
 
 def to_json_with_nulls(value: ColumnOrName) -> Column:

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import any_of, column, filled
@@ -13,9 +13,13 @@ from tablewright.functions.dates import clock_time, day_of, month_of
 from tablewright.functions.numbers import summable
 from tablewright.session import concurrently
 from tablewright.sources.tables import StoredTable
+from tablewright.workspace import scratch_folder
 
 Period = tuple[datetime, datetime]
 
+_ALL_TIME = (datetime.min, datetime.max)
+_INSTANT = timedelta(microseconds=1)
+
 
 @dataclass
 class DailySummary:
@@ -43,6 +47,28 @@ class DailySummary:
         steps = [partial(step, extract, (start, end)) for step in (self._summarize, self._set_aside)]
         concurrently(self.spark, *steps)
 
+    def catch_up(self, entries: DataFrame) -> None:
+        """Load whatever has arrived in ``entries`` since the last load, one calendar month at a time.
+
+        The extracts are cut in one pass, so that no increment has to scan the whole table. Only the rows that
+        are bound for quarantine keep all their columns in them.
+        """
+        needed = {self.key, self.time, self.arrival, self.amount, *self.by}
+        slim = {name: F.when(F.isnull(self.time), column(name)) for name in entries.columns if name not in needed}
+        pending = entries.where(self._arrived_in(_subtract(_ALL_TIME, self.loaded_periods()))).withColumns(slim)
+        extracts, latest = StoredTable(self.spark, scratch_folder(self.spark), "_month"), Observation()
+        observed = pending.observe(latest, F.max(self.arrival).cast("string").alias("arrival"))
+        extracts.replace(observed.withColumn("_month", month_of(self.arrival)))
+
+        months = sorted(extracts.partitions())
+        if not months:
+            self.load(entries, datetime.min, datetime.min)
+            return
+        # The last month may still be running, so it counts as loaded only up to its latest arrival.
+        ends = [*map(datetime.fromisoformat, months[1:]), datetime.fromisoformat(latest.get["arrival"]) + _INSTANT]
+        for month, end in zip(months, ends):
+            self.load(extracts.read([month]).drop("_month"), datetime.fromisoformat(month), end)
+
     def read(self) -> DataFrame:
         return self._summary().read().drop("month")
 
@@ -60,7 +86,8 @@ class DailySummary:
 
     def _summarize(self, extract: DataFrame, period: Period) -> None:
         table = self._summary()
-        if not (missing := _subtract(period, _periods_of(table))):
+        missing = _subtract(period, _periods_of(table))
+        if table.exists and not missing:
             return
         entries = extract.where(self._arrived_in(missing) & filled(self.time)).select(
             self.key,
@@ -83,7 +110,8 @@ class DailySummary:
 
     def _set_aside(self, extract: DataFrame, period: Period) -> None:
         table = self._quarantine()
-        if missing := _subtract(period, _periods_of(table)):
+        missing = _subtract(period, _periods_of(table))
+        if missing or not table.exists:
             undated = extract.where(self._arrived_in(missing) & column(self.time).isNull())
             table.append(undated.distinct(), _note(table, missing))
 

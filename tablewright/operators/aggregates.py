@@ -2,41 +2,66 @@
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, column, filled, named, record, sort_key
-from tablewright.functions.numbers import quotient
+from tablewright.functions.numbers import or_zero, quotient
 from tablewright.operators.ordered import SLICE, SlicedWindow, group_sum, running_sum
+from tablewright.operators.sets import one_row
+from tablewright.operators.skew import reusable
 
 
-def subtotals(df: DataFrame, dimensions: Sequence[str], aggregates: Mapping[str, Column], cube: bool = False):
-    """``ROLLUP`` or ``CUBE``, with a ``level_id`` that tells a subtotal's nulls from real ones.
+def subtotals(
+    df: DataFrame,
+    dimensions: Sequence[str],
+    sums: Mapping[str, ColumnOrName],
+    cube: bool = False,
+    distinct: str | None = None,
+) -> DataFrame:
+    """The ``sums`` by ``ROLLUP`` or ``CUBE``, with a ``level_id`` that tells a subtotal's nulls from real ones.
+
+    As in standard SQL, and unlike in Spark, the grand total is present even if there are no rows. If
+    ``distinct`` names an integer column, ``distinct_count`` is the exact number of its values in each group.
 
-    As in standard SQL, and unlike in Spark, the grand total is present even if there are no rows. It is
-    seeded with one row of nulls, so the aggregates must ignore nulls: count a column rather than ``*``.
+    Spark copies every row once per level, so the rows are first totalled at the finest level. Values to be
+    counted are packed into bit sets of 64, which can be merged from level to level like sums.
     """
-    seed = df.sparkSession.range(1, numPartitions=1).select(F.lit(False).alias("_real"))
-    rows = df.withColumn("_real", F.lit(True)).unionByName(seed, allowMissingColumns=True)
-    grouped = rows.cube(*dimensions) if cube else rows.rollup(*dimensions)
-    totals = grouped.agg(F.grouping_id().alias("level_id"), F.max("_real").alias("_real"), *named(aggregates))
-    is_grand_total = F.col("level_id") == 2 ** len(dimensions) - 1
-    return totals.where(F.col("_real") | is_grand_total).select("level_id", *dimensions, *aggregates)
+    member = column(distinct).cast("long") if distinct else F.lit(None).cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), member.bitwiseAND(63).cast("int"))
+    rows = df.select(*dimensions, F.shiftright(member, 6).alias("_word"), bit.alias("_bits"), *named(sums))
+    added = [F.sum(name).alias(name) for name in sums]
+    merged = [*added, F.bit_or("_bits").alias("_bits")]
+
+    sizes = range(len(dimensions) + 1)
+    if cube:
+        levels = [subset for size in sizes for subset in combinations(dimensions, size)]
+    else:
+        levels = [dimensions[:size] for size in sizes]
+    grand_total = one_row(df.sparkSession).select(F.lit(2 ** len(dimensions) - 1).alias("level_id"))
+    counted = [or_zero(F.sum(F.bit_count("_bits"))).alias("distinct_count")] if distinct else []
+    return (
+        rows.groupBy("_word", *dimensions)
+        .agg(*merged)
+        .groupingSets([["_word", *level] for level in levels], "_word", *dimensions)
+        .agg(F.grouping_id().alias("level_id"), *merged)
+        .unionByName(grand_total, allowMissingColumns=True)
+        .groupBy("level_id", *dimensions)
+        .agg(*added, *counted)
+    )
 
 
-def exact_percentiles(
-    df: DataFrame, by: Sequence[str], value: str, percents: Sequence[int], sample_from: DataFrame | None = None
-) -> DataFrame:
+def exact_percentiles(df: DataFrame, by: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
     """``value_count``, a linearly interpolated ``p<percent>`` for each percent, and the ``most_common`` value.
 
     ``value`` is a decimal, and the percentiles have two more places, which makes them exact. Spark's own
     ``percentile`` and ``mode`` hold all of a group's values in one task. Here the values are counted, and a
     running sum of the counts shows which of them sit at the wanted positions.
     """
-    values = df.where(filled(value))
-    window = SlicedWindow.fit(values if sample_from is None else sample_from, by, [value])
-    counts = values.groupBy(*by, value).agg(F.count("*").alias("_count"))
+    counts = reusable(df.where(filled(value)).groupBy(*by, value).agg(F.count("*").alias("_count")))
+    window = SlicedWindow.fit(counts, by, [value])
     spans = window.scan(counts, _upto=running_sum("_count"), _size=group_sum("_count"))
     stored = df.schema[value].dataType
 
@@ -55,25 +80,20 @@ def exact_percentiles(
 
 
 def group_concat(
-    df: DataFrame,
-    by: Sequence[str],
-    value: ColumnOrName,
-    order: Sequence[str],
-    separator: str = ",",
-    sample_from: DataFrame | None = None,
+    df: DataFrame, by: Sequence[str], value: ColumnOrName, order: Sequence[str], separator: str = ","
 ) -> DataFrame:
     """Each group's non-null values in order as one string, ``joined``, and their ``value_count``.
 
-    ``joined`` is null for a group without values. A heavy group is sorted and joined slice by slice, so that
-    only its finished text ever comes together.
+    ``joined`` is null for a group without values. ``order`` must tell different rows apart; copies count once.
+    A heavy group is sorted and joined slice by slice, so that only its finished text ever comes together.
     """
 
     def joined(text: Column, position: Column) -> Column:
         pieces = F.sort_array(F.collect_list(F.when(text.isNotNull(), record(position=position, text=text))))
         return F.when(F.count(text) > 0, F.array_join(pieces["text"], separator)).alias("joined")
 
-    window = SlicedWindow.fit(df if sample_from is None else sample_from, by, order)
-    texts = window.assign(df).withColumn("_text", column(value))
+    window = SlicedWindow.fit(df, by, order)
+    texts = window.distinct(df).withColumn("_text", column(value))
     slices = texts.groupBy(*window.slice_keys).agg(
         F.count("_text").alias("value_count"), joined(F.col("_text"), sort_key(order))
     )

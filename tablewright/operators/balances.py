@@ -10,6 +10,7 @@ from tablewright.functions.columns import column, filled, named
 from tablewright.functions.dates import day_of, duration, month_of, period_number
 from tablewright.functions.numbers import add_present, exact_sum, or_zero, summable
 from tablewright.operators.ordered import (
+    SLICE,
     SlicedWindow,
     following,
     last_present,
@@ -23,50 +24,45 @@ from tablewright.workspace import materialize
 _ENTERS, _LEAVES, _READS = range(3)
 
 
-def running_totals(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], amount: str, sample_from: DataFrame | None = None
-) -> DataFrame:
-    """Add each row's ``entry_no`` in its group, the ``running_total`` from 0 and the ``previous_amount``."""
-    window = SlicedWindow.fit(df if sample_from is None else sample_from, by, order)
-    return window.scan(
-        df,
+def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], amount: str) -> DataFrame:
+    """Add each row's ``entry_no`` in its group, the ``running_total`` from 0 and the ``previous_amount``.
+
+    ``order`` must tell different rows apart; copies of a row count once.
+    """
+    window = SlicedWindow.fit(df, by, order)
+    totals = window.scan(
+        window.distinct(df),
         entry_no=running_count(),
         running_total=running_sum(summable(or_zero(amount))),
         previous_amount=previous(amount),
     )
+    return totals.drop(SLICE)
 
 
 def trailing_totals(
-    df: DataFrame,
-    by: Sequence[str],
-    time: str,
-    amount: str,
-    length: timedelta,
-    tiebreak: str,
-    sample_from: DataFrame | None = None,
+    df: DataFrame, by: Sequence[str], time: str, row_id: str, amount: str, length: timedelta
 ) -> DataFrame:
     """Add ``trailing_count``, ``trailing_total`` and ``trailing_max`` over the group's rows that are at or
-    before the row's ``time`` and less than ``length`` earlier. Rows without a time are left out.
+    before the row's ``time`` and less than ``length`` earlier.
+
+    Rows count once per ``row_id``, and not at all without a time.
 
     A sliding ``RANGE`` frame is recomputed for every row, which is quadratic in a busy group. Here time is cut
     into blocks of ``length``. A row's period holds the amounts that have entered since its block began, and
     those that will leave before its block ends: one forward and one backward running total.
     """
     role = F.col("_role")
-
-    def in_roles(rows: DataFrame) -> DataFrame:
-        at = F.when(role == _LEAVES, column(time) + duration(length)).otherwise(column(time))
-        return (
-            rows.where(filled(time))
-            .withColumn("_role", F.explode(F.lit([_ENTERS, _LEAVES, _READS])))
-            .withColumn("_at", at)
-            .withColumn("_block", period_number("_at", length))
-        )
-
+    at = F.when(role == _LEAVES, column(time) + duration(length)).otherwise(column(time))
+    in_roles = (
+        df.where(filled(time))
+        .withColumn("_role", F.explode(F.lit([_ENTERS, _LEAVES, _READS])))
+        .withColumn("_at", at)
+        .withColumn("_block", period_number("_at", length))
+    )
     entered, leaving = (F.when(role == wanted, column(amount)) for wanted in (_ENTERS, _LEAVES))
-    sample = in_roles(df if sample_from is None else sample_from)
-    scanned = SlicedWindow.fit(sample, [*by, "_block"], ["_at", "_role", tiebreak]).scan(
-        in_roles(df),
+    window = SlicedWindow.fit(in_roles, [*by, "_block"], ["_at", "_role", row_id])
+    scanned = window.scan(
+        window.distinct(in_roles),
         _new_count=running_count(role == _ENTERS),
         _new_total=running_sum(summable(entered)),
         _new_max=running_max(entered),
@@ -141,15 +137,8 @@ def monthly_balances(df: DataFrame, months: DataFrame, by: Sequence[str], time:
     )
 
 
-def settle_in_order(
-    df: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    entry_id: str,
-    amount: str,
-    sample_from: DataFrame | None = None,
-) -> DataFrame:
-    """Settle each group's debits against its credits first in, first out.
+def settle_in_order(df: DataFrame, by: Sequence[str], time: str, row_id: str, amount: str) -> DataFrame:
+    """Settle each group's debits against its credits first in, first out. Rows count once per ``row_id``.
 
     Returns ``credit_id``, ``debit_id`` and the amount ``allocated``; what stays open has one id null.
 
@@ -158,17 +147,17 @@ def settle_in_order(
     """
     value = column(amount)
     is_credit = value > 0
-    in_time = SlicedWindow.fit(df if sample_from is None else sample_from, by, order)
+    in_time = SlicedWindow.fit(df, by, [time, row_id])
     laid_out = in_time.scan(
-        df.where(value != 0),
+        in_time.distinct(df.where(value != 0)),
         _credited=running_sum(summable(F.when(is_credit, value))),
         _debited=running_sum(summable(F.when(~is_credit, -value))),
     )
     ends = laid_out.select(
         *by,
         F.when(is_credit, F.col("_credited")).otherwise(F.col("_debited")).alias("_end"),
-        F.when(is_credit, column(entry_id)).alias("_credit"),
-        F.when(~is_credit, column(entry_id)).alias("_debit"),
+        F.when(is_credit, column(row_id)).alias("_credit"),
+        F.when(~is_credit, column(row_id)).alias("_debit"),
     )
 
     # Walking down from the far end, the credit and the debit seen last are the ones that cover the next stretch.

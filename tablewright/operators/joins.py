@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, all_of, column, filled
 from tablewright.operators.search import Cuts
-from tablewright.operators.skew import hot_keys, is_small, key_hash
+from tablewright.operators.skew import hot_keys, is_small, key_hash, will_broadcast
 
 _BAND_CELLS = 1024
 
@@ -31,7 +31,8 @@ def lookup(
     ``sample_from``, if given: a table that is cheaper to compute than ``df`` and has a like spread of keys.
     """
     keys = list(on)
-    heavy = {} if is_small(other) or is_small(df) else hot_keys(df if sample_from is None else sample_from, on)
+    needs_no_care = is_small(other) or is_small(df) or will_broadcast(other)
+    heavy = {} if needs_no_care else hot_keys(df if sample_from is None else sample_from, on)
     if heavy:
         salts = _salt_count(on, heavy)
         # The input partition spreads even identical rows, and unlike a random number survives a task retry.

@@ -9,6 +9,7 @@ task, so they are broadcast. Groups of ordinary size are not cut, and results do
     window.scan(postings, balance=running_sum("amount"), before=previous("amount"))
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -27,14 +28,29 @@ _BEFORE_HERE = (Window.unboundedPreceding, -1)
 _EVERYWHERE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+@dataclass(frozen=True)
+class _Direction:
+    """Aggregates that pick a value from either end of a slice, as a scan in one direction meets them."""
+
+    position: Column
+    reverse: bool
+
+    def first(self, value: Column) -> Column:
+        return replace(self, reverse=not self.reverse).last(value)
+
+    def last(self, value: Column) -> Column:
+        """The last value that is not null."""
+        return (F.min_by if self.reverse else F.max_by)(value, F.when(value.isNotNull(), self.position))
+
+
 @dataclass(frozen=True)
 class Measure:
     """A window function, split so that it can be computed slice by slice."""
 
     within: Callable[[WindowSpec], Column]
     """Its value over the ordered rows of one slice."""
-    summary: Callable[[Column], Column]
-    """The aggregate that stands for a whole slice, given the rows' sort key."""
+    summary: Callable[[_Direction], Column]
+    """The aggregate that stands for a whole slice."""
     carry: Callable[[Column, WindowSpec], Column]
     """What a slice takes from the ordered summaries of its group."""
     merge: Callable[[Column, Column], Column]
@@ -68,7 +84,7 @@ def last_present(value: ColumnOrName) -> Measure:
     value = column(value)
     return Measure(
         within=lambda rows: F.last(value, True).over(rows.rowsBetween(*_UP_TO_HERE)),
-        summary=lambda position: F.max_by(value, F.when(value.isNotNull(), position)),
+        summary=lambda direction: direction.last(value),
         carry=lambda summary, slices: F.last(summary, True).over(slices.rowsBetween(*_BEFORE_HERE)),
         merge=F.coalesce,
     )
@@ -76,12 +92,12 @@ def last_present(value: ColumnOrName) -> Measure:
 
 def previous(value: ColumnOrName) -> Measure:
     """The value in the row before; null in the group's first row."""
-    return _neighbour(F.lag, F.max_by, value)
+    return _neighbour(F.lag, _Direction.last, value)
 
 
 def following(value: ColumnOrName) -> Measure:
     """The value in the row after; null in the group's last row."""
-    return _neighbour(F.lead, F.min_by, value)
+    return _neighbour(F.lead, _Direction.first, value)
 
 
 def group_sum(value: ColumnOrName) -> Measure:
@@ -109,7 +125,7 @@ def _neighbour(shift: Callable, at_edge: Callable, value: ColumnOrName) -> Measu
     boxed = record(value=value)
     return Measure(
         within=lambda rows: shift(boxed).over(rows),
-        summary=lambda position: at_edge(boxed, position),
+        summary=lambda direction: at_edge(direction, boxed),
         carry=lambda summary, slices: shift(summary).over(slices),
         merge=F.coalesce,
         finish=lambda box: box["value"],
@@ -133,7 +149,7 @@ class SlicedWindow:
         """Choose the cuts from a sample of ``df``.
 
         The window gives right answers on any table with these columns, so fit it on the cheapest one with a
-        like spread of rows: before a ``distinct``, for example. An empty ``by`` orders the whole table.
+        like spread of rows. An empty ``by`` orders the whole table.
         """
         if by and is_small(df):
             return cls(by, order)
@@ -141,7 +157,7 @@ class SlicedWindow:
         group = F.col("point.group")
         rank = F.row_number().over(Window.partitionBy(group).orderBy("point"))
         points = sample.select("point", rank.alias("rank")).where(F.col("rank") % SAMPLES_PER_SHARE == 0)
-        return cls(by, order, Cuts.collect(points, F.collect_set("point")))
+        return cls(by, order, Cuts.collect(points, F.collect_list("point")))
 
     @property
     def is_cut(self) -> bool:
@@ -156,7 +172,21 @@ class SlicedWindow:
         """Add the ``SLICE`` column if anything is cut. Successive scans of the result share one shuffle."""
         if not self.is_cut or SLICE in df.columns:
             return df
-        return self.cuts.locate(df, _point(self.by, self.order), SLICE)
+        point = _point(self.by, self.order).cast(self.cuts.data_type)
+        return self.cuts.locate(df, point, SLICE)
+
+    def distinct(self, df: DataFrame) -> DataFrame:
+        """:meth:`assign`, keeping one of each set of rows that tie in group and order, which must be copies.
+
+        Copies end up side by side in the sort that a scan needs anyway, so this saves the shuffle that
+        ``df.distinct()`` would take. Only if the sample showed more copies of one row than a slice should hold
+        are they merged beforehand.
+        """
+        if self.is_cut and self.cuts.has_repeats:
+            return self.assign(df.distinct())
+        rows = Window.partitionBy(*self.slice_keys).orderBy(*map(column, self.order))
+        is_first = F.rank().over(rows) == F.row_number().over(rows)
+        return self.assign(df).withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
     def scan(self, df: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
@@ -174,11 +204,12 @@ class SlicedWindow:
 
     def _carries(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """One row per slice of a heavy group, so at most two per cut."""
-        heavy_groups = {cut["group"] for cut in self.cuts.values}
+        heavy_groups = {json.loads(cut)["group"] for cut in self.cuts.texts}
+        position = sort_key(self.order)
         summaries = (
             rows.where(key_hash(self.by).isin(heavy_groups))
             .groupBy(*self.slice_keys)
-            .agg(*named({name: m.summary(sort_key(self.order)) for name, m in measures.items()}))
+            .agg(*(m.summary(_Direction(position, m.reverse)).alias(name) for name, m in measures.items()))
         )
         carries = {
             f"_carry_{name}": m.carry(column(name), _window(self.by, [SLICE], m)) for name, m in measures.items()

@@ -1,19 +1,16 @@
-"""Getting to know undocumented tables: profiles, duplicates, dependencies, foreign keys and text search."""
+"""Getting to know undocumented tables: profiles, duplicates and text search."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations, permutations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tablewright.functions.columns import any_of, column, record
 from tablewright.functions.dates import day_of
-from tablewright.functions.numbers import or_zero, ratio
+from tablewright.functions.numbers import or_zero
 from tablewright.functions.text import contains_ignoring_case
-from tablewright.operators.sets import union_all
-
-_MASK_BITS = 63
+from tablewright.operators.sets import one_row, union_all
 
 
 def profile(df: DataFrame) -> DataFrame:
@@ -37,7 +34,7 @@ def profile(df: DataFrame) -> DataFrame:
     counts = cells.groupBy(position, *slots.values()).count()
     has_value = any_of(F.col(slot).isNotNull() for slot in slots.values())
     return (
-        counts.unionByName(_one_row(df.sparkSession).select(every_position), allowMissingColumns=True)
+        counts.unionByName(one_row(df.sparkSession).select(every_position), allowMissingColumns=True)
         .groupBy(position)
         .agg(
             F.get(F.lit(df.columns), position).alias("column_name"),
@@ -92,7 +89,7 @@ def search_text(tables: Mapping[str, DataFrame], text: str) -> DataFrame:
         ]
         parts.append(df.select(label, F.inline(F.array(*hits))).where(F.col("hit").isNotNull()))
         listed = F.explode(F.lit(names)).alias("column_name")
-        parts.append(_one_row(df.sparkSession).select(label, listed, F.lit(None).cast("string").alias("hit")))
+        parts.append(one_row(df.sparkSession).select(label, listed, F.lit(None).cast("string").alias("hit")))
     if not parts:
         raise ValueError("none of the tables has a string column")
     return (
@@ -102,77 +99,3 @@ def search_text(tables: Mapping[str, DataFrame], text: str) -> DataFrame:
         .groupBy("table_name", "column_name")
         .agg(F.sum("rows").alias("hit_rows"), F.count("hit").alias("distinct_hits"), F.min("hit").alias("first_hit"))
     )
-
-
-def dependencies(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """How nearly each column determines each other one. Null is a value like any other.
-
-    Per ``determinant`` and ``dependent``: ``group_count``, ``conflicting_groups``, ``rows_to_remove`` for the
-    dependency to hold, and ``is_dependency``. The values of a pair are counted once for both directions.
-    """
-    texts = [column(name).cast("string").alias(f"value{index}") for index, name in enumerate(names)]
-    positions = range(len(names))
-
-    def direction(determinant: Column | str, dependent: Column | str, **values: str) -> Column:
-        return record(determinant=determinant, dependent=dependent, **values)
-
-    pairs = [direction(F.lit(a), F.lit(b), left=f"value{a}", right=f"value{b}") for a, b in combinations(positions, 2)]
-    counts = df.select(*texts).select(F.inline(F.array(*pairs))).groupBy("determinant", "dependent", "left", "right").count()
-    both_ways = F.array(direction("determinant", "dependent", value="left"), direction("dependent", "determinant", value="right"))
-    groups = (
-        counts.select(F.inline(both_ways), "count")
-        .groupBy("determinant", "dependent", "value")
-        .agg((F.sum("count") - F.max("count")).alias("excess"))
-    )
-    listed = F.inline(F.array(*(direction(F.lit(a), F.lit(b)) for a, b in permutations(positions, 2))))
-    return (
-        groups.unionByName(_one_row(df.sparkSession).select(listed), allowMissingColumns=True)
-        .groupBy("determinant", "dependent")
-        .agg(
-            F.count("excess").alias("group_count"),
-            F.count_if(F.col("excess") > 0).alias("conflicting_groups"),
-            or_zero(F.sum("excess")).alias("rows_to_remove"),
-        )
-        .withColumns({side: F.get(F.lit(list(names)), F.col(side)) for side in ("determinant", "dependent")})
-        .withColumn("is_dependency", F.col("conflicting_groups") == 0)
-    )
-
-
-def inclusions(tables: Mapping[str, DataFrame], children: Sequence[str], parents: Sequence[str]) -> DataFrame:
-    """How far the distinct values of each child ``table.column`` are contained in each parent's.
-
-    Instead of one join per pair, every value gets a bit mask of the columns it occurs in. That takes one scan
-    per table and one shuffle, and all pairs are then read off the counts of the masks.
-    """
-    bits = {name: 1 << index for index, name in enumerate(dict.fromkeys([*children, *parents]))}
-    if len(bits) > _MASK_BITS:
-        raise ValueError(f"at most {_MASK_BITS} columns can be compared in one call")
-    cells: dict[str, list[Column]] = {}
-    for name, bit in bits.items():
-        table, column_name = name.split(".", 1)
-        cells.setdefault(table, []).append(record(value=column_name, mask=F.lit(bit).cast("long")))
-    values = union_all(tables[table].select(F.inline(F.array(*own))) for table, own in cells.items())
-    masks = values.dropna().groupBy("value").agg(F.bit_or("mask").alias("mask")).groupBy("mask").count()
-
-    def values_in(*names: str) -> Column:
-        wanted = sum({bits[name] for name in names})
-        return or_zero(F.sum(F.when(F.col("mask").bitwiseAND(wanted) == wanted, F.col("count"))))
-
-    pairs = [
-        record(
-            child_column=F.lit(child),
-            parent_column=F.lit(parent),
-            child_values=values_in(child),
-            parent_values=values_in(parent),
-            shared_values=values_in(child, parent),
-        )
-        for child in children
-        for parent in parents
-    ]
-    shares = {"containment": ratio("shared_values", "child_values"), "coverage": ratio("shared_values", "parent_values")}
-    return masks.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs")).withColumns(shares)
-
-
-def _one_row(spark: SparkSession) -> DataFrame:
-    """A row to list a report's headings from, so that they appear even if there is no data under them."""
-    return spark.range(1, numPartitions=1)

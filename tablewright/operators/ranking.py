@@ -107,13 +107,13 @@ def page(df: DataFrame, order: Sequence[ColumnOrName], offset: int, size: int) -
     return head.select(row_no.alias("row_no"), "*").where(F.col("row_no") > offset)
 
 
-def bookmarks(df: DataFrame, keys: Sequence[str], size: int, sample_from: DataFrame | None = None) -> DataFrame:
-    """Cut the table, sorted by ``keys`` ascending with nulls last, into pages.
+def bookmarks(df: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Cut the distinct ``keys`` of a table, sorted ascending with nulls last, into pages.
 
     Returns ``page_no``, ``row_count`` and each page's ``first_<key>`` and ``last_<key>``.
     """
-    window = SlicedWindow.fit(df if sample_from is None else sample_from, [], _nulls_last(keys))
-    numbered = window.scan(df.select(*keys), _row=running_count(), _more=following(F.lit(True)))
+    window = SlicedWindow.fit(df, [], _nulls_last(keys))
+    numbered = window.scan(window.distinct(df.select(*keys)), _row=running_count(), _more=following(F.lit(True)))
     index = F.col("_row") - 1
     ends = {"first": index % size == 0, "last": (index % size == size - 1) | F.col("_more").isNull()}
     marks = {f"{end}_{key}": F.max(F.when(there, column(key))) for end, there in ends.items() for key in keys}
@@ -125,7 +125,10 @@ def bookmarks(df: DataFrame, keys: Sequence[str], size: int, sample_from: DataFr
 
 
 def page_after(df: DataFrame, bookmark: Mapping[str, Column], size: int) -> DataFrame:
-    """The page that follows a bookmark's last key values, at the same cost however deep it lies."""
+    """The distinct rows of the page that follows a bookmark's key values, however deep it lies.
+
+    Every input partition is trimmed to one page before the shuffle.
+    """
     keys = list(bookmark)
 
     def first_differs_at(index: int) -> Column:
@@ -134,7 +137,10 @@ def page_after(df: DataFrame, bookmark: Mapping[str, Column], size: int) -> Data
         return same_so_far & ((value > mark) | (value.isNull() & mark.isNotNull()))
 
     later = df.where(any_of(first_differs_at(index) for index in range(len(keys))))
-    return later.orderBy(*(column(key).asc_nulls_last() for key in keys)).limit(size)
+    order = [column(key).asc_nulls_last() for key in keys]
+    place = F.dense_rank().over(Window.partitionBy("_part").orderBy(*order))
+    heads = later.withColumn("_part", F.spark_partition_id()).withColumn("_place", place).where(F.col("_place") <= size)
+    return heads.select(*df.columns).distinct().orderBy(*order).limit(size)
 
 
 def _nulls_last(keys: Sequence[str]) -> list[Column]:

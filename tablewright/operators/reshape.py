@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tablewright.errors import TooManyColumnsError
 from tablewright.functions.columns import column, computed_once, named
-from tablewright.functions.json_values import allow_repeated_names, is_object, parse_sealed, typed_member, unseal
+from tablewright.functions.json_values import ROOT, is_object, typed_member, with_parsed
 from tablewright.functions.text import literal_pattern
 
 JsonFields = Mapping[str, tuple[str, str]]
-"""Column names mapped to a JSON path and a type: ``string``, ``bigint`` or ``boolean``."""
+"""Column names mapped to a member, such as ``device.os``, and its type: ``string``, ``bigint`` or ``boolean``."""
 
 
 def pivot(
@@ -93,23 +93,19 @@ def split_rows(df: DataFrame, text: str, separator: str) -> DataFrame:
 def json_columns(df: DataFrame, text: str, fields: JsonFields) -> DataFrame:
     """Replace JSON text by typed columns and ``is_object``, which is false for malformed text."""
     others = [name for name in df.columns if name != text]
-    return _parsed(df, text).select(
-        *others, F.when(column(text).isNotNull(), is_object("_json")).alias("is_object"), *_extract("_json", fields)
-    )
+    verdict = F.when(column(text).isNotNull(), is_object("_json", ROOT)).alias("is_object")
+    return with_parsed(df, text, "_json").select(*others, verdict, *_extract("_json", ROOT, fields))
 
 
-def json_array_rows(df: DataFrame, text: str, path: str, fields: JsonFields) -> DataFrame:
-    """Replace JSON text by one row per element of the array at ``path``: ``element_no`` and typed columns."""
+def json_array_rows(df: DataFrame, text: str, member: str, fields: JsonFields) -> DataFrame:
+    """Replace JSON text by one row per element of an array ``member``: ``element_no`` and typed columns."""
     others = [name for name in df.columns if name != text]
-    array = F.try_variant_get("_json", path, "array<variant>")
-    elements = _parsed(df, text).select(*others, F.posexplode(array).alias("_at", "_element"))
-    return elements.select(*others, (F.col("_at") + 1).cast("long").alias("element_no"), *_extract("_element", fields))
+    array = F.try_variant_get("_json", f"{ROOT}.{member}", "array<variant>")
+    candidates = df.where(column(text).contains("["))
+    elements = with_parsed(candidates, text, "_json").select(*others, F.posexplode(array).alias("_at", "_element"))
+    element_no = (F.col("_at") + 1).cast("long").alias("element_no")
+    return elements.select(*others, element_no, *_extract("_element", "$", fields))
 
 
-def _parsed(df: DataFrame, text: str) -> DataFrame:
-    allow_repeated_names(df.sparkSession)
-    return df.withColumn("_sealed", computed_once(parse_sealed(text))).withColumn("_json", unseal("_sealed", text))
-
-
-def _extract(source: str, fields: JsonFields) -> list[Column]:
-    return [typed_member(source, path, data_type).alias(name) for name, (path, data_type) in fields.items()]
+def _extract(source: str, root: str, fields: JsonFields) -> list[Column]:
+    return [typed_member(source, f"{root}.{member}", kind).alias(name) for name, (member, kind) in fields.items()]

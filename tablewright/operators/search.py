@@ -1,63 +1,62 @@
-"""Locating each row in a sorted array, by a binary search that runs in generated code."""
+"""Locating each row among sorted values, by a binary search that runs in generated code."""
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
 
 from tablewright.functions.columns import computed_once
 from tablewright.functions.json_values import to_json_with_nulls
 from tablewright.sources.formats import MICROSECOND_TIMES
 
 
-def count_leading(
-    df: DataFrame, name: str, array: Column, max_size: int, holds: Callable[[Column], Column]
-) -> DataFrame:
-    """Add ``name``: for how many leading elements of ``array`` the condition ``holds`` is true.
+def binary_search(df: DataFrame, name: str, size: int, passes: Callable[[Column, int], Column]) -> DataFrame:
+    """Add ``name``: how many of at most ``size`` sorted values each row has passed.
 
-    The condition must not turn true again once it has been false.
+    ``passes(found, step)`` says whether a row that has passed ``found`` values also passes ``step`` more. It must
+    not be true beyond the last value.
     """
     found = F.col(name)
     df = df.withColumn(name, F.lit(0))
-    for power in reversed(range(max_size.bit_length())):
-        further = found + (1 << power)
-        reaches = (further <= F.size(array)) & holds(F.get(array, further - 1))
-        df = df.withColumn(name, F.when(reaches, further).otherwise(found))
+    for power in reversed(range(size.bit_length())):
+        df = df.withColumn(name, F.when(passes(found, 1 << power), found + (1 << power)).otherwise(found))
     return df.withColumn(name, computed_once(found))
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """A short list of values that divides a range into cells.
+    """A short sorted list of values that divides a range into cells.
 
-    It travels as JSON text, which keeps Python's types and time zone out of the way, and enters a plan as a
-    single literal, so that every task and every retry sees the same cuts.
+    The values are held as JSON texts, which keeps Python's types and time zone out of the way. They enter a plan
+    as literals, so every task and every retry sees the same cuts.
     """
 
-    text: str
-    array_type: DataType
+    texts: tuple[str, ...]
+    data_type: DataType
 
     @classmethod
     def collect(cls, df: DataFrame, aggregate: Column) -> "Cuts":
         """The cuts that an aggregate over ``df`` yields as an array of bounded length."""
-        found = df.agg(aggregate.alias("cuts"))
-        (text,) = found.select(to_json_with_nulls("cuts")).first()
-        return cls(text or "[]", found.schema["cuts"].dataType)
-
-    @cached_property
-    def values(self) -> list:
-        """The cuts as JSON shows them, in no particular order."""
-        return json.loads(self.text)
+        found = df.agg(F.sort_array(aggregate).alias("cuts"))
+        (bracketed,) = found.select(F.transform("cuts", lambda cut: to_json_with_nulls(F.array(cut)))).first()
+        return cls(tuple(text[1:-1] for text in bracketed or ()), found.schema["cuts"].dataType.toNullable().elementType)
 
     def __len__(self) -> int:
-        return len(self.values)
+        return len(self.texts)
+
+    @property
+    def has_repeats(self) -> bool:
+        return len(set(self.texts)) < len(self)
 
     def locate(self, df: DataFrame, value: Column, name: str) -> DataFrame:
         """Add ``name``: the cell of ``value``, which is the number of cuts at or below it."""
-        cuts = F.sort_array(F.from_json(F.lit(self.text), self.array_type, MICROSECOND_TIMES))
-        probed = df.withColumn("_probe", value)
-        return count_leading(probed, name, cuts, len(self), lambda cut: cut <= F.col("_probe")).drop("_probe")
+
+        def passes(found: Column, step: int) -> Column:
+            # A step lists only the cuts that it can land on, so that the plan holds each cut once.
+            reachable = f"[{','.join(self.texts[step - 1 :: 2 * step])}]"
+            cuts = F.from_json(F.lit(reachable), ArrayType(self.data_type), MICROSECOND_TIMES)
+            return F.get(cuts, F.shiftright(found, step.bit_length())) <= F.col("_probe")
+
+        return binary_search(df.withColumn("_probe", value), name, len(self), passes).drop("_probe")

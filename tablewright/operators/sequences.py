@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column, filled
 from tablewright.functions.dates import day_of, duration, period_number, week_of
 from tablewright.functions.numbers import exact_sum, or_zero, quotient, ratio
 from tablewright.operators.ordered import SlicedWindow, previous
+from tablewright.operators.skew import reusable
 
 
 def day_runs(df: DataFrame, by: Sequence[str], time: str) -> DataFrame:
@@ -44,9 +45,10 @@ def missing_ranges(df: DataFrame, number: str) -> DataFrame:
     words = numbers.groupBy("base").agg(
         F.expr("bit_or(shiftleft(1L, CAST(number & 63 AS INT)))").alias("bits"), F.max("number").alias("highest")
     )
-    linked = SlicedWindow.fit(numbers, [], ["base"]).scan(words, carried=previous("highest"))
+    words = reusable(words)
+    linked = SlicedWindow.fit(words, [], ["base"]).scan(words, carried=previous("highest"))
 
-    def numbers_in(bits: str):
+    def numbers_in(bits: str) -> Column:
         return F.expr(f"transform(filter(sequence(0, 63), bit -> getbit({bits}, bit) = 1), bit -> base + bit)")
 
     # Runs of numbers begin and end in turn, so the end before a word's nth beginning is its (n-1)th end.

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column, record
@@ -23,6 +23,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A row to list a report's headings from, so that they appear even if there is no data under them."""
+    return spark.range(1, numPartitions=1)
+
+
 def set_operations(left: DataFrame, right: DataFrame, operations: Sequence[str] = tuple(COPIES)) -> DataFrame:
     """The results of any of the operations in ``COPIES``, as ``operation``, the row, and its ``copies``.
 

@@ -29,6 +29,12 @@ def is_small(df: DataFrame) -> bool:
     return input_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def will_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's own size check lets it broadcast ``df``, given the columns that are read."""
+    estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def reusable(df: DataFrame) -> DataFrame:
     """``df`` in a form that is cheap to read several times."""
     return df if is_small(df) else materialize(df)

@@ -1,6 +1,7 @@
 """Joins in time: to the version in force at a moment, and to the periods that cover it."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,94 +10,76 @@ from tablewright.functions.columns import column, computed_once, filled, named
 from tablewright.functions.numbers import or_zero, summable
 from tablewright.operators.intervals import boundaries
 from tablewright.operators.ordered import Measure, SlicedWindow, last_present, running_sum
-from tablewright.operators.search import count_leading
+from tablewright.operators.search import binary_search
 from tablewright.operators.skew import is_small
 
 _MAX_BROADCAST_VERSIONS = 250_000
+# Spark generates no code for very wide rows, and would then copy a key's versions into each of its rows.
+_MAX_SEARCH_COLUMNS = 50
 
 
-def asof_join(
-    df: DataFrame,
-    versions: DataFrame,
-    by: Sequence[str],
-    time: str,
-    since: str,
-    tiebreak: str,
-    sample_from: DataFrame | None = None,
-) -> DataFrame:
-    """Add to each row the version of its key with the latest ``since`` at or before its ``time``.
+class Timing(NamedTuple):
+    """The columns that place a table's rows in time. Rows with the same ``row_id`` are copies and count once."""
+
+    time: str
+    row_id: str
+
+
+def asof_join(df: DataFrame, versions: DataFrame, by: Sequence[str], at: Timing, since: Timing) -> DataFrame:
+    """Add to each row the version of its key that has been in force ``since`` the latest time ``at`` or before its own.
 
-    Among equals the greatest ``tiebreak`` wins, and a null ``since`` means "from the beginning". All columns
-    of ``versions`` but ``by`` and ``since`` are added; they are null if there is no such version or the row's
-    key or time is null.
+    Among versions of the same time the greatest id wins, and one without a time is in force from the beginning.
+    All columns of ``versions`` but the key and time are added. They are null if there is no such version, or if
+    the row's key or time is null.
 
-    A short list of versions is broadcast and searched, which leaves ``df`` where it is. A long one is sorted
-    in with the rows. In neither case does a row meet more than a few of its key's versions.
+    A short list of versions is broadcast and searched, so the rows are not sorted. A long one is sorted in with
+    the rows. In neither case is a row compared with more than a few of its key's versions.
     """
-    carried = [name for name in versions.columns if name not in (*by, since)]
+    carried = [name for name in versions.columns if name not in (*by, since.time)]
     changes = versions.where(filled(*by)).select(
-        *by, *named({"_time": since, "_tie": tiebreak, "_version": F.struct(*carried)})
+        *by, *named({"_time": since.time, "_change_id": since.row_id, "_version": F.struct(*carried)})
     )
-    if is_small(changes) and (count := changes.count()) <= _MAX_BROADCAST_VERSIONS:
-        joined = _search_versions(df, changes, by, time, count)
+    searchable = is_small(changes) and len(df.columns) <= _MAX_SEARCH_COLUMNS
+    if searchable and (count := changes.count()) <= _MAX_BROADCAST_VERSIONS:
+        joined = _search_versions(df.distinct(), changes, by, at.time, count)
     else:
-        joined = _sweep(df, changes, by, time, sample_from, _found=last_present("_version"))
-    found = F.when(column(time).isNotNull(), F.col("_found"))
+        joined = _sweep(df, changes, by, at, _found=last_present("_version"))
+    found = F.when(filled(at.time), F.col("_found"))
     return joined.select(*df.columns, *(found[name].alias(name) for name in carried))
 
 
 def covering_totals(
-    df: DataFrame,
-    periods: DataFrame,
-    by: Sequence[str],
-    time: str,
-    start: str,
-    end: str,
-    amount: str,
-    sample_from: DataFrame | None = None,
+    df: DataFrame, periods: DataFrame, by: Sequence[str], at: Timing, start: Timing, end: str, amount: str
 ) -> DataFrame:
-    """Add ``covering_count`` and ``covering_total`` over the key's periods with ``start <= time < end``.
+    """Add ``covering_count`` and ``covering_total`` over the key's periods with ``start <= at < end``.
 
     A null ``end`` never comes. Rows are not paired with periods: a period adds its amount when it starts and
     takes it back when it ends, and each row reads the running sums.
     """
-    steps = boundaries(periods.where(filled(*by)), start, end)
+    steps = boundaries(periods.where(filled(*by)), start.time, end)
     change = F.when(F.col("step") > 0, column(amount)).otherwise(-column(amount))
-    changes = steps.select(
-        *by, *named({"_time": "at", "_tie": F.xxhash64(*periods.columns), "_step": "step", "_change": change})
-    )
-    sums = {"_count": running_sum("_step"), "_total": running_sum(summable("_change"))}
-    swept = _sweep(df, changes, by, time, sample_from, **sums)
+    changes = steps.select(*by, *named({"_time": "at", "_change_id": start.row_id, "_step": "step", "_by": change}))
+    swept = _sweep(df, changes, by, at, _count=running_sum("_step"), _total=running_sum(summable("_by")))
     totals = {"covering_count": or_zero("_count"), "covering_total": or_zero("_total")}
     return swept.select(*df.columns, *named(totals))
 
 
 def _search_versions(df: DataFrame, changes: DataFrame, by: Sequence[str], time: str, count: int) -> DataFrame:
-    history = F.sort_array(F.collect_list(F.struct("_time", "_tie", "_version")))
-    histories = changes.groupBy(*by).agg(history["_time"].alias("_times"), history["_version"].alias("_versions"))
-
-    def in_force(since: Column) -> Column:
-        return since.isNull() | (since <= column(time))
+    history = F.sort_array(F.collect_list(F.struct("_time", "_change_id", "_version"))).alias("_history")
+    histories = changes.groupBy(*by).agg(history).select(*by, "_history._time", "_history._version")
 
-    joined = df.join(F.broadcast(histories), list(by), "left")
-    located = count_leading(joined, "_earlier", F.col("_times"), count, in_force)
-    return located.select(*df.columns, computed_once(F.get("_versions", F.col("_earlier") - 1)).alias("_found"))
+    def in_force(found: Column, step: int) -> Column:
+        since = F.get("_time", found + step - 1)
+        return (found + step <= F.array_size("_time")) & (since.isNull() | (since <= column(time)))
 
+    located = binary_search(df.join(F.broadcast(histories), list(by), "left"), "_earlier", count, in_force)
+    return located.select(*df.columns, computed_once(F.get("_version", F.col("_earlier") - 1)).alias("_found"))
 
-def _sweep(
-    df: DataFrame,
-    changes: DataFrame,
-    by: Sequence[str],
-    time: str,
-    sample_from: DataFrame | None,
-    **measures: Measure,
-) -> DataFrame:
-    """Scan rows and changes together in time order, changes first at equal times, and keep the rows."""
-
-    def timeline(rows: DataFrame) -> DataFrame:
-        marked = rows.withColumns({"_time": column(time), "_row": F.xxhash64(*rows.columns)})
-        return marked.unionByName(changes, allowMissingColumns=True)
 
-    # Changes have a null _row and so sort first. Among rows the hash lets a crowded moment be cut.
-    window = SlicedWindow.fit(timeline(df if sample_from is None else sample_from), by, ["_time", "_row", "_tie"])
-    return window.scan(timeline(df), **measures).where(F.col("_row").isNotNull())
+def _sweep(df: DataFrame, changes: DataFrame, by: Sequence[str], at: Timing, **measures: Measure) -> DataFrame:
+    """Scan rows and changes together in time order, and keep the rows."""
+    rows = df.withColumns({"_time": column(at.time), "_row_id": column(at.row_id)})
+    timeline = rows.unionByName(changes, allowMissingColumns=True)
+    # Changes have no _row_id, which puts them before the rows of the same time.
+    window = SlicedWindow.fit(timeline, by, ["_time", "_row_id", "_change_id"])
+    return window.scan(window.distinct(timeline), **measures).where(filled("_row_id"))

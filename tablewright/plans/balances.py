@@ -1,11 +1,12 @@
 """An account's postings in time order: balances, statements, settlement and activity."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import day_of, month_of
+from tablewright.functions.numbers import exact_sum, or_zero
 from tablewright.operators.aggregates import group_concat
 from tablewright.operators.balances import (
     daily_balances,
@@ -27,26 +28,29 @@ __all__ = [
     "date_spine_balances",
     "monthly_statements",
     "fifo_allocation",
+    "aged_open_debits",
+    "overdraft_periods",
     "activity_islands",
     "group_concat_references",
     "merge_intervals",
     "peak_concurrent_holds",
 ]
 
+# The columns of the ageing report, and the age in days from which a debit belongs to each.
+AGE_BANDS = {"days_0_30": 0, "days_31_60": 31, "days_61_90": 61, "days_over_90": 91}
+
 
 def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting with its position in the account, the account's total so far and the amount before it."""
     rows = booked_deliveries(spark, data_dir, "amount")
-    totals = running_totals(rows.distinct(), ["account_id"], POSTING_ORDER, "amount", sample_from=rows)
+    totals = running_totals(rows, ["account_id"], POSTING_ORDER, "amount")
     return totals.select("posting_id", "account_id", "entry_no", "amount", "running_total", "previous_amount")
 
 
 def moving_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting with the count, total and greatest amount of its account over the trailing 168 hours."""
     rows = booked_deliveries(spark, data_dir, "amount")
-    totals = trailing_totals(
-        rows.distinct(), ["account_id"], "posted_at", "amount", timedelta(days=7), "posting_id", sample_from=rows
-    )
+    totals = trailing_totals(rows, ["account_id"], "posted_at", "posting_id", "amount", timedelta(days=7))
     figures = {f"trailing_{figure}": f"week_{figure}" for figure in ("count", "total", "max")}
     return totals.drop("amount").withColumnsRenamed(figures)
 
@@ -83,7 +87,45 @@ def monthly_statements(spark: SparkSession, data_dir: str, output: str | None =
 def fifo_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's debits settled against its credits first in, first out, and what stays open."""
     rows = booked_deliveries(spark, data_dir, "amount")
-    return settle_in_order(rows.distinct(), ["account_id"], POSTING_ORDER, "posting_id", "amount", sample_from=rows)
+    return settle_in_order(rows, ["account_id"], "posted_at", "posting_id", "amount")
+
+
+def aged_open_debits(spark: SparkSession, data_dir: str, as_of: date = date(2024, 3, 31)) -> DataFrame:
+    """What each account still owes at the end of a day, after first-in-first-out settlement, by age in days.
+
+    Credits settle the oldest debits first, so totalling the debits per age band is enough; nothing is sorted.
+    """
+    amount, age = F.col("amount"), F.datediff(F.lit(as_of), day_of("posted_at"))
+    postings = booked_deliveries(spark, data_dir, "amount").where(age >= 0).distinct()
+    # For each band, what is left of the debits of at least its age once all credits are set against them.
+    owed = [F.greatest(-exact_sum(F.when((amount > 0) | (age >= days), amount)), F.lit(0)) for days in AGE_BANDS.values()]
+    bands = [(this - older).alias(name) for name, this, older in zip(AGE_BANDS, owed, [*owed[1:], 0])]
+    return postings.groupBy("account_id").agg(owed[0].alias("open_total"), *bands).where(F.col("open_total") > 0)
+
+
+def overdraft_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days that an account ended further in debt than its credit limit, if any, allows.
+
+    ``cleared_on`` is the first day that ended within the limit again, null while the overdraft lasts.
+    """
+    postings = booked_deliveries(spark, data_dir, "amount").distinct()
+    days = postings.groupBy("account_id", day_of("posted_at").alias("day")).agg(exact_sum("amount").alias("total"))
+    limits = load(spark, data_dir, "accounts").select("account_id", "credit_limit")
+    in_order = Window.partitionBy("account_id").orderBy("day")
+    over = F.col("balance") < -or_zero("credit_limit")
+    return (
+        days.join(limits, "account_id")
+        .withColumn("balance", or_zero(F.sum("total").over(in_order)))
+        .withColumn("spell", F.count_if(~over).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .groupBy("account_id", "spell")
+        .agg(
+            F.min(F.when(over, F.col("day"))).alias("first_day"),
+            F.min(F.when(~over, F.col("day"))).alias("cleared_on"),
+            F.min("balance").alias("lowest_balance"),
+        )
+        .where(F.col("first_day").isNotNull())
+        .drop("spell")
+    )
 
 
 def activity_islands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +136,7 @@ def activity_islands(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_concat_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's reference codes of a day as one comma-separated list, in posting order."""
     rows = booked_deliveries(spark, data_dir, "ref_code").withColumn("posting_day", day_of("posted_at"))
-    lists = group_concat(rows.distinct(), ["account_id", "posting_day"], "ref_code", POSTING_ORDER, sample_from=rows)
+    lists = group_concat(rows, ["account_id", "posting_day"], "ref_code", POSTING_ORDER)
     return lists.withColumnsRenamed({"value_count": "ref_count", "joined": "ref_list"})
 
 

@@ -7,7 +7,7 @@ from tablewright.functions.columns import filled
 from tablewright.functions.dates import day_of, known_zone, next_workday, week_of
 from tablewright.operators.changes import versions
 from tablewright.operators.joins import Dimension, band_join, lookup, matched, star_join, unmatched
-from tablewright.operators.temporal_joins import asof_join, covering_totals
+from tablewright.operators.temporal_joins import Timing, asof_join, covering_totals
 from tablewright.plans.ledger import ACCOUNT_FEED, account_branches, deliveries
 from tablewright.sources.catalog import load
 
@@ -22,6 +22,8 @@ __all__ = [
     "local_calendar",
 ]
 
+POSTING_TIME = Timing("posted_at", "posting_id")
+
 
 def star_join_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered posting with its holder, branch and cost center, as far as they are known."""
@@ -64,7 +66,7 @@ def asof_join_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting converted at the last rate that was successfully quoted for its currency by then."""
     rows = deliveries(spark, data_dir, "currency", "amount", "posted_at")
     quotes = load(spark, data_dir, "fx_rates").where(filled("rate"))
-    rated = asof_join(rows.distinct(), quotes, ["currency"], "posted_at", "quoted_at", "quote_id", sample_from=rows)
+    rated = asof_join(rows, quotes, ["currency"], POSTING_TIME, Timing("quoted_at", "quote_id"))
     converted = (F.col("amount") * F.col("rate")).cast("decimal(20,2)")
     return rated.select("posting_id", "currency", "amount", "quote_id", "rate", converted.alias("foreign_amount"))
 
@@ -74,7 +76,7 @@ def asof_join_account_state(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = deliveries(spark, data_dir, "account_id", "posted_at")
     accounts, changes = load(spark, data_dir, "accounts"), load(spark, data_dir, "account_changes")
     states = versions(accounts, changes, ACCOUNT_FEED, ["tier", "status"])
-    joined = asof_join(rows.distinct(), states, ["account_id"], "posted_at", "changed_at", "change_id", sample_from=rows)
+    joined = asof_join(rows, states, ["account_id"], POSTING_TIME, Timing("changed_at", "change_id"))
     exists = F.when(filled("account_id", "posted_at"), filled("state"))
     return joined.select(*rows.columns, "change_id", exists.alias("account_exists"), "state.*")
 
@@ -82,10 +84,8 @@ def asof_join_account_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_join_holds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many holds, and how much money, were blocking the account when each posting happened."""
     rows = deliveries(spark, data_dir, "account_id", "posted_at")
-    holds = load(spark, data_dir, "account_holds").drop("reason")
-    covered = covering_totals(
-        rows.distinct(), holds, ["account_id"], "posted_at", "starts_at", "ends_at", "amount", sample_from=rows
-    )
+    holds, starts = load(spark, data_dir, "account_holds"), Timing("starts_at", "hold_id")
+    covered = covering_totals(rows, holds, ["account_id"], POSTING_TIME, starts, "ends_at", "amount")
     return covered.withColumnsRenamed({"covering_count": "hold_count", "covering_total": "held_amount"})
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import filled
 from tablewright.functions.json_values import to_json_with_nulls
 from tablewright.functions.numbers import or_zero
+from tablewright.functions.sql_text import insert_statement
 from tablewright.operators.aggregates import group_concat
 from tablewright.operators.reconcile import reconcile
 from tablewright.operators.sampling import sample_linked
@@ -15,7 +16,7 @@ from tablewright.operators.sets import union_all
 from tablewright.operators.skew import reusable
 from tablewright.plans.ledger import deliveries
 from tablewright.session import concurrently
-from tablewright.sources.catalog import load, load_all_as_stored
+from tablewright.sources.catalog import load, load_all_as_stored, load_as_stored
 from tablewright.sources.csv_lines import CsvField, parse_lines
 from tablewright.sources.formats import FORMATS, SELF_DESCRIBING, read_files
 from tablewright.sources.tables import StoredTable
@@ -26,6 +27,7 @@ __all__ = [
     "reconcile_settlement_files",
     "file_round_trip",
     "export_nested_json",
+    "export_insert_statements",
     "sample_linked_tables",
 ]
 
@@ -119,6 +121,16 @@ def export_nested_json(spark: SparkSession, data_dir: str, output: str | None =
     return documents
 
 
+def export_insert_statements(
+    spark: SparkSession, data_dir: str, output: str | None = None, table: str = "postings"
+) -> DataFrame:
+    """Script a table as standard SQL, one INSERT per row, for loading it into another database."""
+    output = output or new_folder(spark, "export_insert_statements")
+    rows = load_as_stored(spark, data_dir, table)
+    statements = rows.select(insert_statement(table, rows.schema).alias("statement"))
+    return StoredTable(spark, f"{output}/{table}", file_format="text").replace(statements)
+
+
 def sample_linked_tables(
     spark: SparkSession, data_dir: str, output: str | None = None, fraction: float = 0.1, seed: int = 1
 ) -> DataFrame:

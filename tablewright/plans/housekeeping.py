@@ -1,6 +1,6 @@
 """Periodic upkeep of the postings: the daily summary and the archive."""
 
-from datetime import date, datetime, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,7 @@ from tablewright.maintenance.archive import Archiver
 from tablewright.maintenance.summary import DailySummary
 from tablewright.operators.sets import union_all
 from tablewright.sources.catalog import load, load_as_stored
-from tablewright.sources.tables import StoredTable
-from tablewright.workspace import new_folder, scratch_folder
+from tablewright.workspace import new_folder
 
 __all__ = ["load_postings_incrementally", "archive_old_postings"]
 
@@ -20,21 +19,13 @@ __all__ = ["load_postings_incrementally", "archive_old_postings"]
 def load_postings_incrementally(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored summary per day and account, brought up to date one month of arrivals at a time.
 
-    Months that ``output`` already has are skipped, so load a month only when all of it has arrived.
+    A later run with the same ``output`` loads only what has arrived since. Postings without a time are quarantined.
     """
     output = output or new_folder(spark, "load_postings_incrementally")
-    postings = load(spark, data_dir, "postings")
     summary = DailySummary(
         spark, output, key="posting_id", time="posted_at", arrival="received_at", by=["account_id"], amount="amount"
     )
-    # Cutting the extracts in one pass keeps each increment from scanning the whole table.
-    extracts = StoredTable(spark, scratch_folder(spark), partition_by="month")
-    extracts.replace(postings.withColumn("month", month_of("received_at")))
-    for month in sorted(extracts.partitions()):
-        start = datetime.fromisoformat(month)
-        summary.load(extracts.read([month]).drop("month"), start, (start + timedelta(days=31)).replace(day=1))
-    if not summary.loaded_periods():
-        summary.load(postings, datetime.min, datetime.min + timedelta.resolution)
+    summary.catch_up(load(spark, data_dir, "postings"))
     names = {"day": "posting_day", "entry_count": "posting_count", "last_arrival": "last_received_at"}
     return summary.read().withColumnsRenamed(names)
 

@@ -11,12 +11,12 @@ from tablewright.sources.catalog import load
 __all__ = ["split_rows", "json_columns", "json_array_rows", "clean_contacts"]
 
 ATTRIBUTE_FIELDS = {
-    "device_os": ("$.device.os", "string"),
-    "device_build": ("$.device.build", "bigint"),
-    "attempt": ("$.attempt", "bigint"),
-    "verified": ("$.verified", "boolean"),
+    "device_os": ("device.os", "string"),
+    "device_build": ("device.build", "bigint"),
+    "attempt": ("attempt", "bigint"),
+    "verified": ("verified", "boolean"),
 }
-SPLIT_FIELDS = {"code": ("$.code", "string"), "cents": ("$.cents", "bigint")}
+SPLIT_FIELDS = {"code": ("code", "string"), "cents": ("cents", "bigint")}
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +32,8 @@ def json_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_array_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The splits listed in the postings' JSON attributes, as a child table."""
-    described = deliveries(spark, data_dir, "attrs").where("contains(attrs, '[')").distinct()
-    splits = reshape.json_array_rows(described, "attrs", "$.splits", SPLIT_FIELDS)
+    postings = deliveries(spark, data_dir, "attrs").distinct()
+    splits = reshape.json_array_rows(postings, "attrs", "splits", SPLIT_FIELDS)
     return splits.withColumnRenamed("element_no", "split_no")
 
 

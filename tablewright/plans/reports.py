@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import filled
 from tablewright.functions.dates import clock_time, month_of
-from tablewright.functions.numbers import exact_sum, or_zero, ratio
+from tablewright.functions.numbers import exact_sum, or_zero, ratio, summable
 from tablewright.operators import aggregates, ranking, sets
-from tablewright.operators.joins import lookup
 from tablewright.operators.reshape import pivot, pivot_on_found_values
 from tablewright.operators.sequences import weekly_cohorts
 from tablewright.plans.ledger import POSTING_ORDER, account_branches, deliveries, spending
@@ -29,6 +28,7 @@ __all__ = [
     "top_n_per_group",
     "latest_per_key",
     "page_bookmarks",
+    "page_after_bookmark",
 ]
 
 MAIN_KINDS = ("deposit", "payment", "transfer", "refund")
@@ -38,26 +38,33 @@ CLASS_LIMITS = {"A": Decimal("0.80"), "B": Decimal("0.95")}
 def subtotals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posting totals by area, district and branch, with subtotals and a grand total.
 
-    Postings are totalled per account before the join and per branch before the rollup.
+    Postings are totalled per account before the join, so no busy account skews it.
     """
     levels = ["area", "district", "branch_id"]
     places = account_branches(spark, data_dir, load(spark, data_dir, "branches").select(*levels))
-    per_account = lookup(_posting_totals(spark, data_dir, "account_id"), places, ["account_id"])
-    sums = {"posting_count": or_zero(F.sum("posting_count")), "total": F.sum("total")}
-    per_branch = per_account.groupBy(*levels).agg(*(value.alias(name) for name, value in sums.items()))
-    return aggregates.subtotals(per_branch, levels, sums)
+    per_account = (
+        deliveries(spark, data_dir, "account_id", "amount")
+        .distinct()
+        .groupBy("account_id")
+        .agg(F.count("*").alias("postings"), exact_sum("amount").alias("total"))
+        .join(places, "account_id", "left")
+    )
+    totals = aggregates.subtotals(per_account, levels, {"posting_count": "postings", "total": "total"})
+    return totals.withColumn("posting_count", or_zero("posting_count"))
 
 
 def subtotals_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings, distinct accounts and totals for every combination of kind, channel and currency."""
     dimensions = ["kind", "channel", "currency"]
-    figures = {
-        "posting_count": or_zero(F.sum("posting_count")),
-        "account_count": F.count_distinct("account_id"),
-        "total": F.sum("total"),
-    }
-    per_account = _posting_totals(spark, data_dir, *dimensions, "account_id")
-    return aggregates.subtotals(per_account, dimensions, figures, cube=True)
+    postings = deliveries(spark, data_dir, *dimensions, "account_id", "amount").distinct()
+    sums = {"postings": F.lit(1), "total": summable("amount")}
+    return aggregates.subtotals(postings, dimensions, sums, cube=True, distinct="account_id").select(
+        "level_id",
+        *dimensions,
+        or_zero("postings").alias("posting_count"),
+        F.col("distinct_count").alias("account_count"),
+        "total",
+    )
 
 
 def pivot_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +82,8 @@ def pivot_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, 99th percentile and most common amount of each kind of posting."""
-    rows = deliveries(spark, data_dir, "kind", "amount").where(filled("amount"))
-    return aggregates.exact_percentiles(rows.distinct(), ["kind"], "amount", [25, 50, 75, 99], sample_from=rows)
+    postings = deliveries(spark, data_dir, "kind", "amount").distinct()
+    return aggregates.exact_percentiles(postings, ["kind"], "amount", [25, 50, 75, 99])
 
 
 def set_operations(spark: SparkSession, data_dir: str, first_year: int = 2023, second_year: int = 2024) -> DataFrame:
@@ -156,10 +163,13 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_bookmarks(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
     """The first and last key of every page of the postings in time order, for fetching deep pages by key."""
-    rows = deliveries(spark, data_dir, "posted_at")
-    return ranking.bookmarks(rows.distinct(), POSTING_ORDER, page_size, sample_from=rows)
+    return ranking.bookmarks(load(spark, data_dir, "postings"), POSTING_ORDER, page_size)
 
 
-def _posting_totals(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
-    postings = deliveries(spark, data_dir, *by, "amount").distinct()
-    return postings.groupBy(*by).agg(F.count("*").alias("posting_count"), exact_sum("amount").alias("total"))
+def page_after_bookmark(
+    spark: SparkSession, data_dir: str, posted_at: str | None = "2024-01-01", posting_id: int = 0, page_size: int = 100
+) -> DataFrame:
+    """The page of postings that follows a page's last key, at the same cost however deep it lies."""
+    postings = deliveries(spark, data_dir, "account_id", "posted_at", "kind", "amount")
+    bookmark = {"posted_at": F.lit(posted_at).cast("timestamp_ntz"), "posting_id": F.lit(posting_id)}
+    return ranking.page_after(postings, bookmark, page_size)

@@ -17,6 +17,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return builder.config(map={**defaults, **(conf or {})}).getOrCreate()
 

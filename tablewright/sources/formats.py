@@ -24,6 +24,7 @@ _CSV_DIALECT = {
     **MICROSECOND_TIMES,
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -29,7 +29,7 @@ class Location:
             return []
         entries = self.file_system.listStatus(self.hadoop_path)
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if "=" in name or not name.startswith(("_", ".")))
 
     def move_to(self, target: "Location") -> None:
         """Rename to a path that must not exist yet."""

@@ -12,7 +12,8 @@ never disagree. A table has one writer at a time. Nothing is deleted: see :meth:
 
 import json
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from copy import copy
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -52,8 +53,7 @@ class StoredTable:
         self.file_format = file_format
         self._root = Location(spark, path)
         self._log = self._root / "_commits"
-        commits = self._log.names()
-        self._head = _Commit(**json.loads((self._log / commits[-1]).read_text())) if commits else _Commit()
+        self._head = self._load(max((int(name.removesuffix(".json")) for name in self._log.names()), default=0))
 
     @property
     def version(self) -> int:
@@ -76,6 +76,15 @@ class StoredTable:
         """The folders that hold the current rows, for tools that read the files themselves."""
         return self._absolute(self._head.folders)
 
+    def as_of(self, version: int) -> "StoredTable":
+        """The table as it was after an earlier commit, for reading."""
+        return self._view(self._load(version))
+
+    def last_addition(self) -> "StoredTable":
+        """Just the rows that the latest commit wrote, for reading."""
+        earlier = set(self._load(self.version - 1).folders)
+        return self._view(replace(self._head, folders=[name for name in self._head.folders if name not in earlier]))
+
     def superseded(self) -> list[str]:
         """Folders of replaced rows and abandoned writes, which may be cleared while no job is running."""
         stored = {folder for write in self._root.names() for folder in self._folders_of(write)}
@@ -132,6 +141,17 @@ class StoredTable:
         touched = self.partitions_of(df) if touched is None else touched
         self.replace_partitions(combine(self.read(touched), df), touched, notes)
 
+    def _commit_file(self, version: int) -> Location:
+        return self._log / f"{version:010d}.json"
+
+    def _load(self, version: int) -> _Commit:
+        return _Commit(**json.loads(self._commit_file(version).read_text())) if version else _Commit()
+
+    def _view(self, commit: _Commit) -> "StoredTable":
+        view = copy(self)
+        view._head = commit
+        return view
+
     def _absolute(self, folders: list[str]) -> list[str]:
         return [f"{self._root.path}/{folder}" for folder in folders]
 
@@ -166,7 +186,7 @@ class StoredTable:
     def _commit(self, schema: StructType, folders: list[str], notes: Mapping | None) -> None:
         commit = _Commit(self.version + 1, schema.jsonValue(), folders, {**self.notes, **(notes or {})})
         try:
-            (self._log / f"{commit.version:010d}.json").publish_text(json.dumps(asdict(commit)))
+            self._commit_file(commit.version).publish_text(json.dumps(asdict(commit)))
         except FileExistsError as error:
             raise TableStateError(f"another writer changed {self._root.path}") from error
         self._head = commit

@@ -3,30 +3,15 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablewright.functions.columns import ColumnOrName, column
-from tablewright.functions.dates import clock_time
-from tablewright.streaming.job import StreamJob
-
-_EPOCH = "1970-01-01"
-
-
-def as_instant(time: ColumnOrName) -> Column:
-    """A UTC clock time as the ``timestamp`` that watermarks require, whatever the session's time zone."""
-    seconds = (column(time) - clock_time(_EPOCH)).cast("decimal(18,6)")
-    return F.timestamp_seconds(seconds)
-
-
-def as_clock_time(instant: ColumnOrName) -> Column:
-    """The inverse of :func:`as_instant`."""
-    return clock_time(_EPOCH) + F.unix_micros(column(instant)) * F.expr("INTERVAL 1 MICROSECOND")
-
-
-def interval_text(length: timedelta) -> str:
-    return f"{length // timedelta(milliseconds=1)} milliseconds"
+from tablewright.functions.columns import column
+from tablewright.operators.skew import will_broadcast
+from tablewright.sources.tables import StoredTable
+from tablewright.streaming.clock import event_time, interval_text
+from tablewright.streaming.job import StreamJob, batch_note, has_batch
 
 
 def first_deliveries(stream: DataFrame, key: str, arrival: str, slack: timedelta = timedelta(minutes=10)) -> DataFrame:
@@ -34,11 +19,9 @@ def first_deliveries(stream: DataFrame, key: str, arrival: str, slack: timedelta
 
     Repeats must carry the first delivery's ``arrival``. A recent repeat is then recognized by its key, and an
     older one by being behind the watermark, so repeats are dropped however late while the state stays small.
-    For a feed in no order, use ``dropDuplicates`` without a watermark, which remembers every key.
+    For a feed in no order, use :class:`Journal`.
     """
-    # Spark's watermark starts at the epoch and would count anything before it as late.
-    seen = F.greatest(as_instant(arrival), F.timestamp_seconds(F.lit(1)))
-    marked = stream.withColumn("_seen", seen).withWatermark("_seen", interval_text(slack))
+    marked = stream.withColumn("_seen", event_time(arrival)).withWatermark("_seen", interval_text(slack))
     return marked.dropDuplicates([key, "_seen"]).drop("_seen")
 
 
@@ -55,3 +38,37 @@ class Ingest(StreamJob):
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/rows")
+
+
+class Journal:
+    """A table with each key's row once, for feeds in which a repeat may come at any time and in any order.
+
+    ``dropDuplicates`` without a watermark would keep every key in the executors' state for ever, and send all
+    copies of a row to one task. Here copies are merged before the shuffle, and a batch is compared only with
+    the stored keys in its own partitions and range of keys. Rows with the same key must be equal.
+    """
+
+    def __init__(self, table: StoredTable, key: str):
+        self.table = table
+        self.key = key
+
+    def admit(self, batch: DataFrame, batch_id: int) -> StoredTable:
+        """Store the batch's new rows and return them as a table; on a replay, return the same rows again."""
+        if not has_batch(self.table, batch_id):
+            self.table.append(self._unseen(batch), batch_note(batch_id))
+        return self.table.last_addition()
+
+    def _unseen(self, batch: DataFrame) -> DataFrame:
+        if not self.table.exists:
+            return batch.distinct()
+        partition = F.col(self.table.partition_by).cast("string")
+        extents = batch.groupBy(partition).agg(F.min(self.key), F.max(self.key)).collect()
+        if not extents:
+            return batch
+        partitions, lows, highs = zip(*extents)
+        stored = self.table.read(partitions).where(column(self.key).between(min(lows), max(highs)))
+        if will_broadcast(keys := batch.select(self.key)):
+            stored = stored.join(keys, self.key, "left_semi")
+        # Grouping by whole rows finds the copies within the batch and those already stored in one shuffle.
+        both = batch.withColumn("_new", F.lit(True)).unionByName(stored.withColumn("_new", F.lit(False)))
+        return both.groupBy(*batch.columns).agg(F.min("_new").alias("_new")).where("_new").drop("_new")

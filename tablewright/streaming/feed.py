@@ -7,18 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tablewright.functions.columns import ColumnOrName, column
+from tablewright.operators.skew import input_bytes, share_count
 from tablewright.sources.formats import write_files
 from tablewright.sources.storage import Location
 from tablewright.streaming.job import StreamJob
 
+_BYTES_PER_SHARE = 32 << 20
+_MIN_DELIVERIES, _MAX_DELIVERIES = 3, 200
+
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str, **options: object) -> DataFrame:
     """A stream of the Parquet files in the subfolders of ``inbox``, with a declared schema."""
     return spark.readStream.schema(schema).options(**options).parquet(f"{inbox}/*")
 
 
-def replay(history: DataFrame, arrival: str, job: StreamJob, deliveries: int = 3) -> DataFrame:
-    """Backfill a job from a stored table, in order of the column ``arrival``, and return the job's result.
+def replay(history: DataFrame, arrival: ColumnOrName, job: StreamJob, deliveries: int | None = None) -> DataFrame:
+    """Backfill a job from a stored table, in order of ``arrival``, and return the job's result.
 
     The rows are cut, unchanged and without a shuffle, into deliveries of about equal size. Each is moved into
     the job's inbox once the one before has been processed. A replay that was stopped continues with the
@@ -28,6 +33,7 @@ def replay(history: DataFrame, arrival: str, job: StreamJob, deliveries: int = 3
     feed = Location(spark, f"{job.folder}/feed")
     waiting, inbox = feed / "waiting", feed / "inbox"
     if not waiting.exists():
+        deliveries = deliveries or _delivery_count(history)
         draft = feed / f"draft-{uuid4().hex}"
         write_files(_numbered(history, arrival, deliveries), draft.path, "parquet", partition_by="delivery")
         draft.move_to(waiting)
@@ -47,10 +53,16 @@ def replay(history: DataFrame, arrival: str, job: StreamJob, deliveries: int = 3
     return job.result()
 
 
-def _numbered(history: DataFrame, arrival: str, deliveries: int) -> DataFrame:
+def _delivery_count(history: DataFrame) -> int:
+    """Enough deliveries that a batch, and the state it builds up, stays in proportion to the cluster."""
+    batches = input_bytes(history) // (_BYTES_PER_SHARE * share_count(history.sparkSession))
+    return min(max(batches, _MIN_DELIVERIES), _MAX_DELIVERIES)
+
+
+def _numbered(history: DataFrame, arrival: ColumnOrName, deliveries: int) -> DataFrame:
     quantiles = [number / deliveries for number in range(1, deliveries + 1)]
     ends = history.agg(F.percentile_approx(arrival, quantiles, 100 * deliveries)).scalar()
-    passed = F.array_size(F.filter("_ends", lambda end: end < F.col(arrival)))
+    passed = F.array_size(F.filter("_ends", lambda end: end < column(arrival)))
     return history.withColumn("_ends", ends).select(*history.columns, F.lpad(F.nvl(passed, F.lit(0)), 6, "0").alias("delivery"))
 
 

@@ -16,6 +16,7 @@ STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _LAST_BATCH = "last_batch"
 
@@ -62,18 +63,11 @@ class StreamJob(ABC):
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """``foreachBatch`` for a handler that may read its batch several times, or, on a replay, not at all."""
+    """``foreachBatch`` with adaptive execution, which Spark may have switched off for the stream, switched on."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Stateful operators save their state only when all of their output has been read.
-            batch.write.format("noop").mode("append").save()
-            # Spark switches adaptive execution off for streams; the handler's queries are plain batch queries.
-            with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                handle(batch, batch_id)
-        finally:
-            batch.unpersist()
+        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            handle(batch, batch_id)
 
     return stream.writeStream.foreachBatch(run)
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.functions.dates import duration, period_number
 from tablewright.operators.joins import lookup
+from tablewright.streaming.dedupe import Journal
 from tablewright.streaming.job import StreamJob, batch_note, for_each_batch, has_batch
 
 
@@ -31,8 +32,8 @@ class FollowUps(StreamJob):
     is_follow_up: Column
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        sides = stream.where(self.is_original | self.is_follow_up).dropDuplicates([self.key])
-        return {"matches": for_each_batch(sides, self._add)}
+        sides = stream.where(self.is_original | self.is_follow_up)
+        return {"matches": for_each_batch(sides.withColumn("period", period_number(self.time, self.limit)), self._add)}
 
     def matches(self) -> DataFrame:
         """The pairs found so far, as the structs ``follow_up`` and ``original``."""
@@ -40,32 +41,30 @@ class FollowUps(StreamJob):
 
     def result(self) -> DataFrame:
         """All pairs, and with a null ``original`` the follow-ups that have none so far."""
-        waiting = self.table("entries", "period").read().drop("period", "batch").where(self.is_follow_up)
+        waiting = self.table("entries", "period").read().drop("period").where(self.is_follow_up)
         matches = self.matches()
         paired = matches.select(F.col("follow_up")[self.key].alias(self.key)).distinct()
-        alone = lookup(waiting, paired, [self.key], "left_anti").select(F.struct("*").alias("follow_up"))
+        alone = waiting.join(paired, self.key, "left_anti").select(F.struct("*").alias("follow_up"))
         return matches.unionByName(alone, allowMissingColumns=True)
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         entries, matches = self.table("entries", "period"), self.table("matches")
-        arrived = batch.withColumns({"period": period_number(self.time, self.limit), "batch": F.lit(batch_id).cast("long")})
-        if not has_batch(entries, batch_id):
-            entries.append(arrived.hint("rebalance", "period"), batch_note(batch_id))
-        if not has_batch(matches, batch_id):
-            periods = entries.partitions_of(arrived) - {None}
-            nearby = entries.read({str(int(period) + step) for period in periods for step in (-1, 0, 1)})
-            matches.append(self._pairs_completed_by(batch_id, nearby, batch.columns), batch_note(batch_id))
+        if has_batch(matches, batch_id):
+            return
+        added = Journal(entries, self.key).admit(batch, batch_id)
+        nearby = {str(int(period) + step) for period in added.partitions() - {None} for step in (-1, 0, 1)}
+        new = added.read()
+        pairs = self._pairs(originals=entries.read(nearby), follow_ups=new)
+        if entries.version > 1:
+            earlier = entries.as_of(entries.version - 1).read(nearby)
+            pairs = pairs.unionByName(self._pairs(originals=new, follow_ups=earlier))
+        matches.append(pairs, batch_note(batch_id))
 
-    def _pairs_completed_by(self, batch_id: int, entries: DataFrame, names: Sequence[str]) -> DataFrame:
-        row, period = F.struct(*names), F.col("period")
+    def _pairs(self, originals: DataFrame, follow_ups: DataFrame) -> DataFrame:
+        row, period = F.struct(*originals.drop("period").columns), F.col("period")
+        earlier = originals.where(self.is_original).select(*self.on, period, row.alias("original"))
+        reach = F.explode(F.array(period - 1, period)).alias("period")
+        later = follow_ups.where(self.is_follow_up).select(*self.on, reach, row.alias("follow_up"))
         followed_at, original_at = F.col("follow_up")[self.time], F.col("original")[self.time]
         in_time = followed_at.between(original_at, original_at + duration(self.limit))
-
-        def pairs(originals: DataFrame, follow_ups: DataFrame) -> DataFrame:
-            earlier = originals.where(self.is_original).select(*self.on, period, row.alias("original"))
-            reach = F.explode(F.array(period - 1, period)).alias("period")
-            later = follow_ups.where(self.is_follow_up).select(*self.on, reach, row.alias("follow_up"))
-            return lookup(earlier, later, [*self.on, "period"], "inner", in_time).select("follow_up", "original")
-
-        new, old = entries.where(F.col("batch") == batch_id), entries.where(F.col("batch") < batch_id)
-        return pairs(entries, new).unionByName(pairs(new, old))
+        return lookup(earlier, later, [*self.on, "period"], "inner", in_time).select("follow_up", "original")

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablewright.functions.columns import filled
+from tablewright.functions.columns import column, filled
 from tablewright.functions.dates import duration, month_of
 from tablewright.operators.sequences import bursts, join_sessions
+from tablewright.streaming.dedupe import Journal
 from tablewright.streaming.job import StreamJob, batch_note, for_each_batch, has_batch
 
 
@@ -32,20 +33,21 @@ class Sessions(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         entries = stream.where(filled(*self.by, self.time)).select(self.key, *self.by, self.time, self.amount)
-        return {"sessions": for_each_batch(entries.dropDuplicates([self.key]), self._add)}
+        # The earliest month in which a session that the row could continue may end.
+        reach = month_of(column(self.time) - duration(self.gap))
+        return {"sessions": for_each_batch(entries.withColumn("reach", reach), self._add)}
 
     def result(self) -> DataFrame:
         return self.table("sessions", "last_month").read().drop("last_month")
 
-    def _add(self, entries: DataFrame, batch_id: int) -> None:
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
         table = self.table("sessions", "last_month")
         if has_batch(table, batch_id):
             return
-        spans = bursts(entries, self.by, self.time, self.amount, self.gap)
-        reopened = set()
-        if table.exists:
-            (earliest,) = entries.agg(month_of(F.min(self.time) - duration(self.gap)).cast("string")).first()
-            reopened = {month for month in table.partitions() if earliest and month >= earliest}
+        entries = Journal(self.table("entries", "reach"), self.key).admit(batch, batch_id)
+        spans = bursts(entries.read(), self.by, self.time, self.amount, self.gap)
+        reopened = {month for month in table.partitions() if any(month >= reach for reach in entries.partitions())}
+        if reopened:
             spans = spans.unionByName(table.read(reopened).drop("last_month"))
         sessions = join_sessions(spans, self.by, self.gap).withColumn("last_month", month_of("last_at"))
         table.replace_partitions(sessions, reopened, batch_note(batch_id))

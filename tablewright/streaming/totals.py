@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablewright.functions.columns import column, filled
+from tablewright.functions.columns import ColumnOrName, column, filled
 from tablewright.functions.dates import day_of, duration, month_of
 from tablewright.functions.numbers import exact_sum, or_zero
 from tablewright.operators.compare import upsert
-from tablewright.operators.joins import lookup
 from tablewright.session import settings
-from tablewright.streaming.dedupe import as_clock_time, as_instant, first_deliveries, interval_text
+from tablewright.streaming.clock import event_time, from_event_time, interval_text
+from tablewright.streaming.dedupe import Journal, first_deliveries
 from tablewright.streaming.job import STATE_STORE, StreamJob, batch_note, for_each_batch, has_batch
+from tablewright.workspace import cached
 
 
 @dataclass
@@ -27,7 +28,7 @@ class TumblingTotals(StreamJob):
 
     time: str
     by: Sequence[str]
-    amount: str
+    amount: ColumnOrName
     length: timedelta
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -43,8 +44,9 @@ class TumblingTotals(StreamJob):
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
         table, keys = self.table("totals", "month"), ["window_start", *self.by]
-        if not has_batch(table, batch_id):
-            table.merge(changed, lambda stored, new: upsert(stored, new, keys), batch_note(batch_id))
+        # A changed row carries the window's whole total, so a replayed batch merely writes it again.
+        with cached(changed):
+            table.merge(changed, lambda stored, new: upsert(stored, new, keys))
 
 
 @dataclass
@@ -71,7 +73,7 @@ class SlidingTotals(StreamJob):
         # The extra second admits a row that is exactly as late as allowed.
         windows = (
             stream.where(timely)
-            .select(self.key, *self.by, self.amount, as_instant(time).alias("_at"))
+            .select(self.key, *self.by, self.amount, event_time(time).alias("_at"))
             .withWatermark("_at", interval_text(self.lateness + timedelta(seconds=1)))
             .dropDuplicates([self.key, "_at"])
             .groupBy(F.window("_at", interval_text(self.length), interval_text(self.slide)), *self.by)
@@ -103,8 +105,8 @@ class SlidingTotals(StreamJob):
 
     def _report(self, windows: DataFrame) -> DataFrame:
         return windows.select(
-            as_clock_time(F.col("window.start")).alias("window_start"),
-            as_clock_time(F.col("window.end")).alias("window_end"),
+            from_event_time(F.col("window.start")).alias("window_start"),
+            from_event_time(F.col("window.end")).alias("window_end"),
             *self.by,
             F.col("count").alias("entry_count"),
             F.col("sum").alias("total"),
@@ -126,32 +128,27 @@ class DailyTurnover(StreamJob):
     attributes: DataFrame
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        entries = stream.where(filled(self.time)).select(self.key, self.on, self.amount, day_of(self.time).alias("day"))
-        return {"turnover": for_each_batch(entries.dropDuplicates([self.key]), self._add)}
+        calendar = [day_of(self.time).alias("day"), month_of(self.time).alias("month")]
+        entries = stream.where(filled(self.time)).select(self.key, self.on, self.amount, *calendar)
+        return {"turnover": for_each_batch(entries, self._add)}
 
     def result(self) -> DataFrame:
         return self.table("turnover", "month").read().drop("month")
 
-    def _add(self, entries: DataFrame, batch_id: int) -> None:
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
         table = self.table("turnover", "month")
         if has_batch(table, batch_id):
             return
         amount = column(self.amount)
-        entries = entries.withColumn("month", month_of("day"))
-        per_owner = entries.groupBy(self.on, "month", "day").agg(
+        entries = Journal(self.table("entries", "month"), self.key).admit(batch, batch_id)
+        per_owner = entries.read().groupBy(self.on, "month", "day").agg(
             F.count("*").alias("entry_count"),
             exact_sum(F.when(amount > 0, amount)).alias("credits"),
             exact_sum(F.when(amount < 0, -amount)).alias("debits"),
         )
-        added = self._totalled(lookup(per_owner, self.attributes, [self.on]))
-        table.merge(
-            added,
-            lambda stored, new: self._totalled(stored.unionByName(new)),
-            batch_note(batch_id),
-            touched=table.partitions_of(entries),
-        )
-
-    def _totalled(self, rows: DataFrame) -> DataFrame:
+        rows = per_owner.join(self.attributes, self.on, "left").drop(self.on)
+        if table.exists:
+            rows = rows.unionByName(table.read(entries.partitions()))
         groups = [name for name in self.attributes.columns if name != self.on]
         sums = [or_zero(F.sum(name)).alias(name) for name in ("entry_count", "credits", "debits")]
-        return rows.groupBy("month", "day", *groups).agg(*sums)
+        table.replace_partitions(rows.groupBy("month", "day", *groups).agg(*sums), notes=batch_note(batch_id))

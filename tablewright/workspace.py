@@ -5,6 +5,8 @@ Everything lives below ``spark.checkpoint.dir``, so losing an executor never los
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -57,3 +59,12 @@ def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFr
     observation = Observation()
     stored = materialize(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return stored, observation.get
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for the length of a ``with`` block. What they lose is recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

@@ -1,16 +1,25 @@
-"""Comparing results with DuckDB and with plain Python values."""
+"""Building small tables, comparing results, and interrupting jobs."""
 
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewright.session import settings
 from tablewright.sources.catalog import SCHEMAS
+from tablewright.sources.storage import Location
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -68,6 +77,39 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(actual, tuples(expected))
 
 
+class Interrupted(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopped_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Expect the block to be interrupted just before, or just after, its nth commit to any stored table."""
+    publish, commits = Location.publish_text, count(1)
+
+    def publish_or_stop(location: Location, text: str) -> None:
+        is_due = next(commits) == number
+        if after or not is_due:
+            publish(location, text)
+        if is_due:
+            raise Interrupted("Interrupted")
+
+    with patch.object(Location, "publish_text", publish_or_stop), pytest.raises(Exception, match="Interrupted"):
+        yield
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def busiest_task_share(df: DataFrame) -> float:
+    """The largest share of the rows that a single task of the last stage produces."""
+    with settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = Counter(row[-1] for row in tuples(df.withColumn("task", F.spark_partition_id())))
+    return max(tasks.values()) / tasks.total()
+
+
 def _sort_key(row: tuple) -> str:
     return repr([f"{value + 0:.6g}" if isinstance(value, float) else value for value in row])
 
