@@ -121,7 +121,7 @@ class DailySummary:
 
 
 def _periods_of(table: StoredTable) -> list[Period]:
-    return [(datetime.fromisoformat(start), datetime.fromisoformat(end)) for start, end in table.notes.get("loaded", [])]
+    return [tuple(map(datetime.fromisoformat, period)) for period in table.notes.get("loaded", [])]
 
 
 def _note(table: StoredTable, added: Sequence[Period]) -> dict:

@@ -1,8 +1,10 @@
 """Declared rules about a database, checked after the fact.
 
-As in SQL, a null passes every rule but :class:`NotNull`.
+As in SQL, a null passes every rule but :class:`NotNull`. A rule about keys first works out the offending keys
+from the key columns alone. Each table's whole rows are then read once, for all of its rules together.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,62 +12,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import SchemaError
-from tablewright.functions.columns import column, filled
+from tablewright.functions.columns import any_of, column, filled
 from tablewright.functions.json_values import to_json_with_nulls
-from tablewright.operators.joins import lookup, unmatched
+from tablewright.operators.joins import lookup
 from tablewright.operators.sets import union_all
+from tablewright.operators.skew import reusable
 
 Database = Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)
-class Rule:
+class Rule(ABC):
     name: str
     table: str
+    columns: Mapping[str, str]
+    """The columns that the rule is about, mapped to their types."""
 
     def needs(self) -> list[tuple[str, str, str]]:
         """The table, name and type of each column that the rule reads."""
-        raise NotImplementedError
+        return [(self.table, name, data_type) for name, data_type in self.columns.items()]
 
-    def failing(self, database: Database) -> DataFrame:
-        """The rows of the table that break the rule."""
-        raise NotImplementedError
+    @abstractmethod
+    def mark(self, rows: DataFrame, flag: str, database: Database) -> DataFrame:
+        """Add to the table's ``rows`` the column ``flag``, which is true where they break the rule."""
 
 
-@dataclass(frozen=True)
-class _RuleOnColumns(Rule):
-    columns: Mapping[str, str]
-    """Column names mapped to their types."""
+class NotNull(Rule):
+    def mark(self, rows: DataFrame, flag: str, database: Database) -> DataFrame:
+        return rows.withColumn(flag, ~filled(*self.columns))
 
-    def needs(self) -> list[tuple[str, str, str]]:
-        return [(self.table, name, data_type) for name, data_type in self.columns.items()]
 
+@dataclass(frozen=True)
+class Check(Rule):
+    condition: str
+    """A SQL condition that must not be false."""
 
-class NotNull(_RuleOnColumns):
-    def failing(self, database: Database) -> DataFrame:
-        return database[self.table].where(~filled(*self.columns))
+    def mark(self, rows: DataFrame, flag: str, database: Database) -> DataFrame:
+        return rows.withColumn(flag, ~F.expr(self.condition))
 
 
-class Unique(_RuleOnColumns):
-    """All rows that share a key fail, not only the later ones."""
+class _KeyRule(Rule):
+    @abstractmethod
+    def offending_keys(self, database: Database) -> DataFrame:
+        """The distinct values of the rule's columns that break it."""
 
-    def failing(self, database: Database) -> DataFrame:
-        rows, keys = database[self.table], list(self.columns)
-        repeated = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
-        return lookup(rows, repeated.select(*keys), keys, "left_semi")
+    def mark(self, rows: DataFrame, flag: str, database: Database) -> DataFrame:
+        offending = reusable(self.offending_keys(database)).withColumn(flag, F.lit(True))
+        return lookup(rows, offending, list(self.columns), sample_from=database[self.table])
 
 
-@dataclass(frozen=True)
-class Check(_RuleOnColumns):
-    condition: str
-    """A SQL condition that must not be false."""
+class Unique(_KeyRule):
+    """All rows that share a key fail, not only the later ones."""
 
-    def failing(self, database: Database) -> DataFrame:
-        return database[self.table].where(~F.expr(self.condition))
+    def offending_keys(self, database: Database) -> DataFrame:
+        counts = database[self.table].groupBy(*self.columns).agg(F.count("*").alias("_rows"))
+        return counts.where(F.col("_rows") > 1).drop("_rows")
 
 
 @dataclass(frozen=True)
-class ForeignKey(_RuleOnColumns):
+class ForeignKey(_KeyRule):
     parent: str
     parent_columns: Sequence[str]
 
@@ -73,10 +78,10 @@ class ForeignKey(_RuleOnColumns):
         theirs = zip(self.parent_columns, self.columns.values(), strict=True)
         return [*super().needs(), *((self.parent, name, data_type) for name, data_type in theirs)]
 
-    def failing(self, database: Database) -> DataFrame:
+    def offending_keys(self, database: Database) -> DataFrame:
         keys = list(self.columns)
         known = database[self.parent].select(*self.parent_columns).toDF(*keys)
-        return unmatched(database[self.table].where(filled(*keys)), known, keys)
+        return database[self.table].select(*keys).distinct().join(known, keys, "left_anti")
 
 
 def require_columns(database: Database, rules: Sequence[Rule]) -> None:
@@ -95,21 +100,32 @@ def require_columns(database: Database, rules: Sequence[Rule]) -> None:
 def violations(database: Database, rules: Sequence[Rule]) -> DataFrame:
     """Every failing row, once per rule that it breaks: ``rule_name``, ``table_name`` and the ``row`` as JSON."""
     require_columns(database, rules)
-
-    def labelled(rule: Rule) -> DataFrame:
-        rows = rule.failing(database)
-        as_json = to_json_with_nulls(F.struct(*map(column, rows.columns)))
-        return rows.select(F.lit(rule.name).alias("rule_name"), F.lit(rule.table).alias("table_name"), as_json.alias("row"))
-
-    return union_all(map(labelled, rules))
+    parts = []
+    for table, own_rules in _by_table(rules).items():
+        flags = {f"_fails{index}": rule for index, rule in enumerate(own_rules)}
+        rows = database[table]
+        as_json = to_json_with_nulls(F.struct(*map(column, rows.columns))).alias("row")
+        for flag, rule in flags.items():
+            rows = rule.mark(rows, flag, database)
+        broken = F.array_compact(F.array(*(F.when(F.col(flag), rule.name) for flag, rule in flags.items())))
+        failing = rows.where(any_of(map(F.col, flags)))
+        parts.append(failing.select(F.explode(broken).alias("rule_name"), F.lit(table).alias("table_name"), as_json))
+    return union_all(parts)
 
 
 def scorecard(database: Database, rules: Sequence[Rule], found: DataFrame) -> DataFrame:
     """One row per rule with ``checked_rows`` and ``failed_rows``, given the :func:`violations` found."""
-    parts = [found.groupBy("rule_name", "table_name").agg(F.lit(0).alias("checked"), F.count("*").alias("failed"))]
-    for table in dict.fromkeys(rule.table for rule in rules):
-        names = F.explode(F.lit([rule.name for rule in rules if rule.table == table])).alias("rule_name")
+    parts = [found.select("rule_name", "table_name", F.lit(0).alias("checked"), F.lit(1).alias("failed"))]
+    for table, own_rules in _by_table(rules).items():
+        names = F.explode(F.lit([rule.name for rule in own_rules])).alias("rule_name")
         size = database[table].agg(F.count("*").alias("checked"))
         parts.append(size.select(names, F.lit(table).alias("table_name"), "checked", F.lit(0).alias("failed")))
     totals = [F.sum("checked").alias("checked_rows"), F.sum("failed").alias("failed_rows")]
     return union_all(parts).groupBy("rule_name", "table_name").agg(*totals)
+
+
+def _by_table(rules: Sequence[Rule]) -> dict[str, list[Rule]]:
+    grouped: dict[str, list[Rule]] = {}
+    for rule in rules:
+        grouped.setdefault(rule.table, []).append(rule)
+    return grouped

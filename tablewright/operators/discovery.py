@@ -125,5 +125,9 @@ def inclusions(tables: Mapping[str, DataFrame], children: Sequence[str], parents
         for child in children
         for parent in parents
     ]
-    shares = {"containment": ratio("shared_values", "child_values"), "coverage": ratio("shared_values", "parent_values")}
-    return masks.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs")).withColumns(shares)
+    return (
+        masks.agg(F.array(*pairs).alias("pairs"))
+        .select(F.inline("pairs"))
+        .withColumn("containment", ratio("shared_values", "child_values"))
+        .withColumn("coverage", ratio("shared_values", "parent_values"))
+    )

@@ -87,7 +87,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     writes only the nodes that it reaches for the first time.
     """
     edges = materialize(edges.select("source", "target").where(F.col("source") != F.col("target")).distinct())
-    frontier = origins.toDF("node").distinct().select("node", F.lit(0).cast("long").alias("hops"), F.col("node").alias("origin"))
+    frontier = origins.toDF("node").distinct().withColumns({"hops": F.lit(0).cast("long"), "origin": F.col("node")})
     reached = [frontier]
     for hops in count(1):
         onward = lookup(edges, frontier.select(F.col("node").alias("source"), "origin"), ["source"], "inner")
@@ -177,5 +177,7 @@ def _extend_chains(bundles: DataFrame) -> DataFrame:
 
 def _add_chains(bundles: DataFrame, *keys: str) -> DataFrame:
     return bundles.groupBy(*keys).agg(
-        F.sum("chain_count").alias("chain_count"), F.min("min_links").alias("min_links"), F.sum("weight").alias("weight")
+        F.sum("chain_count").alias("chain_count"),
+        F.min("min_links").alias("min_links"),
+        F.sum("weight").alias("weight"),
     )

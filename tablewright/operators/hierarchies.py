@@ -25,7 +25,10 @@ def paths(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """
     outcome = F.col("outcome")
     latest = nodes.select(
-        *named({"node": node, "up": parent, "path": F.array(node), "outcome": F.when(column(parent).isNull(), "rooted")})
+        column(node).alias("node"),
+        column(parent).alias("up"),
+        F.array(node).alias("path"),
+        F.when(column(parent).isNull(), "rooted").alias("outcome"),
     )
     finished = []
     while True:

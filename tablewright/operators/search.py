@@ -41,7 +41,8 @@ class Cuts:
         """The cuts that an aggregate over ``df`` yields as an array of bounded length."""
         found = df.agg(F.sort_array(aggregate).alias("cuts"))
         (bracketed,) = found.select(F.transform("cuts", lambda cut: to_json_with_nulls(F.array(cut)))).first()
-        return cls(tuple(text[1:-1] for text in bracketed or ()), found.schema["cuts"].dataType.toNullable().elementType)
+        data_type = found.schema["cuts"].dataType.toNullable().elementType
+        return cls(tuple(text[1:-1] for text in bracketed or ()), data_type)
 
     def __len__(self) -> int:
         return len(self.texts)

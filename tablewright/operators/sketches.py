@@ -79,13 +79,13 @@ def rolling_distinct(df: DataFrame, value: str, time: str, spans: Mapping[str, i
     handed_on = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans.values()) - 1))))
     reach = handed_on.select(F.date_add("day", F.col("age")).alias("calendar_day"), "age", "sketch")
     days = F.sequence(day_of(F.min(time)), day_of(F.max(time)))
-    calendar = dated.agg(days.alias("days")).select(F.explode("days").alias("calendar_day"), F.lit(True).alias("listed"))
+    calendar = dated.agg(days.alias("days")).select(F.explode("days").alias("calendar_day"))
 
     def estimate(length: int) -> Column:
         return or_zero(F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < length, F.col("sketch")), True)))
 
     return (
-        reach.unionByName(calendar, allowMissingColumns=True)
+        reach.unionByName(calendar.withColumn("listed", F.lit(True)), allowMissingColumns=True)
         .groupBy("calendar_day")
         .agg(F.max("listed").alias("listed"), *named({name: estimate(length) for name, length in spans.items()}))
         .where("listed")

@@ -98,7 +98,8 @@ def aged_open_debits(spark: SparkSession, data_dir: str, as_of: date = date(2024
     amount, age = F.col("amount"), F.datediff(F.lit(as_of), day_of("posted_at"))
     postings = booked_deliveries(spark, data_dir, "amount").where(age >= 0).distinct()
     # For each band, what is left of the debits of at least its age once all credits are set against them.
-    owed = [F.greatest(-exact_sum(F.when((amount > 0) | (age >= days), amount)), F.lit(0)) for days in AGE_BANDS.values()]
+    balances = [exact_sum(F.when((amount > 0) | (age >= days), amount)) for days in AGE_BANDS.values()]
+    owed = [F.greatest(-balance, F.lit(0)) for balance in balances]
     bands = [(this - older).alias(name) for name, this, older in zip(AGE_BANDS, owed, [*owed[1:], 0])]
     return postings.groupBy("account_id").agg(owed[0].alias("open_total"), *bands).where(F.col("open_total") > 0)
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import filled
+from tablewright.functions.columns import computed_once, filled
 from tablewright.functions.json_values import to_json_with_nulls
 from tablewright.functions.numbers import or_zero
 from tablewright.functions.sql_text import insert_statement
@@ -77,7 +77,10 @@ def reconcile_settlement_files(spark: SparkSession, data_dir: str, output: str |
     postings = deliveries(spark, data_dir, "channel", "ref_code", "amount").where(F.col("channel") == "agency")
     fields = F.split(F.replace("raw_line", F.lit('"')), ",", 5)
     lines = load(spark, data_dir, "import_lines").select(
-        "file_id", "line_no", F.get(fields, 0).alias("ref_code"), SETTLEMENT_AMOUNT.parse(F.get(fields, 3)).alias("amount")
+        "file_id",
+        "line_no",
+        F.get(fields, 0).alias("ref_code"),
+        computed_once(SETTLEMENT_AMOUNT.parse(F.get(fields, 3))).alias("amount"),
     )
     usable = (F.col("ref_code") != "") & filled("amount")
     sides = {"ledger": postings.drop("channel").where(usable).distinct(), "file": lines.where(usable).distinct()}
@@ -108,7 +111,8 @@ def export_nested_json(spark: SparkSession, data_dir: str, output: str | None =
     """Each account with its address, products and open holds as a JSON document, written one per line."""
     output = output or new_folder(spark, "export_nested_json")
     open_holds = load(spark, data_dir, "account_holds").where(F.isnull("ends_at"))
-    hold_lists = group_concat(open_holds, ["account_id"], to_json_with_nulls(F.struct("hold_id", "amount")), ["hold_id"])
+    hold = to_json_with_nulls(F.struct("hold_id", "amount"))
+    hold_lists = group_concat(open_holds, ["account_id"], hold, ["hold_id"])
     accounts = load(spark, data_dir, "accounts").join(hold_lists, "account_id", "left")
 
     # The holds are already JSON text, so they are spliced in before the account's other members.

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
-from tablewright.functions.numbers import WeightedMean, exact_sum, to_decimal
-from tablewright.operators.joins import lookup
+from tablewright.functions.numbers import WeightedMean, summable, to_decimal
 from tablewright.operators.ranking import page
 from tablewright.operators.reshape import unpivot
 from tablewright.sources.catalog import load
@@ -16,31 +15,24 @@ __all__ = ["revenue_by_region_year", "weighted_mean_aggregate", "unpivot_measure
 def revenue_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line count and exact revenue by customer region and order year.
 
-    The dimensions are joined from the smallest up, so that the lines take part in a single join. Revenue is
-    summed in decimals and so doesn't depend on the order of the rows.
+    The lines are totalled by each join's key before that join. So every shuffle is smaller than the last, and no
+    large order or customer can skew one. Revenue is summed in decimals and doesn't depend on the order of rows.
     """
 
-    def table(name: str, **columns) -> DataFrame:
-        return load(spark, data_dir, name).select(*named(columns))
-
-    regions = table("region", region="r_regionkey", r_name="r_name")
-    nations = table("nation", nation="n_nationkey", region="n_regionkey")
-    customers = table("customer", customer="c_custkey", nation="c_nationkey")
-    orders = table("orders", order="o_orderkey", customer="o_custkey", order_year=F.year("o_orderdate").cast("long"))
-    lines = table("lineitem", order="l_orderkey", price="l_extendedprice", discount="l_discount")
-
-    net_price = to_decimal("price", 12, 2) * (1 - to_decimal("discount", 4, 2))
-    by_nation = (
-        lookup(lines, lookup(orders, customers, ["customer"], "inner"), ["order"], "inner")
-        .groupBy("nation", "order_year")
-        .agg(F.count("*").alias("line_count"), exact_sum(net_price, 4).alias("revenue"))
-    )
-    return (
-        by_nation.join(nations, "nation")
-        .join(regions, "region")
-        .groupBy("r_name", "order_year")
-        .agg(F.sum("line_count").alias("line_count"), F.sum("revenue").alias("revenue"))
-    )
+    def totals_with(rows: DataFrame, key: str, table: str, table_key: str, *kept: str) -> DataFrame:
+        return totals(rows, key, *kept).join(load(spark, data_dir, table), F.col(key) == F.col(table_key))
+
+    def totals(rows: DataFrame, *by: str) -> DataFrame:
+        return rows.groupBy(*by).agg(F.sum("line_count").alias("line_count"), F.sum("revenue").alias("revenue"))
+
+    net_price = to_decimal("l_extendedprice", 12, 2) * (1 - to_decimal("l_discount", 4, 2))
+    lines = load(spark, data_dir, "lineitem").withColumns({"line_count": F.lit(1), "revenue": summable(net_price, 4)})
+    orders = totals_with(lines, "l_orderkey", "orders", "o_orderkey")
+    orders = orders.withColumn("order_year", F.year("o_orderdate").cast("long"))
+    customers = totals_with(orders, "o_custkey", "customer", "c_custkey", "order_year")
+    nations = totals_with(customers, "c_nationkey", "nation", "n_nationkey", "order_year")
+    regions = nations.join(load(spark, data_dir, "region"), F.col("n_regionkey") == F.col("r_regionkey"))
+    return totals(regions, "r_name", "order_year")
 
 
 def weighted_mean_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tablewright.functions.numbers import to_decimal
 from tablewright.plans.ledger import ACCOUNT_FEED, account_branches, deliveries
 from tablewright.sources.catalog import load
 from tablewright.streaming.dedupe import Ingest
-from tablewright.streaming.feed import replay
+from tablewright.streaming.feed import replay, state_sized_deliveries
 from tablewright.streaming.matching import FollowUps
 from tablewright.streaming.replicate import Replica
 from tablewright.streaming.sessions import Sessions
@@ -34,7 +34,8 @@ def stream_dedupe_postings(spark: SparkSession, data_dir: str, output: str | Non
     """Ingest the feed into a table that holds each posting once, however late a repeat comes."""
     output = output or new_folder(spark, "stream_dedupe_postings")
     job = Ingest(spark, output, key="posting_id", arrival="received_at")
-    stored = replay(load(spark, data_dir, "postings"), "received_at", job)
+    feed = load(spark, data_dir, "postings")
+    stored = replay(feed, "received_at", job, state_sized_deliveries(feed))
     return stored.select("posting_id", "account_id", "posted_at", "received_at", "kind", "amount", "ref_code")
 
 
@@ -63,7 +64,8 @@ def stream_sliding_totals(spark: SparkSession, data_dir: str, output: str | None
         slide=timedelta(minutes=15),
         lateness=timedelta(hours=2),
     )
-    totals = replay(load(spark, data_dir, "postings"), "received_at", job)
+    feed = load(spark, data_dir, "postings")
+    totals = replay(feed, "received_at", job, state_sized_deliveries(feed))
     return totals.withColumnRenamed("entry_count", "posting_count")
 
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import computed_once
 from tablewright.functions.text import matches_whole, null_if_empty
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
@@ -55,10 +56,10 @@ def parse_lines(df: DataFrame, line: str, layout: Sequence[CsvField]) -> DataFra
         reason = reason.when(invalid, f"{field.name} is not a valid {field.data_type}")
 
     return (
-        df.withColumn("_fields", F.when(well_quoted, pieces))
+        df.withColumn("_fields", computed_once(F.when(well_quoted, pieces)))
         .withColumns(texts)
         .withColumns({field.name: field.parse(F.col(text)) for field, text in zip(layout, texts)})
-        .withColumn("reason", reason)
+        .withColumn("reason", computed_once(reason))
         .withColumns({field.name: F.when(F.col("reason").isNull(), F.col(field.name)) for field in layout})
         .drop("_fields", *texts)
     )

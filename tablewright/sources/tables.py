@@ -11,6 +11,8 @@ never disagree. A table has one writer at a time. Nothing is deleted: see :meth:
 """
 
 import json
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from copy import copy
 from dataclasses import asdict, dataclass, field, replace
@@ -53,7 +55,7 @@ class StoredTable:
         self.file_format = file_format
         self._root = Location(spark, path)
         self._log = self._root / "_commits"
-        self._head = self._load(max((int(name.removesuffix(".json")) for name in self._log.names()), default=0))
+        self._head = self._load(self._latest_version())
 
     @property
     def version(self) -> int:
@@ -119,6 +121,16 @@ class StoredTable:
         kept = [folder for folder in self._head.folders if _partition_of(folder) not in replaced]
         self._commit(df.schema, kept + written, notes)
 
+    def compact(self, max_folders: int = 32) -> None:
+        """Rewrite each partition that appends have spread over more than ``max_folders`` folders."""
+        if not self.partition_by:
+            if len(self._head.folders) > max_folders:
+                self.replace(self.read().hint("rebalance"))
+            return
+        spread = Counter(map(_partition_of, self._head.folders))
+        if scattered := {partition for partition, folders in spread.items() if folders > max_folders}:
+            self.replace_partitions(self.read(scattered).hint("rebalance", self.partition_by))
+
     def partitions_of(self, df: DataFrame) -> set[Partition]:
         """The partitions that the rows of ``df`` belong to."""
         values = df.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
@@ -144,6 +156,13 @@ class StoredTable:
     def _commit_file(self, version: int) -> Location:
         return self._log / f"{version:010d}.json"
 
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so a long log can be searched instead of listed."""
+        beyond = 1
+        while self._commit_file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda at: not self._commit_file(at).exists())
+
     def _load(self, version: int) -> _Commit:
         return _Commit(**json.loads(self._commit_file(version).read_text())) if version else _Commit()
 

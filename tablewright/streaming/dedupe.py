@@ -33,8 +33,7 @@ class Ingest(StreamJob):
     arrival: str
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        fresh = first_deliveries(stream, self.key, self.arrival)
-        return {"rows": fresh.writeStream.format("parquet").option("path", f"{self.folder}/rows")}
+        return self.appended_to(rows=first_deliveries(stream, self.key, self.arrival))
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/rows")
@@ -55,20 +54,20 @@ class Journal:
     def admit(self, batch: DataFrame, batch_id: int) -> StoredTable:
         """Store the batch's new rows and return them as a table; on a replay, return the same rows again."""
         if not has_batch(self.table, batch_id):
+            self.table.compact()
             self.table.append(self._unseen(batch), batch_note(batch_id))
         return self.table.last_addition()
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
+        fresh = batch.dropDuplicates([self.key])
         if not self.table.exists:
-            return batch.distinct()
+            return fresh
         partition = F.col(self.table.partition_by).cast("string")
         extents = batch.groupBy(partition).agg(F.min(self.key), F.max(self.key)).collect()
         if not extents:
-            return batch
+            return fresh
         partitions, lows, highs = zip(*extents)
-        stored = self.table.read(partitions).where(column(self.key).between(min(lows), max(highs)))
+        stored = self.table.read(partitions).select(self.key).where(column(self.key).between(min(lows), max(highs)))
         if will_broadcast(keys := batch.select(self.key)):
             stored = stored.join(keys, self.key, "left_semi")
-        # Grouping by whole rows finds the copies within the batch and those already stored in one shuffle.
-        both = batch.withColumn("_new", F.lit(True)).unionByName(stored.withColumn("_new", F.lit(False)))
-        return both.groupBy(*batch.columns).agg(F.min("_new").alias("_new")).where("_new").drop("_new")
+        return fresh.join(stored, self.key, "left_anti").select(*batch.columns)

@@ -22,7 +22,7 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str, **opti
     return spark.readStream.schema(schema).options(**options).parquet(f"{inbox}/*")
 
 
-def replay(history: DataFrame, arrival: ColumnOrName, job: StreamJob, deliveries: int | None = None) -> DataFrame:
+def replay(history: DataFrame, arrival: ColumnOrName, job: StreamJob, deliveries: int = _MIN_DELIVERIES) -> DataFrame:
     """Backfill a job from a stored table, in order of ``arrival``, and return the job's result.
 
     The rows are cut, unchanged and without a shuffle, into deliveries of about equal size. Each is moved into
@@ -33,7 +33,6 @@ def replay(history: DataFrame, arrival: ColumnOrName, job: StreamJob, deliveries
     feed = Location(spark, f"{job.folder}/feed")
     waiting, inbox = feed / "waiting", feed / "inbox"
     if not waiting.exists():
-        deliveries = deliveries or _delivery_count(history)
         draft = feed / f"draft-{uuid4().hex}"
         write_files(_numbered(history, arrival, deliveries), draft.path, "parquet", partition_by="delivery")
         draft.move_to(waiting)
@@ -53,8 +52,8 @@ def replay(history: DataFrame, arrival: ColumnOrName, job: StreamJob, deliveries
     return job.result()
 
 
-def _delivery_count(history: DataFrame) -> int:
-    """Enough deliveries that a batch, and the state it builds up, stays in proportion to the cluster."""
+def state_sized_deliveries(history: DataFrame) -> int:
+    """Enough deliveries that a job which holds each batch's keys in its state stays within the cluster's means."""
     batches = input_bytes(history) // (_BYTES_PER_SHARE * share_count(history.sparkSession))
     return min(max(batches, _MIN_DELIVERIES), _MAX_DELIVERIES)
 
@@ -63,7 +62,8 @@ def _numbered(history: DataFrame, arrival: ColumnOrName, deliveries: int) -> Dat
     quantiles = [number / deliveries for number in range(1, deliveries + 1)]
     ends = history.agg(F.percentile_approx(arrival, quantiles, 100 * deliveries)).scalar()
     passed = F.array_size(F.filter("_ends", lambda end: end < column(arrival)))
-    return history.withColumn("_ends", ends).select(*history.columns, F.lpad(F.nvl(passed, F.lit(0)), 6, "0").alias("delivery"))
+    number = F.lpad(F.coalesce(passed, F.lit(0)), 6, "0")
+    return history.withColumn("_ends", ends).select(*history.columns, number.alias("delivery"))
 
 
 def _drain(queries: list[StreamingQuery]) -> None:

@@ -1,8 +1,9 @@
 """What all stream jobs share: their folder, their state store and exactly-once handling of batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -28,6 +29,9 @@ class StreamJob(ABC):
     spark: SparkSession
     folder: str
 
+    closes_windows: ClassVar[Collection[str]] = ()
+    """The queries that have output to write when the watermark moves. Only they run batches without input."""
+
     @abstractmethod
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         """The job's streaming queries, by the names of their checkpoints."""
@@ -39,11 +43,12 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: object) -> list[StreamingQuery]:
         """Start or resume the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
         trigger = trigger or {"processingTime": "0 seconds"}
-        with settings(self.spark, STATE_STORE):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name))
-                for name, writer in self.writers(stream).items()
-            ]
+        queries = []
+        for name, writer in self.writers(stream).items():
+            idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(name in self.closes_windows)}
+            with settings(self.spark, STATE_STORE | idle_batches):
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name)))
+        return queries
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
@@ -58,6 +63,13 @@ class StreamJob(ABC):
     def checkpoint(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"
 
+    def appended_to(self, **tables: DataFrame) -> dict[str, DataStreamWriter]:
+        """Writers for Spark's exactly-once file sink, each into the subfolder of its name."""
+        return {
+            name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+            for name, rows in tables.items()
+        }
+
     def table(self, name: str, partition_by: str | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", partition_by)
 

@@ -36,7 +36,7 @@ class TumblingTotals(StreamJob):
             F.count("*").alias("entry_count"), exact_sum(self.amount).alias("total")
         )
         bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
-        changed = totals.select(*bounds, *self.by, "entry_count", "total", month_of(F.col("window.start")).alias("month"))
+        changed = totals.select(*bounds, *self.by, "entry_count", "total").withColumn("month", month_of("window_start"))
         return {"totals": for_each_batch(changed, self._store).outputMode("update")}
 
     def result(self) -> DataFrame:
@@ -67,6 +67,8 @@ class SlidingTotals(StreamJob):
     slide: timedelta
     lateness: timedelta
 
+    closes_windows = ("windows",)
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         time = column(self.time)
         timely = column(self.arrival).between(time, time + duration(self.lateness)).eqNullSafe(True)
@@ -79,11 +81,8 @@ class SlidingTotals(StreamJob):
             .groupBy(F.window("_at", interval_text(self.length), interval_text(self.slide)), *self.by)
             .agg(F.count("*").alias("count"), exact_sum(self.amount).alias("sum"))
         )
-        tables = {
-            "windows": self._report(windows),
-            "set_aside": first_deliveries(stream.where(~timely), self.key, self.arrival),
-        }
-        return {name: rows.writeStream.option("path", f"{self.folder}/{name}").format("parquet") for name, rows in tables.items()}
+        untimely = first_deliveries(stream.where(~timely), self.key, self.arrival)
+        return self.appended_to(windows=self._report(windows), set_aside=untimely)
 
     def finished(self) -> DataFrame:
         """The windows that no timely row can still change."""

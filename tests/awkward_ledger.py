@@ -81,6 +81,9 @@ class AwkwardLedger:
     def pick(self, *choices):
         return self.random.choice(choices)
 
+    def text(self) -> str | None:
+        return self.pick(*TEXTS[:-1])
+
     def time(self) -> datetime:
         offsets = [self.pick(*STEPS) * self.random.randint(-2, 2) for _ in range(2)]
         return self.pick(*ANCHORS) + sum(offsets, timedelta())
@@ -120,7 +123,7 @@ class AwkwardLedger:
             "ref_code": self.pick(None, "", "R1", "R2", "R3", "r1", "a,b", f"T{index}"),
             "tag_list": self.pick(None, "", "|", "a||b|", " a |a", "訂金｜x|y,z"),
             "attrs": ATTRS[index % len(ATTRS)],
-            "memo": TEXTS[index] if index < len(TEXTS) else self.pick(*TEXTS[:-1]),
+            "memo": TEXTS[index] if index < len(TEXTS) else self.text(),
             "disputed": self.pick(None, True, False, False),
         }
 
@@ -143,7 +146,7 @@ class AwkwardLedger:
                 "email": self.pick(*emails, "a@b@c.d", "É@b.c\x85", f" U{account_id}@example.org "),
                 "phone": self.pick(None, "", "n/a", "０12-3", f"+0 ({self.random.randint(1, 300)})"),
                 "opened_on": self.pick(None, date(2020, 2, 29)),
-                "address": self.pick(None, {}, *({"city": self.pick(*TEXTS[:-1]), "postcode": code} for code in "0001")),
+                "address": self.pick(None, {}, *({"city": self.text(), "postcode": code} for code in "0001")),
                 "products": self.pick(None, [], [None], ["loan", None, "loan", '"']),
             }
             for account_id in range(-2, 200)
@@ -193,7 +196,7 @@ class AwkwardLedger:
         parents = {1: None, **{node: node - 1 for node in range(2, 41)}, 41: 777, 42: 41, 43: 43, 44: 43}
         parents |= {node: 50 + (node - 49) % 23 for node in range(50, 73)} | {45: 46, 46: 45, 47: None}
         parents |= {node: self.random.randint(1, node - 1) for node in range(73, 200)}
-        return [(node, parent, self.pick(*TEXTS[:-1])) for node, parent in parents.items()]
+        return [(node, parent, self.text()) for node, parent in parents.items()]
 
     def import_lines(self) -> list:
         return self.with_repeats([(n % 3, n // 3 + 1, f"f{n % 3}.csv", line) for n, line in enumerate(RAW_LINES * 2)])
@@ -226,10 +229,16 @@ class AwkwardLedger:
         return self.pick(self.pick(*DOUBLES), self.random.randint(-500, 50_000) / 1000)
 
     def orders(self) -> list:
-        days = [None, datetime(1995, 12, 31, 23), datetime(1996, 1, 1), datetime(1997, 12, 31, 23), datetime(1998, 1, 1)]
-        statuses, priorities = (None, "F", "f", "P", "O", "x' OR '1'='1"), (None, "1-URGENT", "URGENT ", "urgent")
+        days = [datetime(1995, 12, 31, 23), datetime(1996, 1, 1), datetime(1997, 12, 31, 23), datetime(1998, 1, 1)]
         return [
-            (key, self.pick(None, *range(32)), self.pick(*statuses), self.double(), self.pick(*days), self.pick(*priorities))
+            {
+                "o_orderkey": key,
+                "o_custkey": self.pick(None, *range(32)),
+                "o_orderstatus": self.pick(None, "F", "f", "P", "O", "x' OR '1'='1"),
+                "o_totalprice": self.double(),
+                "o_orderdate": self.pick(None, *days),
+                "o_orderpriority": self.pick(None, "1-URGENT", "URGENT ", "urgent"),
+            }
             for key in range(400)
         ]
 

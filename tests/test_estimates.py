@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ def test_distinct_profile(spark, any_dir):
 def test_percentiles(spark, any_dir):
     amounts = dict(query(any_dir, "SELECT channel, list(amount) FROM postings WHERE amount IS NOT NULL GROUP BY 1"))
     found = tuples(quality.approx_percentiles(spark, any_dir))
-    assert Counter(row[:2] for row in found) == {(channel, pct): 1 for channel in amounts for pct in (1, 25, 50, 75, 99)}
+    assert Counter(row[:2] for row in found) == Counter(product(amounts, (1, 25, 50, 75, 99)))
     for channel, pct, count, estimate in found:
         values = amounts[channel]
         assert count == len(values)

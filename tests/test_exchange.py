@@ -51,7 +51,7 @@ def test_a_sample_has_all_rows_of_its_accounts_and_no_others(spark, any_dir, tmp
     is_chosen = f"list_contains({chosen}, account_id)"
     for table in ("accounts", *ACCOUNT_CHILDREN):
         assert_rows(StoredTable(spark, str(tmp_path / table)).read(), query(any_dir, f"FROM {table} WHERE {is_chosen}"))
-    children = ", ".join(f"(SELECT count(*) FROM {table} WHERE account_id = a.account_id)" for table in ACCOUNT_CHILDREN)
+    children = ", ".join(f"(SELECT count(*) FROM {name} WHERE account_id = a.account_id)" for name in ACCOUNT_CHILDREN)
     assert_rows(counts, query(any_dir, f"SELECT account_id, {children} FROM accounts a WHERE {is_chosen}"))
 
 

@@ -36,8 +36,8 @@ def test_sums_climb_a_very_deep_tree_and_go_around_a_long_loop_once(spark):
     chain = [(node, node - 1 if node else None) for node in range(depth)]
     ring = [(-node, -(node % loop) - 1) for node in range(1, loop + 1)]
     nodes = frame(spark, [*chain, *ring, (-999, -5)], "node bigint, parent bigint").withColumn("one", F.lit(1))
-    expected = [*((node, 1, depth - node) for node, _ in chain), *((node, 1, loop + 1) for node, _ in ring), (-999, 1, 1)]
-    assert_rows(subtree_sums(nodes, "node", "parent", ["one"]), expected)
+    sizes = {node: depth - node for node, _ in chain} | {node: loop + 1 for node, _ in ring} | {-999: 1}
+    assert_rows(subtree_sums(nodes, "node", "parent", ["one"]).drop("one"), list(sizes.items()))
 
 
 def test_paths_of_a_deep_orphaned_branch(spark):

@@ -129,6 +129,9 @@ def test_the_audit_keeps_each_failing_row(spark, awkward_dir, tmp_path):
 
 
 def test_the_audit_lists_all_missing_and_mistyped_columns(spark):
-    rules = [Check("positive", "t", {"id": "string"}, "id > 0"), ForeignKey("known", "t", {"id": "bigint"}, "u", ["id"])]
+    rules = [
+        Check("positive", "t", {"id": "string"}, "id > 0"),
+        ForeignKey("known", "t", {"id": "bigint"}, "u", ["id"]),
+    ]
     with pytest.raises(SchemaError, match="t.id as string, found bigint.*u.id as bigint, found no such column"):
         violations({"t": spark.range(1)}, rules)

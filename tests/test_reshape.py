@@ -8,8 +8,8 @@ from tests.support import assert_rows, frame, query, tuples
 
 
 def test_dynamic_pivot_has_a_column_for_every_currency_and_loses_no_total(spark, any_dir):
-    cells = query(any_dir, "SELECT account_id, currency, sum(amount) FROM (SELECT DISTINCT * FROM postings) GROUP BY ALL")
-    totals = {(account, currency): total for account, currency, total in cells}
+    cells = "SELECT account_id, currency, sum(amount) FROM (SELECT DISTINCT * FROM postings) GROUP BY ALL"
+    totals = {(account, currency): total for account, currency, total in query(any_dir, cells)}
     wide = pivot_dynamic(spark, any_dir)
     currencies = [field.metadata["value"] for field in wide.schema.fields[1:]]
     assert set(currencies) == {currency for _, currency in totals}

@@ -18,10 +18,11 @@ SELECT assert_true(:approved, 'not approved');
 -- result: summary
 SELECT sum(value) AS total, (SELECT count(*) FROM numbers) AS inputs FROM scaled
 """
+# Made-up attempts at SQL injection.
+HOSTILE_VALUES = ["x' OR '1'='1", "\\' OR true --", "'; DROP TABLE t; --", ":other", "${java:version}"]
 
 
-# Made-up attempts at SQL injection.
-@pytest.mark.parametrize("value", ["x' OR '1'='1", "\\' OR true --", "'; DROP TABLE t; --", ":other", "${java:version}"])
+@pytest.mark.parametrize("value", HOSTILE_VALUES)
 def test_a_parameter_is_only_ever_data(spark, value):
     result = run_query(spark, "SELECT :one, :many", {"one": value, "many": [value], "other": 1})
     assert tuples(result) == [(value, [value])]
@@ -34,7 +35,11 @@ def test_a_missing_parameter_or_unknown_table_is_refused(spark, parameters):
 
 
 def test_semicolons_in_quotes_and_comments_end_no_statement():
-    script = """-- a; b\nSELECT ';', "\\";", `;`, r'\\' /* ; */ -- ;\n, :a, x::int, ':b';;\n-- result: t\nSELECT 2 -- end"""
+    script = r"""-- a; b
+        SELECT ';', "\";", `;`, r'\' /* ; */ -- ;
+            , :a, x::int, ':b';;
+        -- result: t
+        SELECT 2 -- end"""
     first, second = split_statements(script)
     assert first.sql.endswith("':b'")
     assert (first.parameters, first.result_table) == ({"a"}, None)
@@ -52,7 +57,8 @@ def test_a_script_resumes_in_a_new_session_at_the_statement_that_failed(spark, t
 
     runner = ScriptRunner(spark.newSession(), str(tmp_path))
     runner.run(SCRIPT, {"factor": 2, "approved": True})
-    assert history(runner) == [(1, "done", None), (2, "done", 5), (3, "failed", None), (3, "done", None), (4, "done", 1)]
+    first_run = [(1, "done", None), (2, "done", 5), (3, "failed", None)]
+    assert history(runner) == [*first_run, (3, "done", None), (4, "done", 1)]
     assert runner.table("scaled").version == 1
     assert tuples(runner.table("summary").read()) == [(20, 5)]
 

@@ -42,6 +42,17 @@ def test_a_failed_or_stopped_write_leaves_the_table_as_it_was(spark, table, tmp_
     assert reopened.notes == {"step": 1}
 
 
+def test_compaction_rewrites_only_scattered_partitions(spark, table, tmp_path):
+    for version in range(2, 7):
+        table.append(frame(spark, [("a", version)], SCHEMA))
+        assert StoredTable(spark, str(tmp_path)).version == version
+    before = table.read()
+    table.compact(max_folders=3)
+    assert table.last_addition().partitions() == {"a"}
+    assert len(table.paths()) == 3
+    assert_rows(table.read(), before)
+
+
 def test_a_second_writer_and_other_columns_are_refused(spark, table, tmp_path):
     rows = frame(spark, [("a", 5)], SCHEMA)
     with pytest.raises(SchemaError):
