@@ -46,6 +46,8 @@ class Archiver:
 
     def _copy_to_archive(self, cutoff: str) -> None:
         leaving = self.live_rows().where(self._is_before(cutoff))
+        if self.archive_table().exists and leaving.isEmpty():
+            return
 
         def is_complete(written: DataFrame) -> None:
             expected, found = fingerprint(leaving).union(fingerprint(written.drop("month"))).collect()

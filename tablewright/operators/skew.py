@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.session import shuffle_partitions
 from tablewright.workspace import materialize
 
 _SHARES_PER_TASK = 4
@@ -42,7 +43,7 @@ def reusable(df: DataFrame) -> DataFrame:
 
 def share_count(spark: SparkSession) -> int:
     """Into how many equal shares a table is divided: a few per shuffle task, so that they even out."""
-    return min(_SHARES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SHARES)
+    return min(_SHARES_PER_TASK * shuffle_partitions(spark), _MAX_SHARES)
 
 
 def sample_shares(df: DataFrame) -> DataFrame:

@@ -131,7 +131,8 @@ class ScriptRunner:
         self._record(entry, began, status="done", completed=signatures[:number] if number < len(signatures) else [])
 
     def _record(self, entry: dict, began: float, **outcome: object) -> None:
-        entry = {"entry_no": len(self._log.names()) + 1, **entry, **outcome, "seconds": time.monotonic() - began}
+        seconds = round(time.monotonic() - began, 3)
+        entry = {"entry_no": len(self._log.names()) + 1, **entry, **outcome, "seconds": seconds}
         (self._log / f"{entry['entry_no']:08d}.json").publish_text(json.dumps(entry))
         logger.info("statement %(statement_no)d %(status)s after %(seconds).1f s", entry)
 

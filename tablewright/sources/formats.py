@@ -40,7 +40,7 @@ _READ_OPTIONS = {
         "enforceSchema": "false",
         "mode": "FAILFAST",
     },
-    "json": {**MICROSECOND_TIMES, "mode": "FAILFAST"},
+    "json": {**MICROSECOND_TIMES, "mode": "FAILFAST", "maxStringLen": str(2**31 - 1)},
 }
 
 

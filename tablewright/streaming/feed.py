@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import ColumnOrName, column
 from tablewright.operators.skew import input_bytes, share_count
+from tablewright.session import shuffle_partitions
 from tablewright.sources.formats import write_files
 from tablewright.sources.storage import Location
 from tablewright.streaming.job import StreamJob
@@ -38,7 +39,7 @@ def replay(history: DataFrame, arrival: ColumnOrName, job: StreamJob, deliveries
         draft.move_to(waiting)
     inbox.make_folder()
 
-    queries = job.start(read_inbox(spark, inbox.path, history.schema))
+    queries = job.start(read_inbox(spark, inbox.path, history.schema), _state_partitions(history))
     try:
         for name in waiting.names():
             _drain(queries)
@@ -58,6 +59,13 @@ def state_sized_deliveries(history: DataFrame) -> int:
     return min(max(batches, _MIN_DELIVERIES), _MAX_DELIVERIES)
 
 
+def _state_partitions(history: DataFrame) -> int:
+    """Each partition has a state store to open and commit, so a small feed gets no more than there are cores."""
+    spark = history.sparkSession
+    needed = max(input_bytes(history) // _BYTES_PER_SHARE, spark.sparkContext.defaultParallelism)
+    return min(needed, shuffle_partitions(spark))
+
+
 def _numbered(history: DataFrame, arrival: ColumnOrName, deliveries: int) -> DataFrame:
     quantiles = [number / deliveries for number in range(1, deliveries + 1)]
     ends = history.agg(F.percentile_approx(arrival, quantiles, 100 * deliveries)).scalar()

@@ -8,7 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tablewright.session import settings
+from tablewright.session import SHUFFLE_PARTITIONS, settings, shuffle_partitions
 from tablewright.sources.tables import StoredTable
 
 # State lives on the executors' disks and is logged to the checkpoint, so it isn't limited by their heaps.
@@ -40,13 +40,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The outcome of all batches so far, read from the job's folder."""
 
-    def start(self, stream: DataFrame, **trigger: object) -> list[StreamingQuery]:
-        """Start or resume the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
+    def start(self, stream: DataFrame, state_partitions: int | None = None, **trigger: object) -> list[StreamingQuery]:
+        """Start or resume the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
+
+        ``state_partitions`` defaults to the session's shuffle partitions, and is fixed by the first start.
+        """
         trigger = trigger or {"processingTime": "0 seconds"}
+        state = STATE_STORE | {SHUFFLE_PARTITIONS: str(state_partitions or shuffle_partitions(self.spark))}
         queries = []
         for name, writer in self.writers(stream).items():
             idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(name in self.closes_windows)}
-            with settings(self.spark, STATE_STORE | idle_batches):
+            with settings(self.spark, state | idle_batches):
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name)))
         return queries
 
@@ -75,10 +79,17 @@ class StreamJob(ABC):
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """``foreachBatch`` with adaptive execution, which Spark may have switched off for the stream, switched on."""
+    """``foreachBatch`` for a handler whose queries should be planned like any batch query.
+
+    A stream may switch adaptive execution off, and keeps the number of shuffle partitions of its first start.
+    """
+    as_for_batches = {
+        "spark.sql.adaptive.enabled": "true",
+        SHUFFLE_PARTITIONS: str(shuffle_partitions(stream.sparkSession)),
+    }
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with settings(batch.sparkSession, as_for_batches):
             handle(batch, batch_id)
 
     return stream.writeStream.foreachBatch(run)

@@ -1,3 +1,4 @@
+from datetime import datetime
 from pathlib import Path
 from random import Random
 from unittest.mock import Mock
@@ -75,6 +76,18 @@ def test_any_text_survives_a_round_trip_in_any_column(spark, tmp_path, file_form
     assert_rows(read_files(spark, [str(tmp_path / "out")], file_format, schema), rows)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_extreme_times_and_a_huge_text_survive_a_round_trip(spark, tmp_path, file_format):
+    times = [datetime.min, datetime(1582, 10, 10), datetime(1969, 12, 31, 23, 59, 59, 1), datetime.max]
+    rows, schema = [*((time, None) for time in times), (None, "x" * 21_000_000)], "at timestamp_ntz, text string"
+    write_files(frame(spark, rows, schema), str(tmp_path / "out"), file_format)
+    found = read_files(spark, [str(tmp_path / "out")], file_format, schema)
+    assert_rows(found, rows)
+    assert_rows(found.select("at"), [row[:1] for row in rows])
+    assert found.count() == len(rows)
+
+
 def test_text_formats_need_a_declared_schema(spark, tmp_path):
     with pytest.raises(SchemaError):
         read_files(spark, [str(tmp_path)], "csv")
