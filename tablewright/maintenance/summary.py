@@ -55,7 +55,9 @@ class DailySummary:
         """
         needed = {self.key, self.time, self.arrival, self.amount, *self.by}
         slim = {name: F.when(F.isnull(self.time), column(name)) for name in entries.columns if name not in needed}
-        pending = entries.where(self._arrived_in(_subtract(_ALL_TIME, self.loaded_periods()))).withColumns(slim)
+        tables = (self._summary(), self._quarantine())
+        missing = [period for table in tables for period in _subtract(_ALL_TIME, _periods_of(table))]
+        pending = entries.where(self._arrived_in(missing)).withColumns(slim)
         extracts, latest = StoredTable(self.spark, scratch_folder(self.spark), "_month"), Observation()
         observed = pending.observe(latest, F.max(self.arrival).cast("string").alias("arrival"))
         extracts.replace(observed.withColumn("_month", month_of(self.arrival)))

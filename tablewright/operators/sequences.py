@@ -16,9 +16,10 @@ from tablewright.operators.skew import reusable
 def day_runs(df: DataFrame, by: Sequence[str], time: str) -> DataFrame:
     """Each group's runs of consecutive days: ``first_day``, ``last_day``, ``day_count``, ``idle_days_before``.
 
-    Only distinct days are sorted, so the calendar bounds the size of a group.
+    A group crosses the shuffle as its set of days, whose size the calendar bounds.
     """
-    days = df.where(filled(time)).select(*by, day_of(time).alias("day")).distinct()
+    day_sets = df.groupBy(*by).agg(F.collect_set(day_of(time)).alias("days"))
+    days = day_sets.select(*by, F.explode("days").alias("day"))
     in_order = Window.partitionBy(*by).orderBy("day")
     marked = days.withColumns(
         {
@@ -104,9 +105,11 @@ def weekly_cohorts(df: DataFrame, member: str, time: str) -> DataFrame:
     The calendar bounds both a member's set of weeks and a cohort's map of them.
     """
     dated = df.where(filled(member, time))
-    weeks = dated.select(member, week_of(time).alias("week")).distinct()
     active = (
-        weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy(member)))
+        dated.groupBy(member)
+        .agg(F.collect_set(week_of(time)).alias("weeks"))
+        .select(F.array_min("weeks").alias("cohort_week"), "weeks")
+        .withColumn("week", F.explode("weeks"))
         .groupBy("cohort_week", quotient(F.datediff("week", "cohort_week"), 7).alias("week_offset"))
         .count()
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.numbers import to_decimal
 from tablewright.plans.ledger import ACCOUNT_FEED, account_branches, deliveries
 from tablewright.sources.catalog import load
-from tablewright.streaming.dedupe import Ingest
+from tablewright.streaming.dedupe import Ingest, has_floods
 from tablewright.streaming.feed import replay, state_sized_deliveries
 from tablewright.streaming.matching import FollowUps
 from tablewright.streaming.replicate import Replica
@@ -33,8 +33,8 @@ __all__ = [
 def stream_dedupe_postings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the feed into a table that holds each posting once, however late a repeat comes."""
     output = output or new_folder(spark, "stream_dedupe_postings")
-    job = Ingest(spark, output, key="posting_id", arrival="received_at")
     feed = load(spark, data_dir, "postings")
+    job = Ingest(spark, output, key="posting_id", arrival="received_at", floods=has_floods(feed, "posting_id"))
     stored = replay(feed, "received_at", job, state_sized_deliveries(feed))
     return stored.select("posting_id", "account_id", "posted_at", "received_at", "kind", "amount", "ref_code")
 
@@ -52,6 +52,7 @@ def stream_hourly_totals(spark: SparkSession, data_dir: str, output: str | None
 def stream_sliding_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish final one-hour totals per channel every 15 minutes, setting aside what is over two hours late."""
     output = output or new_folder(spark, "stream_sliding_totals")
+    feed = load(spark, data_dir, "postings")
     job = SlidingTotals(
         spark,
         output,
@@ -63,8 +64,8 @@ def stream_sliding_totals(spark: SparkSession, data_dir: str, output: str | None
         length=timedelta(hours=1),
         slide=timedelta(minutes=15),
         lateness=timedelta(hours=2),
+        floods=has_floods(feed, "posting_id"),
     )
-    feed = load(spark, data_dir, "postings")
     totals = replay(feed, "received_at", job, state_sized_deliveries(feed))
     return totals.withColumnRenamed("entry_count", "posting_count")
 

@@ -53,7 +53,7 @@ class Statement:
 
 
 def split_statements(script: str) -> list[Statement]:
-    """Cut a script at the semicolons that stand outside quotes and comments."""
+    """Cut a script at the semicolons outside quotes and comments. Nested comments and BEGIN blocks aren't known."""
     statements, pieces, result_table = [], [], None
     for piece in _PIECE.finditer(script + "\n;"):
         if piece.group() == ";":

@@ -8,13 +8,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.functions.columns import column
-from tablewright.operators.skew import will_broadcast
+from tablewright.operators.skew import hot_keys, is_small, will_broadcast
 from tablewright.sources.tables import StoredTable
 from tablewright.streaming.clock import event_time, interval_text
 from tablewright.streaming.job import StreamJob, batch_note, has_batch
 
 
-def first_deliveries(stream: DataFrame, key: str, arrival: str, slack: timedelta = timedelta(minutes=10)) -> DataFrame:
+def drop_repeats(stream: DataFrame, keys: list[str], floods: bool = False) -> DataFrame:
+    """``dropDuplicates``, which on a stream sends all copies of a row to one task.
+
+    If the feed has ``floods`` of copies of single rows, each input partition's copies are dropped first. That
+    doubles the state, and can't be switched on or off for a query that already has a checkpoint.
+    """
+    if floods:
+        stream = stream.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*keys, "_salt"]).drop("_salt")
+    return stream.dropDuplicates(keys)
+
+
+def has_floods(history: DataFrame, key: str) -> bool:
+    """Whether a feed's stored history has more copies of some row than one task should get."""
+    return not is_small(history) and bool(hot_keys(history, [key]))
+
+
+def first_deliveries(
+    stream: DataFrame, key: str, arrival: str, floods: bool = False, slack: timedelta = timedelta(minutes=10)
+) -> DataFrame:
     """Each key's first row, in a feed whose first deliveries are in order of ``arrival`` give or take ``slack``.
 
     Repeats must carry the first delivery's ``arrival``. A recent repeat is then recognized by its key, and an
@@ -22,7 +40,7 @@ def first_deliveries(stream: DataFrame, key: str, arrival: str, slack: timedelta
     For a feed in no order, use :class:`Journal`.
     """
     marked = stream.withColumn("_seen", event_time(arrival)).withWatermark("_seen", interval_text(slack))
-    return marked.dropDuplicates([key, "_seen"]).drop("_seen")
+    return drop_repeats(marked, [key, "_seen"], floods).drop("_seen")
 
 
 @dataclass
@@ -31,9 +49,10 @@ class Ingest(StreamJob):
 
     key: str
     arrival: str
+    floods: bool = False
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return self.appended_to(rows=first_deliveries(stream, self.key, self.arrival))
+        return self.appended_to(rows=first_deliveries(stream, self.key, self.arrival, self.floods))
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/rows")

@@ -27,8 +27,8 @@ def replay(history: DataFrame, arrival: ColumnOrName, job: StreamJob, deliveries
     """Backfill a job from a stored table, in order of ``arrival``, and return the job's result.
 
     The rows are cut, unchanged and without a shuffle, into deliveries of about equal size. Each is moved into
-    the job's inbox once the one before has been processed. A replay that was stopped continues with the
-    deliveries that are left.
+    the job's inbox once the one before has been processed. The cut is made once per job folder: a replay that
+    was stopped continues with the deliveries that are left, and newer rows have to be put into the inbox.
     """
     spark = history.sparkSession
     feed = Location(spark, f"{job.folder}/feed")

@@ -5,11 +5,13 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablewright.functions.columns import column, filled
+from tablewright.functions.columns import any_of, column, filled
 from tablewright.functions.dates import duration, month_of
 from tablewright.operators.sequences import bursts, join_sessions
+from tablewright.sources.tables import Partition, StoredTable
 from tablewright.streaming.dedupe import Journal
 from tablewright.streaming.job import StreamJob, batch_note, for_each_batch, has_batch
 
@@ -20,8 +22,8 @@ class Sessions(StreamJob):
 
     Spark's ``session_window`` needs a limit on lateness and sorts all of a group's rows in one task. Here a
     batch is condensed into bursts and joined with the stored sessions, so a late row may extend a session or
-    bridge two. Sessions are filed by the month in which they end; months that end before the batch's earliest
-    row are neither read nor rewritten. Rows count once per ``key``.
+    bridge two. Sessions are filed by the month in which they end, and only the months that a batch can affect
+    are rewritten. Rows count once per ``key``.
     """
 
     key: str
@@ -45,8 +47,22 @@ class Sessions(StreamJob):
             return
         entries = Journal(self.table("entries", "reach"), self.key).admit(batch, batch_id)
         spans = bursts(entries.read(), self.by, self.time, self.amount, self.gap)
-        reopened = {month for month in table.partitions() if any(month >= reach for reach in entries.partitions())}
+        reopened = self._months_to_reopen(table, entries)
         if reopened:
             spans = spans.unionByName(table.read(reopened).drop("last_month"))
         sessions = join_sessions(spans, self.by, self.gap).withColumn("last_month", month_of("last_at"))
         table.replace_partitions(sessions, reopened, batch_note(batch_id))
+
+    def _months_to_reopen(self, table: StoredTable, entries: StoredTable) -> set[Partition]:
+        """The months within the entries' reach, and later ones that take an entry or have a session reaching back.
+
+        A single very old entry thus doesn't cause all months since to be rewritten.
+        """
+        reached = entries.partitions()
+        reopened = table.partitions() & reached
+        if later := {month for month in table.partitions() - reached if reached and month > min(reached)}:
+            begins = month_of(F.col("first_at") - duration(2 * self.gap))
+            reaches_back = any_of(F.lit(month).cast("date").between(begins, F.col("last_month")) for month in reached)
+            taking = entries.read().select(month_of(self.time))
+            reopened |= table.partitions_of(table.read(later).where(reaches_back).select("last_month").union(taking))
+        return reopened

@@ -14,7 +14,7 @@ from tablewright.functions.numbers import exact_sum, or_zero
 from tablewright.operators.compare import upsert
 from tablewright.session import settings
 from tablewright.streaming.clock import event_time, from_event_time, interval_text
-from tablewright.streaming.dedupe import Journal, first_deliveries
+from tablewright.streaming.dedupe import Journal, drop_repeats, first_deliveries
 from tablewright.streaming.job import STATE_STORE, StreamJob, batch_note, for_each_batch, has_batch
 from tablewright.workspace import cached
 
@@ -66,22 +66,22 @@ class SlidingTotals(StreamJob):
     length: timedelta
     slide: timedelta
     lateness: timedelta
+    floods: bool = False
 
     closes_windows = ("windows",)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         time = column(self.time)
         timely = column(self.arrival).between(time, time + duration(self.lateness)).eqNullSafe(True)
+        entries = stream.where(timely).select(self.key, *self.by, self.amount, event_time(time).alias("_at"))
         # The extra second admits a row that is exactly as late as allowed.
+        entries = entries.withWatermark("_at", interval_text(self.lateness + timedelta(seconds=1)))
         windows = (
-            stream.where(timely)
-            .select(self.key, *self.by, self.amount, event_time(time).alias("_at"))
-            .withWatermark("_at", interval_text(self.lateness + timedelta(seconds=1)))
-            .dropDuplicates([self.key, "_at"])
+            drop_repeats(entries, [self.key, "_at"], self.floods)
             .groupBy(F.window("_at", interval_text(self.length), interval_text(self.slide)), *self.by)
             .agg(F.count("*").alias("count"), exact_sum(self.amount).alias("sum"))
         )
-        untimely = first_deliveries(stream.where(~timely), self.key, self.arrival)
+        untimely = first_deliveries(stream.where(~timely), self.key, self.arrival, self.floods)
         return self.appended_to(windows=self._report(windows), set_aside=untimely)
 
     def finished(self) -> DataFrame:

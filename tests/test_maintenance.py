@@ -19,7 +19,7 @@ from tablewright.sources.catalog import load
 from tablewright.sources.formats import write_files
 from tablewright.sources.tables import StoredTable
 from tests.awkward_ledger import write_ledger
-from tests.support import assert_matches_sql, assert_rows, frame, query, stopped_at_commit, tuples
+from tests.support import Interrupted, assert_matches_sql, assert_rows, frame, query, stopped_at_commit, tuples
 
 STATEMENTS = plain_sql()
 
@@ -49,12 +49,25 @@ def test_increments_may_overlap_and_end_in_the_middle_of_a_month(spark, tiny_dir
     summary = DailySummary(spark, str(tmp_path), "posting_id", "posted_at", "received_at", ["account_id"], "amount")
     summary.load(postings, datetime(2023, 11, 20), datetime(2024, 1, 5))
     summary.load(postings, datetime(2023, 9, 1), datetime(2024, 1, 31))
+    assert [start.month for start, _ in summary.loaded_periods()] == [9, 11, 1]
     summary.catch_up(postings.where(F.col("received_at") < clock_time("2024-03-10")))
     summary.catch_up(postings)
     assert_rows(summary.read(), query(tiny_dir, STATEMENTS["load_postings_incrementally"]))
     assert_rows(summary.quarantined(), query(tiny_dir, "SELECT DISTINCT * FROM postings WHERE posted_at IS NULL"))
 
 
+@pytest.mark.parametrize("unfinished_step", ["_summarize", "_set_aside"])
+def test_a_load_that_reached_only_one_of_its_tables_is_completed(spark, tiny_dir, tmp_path, unfinished_step):
+    postings = load(spark, tiny_dir, "postings").where(F.col("received_at") >= clock_time("2024-02-01"))
+    summary = DailySummary(spark, str(tmp_path), "posting_id", "posted_at", "received_at", ["account_id"], "amount")
+    postings = postings.withColumn("posted_at", F.when(F.col("posting_id") % 9 > 0, F.col("posted_at")))
+    with patch.object(summary, unfinished_step, side_effect=Interrupted), pytest.raises(Interrupted):
+        summary.catch_up(postings)
+    summary.catch_up(postings)
+    assert_rows(summary.quarantined(), postings.where("posted_at IS NULL").distinct())
+    assert_rows(summary.read().agg(F.sum("entry_count")), postings.distinct().agg(F.count("posted_at")))
+
+
 def test_a_stopped_move_is_finished_before_one_with_another_cutoff(spark, awkward_dir, tmp_path):
     postings = load(spark, awkward_dir, "postings")
     archiver = Archiver(spark, str(tmp_path), postings, "posted_at")

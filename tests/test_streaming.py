@@ -66,6 +66,16 @@ def test_a_late_row_joins_two_stored_sessions_across_a_month_end(spark, tmp_path
     assert_rows(job.result(), [("a", first, last, 3, 3)])
 
 
+def test_an_old_row_reopens_only_the_months_that_it_can_affect(spark, tmp_path):
+    job = Sessions(spark, str(tmp_path), key="id", by=["owner"], time="at", amount="amount", gap=timedelta(days=25))
+    times = [datetime(2024, 1, 28) + timedelta(days=25 * step) for step in range(5)] + [datetime(2024, 10, 1)]
+    rows = [(number, "a", time, time, 1) for number, time in enumerate(times)]
+    deliver(spark, job, rows[1:])
+    deliver(spark, job, rows[:1])
+    assert_rows(job.result(), [("a", times[0], times[4], 5, 5), ("a", times[5], times[5], 1, 1)])
+    assert job.table("sessions", "last_month").last_addition().partitions() == {"2024-05-01"}
+
+
 def test_windows_are_published_when_final_and_late_rows_are_set_aside(spark, tmp_path):
     lengths = {"length": 60 * MINUTE, "slide": 60 * MINUTE, "lateness": 120 * MINUTE}
     job = SlidingTotals(spark, str(tmp_path), "id", "at", "arrived", ["owner"], "amount", **lengths)
