@@ -13,6 +13,7 @@ from tablewright.operators.search import Cuts
 from tablewright.operators.skew import hot_keys, is_small, key_hash, will_broadcast
 
 _BAND_CELLS = 1024
+_SCATTER_TYPES = ("int", "bigint", "timestamp", "timestamp_ntz")
 
 
 def lookup(
@@ -35,8 +36,7 @@ def lookup(
     heavy = {} if needs_no_care else hot_keys(df if sample_from is None else sample_from, on)
     if heavy:
         salts = _salt_count(on, heavy)
-        # The input partition spreads even identical rows, and unlike a random number survives a task retry.
-        df = df.withColumn("_salt", F.spark_partition_id() % salts)
+        df = df.withColumn("_salt", F.pmod(_scatter(df), salts))
         other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append("_salt")
     theirs = {key: f"_other_{key}" for key in keys}
@@ -46,6 +46,15 @@ def lookup(
     return df.join(other.withColumnsRenamed(theirs), match, how).drop("_salt", *theirs.values())
 
 
+def _scatter(df: DataFrame) -> Column:
+    """A number that varies among the rows of a key and, unlike a random one, is the same when a task is retried.
+
+    The input partition spreads identical rows, and the ids and times spread the rows of one partition.
+    """
+    varying = [column(name) for name, data_type in df.dtypes if data_type in _SCATTER_TYPES]
+    return F.hash(F.spark_partition_id(), *varying)
+
+
 def _salt_count(on: Sequence[str], heavy: dict[int, int]) -> Column:
     """A key's shares raised to a power of two, so that a few set lookups cover all heavy keys."""
     by_salts = defaultdict(list)

@@ -62,7 +62,7 @@ class FollowUps(StreamJob):
 
     def _pairs(self, originals: DataFrame, follow_ups: DataFrame) -> DataFrame:
         row, period = F.struct(*originals.drop("period").columns), F.col("period")
-        earlier = originals.where(self.is_original).select(*self.on, period, row.alias("original"))
+        earlier = originals.where(self.is_original).select(self.key, *self.on, period, row.alias("original"))
         reach = F.explode(F.array(period - 1, period)).alias("period")
         later = follow_ups.where(self.is_follow_up).select(*self.on, reach, row.alias("follow_up"))
         followed_at, original_at = F.col("follow_up")[self.time], F.col("original")[self.time]

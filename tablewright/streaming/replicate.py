@@ -11,6 +11,7 @@ from tablewright.operators.skew import input_bytes, share_count
 from tablewright.streaming.job import StreamJob, for_each_batch
 
 _BUCKET_BYTES = 256 << 20
+_MAX_FILES_PER_TASK = 16
 
 
 @dataclass
@@ -46,5 +47,6 @@ class Replica(StreamJob):
         return F.pmod(F.xxhash64(self.feed.key), F.lit(buckets))
 
     def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrame:
-        """Rows with their bucket, gathered so that each bucket is written as few files."""
-        return rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+        """Rows with their bucket; gathered by it if each task would otherwise write very many files."""
+        rows = rows.withColumn("bucket", self._bucket(buckets))
+        return rows.hint("rebalance", "bucket") if buckets > _MAX_FILES_PER_TASK else rows

@@ -23,7 +23,10 @@ def test_salted_lookup_equals_a_plain_join(spark, facts, how):
     assert_rows(lookup(facts, other, ["key"], how), facts.join(other, "key", how))
 
 
-def test_lookup_spreads_a_heavy_key_that_a_plain_join_sends_to_one_task(spark, facts):
+@pytest.mark.parametrize("in_one_partition", [False, True])
+def test_lookup_spreads_a_heavy_key_that_a_plain_join_sends_to_one_task(spark, facts, in_one_partition):
+    if in_one_partition:
+        facts = spark.range(0, 8000, 1, 1).withColumn("key", F.lit(7).cast("long"))
     other = spark.range(1000).select(F.col("id").alias("key"), F.lit("x").alias("label"))
     assert busiest_task_share(facts.join(other, "key", "left")) >= 0.5
     assert busiest_task_share(lookup(facts, other, ["key"])) < 0.3
