@@ -1,13 +1,13 @@
 """Comparing two versions of a table by key, and bringing one in line with the other."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import DuplicateKeyError, SchemaError
-from tablewright.functions.columns import all_of, column, record
+from tablewright.functions.columns import ColumnOrName, all_of, column, named, record
 from tablewright.functions.text import lower_ascii
 from tablewright.operators.sets import union_all
 
@@ -105,9 +105,31 @@ def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
 
 def fingerprint(df: DataFrame) -> DataFrame:
     """One row, ``row_count`` and ``checksum``, that depends on the rows and their repeats but not their order."""
+    return df.agg(F.count("*").alias("row_count"), F.sum(_row_hash(df.columns)).alias("checksum"))
+
+
+def compare_by_checksum(old: DataFrame, new: DataFrame, parts: Mapping[str, ColumnOrName]) -> DataFrame:
+    """For each part of two copies of a table: ``old_rows``, ``new_rows`` and whether it ``is_equal``.
+
+    The shared columns are compared, by a sum of 64-bit row hashes. Only those sums are shuffled, so this finds
+    the parts that are worth a :func:`diff_rows` for the price of a scan.
+    """
+    row_hash = _row_hash(match_columns(old, new, []).shared)
+    rows = union_all(
+        df.select(*named(parts), F.lit(sign).alias("_sign"), (row_hash * sign).alias("_hash"))
+        for df, sign in ((old, -1), (new, 1))
+    )
+    return rows.groupBy(*parts).agg(
+        F.count_if(F.col("_sign") < 0).alias("old_rows"),
+        F.count_if(F.col("_sign") > 0).alias("new_rows"),
+        (F.sum("_hash") == 0).alias("is_equal"),
+    )
+
+
+def _row_hash(names: Sequence[str]) -> Column:
     # Spark's hashes skip nulls, so without the flags (1, null) and (null, 1) would agree.
-    values = [part for name in sorted(df.columns) for part in (column(name), column(name).isNull())]
-    return df.agg(F.count("*").alias("row_count"), F.sum(F.xxhash64(*values).cast("decimal(28,0)")).alias("checksum"))
+    values = [part for name in sorted(names) for part in (column(name), column(name).isNull())]
+    return F.xxhash64(*values).cast("decimal(28,0)")
 
 
 def _side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str], names: Sequence[str], how: str) -> DataFrame:

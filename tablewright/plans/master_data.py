@@ -3,16 +3,32 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.errors import VerificationError
 from tablewright.operators.changes import apply_changes, history, live_rows, start_tracking
-from tablewright.operators.compare import apply_diff, diff_cells, diff_rows, match_columns, require_unique, upsert
+from tablewright.operators.compare import (
+    apply_diff,
+    compare_by_checksum,
+    diff_cells,
+    diff_rows,
+    match_columns,
+    require_unique,
+    upsert,
+)
 from tablewright.plans.ledger import ACCOUNT_FEED
 from tablewright.sources.catalog import load, load_all_as_stored, load_as_stored
 from tablewright.sources.tables import StoredTable
 from tablewright.workspace import new_folder
 
-__all__ = ["merge_account_changes", "build_account_history", "sync_replica", "table_diff_cells", "upsert_new_columns"]
+__all__ = [
+    "merge_account_changes",
+    "build_account_history",
+    "compare_range_checksums",
+    "sync_replica",
+    "table_diff_cells",
+    "upsert_new_columns",
+]
 
 logger = logging.getLogger(__name__)
 
@@ -40,6 +56,14 @@ def build_account_history(spark: SparkSession, data_dir: str, output: str | None
     return StoredTable(spark, f"{output}/history").replace(periods)
 
 
+def compare_range_checksums(spark: SparkSession, data_dir: str, range_size: int = 10) -> DataFrame:
+    """In which ranges of account ids the replica has drifted from the master, without joining their rows."""
+    range_start = F.col("account_id") - F.pmod("account_id", range_size)
+    replica, master = load(spark, data_dir, "accounts_replica"), load(spark, data_dir, "accounts")
+    ranges = compare_by_checksum(replica, master, {"range_start": range_start})
+    return ranges.withColumnsRenamed({"old_rows": "replica_rows", "new_rows": "master_rows"})
+
+
 def sync_replica(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The accounts that the replica lacks, has in excess or has wrong.
 
