@@ -42,10 +42,10 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], amoun
 def trailing_totals(
     df: DataFrame, by: Sequence[str], time: str, row_id: str, amount: str, length: timedelta
 ) -> DataFrame:
-    """Add ``trailing_count``, ``trailing_total`` and ``trailing_max`` over the group's rows that are at or
-    before the row's ``time`` and less than ``length`` earlier.
+    """Add ``trailing_count``, ``trailing_total`` and ``trailing_max`` over each row's trailing period.
 
-    Rows count once per ``row_id``, and not at all without a time.
+    The period holds the group's rows at or before the row's ``time`` and less than ``length`` earlier. Rows count
+    once per ``row_id``, and not at all without a time.
 
     A sliding ``RANGE`` frame is recomputed for every row, which is quadratic in a busy group. Here time is cut
     into blocks of ``length``. A row's period holds the amounts that have entered since its block began, and
@@ -55,9 +55,9 @@ def trailing_totals(
     at = F.when(role == _LEAVES, column(time) + duration(length)).otherwise(column(time))
     in_roles = (
         df.where(filled(time))
+        .withColumn("_block", period_number(time, length))
         .withColumn("_role", F.explode(F.lit([_ENTERS, _LEAVES, _READS])))
-        .withColumn("_at", at)
-        .withColumn("_block", period_number("_at", length))
+        .withColumns({"_at": at, "_block": F.col("_block") + (role == _LEAVES).cast("int")})
     )
     entered, leaving = (F.when(role == wanted, column(amount)) for wanted in (_ENTERS, _LEAVES))
     window = SlicedWindow.fit(in_roles, [*by, "_block"], ["_at", "_role", row_id])

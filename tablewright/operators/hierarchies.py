@@ -56,8 +56,9 @@ def paths(nodes: DataFrame, node: str, parent: str) -> DataFrame:
 
 
 def subtree_sums(nodes: DataFrame, node: str, parent: str, values: Sequence[str]) -> DataFrame:
-    """Each node with its ``values``, which must not be null, and their sums ``subtree_<value>`` over itself and
-    everything below it. The nodes of a loop share one subtree.
+    """Each node with its ``values`` and their sums, ``subtree_<value>``, over itself and everything below it.
+
+    The values must not be null. The nodes of a loop share one subtree.
 
     No list of ancestors is built. A node holds the sums of its descendants up to some distance and points to
     the ancestor that far up; handing the sums to that ancestor doubles the distance.

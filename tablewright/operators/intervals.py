@@ -42,10 +42,10 @@ def merge_periods(periods: DataFrame, by: Sequence[str], start: str, end: str) -
 
 
 def daily_peaks(periods: DataFrame, by: Sequence[str], start: str, end: str) -> DataFrame:
-    """For each key and ``calendar_day`` on which a period starts: how many ``started``, the ``peak`` number
-    in force at once, and ``peak_at``, when the day first had that many.
+    """The ``peak`` number of periods in force at once, for each key and ``calendar_day`` on which any ``started``.
 
-    Starts and ends are netted per instant before they are sorted, so simultaneous periods cost one row.
+    ``peak_at`` is when the day first had that many. Starts and ends are netted per instant before they are
+    sorted, so simultaneous periods cost one row.
     """
     # A day's peak may be inherited from the day before, so each start also marks its midnight.
     moments = F.array(

@@ -189,7 +189,7 @@ class SlicedWindow:
         return self.assign(df).withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
     def scan(self, df: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure."""
+        """Add one column per measure. Heavy groups are read twice, so ``df`` must give the same rows each time."""
         rows = self.assign(df)
         own = {name: f"_own_{name}" for name in measures}
         within = {own[name]: m.within(_window(self.slice_keys, self.order, m)) for name, m in measures.items()}

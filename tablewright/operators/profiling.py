@@ -1,6 +1,6 @@
 """Getting to know undocumented tables: profiles, duplicates and text search."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ def profile(df: DataFrame) -> DataFrame:
         fitting = [(index, name) for index, (name, own) in enumerate(df.dtypes) if own == data_type]
         return F.coalesce(*(F.when(position == index, column(name)) for index, name in fitting))
 
-    def extreme(aggregate) -> Column:
+    def extreme(aggregate: Callable[[str], Column]) -> Column:
         return F.coalesce(*(_as_text(aggregate(slot), data_type) for data_type, slot in slots.items()))
 
     every_position = F.explode(F.lit(list(range(len(df.columns))))).alias("_position")

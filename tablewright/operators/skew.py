@@ -43,7 +43,8 @@ def reusable(df: DataFrame) -> DataFrame:
 
 def share_count(spark: SparkSession) -> int:
     """Into how many equal shares a table is divided: a few per shuffle task, so that they even out."""
-    return min(_SHARES_PER_TASK * shuffle_partitions(spark), _MAX_SHARES)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return min(_SHARES_PER_TASK * int(adaptive or shuffle_partitions(spark)), _MAX_SHARES)
 
 
 def sample_shares(df: DataFrame) -> DataFrame:

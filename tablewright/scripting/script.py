@@ -108,7 +108,7 @@ class ScriptRunner:
         elif not statement.lasts:
             run_query(self.spark, statement.sql, parameters)
 
-    def _execute(self, number: int, statement: Statement, parameters: Mapping[str, object], signatures: list[str]):
+    def _execute(self, number: int, statement: Statement, parameters: Mapping, signatures: list[str]) -> None:
         entry = {
             "statement_no": number,
             "statement": statement.sql,

@@ -38,6 +38,8 @@ Verifier = Callable[[DataFrame], None]
 
 @dataclass(frozen=True)
 class _Commit:
+    partition_by: str | None
+    file_format: str
     version: int = 0
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
@@ -45,17 +47,21 @@ class _Commit:
 
 
 class StoredTable:
-    """A table in a folder, as of the moment it was opened plus the changes made through this object."""
+    """A table in a folder, as of the moment it was opened plus the changes made through this object.
+
+    ``partition_by`` and ``file_format`` lay out a new table. An existing one keeps the layout that it has.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: str = "parquet"
     ):
         self.spark = spark
-        self.partition_by = partition_by
-        self.file_format = file_format
         self._root = Location(spark, path)
         self._log = self._root / "_commits"
+        self._blank = _Commit(partition_by, file_format)
         self._head = self._load(self._latest_version())
+        self.partition_by = self._head.partition_by
+        self.file_format = self._head.file_format
 
     @property
     def version(self) -> int:
@@ -164,7 +170,7 @@ class StoredTable:
         return bisect_left(range(1, beyond), True, beyond // 2, key=lambda at: not self._commit_file(at).exists())
 
     def _load(self, version: int) -> _Commit:
-        return _Commit(**json.loads(self._commit_file(version).read_text())) if version else _Commit()
+        return _Commit(**json.loads(self._commit_file(version).read_text())) if version else self._blank
 
     def _view(self, commit: _Commit) -> "StoredTable":
         view = copy(self)
@@ -203,7 +209,8 @@ class StoredTable:
             raise SchemaError(f"{self._root.path} has columns {stored}, not {dict(df.dtypes)}")
 
     def _commit(self, schema: StructType, folders: list[str], notes: Mapping | None) -> None:
-        commit = _Commit(self.version + 1, schema.jsonValue(), folders, {**self.notes, **(notes or {})})
+        notes = {**self.notes, **(notes or {})}
+        commit = replace(self._head, version=self.version + 1, schema=schema.jsonValue(), folders=folders, notes=notes)
         try:
             self._commit_file(commit.version).publish_text(json.dumps(asdict(commit)))
         except FileExistsError as error:

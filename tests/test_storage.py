@@ -24,7 +24,7 @@ def table(spark, tmp_path) -> StoredTable:
 
 def test_only_named_and_written_partitions_are_replaced(spark, table, tmp_path):
     table.replace_partitions(frame(spark, [("a", 10), ("d", 40)], SCHEMA), also=[None])
-    reopened = StoredTable(spark, str(tmp_path), partition_by="part")
+    reopened = StoredTable(spark, str(tmp_path))
     assert_rows(reopened.read(), [("a", 10), ("b/c=*", 2), ("d", 40)])
     assert_rows(reopened.read(["b/c=*"]), [("b/c=*", 2)])
     assert_rows(reopened.last_addition().read(), [("a", 10), ("d", 40)])
@@ -38,7 +38,7 @@ def test_a_failed_or_stopped_write_leaves_the_table_as_it_was(spark, table, tmp_
         table.replace(table.read().withColumn("value", F.raise_error("broken row").cast("int")))
     with stopped_at_commit(1):
         table.append(frame(spark, [("a", 5)], SCHEMA), {"step": 2})
-    reopened = StoredTable(spark, str(tmp_path), partition_by="part")
+    reopened = StoredTable(spark, str(tmp_path))
     assert_rows(reopened.read(), [("a", 1), ("b/c=*", 2), (None, 3)])
     assert reopened.notes == {"step": 1}
 
@@ -58,7 +58,7 @@ def test_a_second_writer_and_other_columns_are_refused(spark, table, tmp_path):
     rows = frame(spark, [("a", 5)], SCHEMA)
     with pytest.raises(SchemaError):
         table.append(rows.withColumn("value", F.lit("text")))
-    StoredTable(spark, str(tmp_path), partition_by="part").append(rows)
+    StoredTable(spark, str(tmp_path)).append(rows)
     with pytest.raises(TableStateError, match="another writer"):
         table.append(rows)
 
