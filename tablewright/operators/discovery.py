@@ -1,7 +1,8 @@
 """Discovering the constraints that a database never declared: functional dependencies and foreign keys."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations
+from dataclasses import dataclass
+from itertools import combinations, compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,6 @@ from tablewright.workspace import materialize_and_measure
 
 _MASK_BITS = 63
 
-# Cells are compared as text. A real value starts with "=", so it can be neither of these.
-_NULL, _UNIQUE = "n", "u"
-
 
 def dependencies(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """How nearly each column determines each other one. Null is a value like any other.
@@ -24,45 +22,33 @@ def dependencies(df: DataFrame, names: Sequence[str]) -> DataFrame:
     Per ``determinant`` and ``dependent``: ``group_count``, ``conflicting_groups``, ``rows_to_remove`` for the
     dependency to hold, and ``is_dependency``.
 
-    The values of a pair of columns are counted once for both directions. A value that occurs only once can be in
-    no conflict, and is never more frequent than another (the "stripped partitions" of TANE, Huhtala et al.,
-    1999). Such values are counted under one marker, so that pairs with a key-like column shrink before the
-    shuffle as well.
+    A value that occurs once can be in no conflict, and a pair of values that occurs once is never more frequent
+    than another (the "stripped partitions" of TANE, Huhtala et al., 1999). So only what repeats is passed on,
+    and a key-like column adds almost nothing to the work.
     """
     positions = range(len(names))
-    texts = [F.coalesce(F.concat(F.lit("="), column(name).cast("string")), F.lit(_NULL)) for name in names]
-    rows, distinct_counts = _mark_unique_values(df.select(*texts).toDF(*(f"cell{at}" for at in positions)))
+    # As text, all columns fit one table of counts. The prefix keeps every real value apart from null.
+    texts = [F.coalesce(F.concat(F.lit("="), column(name).cast("string")), F.lit("")) for name in names]
+    cells = df.select(*texts).toDF(*(f"cell{position}" for position in positions))
+    census = _Census.take(cells)
 
-    pairs = [
-        record(first=F.lit(a), second=F.lit(b), left=f"cell{a}", right=f"cell{b}")
-        for a, b in combinations(positions, 2)
-    ]
-    counts = rows.select(F.inline(F.array(*pairs))).groupBy("first", "second", "left", "right").count()
-    both_ways = F.array(
-        record(determinant="first", dependent="second", value="left", other="right"),
-        record(determinant="second", dependent="first", value="right", other="left"),
-    )
-    most_frequent = F.max(F.when(F.col("other") == _UNIQUE, 1).otherwise(F.col("count")))
+    every_position = F.explode(F.lit(list(positions)))
+    sizes = census.repeated.withColumnRenamed("position", "determinant").withColumn("dependent", every_position)
     groups = (
-        counts.select(F.inline(both_ways), "count")
-        .where(F.col("value") != _UNIQUE)
+        _repeated_pairs(census.without_unique_values(cells))
+        .unionByName(sizes, allowMissingColumns=True)
         .groupBy("determinant", "dependent", "value")
-        .agg((F.sum("count") - most_frequent).alias("excess"))
-    )
-    every_position = F.explode(F.lit(list(positions)))
-    listed = (
-        one_row(df.sparkSession)
-        .select(every_position.alias("determinant"))
-        .withColumn("dependent", every_position)
-        .where(F.col("determinant") != F.col("dependent"))
+        .agg((F.max("rows") - F.coalesce(F.max("together"), F.lit(1))).alias("excess"))
     )
+    listed = one_row(df.sparkSession).withColumn("determinant", every_position).withColumn("dependent", every_position)
     return (
         groups.unionByName(listed, allowMissingColumns=True)
+        .where(F.col("determinant") != F.col("dependent"))
         .groupBy("determinant", "dependent")
         .agg(F.count_if(F.col("excess") > 0).alias("conflicts"), F.sum("excess").alias("excess"))
         .select(
             *(F.get(F.lit(list(names)), F.col(side)).alias(side) for side in ("determinant", "dependent")),
-            F.get(F.lit(distinct_counts), F.col("determinant")).cast("long").alias("group_count"),
+            F.get(F.lit(census.distinct_counts), F.col("determinant")).cast("long").alias("group_count"),
             F.col("conflicts").alias("conflicting_groups"),
             or_zero("excess").alias("rows_to_remove"),
             (F.col("conflicts") == 0).alias("is_dependency"),
@@ -70,28 +56,54 @@ def dependencies(df: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _mark_unique_values(cells: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Mark the values that occur once in the columns where most do, and count each column's distinct values."""
-    names = cells.columns
-    counts = cells.select(F.posexplode(F.array(*names)).alias("position", "value")).groupBy("position", "value").count()
-    kept = F.when(F.col("count") > 1, F.col("value")).alias("value")
+@dataclass(frozen=True)
+class _Census:
+    """What the columns hold, each taken by itself."""
+
+    repeated: DataFrame
+    """The ``position``, ``value`` and ``rows`` of every value that occurs more than once."""
+    distinct_counts: list[int]
+    key_like: list[bool]
+    """Per column, whether most rows have a value of their own."""
+
+    @classmethod
+    def take(cls, cells: DataFrame) -> "_Census":
+        def per_column(value: Column) -> list[Column]:
+            return [or_zero(F.sum(F.when(F.col("position") == at, value))) for at in range(len(cells.columns))]
+
+        listed = cells.select(F.posexplode(F.array("*")).alias("position", "value"))
+        counts = listed.groupBy("position", "value").count()
+        # A column's unique values are stored as one row, whose value is null.
+        folded = counts.groupBy("position", F.when(F.col("count") > 1, F.col("value")).alias("value"))
+        unique_lead = F.when(F.isnull("value"), F.col("rows")).otherwise(-F.col("rows"))
+        stored, measured = materialize_and_measure(
+            folded.agg(F.count("*").alias("values"), F.sum("count").alias("rows")),
+            distinct=F.array(*per_column(F.col("values"))),
+            key_like=F.array(*(lead > 0 for lead in per_column(unique_lead))),
+        )
+        return cls(stored.dropna().drop("values"), list(measured["distinct"]), list(measured["key_like"]))
+
+    def without_unique_values(self, cells: DataFrame) -> DataFrame:
+        """Blank out the values that occur once, in the columns that have enough of them to be worth a join."""
+        blanked = cells
+        for position, name in compress(enumerate(cells.columns), self.key_like):
+            kept = self.repeated.where(F.col("position") == position).select(F.col("value").alias(name), "value")
+            blanked = lookup(blanked, kept, [name], sample_from=cells).withColumn(name, F.col("value")).drop("value")
+        return blanked
 
-    def total(value: Column, position: int) -> Column:
-        return or_zero(F.sum(F.when(F.col("position") == position, value)))
 
-    unique_rows = F.when(F.isnull("value"), F.col("rows"))
-    repeated, measured = materialize_and_measure(
-        counts.groupBy("position", kept).agg(F.count("*").alias("values"), F.sum("count").alias("rows")),
-        distinct=F.array(*(total(F.col("values"), at) for at in range(len(names)))),
-        key_like=F.array(*(2 * total(unique_rows, at) > total(F.col("rows"), at) for at in range(len(names)))),
+def _repeated_pairs(cells: DataFrame) -> DataFrame:
+    """How often a determinant's ``value`` occurs ``together`` with each dependent value, if more than once."""
+    pairs = [
+        record(first=F.lit(first), second=F.lit(second), left=left, right=right)
+        for (first, left), (second, right) in combinations(enumerate(cells.columns), 2)
+    ]
+    counts = cells.select(F.inline(F.array(*pairs))).dropna().groupBy("first", "second", "left", "right").count()
+    both_ways = F.array(
+        record(determinant="first", dependent="second", value="left", together="count"),
+        record(determinant="second", dependent="first", value="right", together="count"),
     )
-    marked = cells
-    for position, name in enumerate(names):
-        if measured["key_like"][position]:
-            known = repeated.where(F.col("position") == position).select(F.col("value").alias(name), "value")
-            marked = lookup(marked, known, [name], sample_from=cells)
-            marked = marked.withColumn(name, F.coalesce("value", F.lit(_UNIQUE))).drop("value")
-    return marked, list(measured["distinct"])
+    return counts.where(F.col("count") > 1).select(F.inline(both_ways))
 
 
 def inclusions(tables: Mapping[str, DataFrame], children: Sequence[str], parents: Sequence[str]) -> DataFrame:
