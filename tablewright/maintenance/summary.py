@@ -17,7 +17,8 @@ from tablewright.workspace import scratch_folder
 
 Period = tuple[datetime, datetime]
 
-_ALL_TIME = (datetime.min, datetime.max)
+_NO_END = datetime.max
+_ALL_TIME = (datetime.min, _NO_END)
 _INSTANT = timedelta(microseconds=1)
 
 
@@ -67,7 +68,8 @@ class DailySummary:
             self.load(entries, datetime.min, datetime.min)
             return
         # The last month may still be running, so it counts as loaded only up to its latest arrival.
-        ends = [*map(datetime.fromisoformat, months[1:]), datetime.fromisoformat(latest.get["arrival"]) + _INSTANT]
+        last_end = min(datetime.fromisoformat(latest.get["arrival"]), _NO_END - _INSTANT) + _INSTANT
+        ends = [*map(datetime.fromisoformat, months[1:]), last_end]
         for month, end in zip(months, ends):
             self.load(extracts.read([month]).drop("_month"), datetime.fromisoformat(month), end)
 
@@ -119,7 +121,9 @@ class DailySummary:
 
     def _arrived_in(self, periods: Sequence[Period]) -> Column:
         arrival = column(self.arrival)
-        return any_of((arrival >= clock_time(start)) & (arrival < clock_time(end)) for start, end in periods)
+        return any_of(
+            (arrival >= clock_time(start)) & ((arrival < clock_time(end)) | (end == _NO_END)) for start, end in periods
+        )
 
 
 def _periods_of(table: StoredTable) -> list[Period]:

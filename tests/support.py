@@ -74,7 +74,7 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     expected = connect(data_dir).sql(sql).to_arrow_table()
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert actual.dtypes == [(field.name, field.dataType.simpleString()) for field in expected_schema]
-    assert_rows(actual, tuples(expected))
+    assert_rows(tuples(_times_as_text(actual.toArrow())), tuples(_times_as_text(expected)))
 
 
 class Interrupted(Exception):
@@ -110,6 +110,12 @@ def busiest_task_share(df: DataFrame) -> float:
     return max(tasks.values()) / tasks.total()
 
 
+def _times_as_text(table: pa.Table) -> pa.Table:
+    """Python's datetime can't hold the year 0, in which a window around the earliest possible time begins."""
+    columns = [values.cast("string") if pa.types.is_timestamp(values.type) else values for values in table.columns]
+    return pa.table(columns, table.column_names)
+
+
 def _sort_key(row: tuple) -> str:
     return repr([f"{value + 0:.6g}" if isinstance(value, float) else value for value in row])
 
