@@ -48,9 +48,13 @@ class Location:
     def publish_text(self, text: str) -> None:
         """Create this file, which must not exist yet, so that no reader ever sees a part of it."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid4().hex}")
-        stream = self.file_system.create(draft.hadoop_path, False)
+        draft.write_bytes(text.encode("utf-8"))
+        draft.move_to(self)
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file, which must not exist yet."""
+        stream = self.file_system.create(self.hadoop_path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
-        draft.move_to(self)

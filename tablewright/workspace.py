@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -15,6 +16,7 @@ from tablewright.errors import ConfigurationError
 from tablewright.sources.storage import Location
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -51,7 +53,9 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_folder(spark)
     df.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _SCRATCH_TABLES[stored] = path
+    return stored
 
 
 def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -61,6 +65,15 @@ def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFr
     return stored, observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that :func:`materialize` returned and nothing will read again. Others are ignored."""
+    for table in tables:
+        if path := _SCRATCH_TABLES.pop(table, None):
+            folder = Location(table.sparkSession, path)
+            folder.file_system.delete(folder.hadoop_path, True)
+            folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of a ``with`` block. What they lose is recomputed."""
