@@ -82,9 +82,11 @@ def unboxed(df: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     return df.select(*(F.col("row")[name].alias(name) for name in own), *named(added))
 
 
-def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block, a stored step is compressed hard and its shuffle files are freed once it is written."""
+def in_stored_steps(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a run of stored steps: split every skewed join, compress hard and free shuffle files early."""
     values = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         "spark.sql.parquet.compression.codec": "zstd",
     }

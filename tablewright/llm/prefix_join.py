@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column, computed_once, record
-from tablewright.llm.frames import sparing_disk, unused_name, utf8
+from tablewright.llm.frames import in_stored_steps, unused_name, utf8
 from tablewright.llm.shingle_order import ordered_sets
 from tablewright.operators.graphs import connected_components
 from tablewright.operators.joins import lookup
@@ -43,7 +43,7 @@ def near_duplicate_components(
     Two documents link if their Jaccard similarity is ``threshold`` or more. A pair is skipped only when it is
     already connected, so a large family of near copies costs about one verification per member.
     """
-    with sparing_disk(docs.sparkSession):
+    with in_stored_steps(docs.sparkSession):
         join = _Join(docs, threshold, width, doc_id, text)
         labelled = lookup(join.membership(), join.components(), ["node"])
         result = materialize(
@@ -73,7 +73,7 @@ def similar_pairs(
     docs: DataFrame, threshold: float = 0.75, width: int = 5, doc_id: str = "doc_id", text: str = "text"
 ) -> SimilarPairs:
     """Every link, for uses that need more than components. Documents with equal sets count as one."""
-    with sparing_disk(docs.sparkSession):
+    with in_stored_steps(docs.sparkSession):
         join = _Join(docs, threshold, width, doc_id, text)
         apart = join.members.withColumn("component", F.col("node"))
         postings = join.postings(join.groups.withColumn("side", F.col("head")))

@@ -27,9 +27,9 @@ from tablewright.functions.columns import column, record
 from tablewright.llm.arrays import GOLDEN, Ragged, changes, mix, octets, ranges
 from tablewright.llm.frames import (
     CHUNK_BYTES,
+    in_stored_steps,
     parts_of,
     ship_package,
-    sparing_disk,
     struct_array,
     unused_name,
     utf8,
@@ -56,7 +56,7 @@ def remove_repeats(
     other. Null, empty and short texts lose nothing. ``task_fragments`` is how many different fragments are sorted
     together; it bounds memory and has no effect on the result.
     """
-    with sparing_disk(docs.sparkSession):
+    with in_stored_steps(docs.sparkSession):
         search = _Search(min_length, task_fragments, outermost_only=True)
         found = search.in_documents(docs, doc_id, text)
         spans = materialize(found.groupBy("origin").agg(F.collect_list(F.struct("start", "length")).alias("spans")))
@@ -78,7 +78,7 @@ def repeat_groups(
     below ``min_length``, a group lists the occurrences that no fragment border goes through. Together the
     occurrences cover exactly what :func:`remove_repeats` removes, and odd rows are treated as there.
     """
-    with sparing_disk(docs.sparkSession):
+    with in_stored_steps(docs.sparkSession):
         search = _Search(min_length, task_fragments, outermost_only=False)
         places = materialize(search.in_documents(docs, doc_id, text))
         release(*search.steps)
@@ -118,6 +118,9 @@ class _Fragments:
     length: np.ndarray
     key: np.ndarray
 
+    def take(self, which: np.ndarray) -> "_Fragments":
+        return _Fragments(self.row[which], self.start[which], self.length[which], self.key[which])
+
 
 class _Search:
     """The steps of one search. Its results are tables of ``origin``, ``start``, ``length`` and ``piece``."""
@@ -208,7 +211,7 @@ class _KeyLister:
     """Lists the fragments of texts without their bytes.
 
     Two rows of a batch are enough to show that a key is shared. The others get a salt, which says the same and
-    keeps a frequent key from gathering in one task.
+    keeps a frequent key from gathering in one task. A fragment that may repeat within itself is listed twice.
     """
 
     min_length: int
@@ -216,7 +219,8 @@ class _KeyLister:
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _fragments_of(Ragged.from_binary(batch["content"]), self.min_length, self.width)
+            found, is_periodic = _fragments_of(Ragged.from_binary(batch["content"]), self.min_length, self.width)
+            found = found.take(np.append(np.arange(len(is_periodic)), np.flatnonzero(is_periodic)))
             order = np.argsort(found.key, kind="stable")
             surplus = order[2:][found.key[order[2:]] == found.key[order[:-2]]]
             origin = batch["origin"].take(found.row)
@@ -236,7 +240,7 @@ class _Recutter:
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _fragments_of(Ragged.from_binary(batch["content"]), self.min_length, self.width)
+            found, _ = _fragments_of(Ragged.from_binary(batch["content"]), self.min_length, self.width)
             yield from _with_bytes(batch, found, batch["copies"].to_numpy())
 
 
@@ -244,8 +248,7 @@ def _cut_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         row = batch["wanted"].value_parent_indices().to_numpy()
         start, length, key = (field.to_numpy() for field in batch["wanted"].flatten().flatten())
-        once = changes(row) | changes(start)
-        found = _Fragments(row[once], start[once], length[once], key[once])
+        found = _Fragments(row, start, length, key).take(changes(row) | changes(start))
         yield from _with_bytes(batch, found, np.ones(len(batch), np.int64))
 
 
@@ -263,40 +266,53 @@ def _slices(texts: Ragged, row: np.ndarray, start: np.ndarray, length: np.ndarra
     return [bytes(content[low:high]) for low, high in zip(first.tolist(), (first + length).tolist())]
 
 
-def _fragments_of(texts: Ragged, min_length: int, width: int) -> _Fragments:
-    """Fragments that hold every window of the texts exactly once."""
-    runs, rows_before = [np.empty((4, 0), np.int64)], 0
+def _fragments_of(texts: Ragged, min_length: int, width: int) -> tuple[_Fragments, np.ndarray]:
+    """Fragments that hold every window of the texts exactly once, and which of them may hold two equal windows."""
+    runs, rows_before = [np.empty((5, 0), np.int64)], 0
     for chunk in texts.chunks(_HASHING_CHUNK_BYTES):
-        keys = _window_keys(chunk.values, min_length, width)
-        window_ends = np.maximum(chunk.offsets[1:] - min_length + 1, chunk.offsets[:-1])
-        is_border = np.zeros(len(chunk.values) + 1, bool)
-        is_border[: len(keys)] = changes(keys)
-        is_border[chunk.offsets] = is_border[window_ends] = True
-        borders = np.flatnonzero(is_border)
-        row = np.searchsorted(chunk.offsets, borders[:-1], "right") - 1
-        inside = borders[:-1] < window_ends[row]
-        row, first, windows = row[inside], borders[:-1][inside], np.diff(borders)[inside]
-        runs.append(np.array([rows_before + row, first - chunk.offsets[row], windows, keys[first].view(np.int64)]))
+        runs.append(_runs_of_keys(chunk, min_length, width))
+        runs[-1][0] += rows_before
         rows_before += len(chunk)
-    row, start, windows, key = np.concatenate(runs, axis=1)
+    row, start, windows, key, is_periodic = np.concatenate(runs, axis=1)
     # Only periodic text keeps one key for longer than a substring stays within the window.
     most = min_length - width + 1
     parts = -(-windows // most)
     run, skipped = np.repeat(np.arange(len(row)), parts), most * ranges(0, parts)
     length = np.minimum(windows[run] - skipped, most) + min_length - 1
-    return _Fragments(row[run], (start[run] + skipped).astype(np.int32), length.astype(np.int32), key[run])
-
-
-def _window_keys(content: np.ndarray, min_length: int, width: int) -> np.ndarray:
-    """The key of the window at each position. Hashes and minima both double the span that they cover."""
+    fragments = _Fragments(row[run], (start[run] + skipped).astype(np.int32), length.astype(np.int32), key[run])
+    return fragments, is_periodic[run] > 0
+
+
+def _runs_of_keys(texts: Ragged, min_length: int, width: int) -> np.ndarray:
+    """Row, start, number of windows, key and periodicity of each run of windows with one key."""
+    hashes = _substring_hashes(texts.values, width)
+    keys = _sliding_minima(hashes, min_length - width + 1)
+    window_ends = np.maximum(texts.offsets[1:] - min_length + 1, texts.offsets[:-1])
+    is_first = np.zeros(len(texts.values) + 1, bool)
+    is_first[texts.offsets] = is_first[window_ends] = True
+    first = np.flatnonzero(is_first[: len(keys)] | changes(keys))
+    # If two windows of a fragment are equal, the substring that ends its first window ends a later one too.
+    endings = Ragged(hashes[min_length - width :], np.append(first, len(keys)))
+    is_periodic = endings.count(endings.values == np.repeat(endings.values[first], endings.sizes)) > 1
+    row = np.searchsorted(texts.offsets, first, "right") - 1
+    runs = np.array([row, first - texts.offsets[row], endings.sizes, keys[first].view(np.int64), is_periodic])
+    return runs[:, first < window_ends[row]]
+
+
+def _substring_hashes(content: np.ndarray, width: int) -> np.ndarray:
     covered = 8 if width >= 8 else 1
-    values = mix((octets(content)[:-7] if covered == 8 else content).astype(np.uint64) + GOLDEN)
+    hashes = mix((octets(content)[:-7] if covered == 8 else content).astype(np.uint64) + GOLDEN)
     while covered < width:
         step = min(covered, width - covered)
-        values = values[:-step] * np.uint64(pow(int(GOLDEN), covered, 1 << 64)) + values[step:]
+        hashes = hashes[:-step] * np.uint64(pow(int(GOLDEN), covered, 1 << 64)) + hashes[step:]
         covered += step
-    while covered < min_length:
-        step = min(covered - width + 1, min_length - covered)
+    return hashes
+
+
+def _sliding_minima(values: np.ndarray, span: int) -> np.ndarray:
+    covered = 1
+    while covered < span:
+        step = min(covered, span - covered)
         values = np.minimum(values[:-step], values[step:])
         covered += step
     return values

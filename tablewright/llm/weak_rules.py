@@ -82,9 +82,9 @@ RULES = (
 )
 
 # Before any vote is seen, a rule is thought to approve most good documents and to catch half of the bad ones.
-# This belief weighs a hundredth of the corpus. It tells the two classes apart even where one of them is absent.
+# This belief weighs a thousandth of the corpus. It tells the two classes apart even where one of them is absent.
 _BELIEVED_ACCURACY = np.array([[0.95], [0.5]])
-_BELIEF_SHARE = 0.01
+_BELIEF_SHARE = 0.001
 _TOLERANCE = 1e-9
 _MAX_STEPS = 1000
 
