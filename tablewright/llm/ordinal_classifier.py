@@ -22,7 +22,9 @@ from tablewright.llm.words import Words
 from tablewright.workspace import materialize, release
 
 _FEATURE = np.dtype([("index", "<i4"), ("value", "<f4")])
+_STUTTER = 1 << 16
 _BATCH_ROWS = 32
+_THRESHOLD_RATE = 0.3
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,8 @@ class Training:
     max_feature_bytes: int = 64 << 20
     """The most that their features may take together."""
     feature_bits: int = 18
+    min_association: float = 4.0
+    """A feature is used only if it goes with some tail of the grades by this many standard errors."""
     epochs: int = 8
     min_steps: int = 1000
     learning_rate: float = 2.0
@@ -67,7 +71,7 @@ class OrdinalClassifier:
         grades, levels = np.unique(rated, return_inverse=True)
         if len(grades) < 2:
             return cls(grades, np.empty(0), np.zeros(1 << training.feature_bits, np.float32))
-        return cls(grades, *_maximise_likelihood(features, levels, training))
+        return cls(grades, *_learn(features, levels, training))
 
     def grade(self, docs: DataFrame, min_grade: float, min_probability: float = 0.5, text: str = "text") -> DataFrame:
         """Add ``expected_grade``, ``tail_probability`` of ``min_grade`` or better, and ``kept``, without a shuffle.
@@ -98,22 +102,24 @@ class OrdinalClassifier:
 
 
 def hashed_features(texts: Ragged, bits: int) -> Ragged:
-    """Each text as a sparse vector of length 1, in which a feature has the square root of its share.
+    """Each text as a sparse vector with ``2 ** bits`` places.
 
-    A word gives two features: itself with A-Z read as a-z, and its first and last byte, which show its case and
-    punctuation even if the word is new.
+    The lower half stands for words, with A-Z read as a-z. The upper half stands for their outlines: the first and
+    last byte, or that a word repeats the one before. Outlines show case, punctuation and stutter even in words that
+    were never seen. A value is the square root of the share of the text's words.
     """
     words = Words.of(texts)
-    hashes = words.hashes(fold_case=True)
-    outlines = ((words.first_bytes.astype(np.uint64) << 8) + words.last_bytes) * GOLDEN
+    hashes, half = words.hashes(fold_case=True), 1 << bits - 1
     rows = hashes.owners.view(np.uint64) << bits
-    cells = np.concatenate([rows + (hashes.values >> 64 - bits), rows + (outlines >> 64 - bits)])
+    ends = (words.first_bytes.astype(np.uint64) << 8) + words.last_bytes
+    outlines = np.where(changes(hashes.values) | changes(rows), ends, _STUTTER)
+    cells = np.concatenate([rows + (hashes.values >> 65 - bits), rows + half + (outlines * GOLDEN >> 65 - bits)])
     cells = np.sort(cells.astype(np.min_scalar_type(len(texts) << bits)))
     firsts = np.flatnonzero(changes(cells))
     row = (cells[firsts] >> bits).astype(np.int64)
     features = np.empty(len(firsts), _FEATURE)
     features["index"] = cells[firsts] & (1 << bits) - 1
-    features["value"] = np.sqrt(np.diff(firsts, append=len(cells)) / (2 * hashes.sizes[row]))
+    features["value"] = np.sqrt(np.diff(firsts, append=len(cells)) / hashes.sizes[row])
     return Ragged.from_sizes(features, np.bincount(row, minlength=len(texts)))
 
 
@@ -145,6 +151,32 @@ def _training_sample(
     return Ragged.from_binary(sample["features"], _FEATURE), sample["grade"].to_numpy()
 
 
+def _learn(features: Ragged, levels: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    relevance = _relevance(features, levels, training)
+    is_used = (relevance > 0)[features.values["index"]]
+    used = features.values[is_used]
+    used["value"] *= relevance[used["index"]]
+    thresholds, weights = _maximise_likelihood(Ragged.from_sizes(used, features.count(is_used)), levels, training)
+    return thresholds, (weights * relevance).astype(np.float32)
+
+
+def _relevance(features: Ragged, levels: np.ndarray, training: Training) -> np.ndarray:
+    """How far the documents with each feature lean toward a tail of the grades; 0 where chance explains it.
+
+    Learning on features scaled by this keeps the many that say little from drowning the few that say much.
+    """
+    size = 1 << training.feature_bits
+    tails = [(above - above.mean()) / above.std() for above in (levels > level for level in range(levels.max()))]
+    sums, done = np.zeros((2 + len(tails), size)), 0
+    for chunk in features.chunks(size):
+        index, value, row = chunk.values["index"], chunk.values["value"], done + chunk.owners
+        sums += [np.bincount(index, value * factor, size) for factor in (1, value, *(tail[row] for tail in tails))]
+        done += len(chunk)
+    total, squares, lean = sums[0], sums[1], np.abs(sums[2:]).max(axis=0)
+    is_telling = lean**2 > training.min_association**2 * np.maximum(squares - total**2 / len(levels), 1e-6)
+    return np.divide(lean, total, out=np.zeros(size), where=is_telling) ** 2
+
+
 def _maximise_likelihood(features: Ragged, levels: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
     """Thresholds and weights by AdaGrad. Learning the logarithms of their gaps keeps the thresholds in order."""
     at_most = np.cumsum(np.bincount(levels))[:-1] / len(levels)
@@ -167,10 +199,10 @@ def _maximise_likelihood(features: Ragged, levels: np.ndarray, training: Trainin
         by_weight = np.bincount(slot, (1 - above - below)[batch.owners] * batch.values["value"], len(touched))
 
         spacing_squares += by_spacing**2
-        spacing -= 0.1 * training.learning_rate * by_spacing / np.sqrt(spacing_squares)
+        spacing -= _THRESHOLD_RATE * by_spacing / np.sqrt(spacing_squares)
         weight_squares[touched] += by_weight**2
         weights[touched] -= training.learning_rate * by_weight / np.sqrt(weight_squares[touched])
-    return _thresholds(spacing), weights.astype(np.float32)
+    return _thresholds(spacing), weights
 
 
 def _thresholds(spacing: np.ndarray) -> np.ndarray:
