@@ -12,14 +12,13 @@ integers. Rows that share an id are one document, with the greatest of their tex
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column, computed_once, record
+from tablewright.llm.components import least_connected_ids
 from tablewright.llm.frames import in_stored_steps, unused_name, utf8
 from tablewright.llm.shingle_order import ordered_sets
-from tablewright.operators.graphs import connected_components
-from tablewright.operators.joins import lookup
 from tablewright.workspace import materialize, materialize_and_measure, release
 
 _POSTING = ("head", "side", "size", "reach")
@@ -45,7 +44,7 @@ def near_duplicate_components(
     """
     with in_stored_steps(docs.sparkSession):
         join = _Join(docs, threshold, width, doc_id, text)
-        labelled = lookup(join.membership(), join.components(), ["node"])
+        labelled = join.membership().join(join.components(), "node", "left")
         result = materialize(
             labelled.select(
                 "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "node").alias("component_id")
@@ -97,7 +96,8 @@ class _Join:
     """The stored steps of one join.
 
     A *node* is a distinct set that may have a partner, named by its least document. A group is named by its
-    least node, its *head*.
+    least node, its *head*. Everything is aggregated before it is shuffled, and adaptive execution is told to
+    split each join in which a token, group or component is heavy.
     """
 
     def __init__(self, docs: DataFrame, threshold: float, width: int, doc_id: str, text: str):
@@ -131,7 +131,7 @@ class _Join:
             .withColumn("least_overlap", least_overlap)
         )
         heads = self.groups.select("group", "head")
-        self.members = self._store(lookup(self.nodes.select("node", "group"), heads, ["group"], "inner").drop("group"))
+        self.members = self._store(self.nodes.join(heads, "group").select("node", "head"))
 
     def _store(self, df: DataFrame) -> DataFrame:
         self.steps.append(materialize(df))
@@ -140,7 +140,7 @@ class _Join:
     def membership(self) -> DataFrame:
         """Each ``doc_id`` with its ``size`` and ``node``, which is its own id if it can have no partner."""
         sets = self.sets.select("doc_id", "size", "identity")
-        partnered = lookup(sets.dropna(), self.nodes.select("identity", "node"), ["identity"], "inner")
+        partnered = sets.join(self.nodes.select("identity", "node"), "identity")
         return partnered.unionByName(sets.where(F.col("identity").isNull()).withColumn("node", F.col("doc_id")))
 
     def components(self) -> DataFrame:
@@ -202,8 +202,8 @@ class _Join:
             pairs=F.sum(F.col("listed").cast("double") * F.col("outside")),
             listed=F.sum("listed"),
         )
-        contested = self._store(lookup(postings, tokens.select("token", "largest"), ["token"], "inner"))
-        release(tokens)
+        self.steps.append(tokens)
+        contested = postings.join(tokens.select("token", "largest"), "token")
         outsiders = contested.where(F.col("side").isNull() | (F.col("side") != F.col("largest")))
         return outsiders, contested, found["pairs"] or 0, found["listed"] or 0
 
@@ -212,19 +212,18 @@ class _Join:
         parts = members.select("head", "component").distinct()
         mixed = parts.groupBy("head").count().where(F.col("count") > 1).select("head", "head")
         pairs = _ordered(_filtered_pairs(postings, outsiders).union(mixed)).toDF("head", "other_head")
-        pairs = lookup(pairs, parts, ["head"], "inner")
-        apart = F.col("component") != F.col("other_component")
-        pairs = self._store(lookup(pairs, _as_other(parts), ["other_head"], "inner", apart))
-        pairs = lookup(members, pairs, ["head", "component"], "inner")
-        pairs = lookup(_as_other(members), pairs, ["other_head", "other_component"], "inner")
+        pairs = pairs.join(parts, "head").join(_as_other(parts), "other_head").where("component != other_component")
+        pairs = pairs.join(members, ["head", "component"]).join(_as_other(members), ["other_head", "other_component"])
         return pairs.select("node", "other_node")
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The similar ones among pairs of nodes, each once: ``source``, ``target`` and ``jaccard``."""
-        pairs = self._store(_ordered(pairs).where(F.col("source") != F.col("target")))
         sets = self.nodes.select("node", "size", "shared")
-        both = lookup(pairs, sets.withColumnRenamed("node", "source"), ["source"], "inner")
-        both = lookup(both, sets.toDF("target", "other_size", "other_shared"), ["target"], "inner", sample_from=pairs)
+        both = (
+            self._store(_ordered(pairs).where(F.col("source") != F.col("target")))
+            .join(sets.withColumnRenamed("node", "source"), "source")
+            .join(sets.toDF("target", "other_size", "other_shared"), "target")
+        )
         overlap = computed_once(F.array_size(F.array_intersect("shared", "other_shared")).cast("long"))
         union = F.col("size") + F.col("other_size") - F.col("overlap")
         return (
@@ -235,13 +234,13 @@ class _Join:
 
     def _connect(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
         """``members`` with their components merged along those of the ``pairs`` that are similar."""
-        links, found = materialize_and_measure(self.verify(pairs).drop("jaccard"), count=F.count("*"))
+        known = members.where(F.col("node") != F.col("component")).select("component", "node", F.lit(None))
+        links = self.verify(pairs).union(known)
+        links, found = materialize_and_measure(links, all=F.count("*"), new=F.count("jaccard"))
         self.steps.append(links)
-        if not found["count"]:
+        if not found["new"]:
             return members
-        labels = self._store(connected_components(links.union(members.select("component", "node"))))
-        least = labels.groupBy("component").agg(F.min("node").alias("least"))
-        labels = lookup(labels, least, ["component"], "inner").select("node", "least")
+        labels = least_connected_ids(links.drop("jaccard"), found["all"])
         merged = members.join(labels, "node", "left")
         return self._store(merged.select("node", "head", F.coalesce("least", "node").alias("component")))
 
@@ -252,7 +251,7 @@ def _filtered_pairs(postings: DataFrame, others: DataFrame) -> DataFrame:
         "head != other_head AND coalesce(side != other_side, true) AND size <= other_reach AND other_size <= reach"
     )
     others = others.select("token", *(F.col(name).alias(f"other_{name}") for name in _POSTING))
-    return lookup(postings, others, ["token"], "inner", possible).select("head", "other_head")
+    return postings.join(others, "token").where(possible).select("head", "other_head")
 
 
 def _as_other(df: DataFrame) -> DataFrame:

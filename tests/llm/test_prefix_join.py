@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from tablewright.llm import prefix_join
+from tablewright.llm import components, prefix_join
 from tablewright.llm.prefix_join import drop_near_duplicates, near_duplicate_components, similar_pairs
 from tests.llm.corpora import ODD_TEXTS, assert_bystanders_intact, documents, edited, prose, shingles_of, with_clashes
 from tests.support import assert_rows, tuples
@@ -42,7 +42,8 @@ def test_components_match_comparing_all_pairs(spark, as_if_large):
     assert_rows(near_duplicate_components(documents(spark, texts)), expected)
 
 
-def test_components_match_where_leaders_settle_little(spark):
+def test_components_match_where_leaders_settle_little_and_links_span_shards(spark, monkeypatch):
+    monkeypatch.setattr(components, "_LINKS_PER_SHARD", 50)
     texts = tangle(2)
     expected = components_of([shingles_of(text, 1) for text in texts], Fraction(3, 4))
     assert_rows(near_duplicate_components(documents(spark, texts), width=1), expected)
