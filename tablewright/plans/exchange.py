@@ -92,7 +92,7 @@ def reconcile_settlement_files(spark: SparkSession, data_dir: str, output: str |
 def file_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the postings as Parquet, ORC, CSV and JSON, and return what each export reads back as.
 
-    Each format has its own folder, in which a rerun supersedes the earlier export.
+    Each format has its own folder, in which a rerun replaces the earlier export.
     """
     output = output or new_folder(spark, "file_round_trip")
     postings = load(spark, data_dir, "postings")
@@ -101,7 +101,7 @@ def file_round_trip(spark: SparkSession, data_dir: str, output: str | None = Non
         export = StoredTable(spark, f"{output}/{file_format}", file_format=file_format)
         export.replace(postings)
         schema = None if file_format in SELF_DESCRIBING else postings.schema
-        rows = read_files(spark, export.paths(), file_format, schema)
+        rows = read_files(spark, [export.path], file_format, schema)
         return rows.select(F.lit(file_format).alias("file_format"), "*")
 
     return union_all(concurrently(spark, *(partial(export_and_import, name) for name in FORMATS)))

@@ -17,6 +17,14 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def parent(self) -> "Location":
+        return Location(self.spark, self.file_system.makeQualified(self.hadoop_path).getParent().toString())
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
@@ -35,9 +43,18 @@ class Location:
         """Rename to a path that must not exist yet."""
         if target.exists():
             raise FileExistsError(target.path)
+        self.file_system.mkdirs(target.hadoop_path.getParent())
         if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def delete(self) -> None:
+        """Remove this file or folder, which the caller must have made itself."""
+        self.file_system.delete(self.hadoop_path, True)
+        self.file_system.cancelDeleteOnExit(self.hadoop_path)
+
+    def set_modified(self, millisecond: int) -> None:
+        self.file_system.setTimes(self.hadoop_path, millisecond, -1)
+
     def read_text(self) -> str:
         stream = self.file_system.open(self.hadoop_path)
         try:

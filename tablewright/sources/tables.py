@@ -1,20 +1,19 @@
-"""Result tables that change all at once or not at all.
+"""Result folders that a stopped job never leaves half written.
 
-Overwriting a folder in place loses the table if the job stops halfway. Here Spark writes each change to a
-new folder, and a small commit file then names the folders that make up the table::
+A table is an ordinary folder of files, with a subfolder per partition if it has any, and any tool can read it.
+Spark writes each change as a draft beside it. One small file then decides the change, together with the job's own
+notes such as the last batch applied, and the draft is moved into place::
 
-    table/write=3f2a…/month=2024-01-01/part-….parquet
-    table/_commits/0000000002.json
+    output/statements/month=2024-01-01/part-….parquet
+    output/_publishing/statements/0000000002.json
 
-A commit also carries the job's own notes, such as the last batch applied, so that rows and progress can
-never disagree. A table has one writer at a time. Nothing is deleted: see :meth:`StoredTable.superseded`.
+Opening a table finishes a move that was interrupted, so only the job that writes a table should open it this way.
+Replaced rows are deleted if this run wrote them. Otherwise they are kept in ``_publishing/<table>/retired``.
 """
 
 import json
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Callable, Collection, Mapping
-from copy import copy
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 from uuid import uuid4
@@ -28,45 +27,46 @@ from tablewright.sources.formats import read_files, write_files
 from tablewright.sources.storage import Location
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WHOLE_TABLE = ""
+_MADE_IN_THIS_RUN: set[str] = set()
 
 Partition = str | None
 """A value of the partition column, cast to string."""
 
 Verifier = Callable[[DataFrame], None]
-"""Sees newly written rows as read back, and prevents their commit by raising."""
+"""Sees newly written rows as read back, and prevents their publication by raising."""
 
 
 @dataclass(frozen=True)
-class _Commit:
+class _Change:
     partition_by: str | None
     file_format: str
     version: int = 0
     schema: dict = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    draft: str | None = None
+    replaced: list[str] = field(default_factory=list)
 
 
 class StoredTable:
-    """A table in a folder, as of the moment it was opened plus the changes made through this object.
-
-    ``partition_by`` and ``file_format`` lay out a new table. An existing one keeps the layout that it has.
-    """
+    """A table in a folder. ``partition_by`` and ``file_format`` lay out a new one; an existing one keeps its own."""
 
     def __init__(
         self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: str = "parquet"
     ):
         self.spark = spark
         self._root = Location(spark, path)
-        self._log = self._root / "_commits"
-        self._blank = _Commit(partition_by, file_format)
-        self._head = self._load(self._latest_version())
-        self.partition_by = self._head.partition_by
-        self.file_format = self._head.file_format
+        self._work = self._root.parent / "_publishing" / self._root.name
+        self._last = self._last_change() or _Change(partition_by, file_format)
+        self.path = self._root.path
+        self.partition_by = self._last.partition_by
+        self.file_format = self._last.file_format
+        self._move_draft_into_place()
 
     @property
     def version(self) -> int:
-        """The number of commits so far."""
-        return self._head.version
+        """The number of changes so far."""
+        return self._last.version
 
     @property
     def exists(self) -> bool:
@@ -74,148 +74,126 @@ class StoredTable:
 
     @property
     def notes(self) -> Mapping:
-        """The notes of all commits; where two use the same name, the later one counts."""
-        return self._head.notes
+        """The notes of all changes; where two use the same name, the later one counts."""
+        return self._last.notes
 
     def partitions(self) -> set[Partition]:
-        return {_partition_of(folder) for folder in self._head.folders}
-
-    def paths(self) -> list[str]:
-        """The folders that hold the current rows, for tools that read the files themselves."""
-        return self._absolute(self._head.folders)
-
-    def as_of(self, version: int) -> "StoredTable":
-        """The table as it was after an earlier commit, for reading."""
-        return self._view(self._load(version))
+        return set(map(_partition_of, self._root.names()))
 
-    def last_addition(self) -> "StoredTable":
-        """Just the rows that the latest commit wrote, for reading."""
-        earlier = set(self._load(self.version - 1).folders)
-        return self._view(replace(self._head, folders=[name for name in self._head.folders if name not in earlier]))
-
-    def superseded(self) -> list[str]:
-        """Folders of replaced rows and abandoned writes, which may be cleared while no job is running."""
-        stored = {folder for write in self._root.names() for folder in self._folders_of(write)}
-        return self._absolute(sorted(stored - set(self._head.folders)))
+    def partitions_of(self, df: DataFrame) -> set[Partition]:
+        """The partitions that the rows of ``df`` belong to."""
+        values = df.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
+        return {value or None for (value,) in values.collect()}
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later commits don't affect the result."""
+        """The current rows, or those of some partitions. The result can be read until they are replaced."""
         if not self.exists:
-            raise TableStateError(f"no table has been published at {self._root.path}")
-        folders = self._head.folders
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        return self._scan(folders, StructType.fromJson(self._head.schema))
+            raise TableStateError(f"no table has been published at {self.path}")
+        folders = [_WHOLE_TABLE] if partitions is None else self._folders_of(partitions)
+        return self._scan(self._root, folders, StructType.fromJson(self._last.schema))
 
     def replace(self, df: DataFrame, notes: Mapping | None = None, verify: Verifier | None = None) -> DataFrame:
         """Publish ``df`` as the whole table and return it as read back."""
-        self._commit(df.schema, self._write(df, verify), notes)
+        self._publish(df.schema, self._write_draft(df, verify), [_WHOLE_TABLE], notes)
         return self.read()
 
-    def append(self, df: DataFrame, notes: Mapping | None = None, verify: Verifier | None = None) -> None:
-        """Add rows, creating the table if need be."""
-        self._require_same_columns(df)
-        self._commit(df.schema, self._head.folders + self._write(df, verify), notes)
-
-    def replace_partitions(
-        self, df: DataFrame, also: Collection[Partition] = (), notes: Mapping | None = None
-    ) -> None:
-        """Replace the partitions that ``df`` has rows for, and empty those in ``also`` that it has not."""
-        self._require_same_columns(df)
-        written = self._write(df)
-        replaced = {*also, *map(_partition_of, written)}
-        kept = [folder for folder in self._head.folders if _partition_of(folder) not in replaced]
-        self._commit(df.schema, kept + written, notes)
-
-    def compact(self, max_folders: int = 32) -> None:
-        """Rewrite each partition that appends have spread over more than ``max_folders`` folders."""
-        if not self.partition_by:
-            if len(self._head.folders) > max_folders:
-                self.replace(self.read().hint("rebalance"))
-            return
-        spread = Counter(map(_partition_of, self._head.folders))
-        if scattered := {partition for partition, folders in spread.items() if folders > max_folders}:
-            self.replace_partitions(self.read(scattered).hint("rebalance", self.partition_by))
-
-    def partitions_of(self, df: DataFrame) -> set[Partition]:
-        """The partitions that the rows of ``df`` belong to."""
-        values = df.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
-        return {value or None for (value,) in values.collect()}
-
-    def merge(
+    def append(
         self,
         df: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
         notes: Mapping | None = None,
-        touched: Collection[Partition] | None = None,
+        verify: Verifier | None = None,
+        instead_of: Collection[Partition] = (),
     ) -> None:
-        """Rewrite only the partitions that ``df`` touches, as ``combine(their rows, df)``.
+        """Add rows, creating the table if need be. The partitions ``instead_of`` give up their present rows."""
+        self._require_same_columns(df)
+        self._publish(df.schema, self._write_draft(df, verify), self._folders_of(instead_of), notes)
 
-        A new table starts as ``df``. Pass ``touched`` if it is known, to save a pass over ``df``.
-        """
-        if not self.exists:
-            self.append(df, notes)
-            return
-        touched = self.partitions_of(df) if touched is None else touched
-        self.replace_partitions(combine(self.read(touched), df), touched, notes)
+    def replace_partitions(self, df: DataFrame, also: Collection[Partition] = (), notes: Mapping | None = None) -> None:
+        """Replace the partitions that ``df`` has rows for, and empty those in ``also`` that it has not."""
+        self._require_same_columns(df)
+        draft = self._write_draft(df)
+        self._publish(df.schema, draft, self._folders_of({*also, *map(_partition_of, draft.names())}), notes)
 
-    def _commit_file(self, version: int) -> Location:
-        return self._log / f"{version:010d}.json"
+    def _change_file(self, version: int) -> Location:
+        return self._work / f"{version:010d}.json"
 
-    def _latest_version(self) -> int:
-        """Commits are numbered without gaps, so a long log can be searched instead of listed."""
+    def _last_change(self) -> _Change | None:
+        """Changes are numbered without gaps, so a long series can be searched instead of listed."""
         beyond = 1
-        while self._commit_file(beyond).exists():
+        while self._change_file(beyond).exists():
             beyond *= 2
-        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda at: not self._commit_file(at).exists())
-
-    def _load(self, version: int) -> _Commit:
-        return _Commit(**json.loads(self._commit_file(version).read_text())) if version else self._blank
+        version = bisect_left(range(1, beyond), True, beyond // 2, key=lambda at: not self._change_file(at).exists())
+        return _Change(**json.loads(self._change_file(version).read_text())) if version else None
 
-    def _view(self, commit: _Commit) -> "StoredTable":
-        view = copy(self)
-        view._head = commit
-        return view
+    def _folders_of(self, partitions: Collection[Partition]) -> list[str]:
+        return [name for name in self._root.names() if _partition_of(name) in partitions] if partitions else []
 
-    def _absolute(self, folders: list[str]) -> list[str]:
-        return [f"{self._root.path}/{folder}" for folder in folders]
-
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+    def _scan(self, base: Location, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
-        paths = self._absolute(folders)
-        return read_files(self.spark, paths, self.file_format, schema, basePath=self._root.path).to(
-            schema.toNullable()
-        )
-
-    def _folders_of(self, write: str) -> list[str]:
-        if not self.partition_by:
-            return [write]
-        return [f"{write}/{name}" for name in (self._root / write).names()]
-
-    def _write(self, df: DataFrame, verify: Verifier | None = None) -> list[str]:
-        write = f"write={uuid4()}"
-        write_files(df, f"{self._root.path}/{write}", self.file_format, self.partition_by)
-        folders = self._folders_of(write)
-        if verify:
-            verify(self._scan(folders, df.schema))
-        return folders
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+        paths = [f"{base.path}/{folder}" for folder in folders]
+        return read_files(self.spark, paths, self.file_format, schema, basePath=base.path).to(schema.toNullable())
 
     def _require_same_columns(self, df: DataFrame) -> None:
         if not self.exists:
             return
-        stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(self._head.schema)}
+        stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(self._last.schema)}
         if stored != dict(df.dtypes):
-            raise SchemaError(f"{self._root.path} has columns {stored}, not {dict(df.dtypes)}")
+            raise SchemaError(f"{self.path} has columns {stored}, not {dict(df.dtypes)}")
 
-    def _commit(self, schema: StructType, folders: list[str], notes: Mapping | None) -> None:
-        notes = {**self.notes, **(notes or {})}
-        commit = replace(self._head, version=self.version + 1, schema=schema.jsonValue(), folders=folders, notes=notes)
+    def _write_draft(self, df: DataFrame, verify: Verifier | None = None) -> Location:
+        draft = self._work / f"draft-{uuid4().hex}"
         try:
-            self._commit_file(commit.version).publish_text(json.dumps(asdict(commit)))
+            write_files(df, draft.path, self.file_format, self.partition_by)
+            if verify:
+                verify(self._scan(draft, [_WHOLE_TABLE], df.schema))
+        except Exception:
+            draft.delete()
+            raise
+        return draft
+
+    def _publish(self, schema: StructType, draft: Location, replaced: list[str], notes: Mapping | None) -> None:
+        change = replace(
+            self._last,
+            version=self.version + 1,
+            schema=schema.jsonValue(),
+            notes={**self.notes, **(notes or {})},
+            draft=draft.name,
+            replaced=replaced,
+        )
+        try:
+            self._change_file(change.version).publish_text(json.dumps(asdict(change)))
         except FileExistsError as error:
-            raise TableStateError(f"another writer changed {self._root.path}") from error
-        self._head = commit
+            raise TableStateError(f"another writer changed {self.path}") from error
+        self._last = change
+        self._move_draft_into_place(is_own_draft=True)
+
+    def _move_draft_into_place(self, is_own_draft: bool = False) -> None:
+        """Carry out the last change. Each step takes something out of the draft, so none is ever done twice."""
+        if not self.exists or not (draft := self._work / self._last.draft).exists():
+            return
+        retired = self._work / "retired" / str(self.version)
+        leaving = [(self._root / name, retired / (name or "table")) for name in self._last.replaced]
+        leaving = [(folder, place) for folder, place in leaving if folder.exists() and not place.exists()]
+        own = [place for folder, place in leaving if {folder.path, self.path} & _MADE_IN_THIS_RUN]
+        for folder, place in leaving:
+            folder.move_to(place)
+        new_folders = _merge_into(draft, self._root)
+        if not is_own_draft:
+            if draft.exists():
+                draft.move_to(retired / "draft")
+            return
+        _MADE_IN_THIS_RUN.update(new_folders)
+        for folder in [draft, *([retired] if len(own) == len(leaving) else own)]:
+            folder.delete()
+
+
+def _merge_into(source: Location, target: Location) -> list[str]:
+    """Move a folder, or where the target exists what is in it. Returns the folders that are new."""
+    if target.exists():
+        return [path for name in source.names() for path in _merge_into(source / name, target / name)]
+    source.move_to(target)
+    return [] if target.name.startswith("part-") else [target.path]
 
 
 def _partition_of(folder: str) -> Partition:

@@ -5,7 +5,7 @@ Everything lives below ``spark.checkpoint.dir``, so losing an executor never los
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -13,10 +13,12 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tablewright.errors import ConfigurationError
+from tablewright.session import shuffle_partitions
 from tablewright.sources.storage import Location
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 _SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_CATALOG_NAMES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -65,13 +67,27 @@ def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFr
     return stored, observation.get
 
 
+def materialize_bucketed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`materialize` in sorted buckets, so that joins by ``keys`` don't shuffle it again.
+
+    Spark keeps the layout in its catalog, where the table has a random name until it is released.
+    """
+    spark, name = df.sparkSession, f"scratch_{uuid4().hex}"
+    path, buckets = scratch_folder(spark), shuffle_partitions(spark)
+    writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, format="parquet", path=path)
+    stored = spark.table(name)
+    _SCRATCH_TABLES[stored], _CATALOG_NAMES[stored] = path, name
+    return stored
+
+
 def release(*tables: DataFrame) -> None:
     """Free the files of tables that :func:`materialize` returned and nothing will read again. Others are ignored."""
     for table in tables:
+        if name := _CATALOG_NAMES.pop(table, None):
+            table.sparkSession.sql(f"DROP TABLE {name}")
         if path := _SCRATCH_TABLES.pop(table, None):
-            folder = Location(table.sparkSession, path)
-            folder.file_system.delete(folder.hadoop_path, True)
-            folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
+            Location(table.sparkSession, path).delete()
 
 
 @contextmanager

@@ -103,6 +103,20 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def plans_of_writes(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plan of everything that is written within the block, intermediate results included."""
+    frame_type, plans = type(spark.range(0)), []
+    write = frame_type.write
+
+    def record_and_write(df: DataFrame):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return write.fget(df)
+
+    with patch.object(frame_type, "write", property(record_and_write)):
+        yield plans
+
+
 def busiest_task_share(df: DataFrame) -> float:
     """The largest share of the rows that a single task of the last stage produces."""
     with settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):

@@ -1,64 +1,83 @@
 from datetime import datetime
-from pathlib import Path
+from itertools import count
 from random import Random
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.errors import ConfigurationError, SchemaError, TableStateError
+from tablewright.sources import tables
 from tablewright.sources.formats import FORMATS, read_files, write_files
+from tablewright.sources.storage import Location
 from tablewright.sources.tables import StoredTable
-from tablewright.workspace import materialize, shared_root
-from tests.support import assert_rows, frame, stopped_at_commit
+from tablewright.workspace import materialize, release, shared_root
+from tests.support import Interrupted, assert_rows, frame, stopped_at_commit
 
 SCHEMA = "part string, value int"
 
 
 @pytest.fixture
 def table(spark, tmp_path) -> StoredTable:
-    stored = StoredTable(spark, str(tmp_path), partition_by="part")
+    stored = StoredTable(spark, str(tmp_path / "table"), partition_by="part")
     stored.replace(frame(spark, [("a", 1), ("b/c=*", 2), (None, 3)], SCHEMA), {"step": 1})
     return stored
 
 
+def plainly_read(table: StoredTable):
+    return table.spark.read.parquet(table.path).select("part", "value")
+
+
 def test_only_named_and_written_partitions_are_replaced(spark, table, tmp_path):
     table.replace_partitions(frame(spark, [("a", 10), ("d", 40)], SCHEMA), also=[None])
-    reopened = StoredTable(spark, str(tmp_path))
+    reopened = StoredTable(spark, table.path)
     assert_rows(reopened.read(), [("a", 10), ("b/c=*", 2), ("d", 40)])
+    assert_rows(plainly_read(table), reopened.read())
     assert_rows(reopened.read(["b/c=*"]), [("b/c=*", 2)])
-    assert_rows(reopened.last_addition().read(), [("a", 10), ("d", 40)])
-    assert_rows(reopened.as_of(1).read(), [("a", 1), ("b/c=*", 2), (None, 3)])
     assert reopened.notes == {"step": 1}
-    assert [Path(folder).name for folder in reopened.superseded()] == ["part=__HIVE_DEFAULT_PARTITION__", "part=a"]
+    assert len(list(tmp_path.rglob("part-*"))) == 3
+
+
+def test_rows_of_an_earlier_run_are_retired_but_not_deleted(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_MADE_IN_THIS_RUN", set())
+    for value in (10, 20):
+        StoredTable(spark, table.path).replace(frame(spark, [("a", value)], SCHEMA))
+    assert_rows(plainly_read(table), [("a", 20)])
+    (retired,) = tmp_path.glob("_publishing/table/retired/*/table")
+    assert_rows(spark.read.parquet(str(retired)).select("value"), [(1,), (2,), (3,)])
 
 
-def test_a_failed_or_stopped_write_leaves_the_table_as_it_was(spark, table, tmp_path):
+def test_a_failed_or_stopped_write_leaves_the_table_as_it_was(spark, table):
     with pytest.raises(Exception, match="broken row"):
         table.replace(table.read().withColumn("value", F.raise_error("broken row").cast("int")))
     with stopped_at_commit(1):
         table.append(frame(spark, [("a", 5)], SCHEMA), {"step": 2})
-    reopened = StoredTable(spark, str(tmp_path))
-    assert_rows(reopened.read(), [("a", 1), ("b/c=*", 2), (None, 3)])
+    reopened = StoredTable(spark, table.path)
+    assert_rows(plainly_read(reopened), [("a", 1), ("b/c=*", 2), (None, 3)])
     assert reopened.notes == {"step": 1}
 
 
-def test_compaction_rewrites_only_scattered_partitions(spark, table, tmp_path):
-    for version in range(2, 7):
-        table.append(frame(spark, [("a", version)], SCHEMA))
-        assert StoredTable(spark, str(tmp_path)).version == version
-    before = table.read()
-    table.compact(max_folders=3)
-    assert table.last_addition().partitions() == {"a"}
-    assert len(table.paths()) == 3
-    assert_rows(table.read(), before)
+@pytest.mark.parametrize("moves", range(1, 7))
+def test_a_change_that_stopped_after_any_move_is_finished_once(spark, table, moves):
+    move, done = Location.move_to, count(1)
 
+    def move_and_stop(source: Location, target: Location) -> None:
+        move(source, target)
+        if next(done) == moves:
+            raise Interrupted
 
-def test_a_second_writer_and_other_columns_are_refused(spark, table, tmp_path):
+    rows = [("a", 10), ("b/c=*", 20), ("d", 40)]
+    with patch.object(Location, "move_to", move_and_stop), pytest.raises(Interrupted):
+        table.append(frame(spark, rows, SCHEMA), instead_of=["a", None])
+    for _ in range(2):
+        assert_rows(plainly_read(StoredTable(spark, table.path)), [("b/c=*", 2), *rows])
+
+
+def test_a_second_writer_and_other_columns_are_refused(spark, table):
     rows = frame(spark, [("a", 5)], SCHEMA)
     with pytest.raises(SchemaError):
         table.append(rows.withColumn("value", F.lit("text")))
-    StoredTable(spark, str(tmp_path)).append(rows)
+    StoredTable(spark, table.path).append(rows)
     with pytest.raises(TableStateError, match="another writer"):
         table.append(rows)
 
@@ -97,6 +116,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_scratch_tables_are_released(spark, table):
+    scratch = materialize(table.read())
+    release(scratch, table.read())
+    assert not any(Location(spark, path).exists() for path in scratch.inputFiles())
+    assert table.read().count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     on_cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     on_cluster.sparkContext.master = "yarn"
