@@ -12,6 +12,8 @@ from tablewright.functions.columns import ColumnOrName, all_of, column, filled
 from tablewright.operators.search import Cuts
 from tablewright.operators.skew import hot_keys, is_small, key_hash, will_broadcast
 
+SALT = "_salt"
+
 _BAND_CELLS = 1024
 _SCATTER_TYPES = ("int", "bigint", "timestamp", "timestamp_ntz")
 
@@ -31,19 +33,50 @@ def lookup(
     salted, and that key's rows in ``other`` are repeated once per salt. Heavy keys are looked for in
     ``sample_from``, if given: a table that is cheaper to compute than ``df`` and has a like spread of keys.
     """
-    keys = list(on)
     needs_no_care = is_small(other) or is_small(df) or will_broadcast(other)
     heavy = {} if needs_no_care else hot_keys(df if sample_from is None else sample_from, on)
+    return _salted_join(df, other, on, how, condition, heavy)
+
+
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, on: Sequence[str], condition: Column | None = None
+) -> DataFrame:
+    """An inner :func:`lookup` that spreads the heavy keys of both sides."""
+    heavy = [{} if is_small(side) else hot_keys(side, on) for side in (left, right)]
+    return _salted_join(left, right, on, "inner", condition, *heavy)
+
+
+def _salted_join(
+    df: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str,
+    condition: Column | None,
+    heavy: dict[int, int],
+    heavy_in_other: dict[int, int] | None = None,
+) -> DataFrame:
+    salts = []
     if heavy:
-        salts = _salt_count(on, heavy)
-        df = df.withColumn("_salt", F.pmod(_scatter(df), salts))
-        other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        keys.append("_salt")
-    theirs = {key: f"_other_{key}" for key in keys}
+        df, other = with_salt(df, on, heavy), with_every_salt(other, on, heavy)
+        salts.append(SALT)
+    if heavy_in_other:
+        salts.append(f"{SALT}_of_other")
+        df, other = with_every_salt(df, on, heavy_in_other, salts[-1]), with_salt(other, on, heavy_in_other, salts[-1])
+    theirs = {key: f"_other_{key}" for key in (*on, *salts)}
     match = all_of(column(key) == column(name) for key, name in theirs.items())
     if condition is not None:
         match &= condition
-    return df.join(other.withColumnsRenamed(theirs), match, how).drop("_salt", *theirs.values())
+    return df.join(other.withColumnsRenamed(theirs), match, how).drop(*salts, *theirs.values())
+
+
+def with_salt(df: DataFrame, on: Sequence[str], heavy: dict[int, int], name: str = SALT) -> DataFrame:
+    """Divide the rows of each key in ``heavy``, as :func:`hot_keys` returns it, among that key's salts."""
+    return df.withColumn(name, F.pmod(_scatter(df), _salt_count(on, heavy)))
+
+
+def with_every_salt(df: DataFrame, on: Sequence[str], heavy: dict[int, int], name: str = SALT) -> DataFrame:
+    """Repeat each row for every salt that :func:`with_salt` may give its key."""
+    return df.withColumn(name, F.explode(F.sequence(F.lit(0), _salt_count(on, heavy) - 1)))
 
 
 def _scatter(df: DataFrame) -> Column:
@@ -108,4 +141,9 @@ def band_join(df: DataFrame, bands: DataFrame, value: ColumnOrName, lo: str, hi:
     cells = spans.withColumn("_cell", F.explode(F.sequence("_first", last))).drop("_first", "_last")
     value = column(value)
     inside = (column(lo) <= value) & (column(hi).isNull() | (value < column(hi)))
-    return lookup(cuts.locate(df, value, "_cell"), cells, ["_cell"], condition=inside).drop("_cell")
+    located = cuts.locate(df, value, "_cell")
+    # Spark's size check doesn't see that a band is listed many times.
+    if will_broadcast(bands, copies=len(cuts) + 1) or will_broadcast(bands, cells.count() / max(bands.count(), 1)):
+        return lookup(located, cells, ["_cell"], condition=inside).drop("_cell")
+    heavy = hot_keys(located, ["_cell"])
+    return _salted_join(located, cells.hint("merge"), ["_cell"], "left", inside, heavy).drop("_cell")

@@ -30,10 +30,10 @@ def is_small(df: DataFrame) -> bool:
     return input_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def will_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's own size check lets it broadcast ``df``, given the columns that are read."""
+def will_broadcast(df: DataFrame, copies: float = 1) -> bool:
+    """Whether Spark's own size check lets it broadcast so many ``copies`` of ``df``, given the columns read."""
     estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return copies * estimate <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def reusable(df: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import band_join, lookup, matched, unmatched
-from tests.support import assert_rows, busiest_task_share, frame
+from tablewright.operators.joins import band_join, join_many_to_many, lookup, matched, unmatched
+from tablewright.session import settings
+from tests.support import assert_rows, busiest_task_share, frame, physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -32,6 +33,21 @@ def test_lookup_spreads_a_heavy_key_that_a_plain_join_sends_to_one_task(spark, f
     assert busiest_task_share(lookup(facts, other, ["key"])) < 0.3
 
 
+def test_a_key_that_is_heavy_on_either_side_is_spread(spark):
+    few = spark.range(1000).select(F.col("id").alias("key"), F.col("id").alias("payment"))
+    many = spark.range(8000).select(F.lit(7).cast("long").alias("key"), F.col("id").alias("refund"))
+    for left, right in ((few, many), (many, few)):
+        joined = join_many_to_many(left, right, ["key"])
+        assert_rows(joined, left.join(right, "key"))
+        assert busiest_task_share(joined) < 0.3
+
+
+def test_bands_that_are_small_only_until_they_are_listed_by_cell_are_not_broadcast(spark):
+    bands = spark.range(500).select(F.col("id").alias("lo"), (F.col("id") + 400).alias("hi"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert "Broadcast" not in physical_plan(band_join(spark.range(10_000), bands, "id", "lo", "hi"))
+
+
 def test_matched_and_unmatched_divide_a_table(spark, facts):
     other = frame(spark, [(7,), (7,), (None,)], "key bigint")
     assert_rows(matched(facts, other, ["key"]).union(unmatched(facts, other, ["key"])), facts)
