@@ -1,6 +1,6 @@
-"""The ledger's stream jobs, each backfilled by replaying the stored feed through it.
+"""The ledger's stream jobs. Each reads its table's files as a stream and stops when it has caught up.
 
-To go on with live data, deliver further files into ``<output>/feed/inbox`` and run the job again.
+Running a job again with the same ``output`` takes in the files that have been added to the table since.
 """
 
 from datetime import timedelta
@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import to_decimal
-from tablewright.plans.ledger import ACCOUNT_FEED, account_branches, deliveries
-from tablewright.sources.catalog import load
-from tablewright.streaming.dedupe import Ingest, has_floods
-from tablewright.streaming.feed import replay, state_sized_deliveries
+from tablewright.plans.ledger import ACCOUNT_FEED, account_branches
+from tablewright.sources.catalog import SCHEMAS, TABLE_SUFFIX, load
+from tablewright.streaming.dedupe import Ingest
+from tablewright.streaming.feed import follow
+from tablewright.streaming.job import StreamJob
 from tablewright.streaming.matching import FollowUps
 from tablewright.streaming.replicate import Replica
 from tablewright.streaming.sessions import Sessions
@@ -33,9 +34,7 @@ __all__ = [
 def stream_dedupe_postings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the feed into a table that holds each posting once, however late a repeat comes."""
     output = output or new_folder(spark, "stream_dedupe_postings")
-    feed = load(spark, data_dir, "postings")
-    job = Ingest(spark, output, key="posting_id", arrival="received_at", floods=has_floods(feed, "posting_id"))
-    stored = replay(feed, "received_at", job, state_sized_deliveries(feed))
+    stored = _follow(Ingest(spark, output, key="posting_id", arrival="received_at"), data_dir, "postings")
     return stored.select("posting_id", "account_id", "posted_at", "received_at", "kind", "amount", "ref_code")
 
 
@@ -45,14 +44,13 @@ def stream_hourly_totals(spark: SparkSession, data_dir: str, output: str | None
     job = TumblingTotals(
         spark, output, time="ts", by=["event_type"], amount=to_decimal("value", 12, 2), length=timedelta(hours=1)
     )
-    totals = replay(load(spark, data_dir, "events").select("ts", "event_type", "value"), "ts", job)
+    totals = _follow(job, data_dir, "events", arrival="ts")
     return totals.withColumnsRenamed({"entry_count": "event_count", "total": "total_value"})
 
 
 def stream_sliding_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish final one-hour totals per channel every 15 minutes, setting aside what is over two hours late."""
     output = output or new_folder(spark, "stream_sliding_totals")
-    feed = load(spark, data_dir, "postings")
     job = SlidingTotals(
         spark,
         output,
@@ -64,10 +62,8 @@ def stream_sliding_totals(spark: SparkSession, data_dir: str, output: str | None
         length=timedelta(hours=1),
         slide=timedelta(minutes=15),
         lateness=timedelta(hours=2),
-        floods=has_floods(feed, "posting_id"),
     )
-    totals = replay(feed, "received_at", job, state_sized_deliveries(feed))
-    return totals.withColumnRenamed("entry_count", "posting_count")
+    return _follow(job, data_dir, "postings").withColumnRenamed("entry_count", "posting_count")
 
 
 def stream_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -76,15 +72,14 @@ def stream_sessions(spark: SparkSession, data_dir: str, output: str | None = Non
     job = Sessions(
         spark, output, key="posting_id", by=["account_id"], time="posted_at", amount="amount", gap=timedelta(minutes=30)
     )
-    feed = deliveries(spark, data_dir, "account_id", "posted_at", "amount", "received_at")
-    return replay(feed, "received_at", job).withColumnRenamed("entry_count", "posting_count")
+    return _follow(job, data_dir, "postings").withColumnRenamed("entry_count", "posting_count")
 
 
 def stream_merge_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a copy of the account master current from changes that arrive out of order and repeatedly."""
     output = output or new_folder(spark, "stream_merge_changes")
     job = Replica(spark, output, snapshot=load(spark, data_dir, "accounts"), feed=ACCOUNT_FEED)
-    accounts = replay(load(spark, data_dir, "account_changes"), "received_at", job)
+    accounts = _follow(job, data_dir, "account_changes")
     return accounts.select("account_id", *ACCOUNT_FEED.values, "last_change_id", "last_changed_at")
 
 
@@ -95,8 +90,7 @@ def stream_branch_totals(spark: SparkSession, data_dir: str, output: str | None
     job = DailyTurnover(
         spark, output, key="posting_id", time="posted_at", amount="amount", on="account_id", attributes=branches
     )
-    feed = deliveries(spark, data_dir, "account_id", "posted_at", "amount", "received_at")
-    return replay(feed, "received_at", job).withColumnsRenamed({"day": "posting_day", "entry_count": "posting_count"})
+    return _follow(job, data_dir, "postings").withColumnsRenamed({"day": "posting_day", "entry_count": "posting_count"})
 
 
 def stream_match_refunds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -111,12 +105,16 @@ def stream_match_refunds(spark: SparkSession, data_dir: str, output: str | None
         limit=timedelta(hours=168),
         is_original=(F.col("kind") == "payment") & (F.col("ref_code") != ""),
         is_follow_up=F.col("kind") == "refund",
+        values=["kind", "amount"],
     )
-    feed = deliveries(spark, data_dir, "account_id", "ref_code", "kind", "posted_at", "amount", "received_at")
-    return replay(feed, "received_at", job).select(
+    return _follow(job, data_dir, "postings").select(
         F.col("follow_up.posting_id").alias("refund_id"),
         F.col("original.posting_id").alias("payment_id"),
         "follow_up.account_id",
         F.col("follow_up.amount").alias("refund_amount"),
         F.col("original.amount").alias("payment_amount"),
     )
+
+
+def _follow(job: StreamJob, data_dir: str, table: str, arrival: str = "received_at") -> DataFrame:
+    return follow(job, f"{data_dir}/{table}{TABLE_SUFFIX}", SCHEMAS[table], arrival)

@@ -1,92 +1,54 @@
-"""Dropping the rows that a feed delivers more than once."""
+"""Dropping the rows that a feed delivers more than once, however late and in whatever order they come."""
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablewright.functions.columns import column
-from tablewright.operators.skew import hot_keys, is_small, will_broadcast
+from tablewright.functions.columns import any_of, column
+from tablewright.functions.dates import month_of
+from tablewright.operators.skew import will_broadcast
 from tablewright.sources.tables import StoredTable
-from tablewright.streaming.clock import event_time, interval_text
-from tablewright.streaming.job import StreamJob, batch_note, has_batch
+from tablewright.streaming.job import StreamJob, for_each_batch
 
 
-def drop_repeats(stream: DataFrame, keys: list[str], floods: bool = False) -> DataFrame:
-    """``dropDuplicates``, which on a stream sends all copies of a row to one task.
+def drop_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """``dropDuplicates`` in two steps, because on a stream it would send all copies of a row to one task.
 
-    If the feed has ``floods`` of copies of single rows, each input partition's copies are dropped first. That
-    doubles the state, and can't be switched on or off for a query that already has a checkpoint.
+    Each input partition's copies are dropped first. Without a watermark, Spark's state store keeps the keys for good.
     """
-    if floods:
-        stream = stream.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*keys, "_salt"]).drop("_salt")
-    return stream.dropDuplicates(keys)
-
-
-def has_floods(history: DataFrame, key: str) -> bool:
-    """Whether a feed's stored history has more copies of some row than one task should get."""
-    return not is_small(history) and bool(hot_keys(history, [key]))
-
-
-def first_deliveries(
-    stream: DataFrame, key: str, arrival: str, floods: bool = False, slack: timedelta = timedelta(minutes=10)
-) -> DataFrame:
-    """Each key's first row, in a feed whose first deliveries are in order of ``arrival`` give or take ``slack``.
-
-    Repeats must carry the first delivery's ``arrival``. A recent repeat is then recognized by its key, and an
-    older one by being behind the watermark, so repeats are dropped however late while the state stays small.
-    For a feed in no order, use :class:`Journal`.
-    """
-    marked = stream.withColumn("_seen", event_time(arrival)).withWatermark("_seen", interval_text(slack))
-    return drop_repeats(marked, [key, "_seen"], floods).drop("_seen")
+    spread = stream.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*keys, "_salt"])
+    return spread.drop("_salt").dropDuplicates(keys)
 
 
 @dataclass
 class Ingest(StreamJob):
-    """Appends the :func:`first_deliveries` of a feed, with all their columns, to the Parquet table ``rows``."""
+    """Appends each ``key``'s row once, with all its columns, to the table ``name``, filed by month of ``arrival``.
+
+    Rows with the same key must be equal. The table itself shows what has been seen, so there is no state to outgrow
+    and no row is too late. A batch is compared only with the stored keys in its own range of each month.
+    """
 
     key: str
     arrival: str
-    floods: bool = False
+    name: str = "rows"
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return self.appended_to(rows=first_deliveries(stream, self.key, self.arrival, self.floods))
+        return {self.name: for_each_batch(stream.withColumn("arrival_month", month_of(self.arrival)), self._add)}
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/rows")
-
-
-class Journal:
-    """A table with each key's row once, for feeds in which a repeat may come at any time and in any order.
-
-    ``dropDuplicates`` without a watermark would keep every key in the executors' state for ever, and send all
-    copies of a row to one task. Here copies are merged before the shuffle, and a batch is compared only with
-    the stored keys in its own partitions and range of keys. Rows with the same key must be equal.
-    """
-
-    def __init__(self, table: StoredTable, key: str):
-        self.table = table
-        self.key = key
-
-    def admit(self, batch: DataFrame, batch_id: int) -> StoredTable:
-        """Store the batch's new rows and return them as a table; on a replay, return the same rows again."""
-        if not has_batch(self.table, batch_id):
-            self.table.compact()
-            self.table.append(self._unseen(batch), batch_note(batch_id))
-        return self.table.last_addition()
-
-    def _unseen(self, batch: DataFrame) -> DataFrame:
-        fresh = batch.dropDuplicates([self.key])
-        if not self.table.exists:
-            return fresh
-        partition = F.col(self.table.partition_by).cast("string")
-        extents = batch.groupBy(partition).agg(F.min(self.key), F.max(self.key)).collect()
-        if not extents:
-            return fresh
-        partitions, lows, highs = zip(*extents)
-        stored = self.table.read(partitions).select(self.key).where(column(self.key).between(min(lows), max(highs)))
-        if will_broadcast(keys := batch.select(self.key)):
-            stored = stored.join(keys, self.key, "left_semi")
-        return fresh.join(stored, self.key, "left_anti").select(*batch.columns)
+        return self.table(self.name).read().drop("arrival_month")
+
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        table, fresh = self.table(self.name, "arrival_month"), batch.distinct()
+        if table.exists:
+            fresh = fresh.join(self._stored_keys(table, batch), self.key, "left_anti").select(*batch.columns)
+        table.append(fresh)
+
+    def _stored_keys(self, table: StoredTable, batch: DataFrame) -> DataFrame:
+        month, key = F.col("arrival_month").cast("string"), column(self.key)
+        extents = {name: ends for name, *ends in batch.groupBy(month).agg(F.min(key), F.max(key)).collect()}
+        in_range = any_of(key.between(low, high) for low, high in extents.values())
+        stored, keys = table.read(extents).where(in_range).select(self.key), batch.select(self.key)
+        return stored.join(keys, self.key, "left_semi") if will_broadcast(keys) else stored

@@ -1,80 +1,66 @@
-"""A folder into which files are delivered, read as a stream, and the replay of stored history through it."""
+"""Running a stream job over a table's Parquet files, in batches of bounded size."""
 
+import time
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablewright.functions.columns import ColumnOrName, column
-from tablewright.operators.skew import input_bytes, share_count
+from tablewright.operators.skew import input_bytes
 from tablewright.session import shuffle_partitions
 from tablewright.sources.formats import write_files
 from tablewright.sources.storage import Location
 from tablewright.streaming.job import StreamJob
 
-_BYTES_PER_SHARE = 32 << 20
-_MIN_DELIVERIES, _MAX_DELIVERIES = 3, 200
+_BYTES_PER_TASK = 128 << 20
+_MIN_BATCHES = 3
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str, **options: object) -> DataFrame:
-    """A stream of the Parquet files in the subfolders of ``inbox``, with a declared schema."""
-    return spark.readStream.schema(schema).options(**options).parquet(f"{inbox}/*")
+def stream_files(spark: SparkSession, path: str, schema: StructType | str, **options: object) -> DataFrame:
+    """A stream of the Parquet file at ``path``, or of those in that folder. No file is too old to be read."""
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    # Spark takes a single file for a stream only if its path is a pattern.
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(f"{folder}{slash}{{{name}}}")
 
 
-def replay(history: DataFrame, arrival: ColumnOrName, job: StreamJob, deliveries: int = _MIN_DELIVERIES) -> DataFrame:
-    """Backfill a job from a stored table, in order of ``arrival``, and return the job's result.
+def follow(job: StreamJob, source: str, schema: StructType | str, arrival: str) -> DataFrame:
+    """Run ``job`` over the files at ``source`` that it hasn't seen yet, and return its result.
 
-    The rows are cut, unchanged and without a shuffle, into deliveries of about equal size. Each is moved into
-    the job's inbox once the one before has been processed. The cut is made once per job folder: a replay that
-    was stopped continues with the deliveries that are left, and newer rows have to be put into the inbox.
+    The files are streamed where they lie. A batch takes at most 128 MB per shuffle partition and about a third of
+    the table, but always a whole file. So a table that is a single file is first split by ``arrival``, as is the
+    feed of a job that needs that order. A job that began on split files goes on that way.
     """
-    spark = history.sparkSession
-    feed = Location(spark, f"{job.folder}/feed")
-    waiting, inbox = feed / "waiting", feed / "inbox"
-    if not waiting.exists():
-        draft = feed / f"draft-{uuid4().hex}"
-        write_files(_numbered(history, arrival, deliveries), draft.path, "parquet", partition_by="delivery")
-        draft.move_to(waiting)
-    inbox.make_folder()
-
-    queries = job.start(read_inbox(spark, inbox.path, history.schema), _state_partitions(history))
-    try:
-        for name in waiting.names():
-            _drain(queries)
-            (waiting / name).move_to(inbox / name.replace("=", "-"))
-        if not inbox.names():
-            write_files(history.limit(0), f"{inbox.path}/empty", "parquet")
-        _drain(queries)
-    finally:
-        for query in queries:
-            query.stop()
+    spark = job.spark
+    table = spark.read.schema(schema).parquet(source)
+    inbox = Location(spark, f"{job.folder}/inbox")
+    if inbox.exists() or job.needs_arrival_order or (not job.has_started and len(table.inputFiles()) <= 1):
+        _split_new_files(source, table, arrival, inbox, job.checkpoint("inbox"))
+        source = f"{inbox.path}/*"
+        table = spark.read.schema(schema).parquet(source)
+    size, tasks = input_bytes(table), shuffle_partitions(spark)
+    batch_bytes = min(_BYTES_PER_TASK * tasks, size // _MIN_BATCHES + 1)
+    # Each partition has a state store to open and commit, so a small feed gets no more than there are cores.
+    state_partitions = min(tasks, max(size // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism))
+    job.catch_up(stream_files(spark, source, schema, maxBytesPerTrigger=batch_bytes), state_partitions)
     return job.result()
 
 
-def state_sized_deliveries(history: DataFrame) -> int:
-    """Enough deliveries that a job which holds each batch's keys in its state stays within the cluster's means."""
-    batches = input_bytes(history) // (_BYTES_PER_SHARE * share_count(history.sparkSession))
-    return min(max(batches, _MIN_DELIVERIES), _MAX_DELIVERIES)
-
-
-def _state_partitions(history: DataFrame) -> int:
-    """Each partition has a state store to open and commit, so a small feed gets no more than there are cores."""
-    spark = history.sparkSession
-    needed = max(input_bytes(history) // _BYTES_PER_SHARE, spark.sparkContext.defaultParallelism)
-    return min(needed, shuffle_partitions(spark))
+def _split_new_files(source: str, table: DataFrame, arrival: str, inbox: Location, checkpoint: str) -> None:
+    """Add the table's new rows to ``inbox`` as files whose times follow ``arrival``, the order a stream reads by."""
 
+    def split(rows: DataFrame, batch_id: int) -> None:
+        target, draft = inbox / f"{batch_id:010d}", inbox.parent / f"_draft-{uuid4().hex}"
+        if target.exists():
+            return
+        files = max(min(input_bytes(rows), input_bytes(table)) // _BYTES_PER_TASK, _MIN_BATCHES)
+        write_files(rows.repartitionByRange(files, arrival), draft.path, "parquet")
+        names = draft.names()
+        for millisecond, name in enumerate(names, start=time.time_ns() // 1_000_000 - len(names)):
+            (draft / name).set_modified(millisecond)
+        draft.move_to(target)
 
-def _numbered(history: DataFrame, arrival: ColumnOrName, deliveries: int) -> DataFrame:
-    quantiles = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = history.agg(F.percentile_approx(arrival, quantiles, 100 * deliveries)).scalar()
-    passed = F.array_size(F.filter("_ends", lambda end: end < column(arrival)))
-    number = F.lpad(F.coalesce(passed, F.lit(0)), 6, "0")
-    return history.withColumn("_ends", ends).select(*history.columns, number.alias("delivery"))
-
-
-def _drain(queries: list[StreamingQuery]) -> None:
-    # The first wait may be ended by a look into the inbox that began before the last delivery; the second not.
-    for query in 2 * queries:
-        query.processAllAvailable()
+    inbox.make_folder()
+    writer = stream_files(table.sparkSession, source, table.schema).writeStream.foreachBatch(split)
+    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    if not inbox.names():
+        write_files(table.limit(0), f"{inbox.path}/empty", "parquet")

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablewright.session import SHUFFLE_PARTITIONS, settings, shuffle_partitions
+from tablewright.sources.storage import Location
 from tablewright.sources.tables import StoredTable
+from tablewright.workspace import materialize, release
 
 # State lives on the executors' disks and is logged to the checkpoint, so it isn't limited by their heaps.
 STATE_STORE = {
@@ -31,6 +33,11 @@ class StreamJob(ABC):
 
     closes_windows: ClassVar[Collection[str]] = ()
     """The queries that have output to write when the watermark moves. Only they run batches without input."""
+    needs_arrival_order: ClassVar[bool] = False
+
+    @property
+    def has_started(self) -> bool:
+        return Location(self.spark, self.checkpoint("")).exists()
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -54,9 +61,9 @@ class StreamJob(ABC):
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name)))
         return queries
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Process what has arrived since the last run, then stop."""
-        queries = self.start(stream, availableNow=True)
+        queries = self.start(stream, state_partitions, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -95,6 +102,19 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None])
     return stream.writeStream.foreachBatch(run)
 
 
+def for_each_stored_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """:func:`for_each_batch` after a stateful step, which must run once and in full whatever the handler reads."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        stored = materialize(batch)
+        try:
+            handle(stored, batch_id)
+        finally:
+            release(stored)
+
+    return for_each_batch(stream, run)
+
+
 def has_batch(table: StoredTable, batch_id: int) -> bool:
     """Whether the table already holds a batch that Spark is replaying after a stop."""
     return table.notes.get(_LAST_BATCH, -1) >= batch_id

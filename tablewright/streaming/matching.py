@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.functions.dates import duration, period_number
-from tablewright.operators.joins import lookup
-from tablewright.streaming.dedupe import Journal
-from tablewright.streaming.job import StreamJob, batch_note, for_each_batch, has_batch
+from tablewright.operators.joins import join_many_to_many
+from tablewright.streaming.dedupe import drop_repeats
+from tablewright.streaming.job import StreamJob, batch_note, for_each_stored_batch, has_batch
 
 
 @dataclass
@@ -30,10 +30,13 @@ class FollowUps(StreamJob):
     limit: timedelta
     is_original: Column
     is_follow_up: Column
+    values: Sequence[str] = ()
+    """The other columns to keep, which must include those that the conditions read."""
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        sides = stream.where(self.is_original | self.is_follow_up)
-        return {"matches": for_each_batch(sides.withColumn("period", period_number(self.time, self.limit)), self._add)}
+        sides = stream.where(self.is_original | self.is_follow_up).select(self.key, *self.on, self.time, *self.values)
+        entries = drop_repeats(sides, [self.key]).withColumn("period", period_number(self.time, self.limit))
+        return {"matches": for_each_stored_batch(entries, self._add)}
 
     def matches(self) -> DataFrame:
         """The pairs found so far, as the structs ``follow_up`` and ``original``."""
@@ -47,24 +50,26 @@ class FollowUps(StreamJob):
         alone = waiting.join(paired, self.key, "left_anti").select(F.struct("*").alias("follow_up"))
         return matches.unionByName(alone, allowMissingColumns=True)
 
-    def _add(self, batch: DataFrame, batch_id: int) -> None:
+    def _add(self, new: DataFrame, batch_id: int) -> None:
         entries, matches = self.table("entries", "period"), self.table("matches")
-        if has_batch(matches, batch_id):
-            return
-        added = Journal(entries, self.key).admit(batch, batch_id)
-        nearby = {str(int(period) + step) for period in added.partitions() - {None} for step in (-1, 0, 1)}
-        new = added.read()
-        pairs = self._pairs(originals=entries.read(nearby), follow_ups=new)
-        if entries.version > 1:
-            earlier = entries.as_of(entries.version - 1).read(nearby)
-            pairs = pairs.unionByName(self._pairs(originals=new, follow_ups=earlier))
-        matches.append(pairs, batch_note(batch_id))
+        # The pairs are stored first, so that the entries they were found among never include the batch's own.
+        if not has_batch(matches, batch_id):
+            if entries.exists:
+                periods = entries.partitions_of(new) - {None}
+                earlier = entries.read({str(int(period) + step) for period in periods for step in (-1, 0, 1)})
+                pairs = self._pairs(earlier.unionByName(new), new).unionByName(self._pairs(new, earlier))
+            else:
+                pairs = self._pairs(new, new)
+            matches.append(pairs, batch_note(batch_id))
+        if not has_batch(entries, batch_id):
+            entries.append(new.hint("rebalance", "period"), batch_note(batch_id))
 
     def _pairs(self, originals: DataFrame, follow_ups: DataFrame) -> DataFrame:
         row, period = F.struct(*originals.drop("period").columns), F.col("period")
         earlier = originals.where(self.is_original).select(self.key, *self.on, period, row.alias("original"))
         reach = F.explode(F.array(period - 1, period)).alias("period")
-        later = follow_ups.where(self.is_follow_up).select(*self.on, reach, row.alias("follow_up"))
+        later_key = F.col(self.key).alias("follow_up_key")
+        later = follow_ups.where(self.is_follow_up).select(later_key, *self.on, reach, row.alias("follow_up"))
         followed_at, original_at = F.col("follow_up")[self.time], F.col("original")[self.time]
         in_time = followed_at.between(original_at, original_at + duration(self.limit))
-        return lookup(earlier, later, [*self.on, "period"], "inner", in_time).select("follow_up", "original")
+        return join_many_to_many(earlier, later, [*self.on, "period"], in_time).select("follow_up", "original")

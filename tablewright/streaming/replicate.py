@@ -2,51 +2,45 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.operators.changes import ChangeFeed, apply_changes, live_rows, start_tracking
-from tablewright.operators.skew import input_bytes, share_count
+from tablewright.operators.ranking import latest_rows
+from tablewright.operators.skew import input_bytes
 from tablewright.streaming.job import StreamJob, for_each_batch
 
-_BUCKET_BYTES = 256 << 20
-_MAX_FILES_PER_TASK = 16
-
 
 @dataclass
 class Replica(StreamJob):
     """A table that starts as ``snapshot`` and follows a feed that arrives in any order and with repeats.
 
-    The table is divided into buckets by key, and a batch rewrites only the buckets that it has changes for.
-    Every row remembers its last change, so applying a batch twice changes nothing.
+    A batch appends its newest change per key to the table ``recent``. Once that has grown to ``fold_share`` of the
+    table ``rows`` it is folded in, so the cost of rewriting ``rows`` stays in proportion to the changes. Every row
+    remembers its last change, so applying a batch or a fold twice changes nothing.
     """
 
     snapshot: DataFrame
     feed: ChangeFeed
+    fold_share: float = 0.25
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        table = self.table("rows", "bucket")
-        if not table.exists:
-            buckets = min(input_bytes(self.snapshot) // _BUCKET_BYTES + 1, share_count(self.spark))
-            table.replace(self._bucketed(start_tracking(self.snapshot, self.feed), buckets), {"buckets": buckets})
+        rows = self.table("rows")
+        if not rows.exists:
+            rows.replace(start_tracking(self.snapshot, self.feed))
         return {"rows": for_each_batch(stream, self._apply)}
 
     def result(self) -> DataFrame:
-        return live_rows(self.table("rows", "bucket").read().drop("bucket"))
+        return live_rows(self._current())
+
+    def _current(self) -> DataFrame:
+        rows, recent = self.table("rows").read(), self.table("recent")
+        return apply_changes(rows, recent.read(), self.feed) if recent.notes.get("pending") else rows
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        table = self.table("rows", "bucket")
-        buckets = table.notes["buckets"]
-        table.merge(
-            changes.withColumn("bucket", self._bucket(buckets)),
-            lambda stored, new: self._bucketed(apply_changes(stored, new, self.feed), buckets),
-        )
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(self.feed.key), F.lit(buckets))
-
-    def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrame:
-        """Rows with their bucket; gathered by it if each task would otherwise write very many files."""
-        rows = rows.withColumn("bucket", self._bucket(buckets))
-        return rows.hint("rebalance", "bucket") if buckets > _MAX_FILES_PER_TASK else rows
+        rows, recent = self.table("rows"), self.table("recent")
+        newest = latest_rows(changes, [self.feed.key], [self.feed.time, self.feed.sequence])
+        recent.append(newest, {"pending": True})
+        if input_bytes(recent.read()) >= self.fold_share * input_bytes(rows.read()):
+            rows.replace(self._current())
+            recent.replace(newest.limit(0), {"pending": False})

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablewright.functions.columns import any_of, column, filled
-from tablewright.functions.dates import duration, month_of
+from tablewright.functions.columns import column, filled
+from tablewright.functions.dates import day_of, duration
 from tablewright.operators.sequences import bursts, join_sessions
-from tablewright.sources.tables import Partition, StoredTable
-from tablewright.streaming.dedupe import Journal
-from tablewright.streaming.job import StreamJob, batch_note, for_each_batch, has_batch
+from tablewright.streaming.dedupe import drop_repeats
+from tablewright.streaming.job import StreamJob, batch_note, for_each_stored_batch, has_batch
+
+_DAY = timedelta(days=1)
 
 
 @dataclass
@@ -22,8 +23,8 @@ class Sessions(StreamJob):
 
     Spark's ``session_window`` needs a limit on lateness and sorts all of a group's rows in one task. Here a
     batch is condensed into bursts and joined with the stored sessions, so a late row may extend a session or
-    bridge two. Sessions are filed by the month in which they end, and only the months that a batch can affect
-    are rewritten. Rows count once per ``key``.
+    bridge two. Sessions are filed by the day on which they end, and those longer than a day under null. A batch
+    rewrites only the days near its rows on which its own groups have sessions. Rows count once per ``key``.
     """
 
     key: str
@@ -34,35 +35,33 @@ class Sessions(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         entries = stream.where(filled(*self.by, self.time)).select(self.key, *self.by, self.time, self.amount)
-        # The earliest month in which a session that the row could continue may end.
-        reach = month_of(column(self.time) - duration(self.gap))
-        return {"sessions": for_each_batch(entries.withColumn("reach", reach), self._add)}
+        return {"sessions": for_each_stored_batch(drop_repeats(entries, [self.key]), self._add)}
 
     def result(self) -> DataFrame:
-        return self.table("sessions", "last_month").read().drop("last_month")
+        return self.table("sessions").read().drop("last_day")
 
-    def _add(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.table("sessions", "last_month")
+    def _add(self, entries: DataFrame, batch_id: int) -> None:
+        table, by = self.table("sessions", "last_day"), list(self.by)
         if has_batch(table, batch_id):
             return
-        entries = Journal(self.table("entries", "reach"), self.key).admit(batch, batch_id)
-        spans = bursts(entries.read(), self.by, self.time, self.amount, self.gap)
-        reopened = self._months_to_reopen(table, entries)
-        if reopened:
-            spans = spans.unionByName(table.read(reopened).drop("last_month"))
-        sessions = join_sessions(spans, self.by, self.gap).withColumn("last_month", month_of("last_at"))
-        table.replace_partitions(sessions, reopened, batch_note(batch_id))
+        spans = bursts(entries, by, self.time, self.amount, self.gap)
+        if not table.exists:
+            table.append(self._filed(join_sessions(spans, by, self.gap)), batch_note(batch_id))
+            return
+        groups = entries.select(*by).distinct()
+        nearby = table.read(table.partitions_of(self._days_in_reach(entries)) | {None})
+        reopened = table.partitions_of(nearby.join(groups, by, "left_semi"))
+        stored = table.read(reopened).drop("last_day")
+        joined = join_sessions(spans.unionByName(stored.join(groups, by, "left_semi")), by, self.gap)
+        sessions = joined.unionByName(stored.join(groups, by, "left_anti"))
+        table.append(self._filed(sessions), batch_note(batch_id), instead_of=reopened)
 
-    def _months_to_reopen(self, table: StoredTable, entries: StoredTable) -> set[Partition]:
-        """The months within the entries' reach, and later ones that take an entry or have a session reaching back.
+    def _days_in_reach(self, entries: DataFrame) -> DataFrame:
+        """The days on which a session of up to a day may end if an entry touches it."""
+        time = column(self.time)
+        ends = entries.select(day_of(time - duration(self.gap)), day_of(time + duration(self.gap + _DAY)))
+        return ends.toDF("first", "last").distinct().select(F.explode(F.sequence("first", "last")).alias("last_day"))
 
-        A single very old entry thus doesn't cause all months since to be rewritten.
-        """
-        reached = entries.partitions()
-        reopened = table.partitions() & reached
-        if later := {month for month in table.partitions() - reached if reached and month > min(reached)}:
-            begins = month_of(F.col("first_at") - duration(2 * self.gap))
-            reaches_back = any_of(F.lit(month).cast("date").between(begins, F.col("last_month")) for month in reached)
-            taking = entries.read().select(month_of(self.time))
-            reopened |= table.partitions_of(table.read(later).where(reaches_back).select("last_month").union(taking))
-        return reopened
+    def _filed(self, sessions: DataFrame) -> DataFrame:
+        is_short = F.col("last_at") <= F.col("first_at") + duration(_DAY)
+        return sessions.withColumn("last_day", F.when(is_short, day_of("last_at"))).hint("rebalance", "last_day")

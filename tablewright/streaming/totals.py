@@ -14,9 +14,8 @@ from tablewright.functions.numbers import exact_sum, or_zero
 from tablewright.operators.compare import upsert
 from tablewright.session import settings
 from tablewright.streaming.clock import event_time, from_event_time, interval_text
-from tablewright.streaming.dedupe import Journal, drop_repeats, first_deliveries
-from tablewright.streaming.job import STATE_STORE, StreamJob, batch_note, for_each_batch, has_batch
-from tablewright.workspace import cached
+from tablewright.streaming.dedupe import Ingest, drop_repeats
+from tablewright.streaming.job import STATE_STORE, StreamJob, batch_note, for_each_stored_batch, has_batch
 
 
 @dataclass
@@ -37,7 +36,7 @@ class TumblingTotals(StreamJob):
         )
         bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
         changed = totals.select(*bounds, *self.by, "entry_count", "total").withColumn("month", month_of("window_start"))
-        return {"totals": for_each_batch(changed, self._store).outputMode("update")}
+        return {"totals": for_each_stored_batch(changed, self._store).outputMode("update")}
 
     def result(self) -> DataFrame:
         return self.table("totals", "month").read().drop("month")
@@ -45,8 +44,9 @@ class TumblingTotals(StreamJob):
     def _store(self, changed: DataFrame, batch_id: int) -> None:
         table, keys = self.table("totals", "month"), ["window_start", *self.by]
         # A changed row carries the window's whole total, so a replayed batch merely writes it again.
-        with cached(changed):
-            table.merge(changed, lambda stored, new: upsert(stored, new, keys))
+        if table.exists:
+            changed = upsert(table.read(table.partitions_of(changed)), changed, keys)
+        table.replace_partitions(changed)
 
 
 @dataclass
@@ -66,9 +66,9 @@ class SlidingTotals(StreamJob):
     length: timedelta
     slide: timedelta
     lateness: timedelta
-    floods: bool = False
 
     closes_windows = ("windows",)
+    needs_arrival_order = True
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         time = column(self.time)
@@ -76,13 +76,14 @@ class SlidingTotals(StreamJob):
         entries = stream.where(timely).select(self.key, *self.by, self.amount, event_time(time).alias("_at"))
         # The extra second admits a row that is exactly as late as allowed.
         entries = entries.withWatermark("_at", interval_text(self.lateness + timedelta(seconds=1)))
+        has_amounts = F.max(column(self.amount).isNotNull())
+        # The aggregates are named after their functions, as they are in the state that still_open reads.
         windows = (
-            drop_repeats(entries, [self.key, "_at"], self.floods)
+            drop_repeats(entries, [self.key, "_at"])
             .groupBy(F.window("_at", interval_text(self.length), interval_text(self.slide)), *self.by)
-            .agg(F.count("*").alias("count"), exact_sum(self.amount).alias("sum"))
+            .agg(F.count("*").alias("count"), exact_sum(self.amount).alias("sum"), has_amounts.alias("max"))
         )
-        untimely = first_deliveries(stream.where(~timely), self.key, self.arrival, self.floods)
-        return self.appended_to(windows=self._report(windows), set_aside=untimely)
+        return self.appended_to(windows=self._report(windows)) | self._side_table().writers(stream.where(~timely))
 
     def finished(self) -> DataFrame:
         """The windows that no timely row can still change."""
@@ -92,23 +93,25 @@ class SlidingTotals(StreamJob):
         """The remaining windows as they stand, read from the job's state without disturbing it."""
         with settings(self.spark, STATE_STORE):
             state = self.spark.read.format("statestore").load(self.checkpoint("windows"))
-        total = F.when(~F.col("value.isEmpty"), F.col("value.sum"))
-        return self._report(state.select("key.*", "value.count", total.alias("sum")))
+        return self._report(state.select("key.*", "value.*"))
 
     def set_aside(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/set_aside")
+        return self._side_table().result()
 
     def result(self) -> DataFrame:
         """Finished and open windows together. Call it while the job is stopped, so that both are of one batch."""
         return self.finished().unionByName(self.still_open())
 
+    def _side_table(self) -> Ingest:
+        return Ingest(self.spark, self.folder, self.key, self.arrival, name="set_aside")
+
     def _report(self, windows: DataFrame) -> DataFrame:
         return windows.select(
             from_event_time(F.col("window.start")).alias("window_start"),
             from_event_time(F.col("window.end")).alias("window_end"),
             *self.by,
             F.col("count").alias("entry_count"),
-            F.col("sum").alias("total"),
+            F.when(F.col("max"), F.col("sum")).alias("total"),
         )
 
 
@@ -129,25 +132,24 @@ class DailyTurnover(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         calendar = [day_of(self.time).alias("day"), month_of(self.time).alias("month")]
         entries = stream.where(filled(self.time)).select(self.key, self.on, self.amount, *calendar)
-        return {"turnover": for_each_batch(entries, self._add)}
+        return {"turnover": for_each_stored_batch(drop_repeats(entries, [self.key]), self._add)}
 
     def result(self) -> DataFrame:
         return self.table("turnover", "month").read().drop("month")
 
-    def _add(self, batch: DataFrame, batch_id: int) -> None:
+    def _add(self, entries: DataFrame, batch_id: int) -> None:
         table = self.table("turnover", "month")
         if has_batch(table, batch_id):
             return
         amount = column(self.amount)
-        entries = Journal(self.table("entries", "month"), self.key).admit(batch, batch_id)
-        per_owner = entries.read().groupBy(self.on, "month", "day").agg(
+        per_owner = entries.groupBy(self.on, "month", "day").agg(
             F.count("*").alias("entry_count"),
             exact_sum(F.when(amount > 0, amount)).alias("credits"),
             exact_sum(F.when(amount < 0, -amount)).alias("debits"),
         )
         rows = per_owner.join(self.attributes, self.on, "left").drop(self.on)
         if table.exists:
-            rows = rows.unionByName(table.read(entries.partitions()))
+            rows = rows.unionByName(table.read(table.partitions_of(entries)))
         groups = [name for name in self.attributes.columns if name != self.on]
         sums = [or_zero(F.sum(name)).alias(name) for name in ("entry_count", "credits", "debits")]
         table.replace_partitions(rows.groupBy("month", "day", *groups).agg(*sums), notes=batch_note(batch_id))

@@ -2,12 +2,17 @@
 
 import shutil
 from datetime import datetime, timedelta
+from pathlib import Path
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from tablewright.plans import JOBS, plain_sql, streams
-from tablewright.streaming.feed import read_inbox, replay
+from tablewright.plans import JOBS, plain_sql
+from tablewright.plans.ledger import ACCOUNT_FEED
+from tablewright.sources.catalog import SCHEMAS, load
+from tablewright.streaming.feed import stream_files
+from tablewright.streaming.replicate import Replica
 from tablewright.streaming.sessions import Sessions
 from tablewright.streaming.totals import SlidingTotals
 from tests.support import assert_matches_sql, assert_rows, frame, stopped_at_commit, tuples
@@ -17,44 +22,60 @@ ENTRIES = "id bigint, owner string, at timestamp_ntz, arrived timestamp_ntz, amo
 MINUTE = timedelta(minutes=1)
 
 
-def deliver(spark, job, rows: list[tuple]) -> None:
+def deliver(spark, job, rows: list, schema: str = ENTRIES) -> None:
     """Land a file and run the job over it from its checkpoint, as a scheduler would."""
-    frame(spark, rows, ENTRIES).write.mode("append").parquet(f"{job.folder}/inbox/files")
-    job.catch_up(read_inbox(spark, f"{job.folder}/inbox", ENTRIES))
+    frame(spark, rows, schema).write.mode("append").parquet(f"{job.folder}/landed")
+    job.catch_up(stream_files(spark, f"{job.folder}/landed", schema), state_partitions=2)
+
+
+def ledger_with_empty_feed(data_dir: str, folder: Path, table: str) -> Path:
+    feed = folder / f"{table}.parquet"
+    shutil.copytree(data_dir, folder, ignore=lambda *_: [feed.name])
+    feed.mkdir()
+    return feed
 
 
 @pytest.mark.parametrize(
-    ("name", "commit"),
+    ("name", "table", "commit"),
     [
-        ("stream_hourly_totals", 2),
-        ("stream_merge_changes", 3),
-        ("stream_sessions", 3),
-        ("stream_sessions", 4),
-        ("stream_branch_totals", 3),
-        ("stream_branch_totals", 4),
-        ("stream_match_refunds", 3),
-        ("stream_match_refunds", 4),
+        ("stream_dedupe_postings", "postings", 2),
+        ("stream_hourly_totals", "events", 2),
+        ("stream_merge_changes", "account_changes", 3),
+        ("stream_sessions", "postings", 2),
+        ("stream_branch_totals", "postings", 2),
+        ("stream_match_refunds", "postings", 3),
+        ("stream_match_refunds", "postings", 4),
     ],
 )
-def test_disorder_a_stop_and_a_redelivery_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name, commit):
-    def replay_shuffled(history, arrival, job):
-        return replay(history, F.xxhash64(*history.columns), job)
-
-    monkeypatch.setattr(streams, "replay", replay_shuffled)
+def test_disorder_a_stop_growth_and_a_redelivery_change_nothing(
+    spark, awkward_dir, tmp_path, request, name, table, commit
+):
+    feed = ledger_with_empty_feed(awkward_dir, tmp_path / "data", table)
+    rows = pq.read_table(f"{awkward_dir}/{feed.name}")
+    order = Random(1).sample(range(len(rows)), len(rows))
+    for part in (0, 1):
+        pq.write_table(rows.take(order[part::3]), feed / f"{part}.parquet")
     with stopped_at_commit(commit, after=True):
-        JOBS[name](spark, awkward_dir, str(tmp_path))
-    if name != "stream_hourly_totals":
-        inbox = tmp_path / "feed" / "inbox"
-        shutil.copytree(min(inbox.iterdir()), inbox / "again")
-    assert_matches_sql(JOBS[name](spark, awkward_dir, str(tmp_path)), awkward_dir, STATEMENTS[name])
+        JOBS[name](spark, str(feed.parent), str(tmp_path / "out"))
+
+    again = [] if name == "stream_hourly_totals" else order[::3]
+    pq.write_table(rows.take(order[2::3] + again), feed / "2.parquet")
+    request.getfixturevalue("as_if_large")
+    assert_matches_sql(JOBS[name](spark, str(feed.parent), str(tmp_path / "out")), awkward_dir, STATEMENTS[name])
+    assert not (tmp_path / "out" / "inbox").exists()
 
 
 @pytest.mark.parametrize("name", ["stream_dedupe_postings", "stream_sliding_totals"])
-def test_feeding_everything_again_after_a_restart_changes_nothing(spark, awkward_dir, tmp_path, name):
-    JOBS[name](spark, awkward_dir, str(tmp_path))
-    assert len(list((tmp_path / "feed" / "inbox").iterdir())) > 1
-    spark.read.parquet(f"{awkward_dir}/postings.parquet").write.parquet(str(tmp_path / "feed" / "inbox" / "again"))
-    assert_matches_sql(JOBS[name](spark, awkward_dir, str(tmp_path)), awkward_dir, STATEMENTS[name])
+def test_a_single_file_is_read_in_batches_and_more_may_follow(spark, awkward_dir, tmp_path, request, name):
+    feed = ledger_with_empty_feed(awkward_dir, tmp_path / "data", "postings")
+    rows = pq.read_table(f"{awkward_dir}/{feed.name}").sort_by("received_at")
+    pq.write_table(rows[: len(rows) // 2], feed / "first.parquet")
+    JOBS[name](spark, str(feed.parent), str(tmp_path / "out"))
+    assert list(tmp_path.glob("out/checkpoints/*/commits/1"))
+
+    pq.write_table(rows, feed / "everything.parquet")
+    request.getfixturevalue("as_if_large")
+    assert_matches_sql(JOBS[name](spark, str(feed.parent), str(tmp_path / "out")), awkward_dir, STATEMENTS[name])
 
 
 def test_a_late_row_joins_two_stored_sessions_across_a_month_end(spark, tmp_path):
@@ -66,14 +87,32 @@ def test_a_late_row_joins_two_stored_sessions_across_a_month_end(spark, tmp_path
     assert_rows(job.result(), [("a", first, last, 3, 3)])
 
 
-def test_an_old_row_reopens_only_the_months_that_it_can_affect(spark, tmp_path):
+def test_an_old_row_reaches_a_session_that_lasts_for_months(spark, tmp_path):
     job = Sessions(spark, str(tmp_path), key="id", by=["owner"], time="at", amount="amount", gap=timedelta(days=25))
     times = [datetime(2024, 1, 28) + timedelta(days=25 * step) for step in range(5)] + [datetime(2024, 10, 1)]
     rows = [(number, "a", time, time, 1) for number, time in enumerate(times)]
     deliver(spark, job, rows[1:])
     deliver(spark, job, rows[:1])
     assert_rows(job.result(), [("a", times[0], times[4], 5, 5), ("a", times[5], times[5], 1, 1)])
-    assert job.table("sessions", "last_month").last_addition().partitions() == {"2024-05-01"}
+
+
+def test_scattered_late_rows_rewrite_only_the_days_of_their_own_sessions(spark, tmp_path):
+    job = Sessions(spark, str(tmp_path), key="id", by=["owner"], time="at", amount="amount", gap=30 * MINUTE)
+    times = [datetime(2024, 1, 1, 12) + timedelta(days=day) for day in range(60)]
+    deliver(spark, job, [(day, f"owner {day % 5}", time, time, 1) for day, time in enumerate(times)])
+    before = set(job.result().inputFiles())
+    deliver(spark, job, [(100 + day, "owner 0", times[day] + MINUTE, times[-1], 1) for day in (5, 22, 40)])
+    assert len(before) == 60 and len(before - set(job.result().inputFiles())) == 2
+    assert job.result().count() == 61
+
+
+def test_a_few_changes_do_not_rewrite_a_large_replica(spark, large_dir, tmp_path):
+    accounts, now = load(spark, large_dir, "accounts"), datetime(2024, 1, 1)
+    job = Replica(spark, str(tmp_path), accounts, ACCOUNT_FEED)
+    delete = {"change_id": 1, "account_id": accounts.first()[0], "op": "D", "changed_at": now, "received_at": now}
+    deliver(spark, job, [delete], SCHEMAS["account_changes"])
+    assert job.table("rows").version == 1
+    assert job.result().count() == accounts.count() - 1
 
 
 def test_windows_are_published_when_final_and_late_rows_are_set_aside(spark, tmp_path):
