@@ -40,12 +40,15 @@ class DailySummary:
     by: Sequence[str]
     amount: str
 
-    def load(self, extract: DataFrame, start: datetime, end: datetime) -> None:
-        """Merge the rows that arrived from ``start`` to before ``end``; ``extract`` must have them all.
+    def load(self, extract: DataFrame, start: datetime, end: datetime, open_from: datetime | None = None) -> None:
+        """Merge the rows that arrived from ``start`` to before ``end``.
 
-        Only the months that they fall into are rewritten, whether they are on time or late.
+        ``extract`` must have them all, except that more may yet come with an arrival from ``open_from`` on. The keys
+        of such rows are remembered, so that a later load can tell them from new ones. Only the months that the rows
+        fall into are rewritten, whether they are on time or late.
         """
-        steps = [partial(step, extract, (start, end)) for step in (self._summarize, self._set_aside)]
+        closed = (start, open_from or end)
+        steps = [partial(step, extract, (start, end), closed) for step in (self._summarize, self._set_aside)]
         concurrently(self.spark, *steps)
 
     def catch_up(self, entries: DataFrame) -> None:
@@ -67,11 +70,11 @@ class DailySummary:
         if not months:
             self.load(entries, datetime.min, datetime.min)
             return
-        # The last month may still be running, so it counts as loaded only up to its latest arrival.
-        last_end = min(datetime.fromisoformat(latest.get["arrival"]), _NO_END - _INSTANT) + _INSTANT
-        ends = [*map(datetime.fromisoformat, months[1:]), last_end]
+        # The last month may still be running, and more rows may come with its latest arrival.
+        open_from = min(datetime.fromisoformat(latest.get["arrival"]), _NO_END - _INSTANT)
+        ends = [*map(datetime.fromisoformat, months[1:]), open_from + _INSTANT]
         for month, end in zip(months, ends):
-            self.load(extracts.read([month]).drop("_month"), datetime.fromisoformat(month), end)
+            self.load(extracts.read([month]).drop("_month"), datetime.fromisoformat(month), end, min(end, open_from))
 
     def read(self) -> DataFrame:
         return self._summary().read().drop("month")
@@ -88,7 +91,7 @@ class DailySummary:
     def _quarantine(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/quarantine")
 
-    def _summarize(self, extract: DataFrame, period: Period) -> None:
+    def _summarize(self, extract: DataFrame, period: Period, closed: Period) -> None:
         table = self._summary()
         missing = _subtract(period, _periods_of(table))
         if table.exists and not missing:
@@ -101,6 +104,7 @@ class DailySummary:
             column(self.amount).alias("total"),
             column(self.arrival).alias("last_arrival"),
         )
+        entries = self._not_yet_counted(entries, table.version, closed[1] if closed != period else None)
         counted = entries.distinct().withColumns({"entry_count": F.lit(1), "total": summable("total")}).drop(self.key)
         touched = table.partitions_of(entries) if table.exists else set()
         if touched:
@@ -110,14 +114,29 @@ class DailySummary:
             F.sum("total").alias("total"),
             F.max("last_arrival").alias("last_arrival"),
         )
-        table.replace_partitions(merged, touched, _note(table, missing))
+        table.replace_partitions(merged, touched, _note(table, closed))
 
-    def _set_aside(self, extract: DataFrame, period: Period) -> None:
+    def _not_yet_counted(self, entries: DataFrame, version: int, open_from: datetime | None) -> DataFrame:
+        """Leave out the keys that were counted at an open instant, and remember those that are about to be.
+
+        Keys are filed under the version of the summary that will hold them, and count only once it exists.
+        """
+        table, upcoming = StoredTable(self.spark, f"{self.folder}/open_keys", partition_by="version"), str(version + 1)
+        if counted := table.partitions() - {upcoming}:
+            entries = entries.join(table.read(counted), self.key, "left_anti")
+        if open_from or upcoming in table.partitions():
+            keys = entries.where(F.col("last_arrival") >= clock_time(open_from or _NO_END)).select(self.key).distinct()
+            table.append(keys.withColumn("version", F.lit(upcoming)), instead_of=[upcoming])
+        return entries
+
+    def _set_aside(self, extract: DataFrame, period: Period, closed: Period) -> None:
         table = self._quarantine()
         missing = _subtract(period, _periods_of(table))
         if missing or not table.exists:
-            undated = extract.where(self._arrived_in(missing) & column(self.time).isNull())
-            table.append(undated.distinct(), _note(table, missing))
+            undated = extract.where(self._arrived_in(missing) & column(self.time).isNull()).distinct()
+            if table.exists:
+                undated = undated.join(table.read().where(self._arrived_in(missing)), self.key, "left_anti")
+            table.append(undated.select(*extract.columns), _note(table, closed))
 
     def _arrived_in(self, periods: Sequence[Period]) -> Column:
         arrival = column(self.arrival)
@@ -130,7 +149,8 @@ def _periods_of(table: StoredTable) -> list[Period]:
     return [tuple(map(datetime.fromisoformat, period)) for period in table.notes.get("loaded", [])]
 
 
-def _note(table: StoredTable, added: Sequence[Period]) -> dict:
+def _note(table: StoredTable, closed: Period) -> dict:
+    added = _subtract(closed, _periods_of(table))
     return {"loaded": [(start.isoformat(), end.isoformat()) for start, end in sorted([*_periods_of(table), *added])]}
 
 

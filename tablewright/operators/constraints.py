@@ -1,14 +1,15 @@
 """Declared rules about a database, checked after the fact.
 
 As in SQL, a null passes every rule but :class:`NotNull`. A rule about keys first works out the offending keys
-from the key columns alone. Each table's whole rows are then read once, for all of its rules together.
+from the key columns alone. Each table's whole rows are then read once, for all of its rules together, and
+only those that a bit set of the offending keys makes suspect are ever shuffled.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import SchemaError
@@ -16,10 +17,13 @@ from tablewright.functions.columns import any_of, column, filled
 from tablewright.functions.json_values import to_json_with_nulls
 from tablewright.operators.joins import lookup
 from tablewright.operators.sets import union_all
-from tablewright.operators.skew import reusable
+from tablewright.operators.skew import is_small, key_hash, reusable
+from tablewright.workspace import materialize
 
 Database = Mapping[str, DataFrame]
 
+_BIT_SET_WORDS = 1 << 22
+
 
 @dataclass(frozen=True)
 class Rule(ABC):
@@ -32,23 +36,25 @@ class Rule(ABC):
         """The table, name and type of each column that the rule reads."""
         return [(self.table, name, data_type) for name, data_type in self.columns.items()]
 
+
+class _RowRule(Rule):
     @abstractmethod
-    def mark(self, rows: DataFrame, flag: str, database: Database) -> DataFrame:
-        """Add to the table's ``rows`` the column ``flag``, which is true where they break the rule."""
+    def is_broken(self) -> Column:
+        """True for a row that breaks the rule."""
 
 
-class NotNull(Rule):
-    def mark(self, rows: DataFrame, flag: str, database: Database) -> DataFrame:
-        return rows.withColumn(flag, ~filled(*self.columns))
+class NotNull(_RowRule):
+    def is_broken(self) -> Column:
+        return ~filled(*self.columns)
 
 
 @dataclass(frozen=True)
-class Check(Rule):
+class Check(_RowRule):
     condition: str
     """A SQL condition that must not be false."""
 
-    def mark(self, rows: DataFrame, flag: str, database: Database) -> DataFrame:
-        return rows.withColumn(flag, ~F.expr(self.condition))
+    def is_broken(self) -> Column:
+        return ~F.expr(self.condition)
 
 
 class _KeyRule(Rule):
@@ -56,10 +62,6 @@ class _KeyRule(Rule):
     def offending_keys(self, database: Database) -> DataFrame:
         """The distinct values of the rule's columns that break it."""
 
-    def mark(self, rows: DataFrame, flag: str, database: Database) -> DataFrame:
-        offending = reusable(self.offending_keys(database)).withColumn(flag, F.lit(True))
-        return lookup(rows, offending, list(self.columns), sample_from=database[self.table])
-
 
 class Unique(_KeyRule):
     """All rows that share a key fail, not only the later ones."""
@@ -105,14 +107,39 @@ def violations(database: Database, rules: Sequence[Rule]) -> DataFrame:
         flags = {f"_fails{index}": rule for index, rule in enumerate(own_rules)}
         rows = database[table]
         as_json = to_json_with_nulls(F.struct(*map(column, rows.columns))).alias("row")
-        for flag, rule in flags.items():
-            rows = rule.mark(rows, flag, database)
         broken = F.array_compact(F.array(*(F.when(F.col(flag), rule.name) for flag, rule in flags.items())))
-        failing = rows.where(any_of(map(F.col, flags)))
+        failing = _flagged(rows, flags, database).where(any_of(map(F.col, flags)))
         parts.append(failing.select(F.explode(broken).alias("rule_name"), F.lit(table).alias("table_name"), as_json))
     return union_all(parts)
 
 
+def _flagged(rows: DataFrame, flags: Mapping[str, Rule], database: Database) -> DataFrame:
+    """The rows that may break a rule, with each rule's flag true where they do."""
+    offenders = {}
+    for flag, rule in flags.items():
+        if isinstance(rule, _RowRule):
+            rows = rows.withColumn(flag, rule.is_broken())
+        elif is_small(keys := reusable(rule.offending_keys(database))):
+            rows = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns)
+        else:
+            rows, offenders[flag] = _with_suspicion(rows, keys, flag), keys
+    if not offenders:
+        return rows
+    rows = suspects = materialize(rows.where(any_of(map(F.col, flags))).drop(*offenders))
+    for flag, keys in offenders.items():
+        rows = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, sample_from=suspects)
+    return rows
+
+
+def _with_suspicion(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Flag the rows with one of the ``keys``, and a few others, by a bit set that is small enough to broadcast."""
+    position = F.pmod(key_hash(keys.columns), F.lit(64 * _BIT_SET_WORDS))
+    word, bit = F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+    bit_set = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.join(F.broadcast(bit_set), word == F.col("_word"), "left")
+    return probed.withColumn(flag, F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
 def scorecard(database: Database, rules: Sequence[Rule], found: DataFrame) -> DataFrame:
     """One row per rule with ``checked_rows`` and ``failed_rows``, given the :func:`violations` found."""
     parts = [found.select("rule_name", "table_name", F.lit(0).alias("checked"), F.lit(1).alias("failed"))]

@@ -19,7 +19,16 @@ from tablewright.sources.catalog import load
 from tablewright.sources.formats import write_files
 from tablewright.sources.tables import StoredTable
 from tests.awkward_ledger import write_ledger
-from tests.support import Interrupted, assert_matches_sql, assert_rows, frame, query, stopped_at_commit, tuples
+from tests.support import (
+    Interrupted,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    plans_of_writes,
+    query,
+    stopped_at_commit,
+    tuples,
+)
 
 STATEMENTS = plain_sql()
 
@@ -44,6 +53,37 @@ def test_a_stop_and_two_reruns_lose_and_double_nothing(spark, tiny_dir, tmp_path
         assert_matches_sql(JOBS[name](spark, tiny_dir, str(tmp_path)), tiny_dir, STATEMENTS[name])
 
 
+@pytest.mark.parametrize(
+    ("name", "folder", "file_format"),
+    [
+        ("file_round_trip", "parquet", "parquet"),
+        ("monthly_statements", "statements", "parquet"),
+        ("export_nested_json", "documents", "text"),
+        ("export_insert_statements", "postings", "text"),
+    ],
+)
+def test_other_tools_find_one_copy_after_reruns(spark, tiny_dir, tmp_path, name, folder, file_format):
+    def run_and_read() -> list[tuple]:
+        JOBS[name](spark, tiny_dir, str(tmp_path))
+        return tuples(spark.read.format(file_format).load(str(tmp_path / folder)))
+
+    first = run_and_read()
+    with stopped_at_commit(1, after=True):
+        run_and_read()
+    assert_rows(run_and_read(), first)
+
+
+def test_a_later_posting_with_the_last_loaded_arrival_is_counted_once(spark, tmp_path):
+    noon, schema = datetime(2024, 1, 5, 12), "id int, at timestamp_ntz, arrived timestamp_ntz, amount decimal(12,2)"
+    rows = [(1, noon, noon, 1), (2, None, noon, 10), (3, noon, noon, 100), (4, None, noon, 1000)]
+    rows.append((5, noon, datetime(2024, 2, 1), 10_000))
+    summary = DailySummary(spark, str(tmp_path), "id", "at", "arrived", [], "amount")
+    for known in (2, 4, 5):
+        summary.catch_up(frame(spark, rows[:known], schema))
+    assert tuples(summary.read().select("entry_count", "total")) == [(3, 10_101)]
+    assert_rows(summary.quarantined(), [rows[1], rows[3]])
+
+
 def test_increments_may_overlap_and_end_in_the_middle_of_a_month(spark, tiny_dir, tmp_path):
     postings = load(spark, tiny_dir, "postings")
     summary = DailySummary(spark, str(tmp_path), "posting_id", "posted_at", "received_at", ["account_id"], "amount")
@@ -141,6 +181,13 @@ def test_the_audit_keeps_each_failing_row(spark, awkward_dir, tmp_path):
     assert_rows(orphans, query(awkward_dir, expected))
 
 
+def test_the_audit_shuffles_only_suspect_rows_whole(spark, tiny_dir, as_if_large):
+    with plans_of_writes(spark) as plans:
+        JOBS["audit_constraints"](spark, tiny_dir)
+    (wide_scan,) = [plan for plan in plans if "postings.parquet" in plan and "memo" in plan]
+    assert "BroadcastHashJoin" in wide_scan and "SortMergeJoin" not in wide_scan
+
+
 def test_the_audit_lists_all_missing_and_mistyped_columns(spark):
     rules = [
         Check("positive", "t", {"id": "string"}, "id > 0"),
