@@ -15,13 +15,21 @@ import logging
 import re
 import time
 from collections.abc import Mapping
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
+from itertools import takewhile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.errors import ScriptError
+from tablewright.functions.columns import record
+from tablewright.functions.json_values import to_json_with_nulls
 from tablewright.scripting.query import run_query
+from tablewright.scripting.statements import Statement, split_statements
+from tablewright.sources.formats import MICROSECOND_TIMES
 from tablewright.sources.storage import Location
 from tablewright.sources.tables import StoredTable
 
@@ -31,42 +39,24 @@ LOG_SCHEMA = """
     entry_no bigint, statement_no bigint, status string, result_table string, row_count bigint,
     started_at timestamp, seconds double, error string, statement string"""
 
-_COMMENT = r"--[^\n]*|/\*.*?\*/"
-_QUOTED = r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
-_PIECE = re.compile(rf"(?P<comment>{_COMMENT})|{_QUOTED}|(?<!:):(?P<parameter>\w+)|.", re.DOTALL)
-_RESULT_MARK = re.compile(r"--\s*result:\s*(\w+)\s*", re.IGNORECASE)
 _SESSION_ONLY = re.compile(
     r"(SET|RESET|USE|DECLARE|(UN)?CACHE|(CREATE(\s+OR\s+REPLACE)?|DROP)(\s+GLOBAL)?\s+TEMP(ORARY)?)\b", re.IGNORECASE
 )
+_MAY_CHANGE_VIEWS = re.compile(r"(CREATE|DROP|ALTER|CACHE)\b", re.IGNORECASE)
+_ALTERED_VIEW = re.compile(r"ALTER\s+VIEW\s+(?:global_temp\.)?`?(\w+)`?\s", re.IGNORECASE)
+_DECLARES = re.compile(r"\ADECLARE(\s+OR\s+REPLACE)?\b", re.IGNORECASE)
+_ASSIGNS = re.compile(r"(SET\s+VAR(IABLE)?|EXECUTE\s+IMMEDIATE)\b", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
-class Statement:
-    sql: str
-    result_table: str | None
-    parameters: frozenset[str]
-
-    @property
-    def lasts(self) -> bool:
-        """Whether its effect outlives the session. If not, a resumed script has to run it again."""
-        return not _SESSION_ONLY.match(self.sql)
-
-
-def split_statements(script: str) -> list[Statement]:
-    """Cut a script at the semicolons outside quotes and comments. Nested comments and BEGIN blocks aren't known."""
-    statements, pieces, result_table = [], [], None
-    for piece in _PIECE.finditer(script + "\n;"):
-        if piece.group() == ";":
-            if pieces:
-                sql = "".join(part.group() for part in pieces).rstrip()
-                names = frozenset(part["parameter"] for part in pieces if part["parameter"])
-                statements.append(Statement(sql, result_table, names))
-            pieces, result_table = [], None
-        elif pieces or not (piece["comment"] or piece.group().isspace()):
-            pieces.append(piece)
-        elif mark := _RESULT_MARK.fullmatch(piece.group()):
-            result_table = mark[1]
-    return statements
+class _Effect:
+    """What a completed statement did to its session, which a resumed script has to bring about again."""
+
+    signature: str
+    must_rerun: bool
+    new_views: list[str]
+    variables: dict[str, list[str]]
+    """The type and JSON value of each variable that it may have set. They are restored, never computed again."""
 
 
 class ScriptRunner:
@@ -93,53 +83,88 @@ class ScriptRunner:
         """
         parameters = parameters or {}
         statements = split_statements(script)
-        completed = [] if restart else self._unfinished_progress()
-        signatures = [_signature(statement, parameters) for statement in statements]
+        earlier = [] if restart else self._unfinished_progress()
+        pairs = takewhile(lambda pair: _signature(pair[0], parameters) == pair[1].signature, zip(statements, earlier))
+        completed = [effect for _, effect in pairs]
         for number, statement in enumerate(statements, start=1):
-            if signatures[:number] == completed[:number]:
-                self._restore(statement, parameters)
-            else:
-                self._execute(number, statement, parameters, signatures)
-
-    def _restore(self, statement: Statement, parameters: Mapping[str, object]) -> None:
-        """Put the session back as a completed statement had left it."""
+            entry = {
+                "statement_no": number,
+                "statement": statement.sql,
+                "result_table": statement.result_table,
+                "started_at": datetime.now(timezone.utc).isoformat(),
+            }
+            began = time.monotonic()
+            try:
+                if number <= len(completed):
+                    self._restore(statement, parameters, completed[number - 1])
+                    continue
+                entry["row_count"], effect = self._execute(statement, parameters)
+            except Exception as error:
+                self._record(entry, began, status="failed", error=str(error), completed=completed)
+                raise ScriptError(number, str(error)) from error
+            completed.append(effect)
+            self._record(entry, began, status="done", completed=completed if number < len(statements) else [])
+
+    def _execute(self, statement: Statement, parameters: Mapping[str, object]) -> tuple[int | None, _Effect]:
+        """Run a statement, and return the size of its result table and its effect on the session."""
+        views_before, row_count = self._temporary_views(statement), None
+        rows = run_query(self.spark, statement.sql, parameters)
+        if statement.result_table:
+            written = self.table(statement.result_table).replace(rows)
+            written.createOrReplaceTempView(statement.result_table)
+            row_count = written.count()
+        elif rows.columns:
+            # A query without a result table is still evaluated, so that assert_true can guard a script.
+            rows.write.format("noop").mode("append").save()
+
+        views, code = self._temporary_views(statement), statement.code
+        altered = _ALTERED_VIEW.match(code)
+        changed_views = views != views_before or bool(altered and altered[1].lower() in views)
+        return row_count, _Effect(
+            signature=_signature(statement, parameters),
+            must_rerun=changed_views or bool(_SESSION_ONLY.match(code) and not _ASSIGNS.match(code)),
+            new_views=sorted(views - views_before),
+            variables=self._variables(statement) if _DECLARES.match(code) or _ASSIGNS.match(code) else {},
+        )
+
+    def _restore(self, statement: Statement, parameters: Mapping[str, object], effect: _Effect) -> None:
+        """Put the session, which may be the one that stopped, back as a completed statement had left it."""
         if statement.result_table:
             self.table(statement.result_table).read().createOrReplaceTempView(statement.result_table)
-        elif not statement.lasts:
-            run_query(self.spark, statement.sql, parameters)
-
-    def _execute(self, number: int, statement: Statement, parameters: Mapping, signatures: list[str]) -> None:
-        entry = {
-            "statement_no": number,
-            "statement": statement.sql,
-            "result_table": statement.result_table,
-            "started_at": datetime.now(timezone.utc).isoformat(),
-        }
-        began = time.monotonic()
-        try:
-            rows = run_query(self.spark, statement.sql, parameters)
-            if statement.result_table:
-                written = self.table(statement.result_table).replace(rows)
-                written.createOrReplaceTempView(statement.result_table)
-                entry["row_count"] = written.count()
-            elif rows.columns:
-                # A query without a result table is still evaluated, so that assert_true can guard a script.
-                rows.write.format("noop").mode("append").save()
-        except Exception as error:
-            self._record(entry, began, status="failed", error=str(error), completed=signatures[: number - 1])
-            raise ScriptError(number, str(error)) from error
-        self._record(entry, began, status="done", completed=signatures[:number] if number < len(signatures) else [])
+        elif effect.must_rerun:
+            for view in effect.new_views:
+                self.spark.catalog.dropTempView(view)
+            run_query(self.spark, _DECLARES.sub("DECLARE OR REPLACE", statement.code), parameters)
+        for name, (data_type, value) in effect.variables.items():
+            logged = {"value": value, "schema": f"value {data_type}"}
+            run_query(self.spark, f"SET VARIABLE `{name}` = from_json(:value, :schema).value", logged)
+
+    def _temporary_views(self, statement: Statement) -> set[str]:
+        if not _MAY_CHANGE_VIEWS.match(statement.code):
+            return set()
+        return {view.viewName.lower() for view in self.spark.sql("SHOW VIEWS IN global_temp").collect()}
+
+    def _variables(self, statement: Statement) -> dict[str, list[str]]:
+        """The type and value of each name in the statement that Spark knows as a variable."""
+        found = {}
+        for name in statement.names:
+            variable = F.expr(f"system.session.`{name}`")
+            with suppress(AnalysisException):
+                described = self.spark.range(1).select(F.typeof(variable), to_json_with_nulls(record(value=variable)))
+                found[name] = list(described.first())
+        return found
 
     def _record(self, entry: dict, began: float, **outcome: object) -> None:
         seconds = round(time.monotonic() - began, 3)
         entry = {"entry_no": len(self._log.names()) + 1, **entry, **outcome, "seconds": seconds}
-        (self._log / f"{entry['entry_no']:08d}.json").publish_text(json.dumps(entry))
+        (self._log / f"{entry['entry_no']:08d}.json").publish_text(json.dumps(entry, default=asdict))
         logger.info("statement %(statement_no)d %(status)s after %(seconds).1f s", entry)
 
-    def _unfinished_progress(self) -> list[str]:
-        """The signatures of the statements that the last run completed, unless it completed them all."""
+    def _unfinished_progress(self) -> list[_Effect]:
+        """The effects of the statements that the last run completed, unless it completed them all."""
         entries = self._log.names()
-        return json.loads((self._log / entries[-1]).read_text())["completed"] if entries else []
+        logged = json.loads((self._log / entries[-1]).read_text())["completed"] if entries else []
+        return [_Effect(**effect) for effect in logged]
 
 
 def _signature(statement: Statement, parameters: Mapping[str, object]) -> str:

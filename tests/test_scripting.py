@@ -7,7 +7,8 @@ from tablewright.cli import main, parameter_value
 from tablewright.errors import QueryError, ScriptError
 from tablewright.plans import JOBS
 from tablewright.scripting.query import run_query
-from tablewright.scripting.script import ScriptRunner, split_statements
+from tablewright.scripting.script import ScriptRunner
+from tablewright.scripting.statements import split_statements
 from tests.support import assert_rows, query, tuples
 
 SCRIPT = """
@@ -46,6 +47,52 @@ def test_semicolons_in_quotes_and_comments_end_no_statement():
     assert (second.sql, second.result_table) == ("SELECT 2 -- end", "t")
 
 
+def test_nothing_in_a_nested_comment_is_a_statement():
+    statements = split_statements("/* off: /* old */ ; DROP TABLE t; */ SELECT /*+ COALESCE(1) */ 1 -- a \\\n; b")
+    assert [statement.code.strip() for statement in statements] == ["SELECT /*+ COALESCE(1) */ 1"]
+
+
+@pytest.mark.parametrize("ending", ["/* /* */ ; SELECT 2", "BEGIN SELECT 2; END", "outer: /**/ begin SELECT 2; END"])
+def test_an_open_comment_or_a_block_is_refused_before_anything_runs(spark, tmp_path, ending):
+    runner = ScriptRunner(spark, str(tmp_path))
+    with pytest.raises(QueryError):
+        runner.run(f"SELECT 1; {ending}")
+    assert runner.log().isEmpty()
+
+
+@pytest.mark.parametrize("in_same_session", [False, True])
+def test_views_and_variables_are_as_they_were_after_a_resume(spark, tmp_path, in_same_session):
+    script = """
+        CREATE TEMPORARY VIEW v AS SELECT 1 AS n; DROP VIEW v; CREATE TEMPORARY VIEW v AS SELECT 2 AS n;
+        DECLARE began = current_timestamp(); DECLARE VARIABLE run_id STRING; SET VARIABLE run_id = uuid();
+        -- result: before
+        SELECT run_id, began, n FROM v;
+        SELECT assert_true(:approved);
+        -- result: after
+        SELECT run_id, began, n FROM v"""
+    session = spark.newSession()
+    with pytest.raises(ScriptError, match="statement 8"):
+        ScriptRunner(session, str(tmp_path)).run(script, {"approved": False})
+    runner = ScriptRunner(session if in_same_session else spark.newSession(), str(tmp_path))
+    runner.run(script, {"approved": True})
+    assert tuples(runner.table("after").read()) == tuples(runner.table("before").read())
+
+
+def test_a_failure_while_restoring_is_logged_and_loses_no_progress(spark, tmp_path):
+    script = "CREATE TEMPORARY VIEW v AS SELECT * FROM given; SELECT 1; SELECT assert_true(:approved)"
+
+    def runner(has_view: bool) -> ScriptRunner:
+        session = spark.newSession()
+        session.range(1).createTempView("given" if has_view else "other")
+        return ScriptRunner(session, str(tmp_path))
+
+    for has_view in (True, False):
+        with pytest.raises(ScriptError):
+            runner(has_view).run(script, {"approved": False})
+    runner(True).run(script, {"approved": True})
+    assert [entry[:2] for entry in history(runner(True))][2:] == [(3, "failed"), (1, "failed"), (3, "done")]
+
+
 def history(runner: ScriptRunner) -> list[tuple]:
     return tuples(runner.log().orderBy("entry_no").select("statement_no", "status", "row_count"))
 
