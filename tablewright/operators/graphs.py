@@ -1,4 +1,4 @@
-"""Graphs as tables of edges from ``source`` to ``target``: components, distances and chains.
+"""Graphs as tables of edges from ``source`` to ``target``: components, distances and cycles.
 
 The loops run until nothing changes, with no cap on their steps, and each step is written to shared storage.
 """
@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import record
-from tablewright.operators.joins import lookup
+from tablewright.operators.joins import SALT, join_many_to_many, lookup, with_every_salt, with_salt
 from tablewright.operators.sets import union_all
-from tablewright.workspace import materialize, materialize_and_measure
+from tablewright.operators.skew import hot_keys, is_small
+from tablewright.workspace import materialize, materialize_and_measure, materialize_bucketed, release
 
 _FRONTIERS_PER_FOLD = 8
+_WORTH_TRIMMING = 0.8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,7 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("source", "target"):
             labels = merged.select(F.col("node").alias(end), F.col("component").alias(f"new_{end}"))
             relabelled = lookup(relabelled, labels, [end], "inner", sample_from=edges)
+        spent = edges
         edges, left = _undirected(relabelled.select("new_source", "new_target").toDF("source", "target"))
+        release(spent)
         if not left:
             break
     labels = merges.pop()
@@ -58,9 +62,11 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     # Pointers end in pairs that point at each other; the lesser of such a pair stands for both.
     twice = lookup(pointers, pointers.toDF("component", "next"), ["component"], "inner")
     settled = F.when(F.col("next") == F.col("node"), F.least("node", "component")).otherwise(F.col("next"))
-    pointers = materialize(twice.select("node", settled.alias("component")))
-    twice = lookup(pointers, pointers.toDF("component", "next"), ["component"], "inner")
-    return materialize(twice.select("node", F.col("next").alias("component")))
+    further = materialize(twice.select("node", settled.alias("component")))
+    twice = lookup(further, further.toDF("component", "next"), ["component"], "inner")
+    merged = materialize(twice.select("node", F.col("next").alias("component")))
+    release(pointers, further)
+    return merged
 
 
 def linked_groups(df: DataFrame, row_id: str, keys: list[str]) -> DataFrame:
@@ -83,14 +89,19 @@ def linked_groups(df: DataFrame, row_id: str, keys: list[str]) -> DataFrame:
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Breadth-first search from all nodes in the single column of ``origins`` at once.
 
-    Returns each ``node`` reached, its least number of ``hops`` and the least ``origin`` at that distance. A step
-    writes only the nodes that it reaches for the first time.
+    Returns each ``node`` reached, its least number of ``hops`` and the least ``origin`` at that distance. The edges
+    are salted and bucketed once, so a step shuffles only its frontier. Every few steps, those that lead to nodes
+    already reached are dropped.
     """
     edges = materialize(edges.select("source", "target").where(F.col("source") != F.col("target")).distinct())
+    heavy = {} if is_small(edges) else hot_keys(edges, ["source"])
+    open_edges = _stored_by_source(with_salt(edges, ["source"], heavy))
+    release(edges)
     frontier = origins.toDF("node").distinct().withColumns({"hops": F.lit(0).cast("long"), "origin": F.col("node")})
     reached = [frontier]
     for hops in count(1):
-        onward = lookup(edges, frontier.select(F.col("node").alias("source"), "origin"), ["source"], "inner")
+        starts = with_every_salt(frontier.select(F.col("node").alias("source"), "origin"), ["source"], heavy)
+        onward = open_edges.join(starts, ["source", SALT])
         arrivals = onward.groupBy(F.col("target").alias("node")).agg(
             F.lit(hops).cast("long").alias("hops"), F.min("origin").alias("origin")
         )
@@ -98,10 +109,18 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
             arrivals.join(union_all(reached), "node", "left_anti"), nodes=F.count("*")
         )
         if not found["nodes"]:
+            release(open_edges, frontier)
             return union_all(reached)
+        if len(reached) == _FRONTIERS_PER_FOLD:
+            spent, reached = [open_edges, *reached], [materialize(union_all(reached))]
+            useful = open_edges.join(reached[0], F.col("target") == F.col("node"), "left_anti")
+            open_edges = _stored_by_source(useful)
+            release(*spent)
         reached.append(frontier)
-        if len(reached) > _FRONTIERS_PER_FOLD:
-            reached = [materialize(union_all(reached))]
+
+
+def _stored_by_source(edges: DataFrame) -> DataFrame:
+    return materialize(edges) if is_small(edges) else materialize_bucketed(edges, ["source", SALT])
 
 
 def reachable_pairs(edges: DataFrame) -> DataFrame:
@@ -112,72 +131,30 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
     known = edges.select("source", "target", F.lit(True).alias("furthest"))
     while True:
         heads = known.where("furthest").select(F.col("source").alias("start"), F.col("target").alias("source"))
-        longer = lookup(known, heads, ["source"], "inner").select(F.col("start").alias("source"), "target", "furthest")
-        merged = known.withColumn("furthest", F.lit(False)).unionByName(longer)
+        longer = join_many_to_many(known, heads, ["source"]).select("start", "target", "furthest")
+        spent, merged = known, known.withColumn("furthest", F.lit(False)).union(longer)
         known, found = materialize_and_measure(
             merged.groupBy("source", "target").agg(F.min("furthest").alias("furthest")), open=F.count_if("furthest")
         )
+        release(spent)
         if not found["open"]:
             return known.drop("furthest")
 
 
-def chain_totals(edges: DataFrame) -> DataFrame:
-    """Sum up all chains that visit no node twice, over distinct edges that have a ``weight``.
+def edges_on_cycles(edges: DataFrame) -> DataFrame:
+    """The ``source`` and ``target`` of each edge from whose end a way leads back to its start.
 
-    Per ``source`` and ``target``: ``chain_count``, ``min_links`` and ``weight``, the sum of the chains' products.
-
-    Chains are counted in bundles rather than listed. A chain can only run into itself within a strongly
-    connected part of the graph, so a bundle remembers just its nodes in the part where it starts (``head``) and
-    in the part where it ends (``tail``). Without cycles that leaves one bundle per pair, however many chains
-    there are. Each step doubles the length covered.
+    Edges that nothing leads into or on from are trimmed for as long as that pays, and ways are sought in the rest.
     """
-    edges = materialize(edges.where(F.col("source") != F.col("target")))
-    ways_back = reachable_pairs(edges).toDF("target", "source").withColumn("inside", F.lit(True))
-    inside = F.col("inside").isNotNull()
-    both_ends = F.sort_array(F.array("source", "target"))
-    bundles = edges.join(ways_back, ["source", "target"], "left").select(
-        "source",
-        "target",
-        F.when(inside, both_ends).otherwise(F.array("source")).alias("head"),
-        F.when(inside, both_ends).otherwise(F.array("target")).alias("tail"),
-        inside.alias("inside"),
-        F.lit(True).alias("longest"),
-        F.lit(1).cast("long").alias("chain_count"),
-        F.lit(1).cast("long").alias("min_links"),
-        F.col("weight").cast("double"),
-    )
-    bundles = materialize(bundles)
+    core, size = edges.select("source", "target"), float("inf")
     while True:
-        merged = bundles.withColumn("longest", F.lit(False)).unionByName(_extend_chains(bundles))
-        bundles, found = materialize_and_measure(
-            _add_chains(merged, "source", "target", "head", "tail", "inside", "longest"), open=F.count_if("longest")
-        )
-        if not found["open"]:
-            return _add_chains(bundles, "source", "target")
-
-
-def _extend_chains(bundles: DataFrame) -> DataFrame:
-    """Continue the bundles of the greatest length so far by every bundle that shares only their last node."""
-    first = F.col("first")
-    firsts = bundles.where("longest").select(F.col("target").alias("source"), F.struct(*bundles.columns).alias("first"))
-    only_touch = F.array_size(F.array_intersect(first["tail"], "head")) == 1
-    middle = F.sort_array(F.array_union(first["tail"], "head"))
-    return lookup(bundles, firsts, ["source"], "inner", condition=only_touch).select(
-        first["source"].alias("source"),
-        "target",
-        F.when(first["inside"], middle).otherwise(first["head"]).alias("head"),
-        F.when(F.col("inside"), middle).otherwise(F.col("tail")).alias("tail"),
-        (first["inside"] & F.col("inside")).alias("inside"),
-        "longest",
-        (first["chain_count"] * F.col("chain_count")).alias("chain_count"),
-        (first["min_links"] + F.col("min_links")).alias("min_links"),
-        (first["weight"] * F.col("weight")).alias("weight"),
-    )
-
-
-def _add_chains(bundles: DataFrame, *keys: str) -> DataFrame:
-    return bundles.groupBy(*keys).agg(
-        F.sum("chain_count").alias("chain_count"),
-        F.min("min_links").alias("min_links"),
-        F.sum("weight").alias("weight"),
-    )
+        entered, left = (core.select(end).distinct() for end in ("target", "source"))
+        trimmed = core.join(entered.toDF("source"), "source", "left_semi")
+        trimmed = trimmed.join(left.toDF("target"), "target", "left_semi")
+        spent, size_before = core, size
+        core, found = materialize_and_measure(trimmed, size=F.count("*"))
+        release(spent)
+        if not 0 < (size := found["size"]) < _WORTH_TRIMMING * size_before:
+            break
+    ways_back = reachable_pairs(core).toDF("target", "source")
+    return materialize(core.join(ways_back, ["source", "target"], "left_semi"))

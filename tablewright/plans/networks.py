@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import filled
 from tablewright.functions.numbers import exact_sum, or_zero
 from tablewright.functions.text import digits_only, lower_ascii, null_if_empty
-from tablewright.operators.graphs import chain_totals, linked_groups, nearest_origins
+from tablewright.operators.chains import chain_totals
+from tablewright.operators.graphs import linked_groups, nearest_origins
 from tablewright.operators.hierarchies import paths, subtree_sums
 from tablewright.operators.similarity import similar_pairs
 from tablewright.plans.ledger import deliveries

@@ -1,10 +1,15 @@
 """Shapes that are too deep, too dense or too lopsided for a recursive query to check."""
 
+from itertools import permutations
+from math import perm
 from random import Random
+from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
-from tablewright.operators.graphs import chain_totals, connected_components, nearest_origins
+from tablewright.operators import graphs
+from tablewright.operators.chains import chain_totals
+from tablewright.operators.graphs import connected_components, nearest_origins
 from tablewright.operators.hierarchies import paths, subtree_sums
 from tests.support import assert_rows, frame, tuples
 
@@ -24,6 +29,24 @@ def test_search_follows_a_long_way_and_prefers_the_least_origin(spark):
     assert_rows(reached, [(1, 0, 1), (2, 0, 2), (99, 0, 99), *((node, node - 9, 1) for node in range(10, 31))])
 
 
+def test_a_search_over_many_edges_samples_them_once_and_leaves_no_table_behind(spark, as_if_large):
+    edges = [*((node, node + 1) for node in range(10)), *((3, leaf) for leaf in range(100, 2000))]
+    with patch.object(graphs, "hot_keys", wraps=graphs.hot_keys) as sampling:
+        reached = nearest_origins(frame(spark, edges, EDGES), frame(spark, [(0,)], "id bigint"))
+    assert_rows(reached, [*((node, node, 0) for node in range(11)), *((leaf, 4, 0) for leaf in range(100, 2000))])
+    assert sampling.call_count == 1
+    assert spark.sql("SHOW TABLES LIKE 'scratch*'").isEmpty()
+
+
+def test_a_fully_cross_held_group_has_the_chains_that_counting_gives(spark):
+    nodes = 14
+    by_links = {links: perm(nodes - 2, links - 1) for links in range(1, nodes)}
+    weight = sum(chains * 0.1**links for links, chains in by_links.items())
+    pairs = list(permutations(range(nodes), 2))
+    totals = chain_totals(frame(spark, [(*pair, 0.1) for pair in pairs], f"{EDGES}, weight double"))
+    assert_rows(totals, [(*pair, sum(by_links.values()), 1, weight) for pair in pairs])
+
+
 def test_billions_of_chains_are_counted_without_being_listed(spark):
     nodes = 36
     edges = [(low, high, 0.5) for high in range(nodes) for low in range(high)]
