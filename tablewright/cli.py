@@ -21,7 +21,7 @@ from tablewright.scripting.script import ScriptRunner
 from tablewright.session import build_session
 from tablewright.sources.formats import FORMATS, write_files
 
-_OPTION_PARSERS = {int: int, float: float, date: date.fromisoformat}
+_OPTION_PARSERS = {int: int, int | None: int, float: float, date: date.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -19,10 +19,9 @@ def with_parsed(df: DataFrame, text: str, name: str) -> DataFrame:
     Spark's parser stops after the first value and ignores whatever follows. So what is parsed is the array
     ``[text, checksum of text]``: the checksum comes out second only if the text is exactly one value.
 
-    Of two members with the same name the last counts. Spark needs a setting for that and reads it when the
-    query runs, so it stays set for the session.
+    It also refuses some well-formed texts: those with a repeated name, and those beyond its limits on nesting and
+    on the length of numbers and names. Use :mod:`.strict_json` where it gives null.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checksum = F.xxhash64(column(text))
     sealed = F.concat(F.lit("["), column(text), F.lit(","), checksum.cast("string"), F.lit("]"))
     intact = F.try_variant_get(name, "$[1]", "bigint") == checksum

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import column
 from tablewright.functions.numbers import or_zero, ratio
 
-# With fewer days than this, a weekday's effect cannot be told from the trend or from noise.
-_MIN_HISTORY_DAYS = 14
+# In a history much shorter than this, a weekday's effect cannot be told from the trend or from noise.
+_DAYS_TO_TRUST = 14
 
 
 def forecast_weekly(days: DataFrame, by: Sequence[str], day: str, value: str) -> DataFrame:
     """Add ``history_mean`` and a non-negative ``forecast`` to series with one row per day.
 
-    Days whose ``value`` is null are forecast and don't influence the model. A series with a very short history
-    is forecast by its mean. The calendar bounds the length of a series, and the series are fitted in parallel.
+    Days whose ``value`` is null are forecast and don't influence the model. The shorter a history, the more
+    its forecast is drawn toward its mean. The calendar bounds a series' length, and series are fitted in parallel.
     """
     series = Window.partitionBy(*by)
     weekday = Window.partitionBy(*by, F.weekday(day))
@@ -27,11 +27,11 @@ def forecast_weekly(days: DataFrame, by: Sequence[str], day: str, value: str) ->
     # Comparing only like weekdays keeps the weekly pattern out of the slope.
     slope = or_zero(F.regr_slope(observed, "_centered_time").over(series))
     factor = ratio(F.sum(observed).over(weekday), F.sum(F.when(observed.isNotNull(), trend)).over(weekday))
-    enough = F.count(observed).over(series) >= _MIN_HISTORY_DAYS
+    trust = 1 - F.exp(-((F.count(observed).over(series) / _DAYS_TO_TRUST) ** 2))
     return (
         days.withColumn("history_mean", F.avg(observed).over(series))
         .withColumn("_centered_time", time - F.avg(observed_time).over(weekday))
         .withColumn("_trend", F.greatest(mean + slope * (time - F.avg(observed_time).over(series)), F.lit(0.0)))
-        .withColumn("forecast", F.when(enough, trend * or_zero(factor)).otherwise(mean))
+        .withColumn("forecast", trust * trend * or_zero(factor) + (1 - trust) * mean)
         .drop("_centered_time", "_trend")
     )

@@ -4,16 +4,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, compress
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column, record
-from tablewright.functions.numbers import or_zero, ratio
+from tablewright.functions.columns import column, filled, record
+from tablewright.functions.numbers import or_zero, quotient, ratio
 from tablewright.operators.joins import lookup
 from tablewright.operators.sets import one_row, union_all
 from tablewright.workspace import materialize_and_measure
 
-_MASK_BITS = 63
+_WORD_BITS = 63
 
 
 def dependencies(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -112,34 +112,40 @@ def inclusions(tables: Mapping[str, DataFrame], children: Sequence[str], parents
     Instead of one join per pair, every value gets a bit mask of the columns it occurs in. That takes one scan
     per table and one shuffle, and all pairs are then read off the counts of the masks.
     """
-    bits = {name: 1 << index for index, name in enumerate(dict.fromkeys([*children, *parents]))}
-    if len(bits) > _MASK_BITS:
-        raise ValueError(f"at most {_MASK_BITS} columns can be compared in one call")
+    names = list(dict.fromkeys([*children, *parents]))
     cells: dict[str, list[Column]] = {}
-    for name, bit in bits.items():
+    for position, name in enumerate(names):
         table, column_name = name.split(".", 1)
-        cells.setdefault(table, []).append(record(value=column_name, mask=F.lit(bit).cast("long")))
+        word, bit = divmod(position, _WORD_BITS)
+        cell = record(value=column_name, word=F.lit(word), bit=F.lit(1 << bit).cast("long"))
+        cells.setdefault(table, []).append(cell)
     values = union_all(tables[table].select(F.inline(F.array(*own))) for table, own in cells.items())
-    masks = values.dropna().groupBy("value").agg(F.bit_or("mask").alias("mask")).groupBy("mask").count()
+    words = [F.bit_or(F.when(F.col("word") == at, F.col("bit"))) for at in range(-(-len(names) // _WORD_BITS))]
+    masks = values.dropna().groupBy("value").agg(F.array(*words).alias("mask")).groupBy("mask").count()
 
-    def values_in(*names: str) -> Column:
-        wanted = sum({bits[name] for name in names})
-        return or_zero(F.sum(F.when(F.col("mask").bitwiseAND(wanted) == wanted, F.col("count"))))
+    def each_in_mask(side: Sequence[str]) -> Column:
+        """The side's columns that a mask has, or all if there is none, and a null that stands for any."""
+        positions = F.lit([names.index(name) for name in side])
+        present = F.filter(positions, lambda at: F.isnull("mask") | (_bit_of("mask", at) == 1))
+        return F.explode(F.array_append(F.transform(present, lambda at: F.get(F.lit(names), at)), F.lit(None)))
 
-    pairs = [
-        record(
-            child_column=F.lit(child),
-            parent_column=F.lit(parent),
-            child_values=values_in(child),
-            parent_values=values_in(parent),
-            shared_values=values_in(child, parent),
-        )
-        for child in children
-        for parent in parents
-    ]
+    def own_values(side: str, other_side: str) -> Column:
+        return F.max(F.when(F.isnull(other_side), F.col("shared_values"))).over(Window.partitionBy(side))
+
+    sides = ("child_column", "parent_column")
     return (
-        masks.agg(F.array(*pairs).alias("pairs"))
-        .select(F.inline("pairs"))
+        masks.unionByName(one_row(masks.sparkSession).select(F.lit(0).alias("count")), allowMissingColumns=True)
+        .withColumn("child_column", each_in_mask(children))
+        .withColumn("parent_column", each_in_mask(parents))
+        .groupBy(*sides)
+        .agg(F.sum("count").alias("shared_values"))
+        .withColumns({"child_values": own_values(*sides), "parent_values": own_values(*reversed(sides))})
+        .where(filled(*sides))
+        .select(*sides, "child_values", "parent_values", "shared_values")
         .withColumn("containment", ratio("shared_values", "child_values"))
         .withColumn("coverage", ratio("shared_values", "parent_values"))
     )
+
+
+def _bit_of(mask: str, position: Column) -> Column:
+    return F.bit_get(F.get(mask, quotient(position, _WORD_BITS).cast("int")), position % _WORD_BITS)

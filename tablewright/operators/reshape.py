@@ -1,19 +1,26 @@
 """Turning rows into columns, columns into rows, and text into either."""
 
-from collections import Counter
+import hashlib
+import re
 from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tablewright.errors import TooManyColumnsError
-from tablewright.functions.columns import column, named
+from tablewright.executors import ship_package
+from tablewright.functions.columns import ColumnOrName, column, filled, named
 from tablewright.functions.json_values import ROOT, is_object, typed_member, with_parsed
+from tablewright.functions.strict_json import parse, well_formed
 from tablewright.functions.text import literal_pattern
 
 JsonFields = Mapping[str, tuple[str, str]]
 """Column names mapped to a member, such as ``device.os``, and its type: ``string``, ``bigint`` or ``boolean``."""
 
+_PYTHON_TYPES = {"string": str, "bigint": int, "boolean": bool}
+
 
 def pivot(
     df: DataFrame,
@@ -36,19 +43,19 @@ def pivot_on_found_values(
     by: Sequence[str],
     on: str,
     aggregate: Column,
-    max_columns: int = 1000,
+    max_columns: int | None = None,
     values_from: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group, with one column for each value that ``on`` holds, null included.
 
     A column is named after its value, made safe for SQL and Parquet; its metadata keeps the exact ``value``.
-    More than ``max_columns`` values are refused rather than left out. ``values_from`` is a table with the same
-    values that is cheaper to read.
+    If ``max_columns`` is given, more values are refused rather than left out. ``values_from`` is a table with the
+    same values that is cheaper to read.
     """
     label = column(on).cast("string")
     distinct = (df if values_from is None else values_from).select(label).distinct()
-    found = [value for (value,) in distinct.limit(max_columns + 1).collect()]
-    if len(found) > max_columns:
+    found = [value for (value,) in (distinct if max_columns is None else distinct.limit(max_columns + 1)).collect()]
+    if max_columns is not None and len(found) > max_columns:
         raise TooManyColumnsError(f"{on} has more than {max_columns} distinct values")
     values = sorted(found, key=lambda value: (value is None, value))
     if not values:
@@ -59,23 +66,17 @@ def pivot_on_found_values(
     numbered = df.withColumn("_position", F.coalesce(position, F.lit(len(values))))
     positions = list(range(1, len(values) + 1))
     wide = numbered.groupBy(*by).pivot("_position", positions).agg(aggregate)
-    cells = zip(positions, values, _column_names(values, on, taken=by))
+    cells = zip(positions, values, (_column_name(value, on, by) for value in values))
     return wide.select(*by, *(F.col(str(at)).alias(name, metadata={"value": value}) for at, value, name in cells))
 
 
-def _column_names(values: Sequence[str | None], on: str, taken: Sequence[str]) -> list[str]:
-    """Plain names that differ even where case is ignored: ``USD`` and ``usd`` become ``USD`` and ``usd_2``."""
-    uses = Counter(name.lower() for name in taken)
-    names = []
-    for value in values:
-        plain = "".join(char if char.isalnum() else "_" for char in value or "")
-        name = stem = plain or (f"no_{on}" if value is None else f"empty_{on}")
-        while uses[name.lower()]:
-            uses[stem.lower()] += 1
-            name = f"{stem}_{uses[stem.lower()]}"
-        uses[name.lower()] += 1
-        names.append(name)
-    return names
+def _column_name(value: str | None, on: str, by: Sequence[str]) -> str:
+    """A plain name that depends on no other value. ``USD`` stays; ``usd`` and ``$`` get a digest to tell them apart."""
+    if value is None:
+        return f"no_{on}"
+    if re.fullmatch("[A-Z0-9]+", value) and value not in map(str.upper, by):
+        return value
+    return f"{re.sub('[^A-Za-z0-9]+', '_', value).strip('_') or on}_{hashlib.sha256(value.encode()).hexdigest()[:12]}"
 
 
 def unpivot(df: DataFrame, ids: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -93,19 +94,56 @@ def split_rows(df: DataFrame, text: str, separator: str) -> DataFrame:
 def json_columns(df: DataFrame, text: str, fields: JsonFields) -> DataFrame:
     """Replace JSON text by typed columns and ``is_object``, which is false for malformed text."""
     others = [name for name in df.columns if name != text]
-    verdict = F.when(column(text).isNotNull(), is_object("_json", ROOT)).alias("is_object")
-    return with_parsed(df, text, "_json").select(*others, verdict, *_extract("_json", ROOT, fields))
+    parsed = F.struct(is_object("_json", ROOT).alias("is_object"), *_extract("_json", ROOT, fields))
+
+    def read(value: object) -> dict:
+        return {"is_object": isinstance(value, dict), **_members(value, fields)}
+
+    return _with_values(df, text, parsed, read).select(*others, "_values.*")
 
 
 def json_array_rows(df: DataFrame, text: str, member: str, fields: JsonFields) -> DataFrame:
     """Replace JSON text by one row per element of an array ``member``: ``element_no`` and typed columns."""
     others = [name for name in df.columns if name != text]
     array = F.try_variant_get("_json", f"{ROOT}.{member}", "array<variant>")
-    candidates = df.where(column(text).contains("["))
-    elements = with_parsed(candidates, text, "_json").select(*others, F.posexplode(array).alias("_at", "_element"))
-    element_no = (F.col("_at") + 1).cast("long").alias("element_no")
-    return elements.select(*others, element_no, *_extract("_element", "$", fields))
+    parsed = F.transform(array, lambda element: F.struct(*_extract(element, "$", fields)))
+
+    def read(value: object) -> list[dict]:
+        return [_members(element, fields) for element in _member(value, member, list) or ()]
 
+    arrays = _with_values(df.where(column(text).contains("[")), text, parsed, read)
+    elements = arrays.select(*others, F.posexplode_outer("_values").alias("_at", "_element")).where(filled("_at"))
+    return elements.select(*others, (F.col("_at") + 1).cast("long").alias("element_no"), "_element.*")
+
+
+def _with_values(df: DataFrame, text: str, parsed: Column, read: Callable[[object], object]) -> DataFrame:
+    """Add ``_values``: ``parsed`` where Spark accepts the text, and else what ``read`` makes of its value.
+
+    Only the texts that Spark's parser refused are sent to Python.
+    """
+    ship_package(df.sparkSession)
+    df = with_parsed(df, text, "_json")
+    data_type = df.select(parsed).schema[0].dataType.toNullable()
 
-def _extract(source: str, root: str, fields: JsonFields) -> list[Column]:
+    def read_all(texts: pa.Array) -> pa.Array:
+        values = [None if refused is None else read(parse(refused)) for refused in texts.to_pylist()]
+        return pa.array(values, to_arrow_type(data_type))
+
+    exact = F.arrow_udf(read_all, data_type)(F.when(F.isnull("_json"), F.make_valid_utf8(column(text))))
+    return df.withColumn("_values", F.when(filled("_json"), parsed).otherwise(exact))
+
+
+def _extract(source: ColumnOrName, root: str, fields: JsonFields) -> list[Column]:
     return [typed_member(source, f"{root}.{member}", kind).alias(name) for name, (member, kind) in fields.items()]
+
+
+def _members(value: object, fields: JsonFields) -> dict:
+    return {name: _member(value, member, _PYTHON_TYPES[kind]) for name, (member, kind) in fields.items()}
+
+
+def _member(value: object, member: str, wanted: type) -> object:
+    for name in member.split("."):
+        value = value.get(name) if isinstance(value, dict) else None
+    if type(value) is not wanted:
+        return None
+    return well_formed(value) if wanted is str else value

@@ -18,11 +18,20 @@ def test_dynamic_pivot_has_a_column_for_every_currency_and_loses_no_total(spark,
     assert_rows(wide, [(account, *(totals.get((account, name)) for name in currencies)) for account in accounts])
 
 
-def test_pivot_columns_get_safe_and_distinct_names(spark):
-    labels = ["USD", "usd", "usd_2", "a.b", "", None, "key"]
-    df = frame(spark, [(1, label) for label in labels], "key int, label string")
-    wide = pivot_on_found_values(df, ["key"], "label", F.count("key"))
-    assert wide.columns == ["key", "empty_label", "USD", "a_b", "key_2", "usd_2", "usd_2_2", "no_label"]
+def test_pivot_columns_get_safe_and_distinct_names_from_their_values_alone(spark):
+    def names(labels: list) -> dict:
+        df = frame(spark, [(1, label) for label in labels], "key int, label string")
+        wide = pivot_on_found_values(df, ["key"], "label", F.count("key"))
+        return {field.metadata["value"]: field.name for field in wide.schema.fields[1:]}
+
+    found = names(["USD", "usd", "usd_2", "a.b", "", None, "key", "KEY", "$", "€"])
+    assert (found["USD"], found[None]) == ("USD", "no_label")
+    assert all(map(str.isidentifier, found.values())) and len({"key", *map(str.lower, found.values())}) == 11
+    assert names(["€", "usd"]).items() <= found.items()
+
+
+def test_pivot_takes_any_number_of_values(spark):
+    assert sorted(*tuples(pivot_on_found_values(spark.range(1001), [], "id", F.sum("id")))) == list(range(1001))
 
 
 def test_pivot_refuses_too_many_values_instead_of_dropping_some(spark):
