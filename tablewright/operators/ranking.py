@@ -21,16 +21,21 @@ from tablewright.operators.skew import share_count
 from tablewright.workspace import materialize_and_measure
 
 
-def top_n(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], n: int) -> DataFrame:
+def top_n(
+    df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], n: int, ties_are_copies: bool = False
+) -> DataFrame:
     """The first ``n`` rows of each group, with their ``place``. ``order`` may use ``desc``.
 
     Spark trims each group to ``n`` rows before the shuffle, up to a limit on ``n``. Beyond that limit the
-    groups are first trimmed in salted pieces.
+    groups are first trimmed in salted pieces. With ``ties_are_copies``, rows that tie count as one, which saves
+    the shuffle of the whole table that ``distinct()`` would take.
     """
 
     def first_rows(rows: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return rows.withColumn("place", place).where(F.col("place") <= n)
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        place = F.dense_rank() if ties_are_copies else F.row_number()
+        first = rows.withColumn("place", place.over(in_order)).where(F.col("place") <= n)
+        return first.distinct() if ties_are_copies else first
 
     spark = df.sparkSession
     if n > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
@@ -127,8 +132,22 @@ def bookmarks(df: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
 def page_after(df: DataFrame, bookmark: Mapping[str, Column], size: int) -> DataFrame:
     """The distinct rows of the page that follows a bookmark's key values, however deep it lies.
 
-    Every input partition is trimmed to one page before the shuffle.
+    The page's last key is sought among the key columns, with each task keeping just its least few. Only where
+    copies crowd those out does the search go on from the last key found.
     """
+    order = [column(key).asc_nulls_last() for key in bookmark]
+    last, missing = bookmark, size
+    while missing > 0:
+        least = df.where(_follows(last)).select(*map(column, bookmark)).orderBy(*order).limit(2 * size)
+        found = list(dict.fromkeys(least.select(*(column(key).cast("string") for key in bookmark)).collect()))[:missing]
+        if not found:
+            break
+        last = {key: F.lit(text).cast(df.schema[key].dataType) for key, text in zip(bookmark, found[-1])}
+        missing -= len(found)
+    return df.where(_follows(bookmark) & ~_follows(last).eqNullSafe(True)).distinct().orderBy(*order).limit(size)
+
+
+def _follows(bookmark: Mapping[str, Column]) -> Column:
     keys = list(bookmark)
 
     def first_differs_at(index: int) -> Column:
@@ -136,11 +155,7 @@ def page_after(df: DataFrame, bookmark: Mapping[str, Column], size: int) -> Data
         same_so_far = all_of(column(key).eqNullSafe(bookmark[key]) for key in keys[:index])
         return same_so_far & ((value > mark) | (value.isNull() & mark.isNotNull()))
 
-    later = df.where(any_of(first_differs_at(index) for index in range(len(keys))))
-    order = [column(key).asc_nulls_last() for key in keys]
-    place = F.dense_rank().over(Window.partitionBy("_part").orderBy(*order))
-    heads = later.withColumn("_part", F.spark_partition_id()).withColumn("_place", place).where(F.col("_place") <= size)
-    return heads.select(*df.columns).distinct().orderBy(*order).limit(size)
+    return any_of(map(first_differs_at, range(len(keys))))
 
 
 def _nulls_last(keys: Sequence[str]) -> list[Column]:

@@ -1,9 +1,9 @@
 from pyspark.sql import functions as F
 
-from tablewright.operators.ranking import top_n
-from tablewright.plans.reports import page_after_bookmark, page_bookmarks
+from tablewright.operators.ranking import page_after, top_n
+from tablewright.plans.reports import page_after_bookmark, page_bookmarks, top_n_per_group
 from tablewright.plans.sales import page_by_offset
-from tests.support import assert_rows, query, tuples
+from tests.support import assert_rows, physical_plan, query, tuples
 
 
 def test_top_n_beyond_what_spark_trims_by_itself(spark):
@@ -26,3 +26,14 @@ def test_a_bookmark_leads_to_exactly_the_next_page(spark, awkward_dir):
     for page_no, *_, last_time, last_id in [marks[0], marks[17], *marks[-4:]]:
         page = page_after_bookmark(spark, awkward_dir, last_time and str(last_time), last_id, size)
         assert tuples(page.select("posting_id", "posted_at")) == ordered[page_no * size : (page_no + 1) * size]
+
+
+def test_top_rows_are_trimmed_before_the_only_shuffle(spark, tiny_dir):
+    steps = physical_plan(top_n_per_group(spark, tiny_dir)).partition("\n\n")[0]
+    assert steps.count("Exchange") == 1 and "WindowGroupLimit" in steps.partition("Exchange")[2]
+
+
+def test_a_page_is_full_among_floods_of_copies_and_needs_no_sort(spark):
+    page = page_after(spark.range(5000).select((F.col("id") % 10).alias("key")), {"key": F.lit(2)}, 4)
+    assert tuples(page) == [(3,), (4,), (5,), (6,)]
+    assert "Sort" not in physical_plan(page)
