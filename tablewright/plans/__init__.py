@@ -22,6 +22,7 @@ from tablewright.plans import (
     predictions,
     quality,
     reports,
+    restructuring,
     sales,
     saved_sql,
     streams,
@@ -38,6 +39,7 @@ AREAS = (
     master_data,
     exchange,
     housekeeping,
+    restructuring,
     saved_sql,
     streams,
     predictions,

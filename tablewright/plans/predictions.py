@@ -1,4 +1,4 @@
-"""Forecasts, dispute scores and account segments learned from the postings."""
+"""Forecasts, dispute scores, account segments and tag rules learned from the postings."""
 
 from datetime import date
 
@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import filled
 from tablewright.functions.dates import clock_time, day_of
 from tablewright.functions.numbers import exact_sum, or_zero, quotient, ratio
+from tablewright.models.baskets import basket_rules
 from tablewright.models.forecast import forecast_weekly
 from tablewright.models.scoring import Scorecard
 from tablewright.models.segments import segment
 from tablewright.plans.ledger import deliveries
 
-__all__ = ["forecast_daily_postings", "score_disputes", "segment_accounts"]
+__all__ = ["forecast_daily_postings", "score_disputes", "segment_accounts", "association_rules"]
 
 FIRST_PREDICTED_DAY = date(2024, 3, 1)
 
@@ -73,3 +74,13 @@ def segment_accounts(spark: SparkSession, data_dir: str, segments: int = 5) -> D
         ratio(F.count_if(F.col("amount") > 0), F.count("*")).alias("credit_share"),
     )
     return segment(activity, [F.log("posting_count"), F.log1p("mean_size"), F.col("credit_share")], segments)
+
+
+def association_rules(
+    spark: SparkSession, data_dir: str, min_count: int = 5, min_support: float = 0.001, min_confidence: float = 0.2
+) -> DataFrame:
+    """Which sets of tags often occur together on postings, and which further tag they suggest."""
+    tagged = deliveries(spark, data_dir, "tag_list").where(filled("tag_list")).distinct()
+    tags = F.array_remove(F.split("tag_list", r"\|"), "")
+    rules = basket_rules(tagged, tags, min_count, min_support, min_confidence)
+    return rules.withColumn("antecedent", F.array_join("antecedent", "|"))

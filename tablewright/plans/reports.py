@@ -1,5 +1,6 @@
 """Summaries of the ledger: subtotals, cross-tabulations, distributions, trends and rankings."""
 
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,8 +10,11 @@ from tablewright.functions.columns import filled
 from tablewright.functions.dates import clock_time, month_of
 from tablewright.functions.numbers import exact_sum, or_zero, ratio, summable
 from tablewright.operators import aggregates, ranking, sets
+from tablewright.operators.allocation import allocate
+from tablewright.operators.funnels import funnel
 from tablewright.operators.reshape import pivot, pivot_on_found_values
 from tablewright.operators.sequences import weekly_cohorts
+from tablewright.operators.skew import reusable
 from tablewright.plans.ledger import POSTING_ORDER, account_branches, deliveries, spending
 from tablewright.sources.catalog import load
 
@@ -29,9 +33,12 @@ __all__ = [
     "latest_per_key",
     "page_bookmarks",
     "page_after_bookmark",
+    "allocate_shared_costs",
+    "event_funnel",
 ]
 
 MAIN_KINDS = ("deposit", "payment", "transfer", "refund")
+FUNNEL_STEPS = ("signup", "view", "click", "purchase")
 CLASS_LIMITS = {"A": Decimal("0.80"), "B": Decimal("0.95")}
 
 
@@ -74,10 +81,13 @@ def pivot_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot(postings, ["account_id"], "kind", MAIN_KINDS, cells)
 
 
-def pivot_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's total with one column for every currency that occurs in the postings."""
+def pivot_dynamic(spark: SparkSession, data_dir: str, max_columns: int | None = None) -> DataFrame:
+    """Each account's total with one column for every currency that occurs in the postings.
+
+    With ``max_columns``, the job fails instead of returning more currencies than that.
+    """
     rows = deliveries(spark, data_dir, "account_id", "currency", "amount")
-    return pivot_on_found_values(rows.distinct(), ["account_id"], "currency", exact_sum("amount"), values_from=rows)
+    return pivot_on_found_values(rows.distinct(), ["account_id"], "currency", exact_sum("amount"), max_columns, rows)
 
 
 def exact_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +160,7 @@ def rank_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_n_per_group(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The largest postings of each account, whichever their sign."""
     postings = deliveries(spark, data_dir, "account_id", "posted_at", "amount").where(filled("account_id", "amount"))
-    largest = ranking.top_n(postings.distinct(), ["account_id"], [F.abs("amount").desc(), "posting_id"], n)
+    largest = ranking.top_n(postings, ["account_id"], [F.abs("amount").desc(), "posting_id"], n, ties_are_copies=True)
     return largest.select("account_id", "place", "posting_id", "posted_at", "amount")
 
 
@@ -173,3 +183,24 @@ def page_after_bookmark(
     postings = deliveries(spark, data_dir, "account_id", "posted_at", "kind", "amount")
     bookmark = {"posted_at": F.lit(posted_at).cast("timestamp_ntz"), "posting_id": F.lit(posting_id)}
     return ranking.page_after(postings, bookmark, page_size)
+
+
+def allocate_shared_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's spending without a known cost center, spread over the centers in proportion to their own.
+
+    No cent is lost or gained. In a month in which no center spent anything, it all stays under a null center.
+    """
+    debits = spending(spark, data_dir, "center_id", "posted_at").where(filled("posted_at"))
+    per_center = debits.groupBy(month_of("posted_at").alias("month_start"), "center_id")
+    known = load(spark, data_dir, "cost_centers").select("center_id", F.lit(True).alias("known"))
+    spent = reusable(per_center.agg(exact_sum("spent").alias("own_spending")).join(known, "center_id", "left"))
+    pools = spent.where(F.isnull("known")).groupBy("month_start").agg(F.sum("own_spending").alias("pool"))
+    takers = spent.where("known").select("month_start", "center_id", "own_spending")
+    unshared = pools.join(takers, "month_start", "left_anti").select("month_start", F.lit(None), F.lit(0), "pool")
+    return allocate(takers, pools, ["month_start"], "own_spending", "center_id").union(unshared)
+
+
+def event_funnel(spark: SparkSession, data_dir: str, within_hours: int = 24) -> DataFrame:
+    """How far each user gets from signup through view and click to purchase within a day, and when."""
+    events = load(spark, data_dir, "events")
+    return funnel(events, ["user_id"], "ts", "event_type", FUNNEL_STEPS, timedelta(hours=within_hours))

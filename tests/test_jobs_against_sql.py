@@ -3,7 +3,7 @@
 import pytest
 
 from tablewright.plans import JOBS, plain_sql
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, plans_of_writes
 
 STATEMENTS = plain_sql()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
@@ -11,8 +11,9 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_returns_what_its_sql_states(spark, any_dir, name):
-    result = JOBS[name](spark, any_dir)
-    plan = physical_plan(result)
+    with plans_of_writes(spark) as plans:
+        result = JOBS[name](spark, any_dir)
+    plan = "\n".join([*plans, physical_plan(result)])
     assert [step for step in UNSCALABLE_STEPS if step in plan] == []
     assert_matches_sql(result, any_dir, STATEMENTS[name])
 

@@ -2,12 +2,17 @@
 
 import json
 from decimal import Decimal
-from pathlib import Path
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from tablewright.functions import strict_json
+from tablewright.operators import reshape
+from tablewright.operators.json_structure import json_structure
 from tablewright.plans.exchange import export_nested_json
 from tablewright.plans.parsing import json_array_rows, json_columns
-from tablewright.sources.tables import StoredTable
-from tests.support import assert_rows, query, tuples
+from tablewright.plans.quality import discover_json_schema
+from tests.support import assert_rows, frame, query, tuples
 
 
 def parse_object(text: str | None) -> dict | None:
@@ -70,6 +75,48 @@ def test_exported_documents_parse_back_to_the_tables(spark, any_dir, tmp_path):
     exported = sorted(tuples(export_nested_json(spark, any_dir, str(tmp_path))))
     assert [(key, count, json.loads(text, parse_float=Decimal)) for key, count, text in exported] == expected
 
-    [folder] = StoredTable(spark, str(tmp_path / "documents")).paths()
-    lines = [line.decode() for file in Path(folder).glob("part-*") for line in file.read_bytes().splitlines()]
+    lines = [line.decode() for file in tmp_path.glob("documents/part-*") for line in file.read_bytes().splitlines()]
     assert sorted(lines) == sorted(text for _, _, text in exported)
+
+
+def test_unrelated_members_of_any_size_change_nothing(spark):
+    oversized = [f'"x": {"[" * 50_000}{"]" * 50_000}', f'"x": {"9" * 5000}', f'"{"n" * 60_000}": 1', '"n": 0']
+    texts = [f'{{{other}, "n": 7, "list": [{{"n": 8}}]}}' for other in oversized]
+    df = frame(spark, [(text,) for text in (*texts, texts[0][:-1])], "text string")
+    fields = {"n": ("n", "bigint")}
+    assert_rows(reshape.json_columns(df, "text", fields), [(True, 7)] * 4 + [(False, None)])
+    assert_rows(reshape.json_array_rows(df, "text", "list", fields), [(1, 8)] * 4)
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+@settings(max_examples=3000, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*'[]{}:,1 "', '"a"', '{"a":', '"b":[', "[1,2]", "NaN"]), max_size=7).map("".join))
+def test_deep_texts_are_read_by_the_same_rules_as_others(text):
+    try:
+        value = strict_json._parse_level_by_level(text)
+    except ValueError:
+        value = strict_json.MALFORMED
+    assert value == strict_json.parse(text)
+
+
+def test_structure_lists_every_path_and_type(spark):
+    texts = ['{"a.[\\\\": [1, 1.0, 9223372036854775808, 2], "b": {"c": 1}, "b": null}', "true", "true", "", "NaN", None]
+    expected = [
+        ("$", "object", 1, 1),
+        ("$", "boolean", 2, 2),
+        ("$", "malformed", 2, 2),
+        (r"$.a\.\[\\", "array", 1, 1),
+        (r"$.a\.\[\\[]", "integer", 2, 1),
+        (r"$.a\.\[\\[]", "number", 2, 1),
+        ("$.b", "null", 1, 1),
+    ]
+    assert_rows(json_structure(frame(spark, [(text,) for text in texts], "text string"), "text"), expected)
+
+
+def test_discovered_structure_counts_each_posting_once(spark, any_dir):
+    found = {row[:2]: row[2:] for row in tuples(discover_json_schema(spark, any_dir))}
+    parsed = parsed_attrs(any_dir)
+    at_root = [counts[1] for (path, _), counts in found.items() if path == "$"]
+    assert sum(at_root) == sum(text is not None for _, text, _ in parsed)
+    attempts = sum(member(value, "attempt", int) is not None for _, _, value in parsed)
+    assert found.get(("$.attempt", "integer"), (0, 0)) == (attempts, attempts)
