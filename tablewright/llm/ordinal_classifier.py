@@ -8,7 +8,7 @@ contradict each other, and selection can ask for any tail of them.
     selected = model.grade(docs, min_grade=3).where("kept")
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +22,10 @@ from tablewright.llm.words import Words
 from tablewright.workspace import materialize, release
 
 _FEATURE = np.dtype([("index", "<i4"), ("value", "<f4")])
+_STEM_BYTES = 6
 _STUTTER = 1 << 16
 _BATCH_ROWS = 32
-_THRESHOLD_RATE = 0.3
+_THRESHOLD_RATE = 1.5
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class Training:
     min_association: float = 4.0
     """A feature is used only if it goes with some tail of the grades by this many standard errors."""
     epochs: int = 8
-    min_steps: int = 1000
+    min_steps: int = 2000
     learning_rate: float = 2.0
     seed: int = 0
 
@@ -104,16 +105,17 @@ class OrdinalClassifier:
 def hashed_features(texts: Ragged, bits: int) -> Ragged:
     """Each text as a sparse vector with ``2 ** bits`` places.
 
-    The lower half stands for words, with A-Z read as a-z. The upper half stands for their outlines: the first and
-    last byte, or that a word repeats the one before. Outlines show case, punctuation and stutter even in words that
-    were never seen. A value is the square root of the share of the text's words.
+    A word gives three features: itself with A-Z read as a-z; its first bytes, which its other forms share; and its
+    outline, which is its first and last byte or that it repeats the word before. Outlines show case, punctuation and
+    stutter even in words that were never seen. A value is the square root of the share of the text's words.
     """
     words = Words.of(texts)
-    hashes, half = words.hashes(fold_case=True), 1 << bits - 1
+    hashes = words.hashes(fold_case=True)
     rows = hashes.owners.view(np.uint64) << bits
+    stems = replace(words, ends=np.minimum(words.ends, words.starts.values + _STEM_BYTES)).hashes(fold_case=True)
     ends = (words.first_bytes.astype(np.uint64) << 8) + words.last_bytes
-    outlines = np.where(changes(hashes.values) | changes(rows), ends, _STUTTER)
-    cells = np.concatenate([rows + (hashes.values >> 65 - bits), rows + half + (outlines * GOLDEN >> 65 - bits)])
+    outlines = np.where(changes(hashes.values) | changes(rows), ends, _STUTTER) * GOLDEN
+    cells = np.concatenate([rows + (hashed >> 64 - bits) for hashed in (hashes.values, stems.values, outlines)])
     cells = np.sort(cells.astype(np.min_scalar_type(len(texts) << bits)))
     firsts = np.flatnonzero(changes(cells))
     row = (cells[firsts] >> bits).astype(np.int64)
