@@ -14,10 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.executors import ship_package
 from tablewright.functions.columns import column
 from tablewright.llm.arrays import GOLDEN, Ragged, mix, ranges
 from tablewright.llm.byte_bpe import ENCODING_CHUNK_BYTES, Tokenizer, valid_text
-from tablewright.llm.frames import parts_of, ship_package, utf8
+from tablewright.llm.frames import parts_of, utf8
 
 PACKED_FIELDS = """
     shard bigint, sequence bigint, n_tokens bigint, input_ids binary, position_ids binary, cu_seqlens array<int>,

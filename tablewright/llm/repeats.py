@@ -23,18 +23,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.executors import ship_package
 from tablewright.functions.columns import column, record
 from tablewright.llm.arrays import GOLDEN, Ragged, changes, mix, octets, ranges
-from tablewright.llm.frames import (
-    CHUNK_BYTES,
-    in_stored_steps,
-    parts_of,
-    ship_package,
-    struct_array,
-    unused_name,
-    utf8,
-    with_fields,
-)
+from tablewright.llm.frames import CHUNK_BYTES, in_stored_steps, parts_of, struct_array, unused_name, utf8, with_fields
 from tablewright.llm.suffix_array import SuffixArray
 from tablewright.operators.joins import lookup
 from tablewright.workspace import materialize, materialize_and_measure, release

@@ -13,9 +13,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.executors import ship_package
 from tablewright.llm.arrays import Ragged
 from tablewright.llm.byte_bpe import ENCODING_CHUNK_BYTES, Tokenizer, valid_text
-from tablewright.llm.frames import over_texts, parts_of, ship_package
+from tablewright.llm.frames import over_texts, parts_of
 from tablewright.operators.ordered import SlicedWindow, running_max, running_sum
 from tablewright.workspace import materialize
 
