@@ -2,12 +2,16 @@
 
 import random
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tablewright.llm.corpus import SCHEMAS
+from tests.support import arrow_table, frame
 
+BYSTANDERS = ("row", "key", "draw", "origin", "_origin", "_record", "_salt", "_other_id", "odd.`name")
 ODD_TEXTS = [
     None,
     "",
@@ -71,4 +75,7 @@ def assert_bystanders_intact(df: DataFrame) -> None:
     assert all(set(table[name].to_pylist()) == {name} for name in BYSTANDERS)
 
 
-BYSTANDERS = ("row", "key", "draw", "origin", "_origin", "_record", "_salt", "_other_id", "odd.`name")
+def write_corpus(folder: Path, **rows: list) -> str:
+    for table, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(rows.get(table, []), schema), folder / f"{table}.parquet")
+    return str(folder)

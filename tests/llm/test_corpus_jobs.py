@@ -5,7 +5,6 @@ import random
 from pathlib import Path
 
 import duckdb
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,15 +12,9 @@ import corpus_pipeline
 from tablewright.llm import jobs
 from tablewright.llm.corpus import SCHEMAS, load
 from tablewright.workspace import materialize
-from tests.llm.corpora import ODD_TEXTS, assert_bystanders_intact, edited, prose, with_clashes
+from tests.llm.corpora import ODD_TEXTS, assert_bystanders_intact, edited, prose, with_clashes, write_corpus
 from tests.llm.test_repeats import repeated_spans, without
-from tests.support import arrow_table, assert_rows, frame, tuples
-
-
-def write_corpus(folder: Path, **rows: list) -> str:
-    for table, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(rows.get(table, []), schema), folder / f"{table}.parquet")
-    return str(folder)
+from tests.support import assert_rows, frame, tuples
 
 
 @pytest.mark.parametrize("job", ["judge_pages", "judge_quality", "mix_sources", "group_near_duplicates"])

@@ -26,7 +26,8 @@ def components_of(sets: list[set], threshold: Fraction) -> list[tuple[int, int,
 def tangle(seed: int) -> list[str]:
     """Texts of so few words that many pairs lie just above and just below any threshold."""
     chance = random.Random(seed)
-    return [" ".join(chance.choices("abcdefghijklmnopqrstuv", range(1, 23), k=chance.randrange(14))) for _ in range(400)]
+    words = "abcdefghijklmnopqrstuv"
+    return [" ".join(chance.choices(words, range(1, 23), k=chance.randrange(14))) for _ in range(400)]
 
 
 def test_components_match_comparing_all_pairs(spark, as_if_large):

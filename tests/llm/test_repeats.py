@@ -14,6 +14,8 @@ from tablewright.llm.suffix_array import SuffixArray
 from tests.llm.corpora import ODD_TEXTS, assert_bystanders_intact, documents, edited, prose, with_clashes
 from tests.support import assert_rows, tuples
 
+FRAGMENT = st.text("ab\0", min_size=10, max_size=24)
+
 
 def repeated_spans(texts: list[bytes], length: int) -> list[list[tuple[int, int]]]:
     """Each text's maximal runs of bytes in repeated windows, by counting every window."""
@@ -36,14 +38,14 @@ def without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 def assert_removes_exactly(result, ids, texts, length) -> None:
     contents = [(text or "").encode() for text in texts]
     expected = [
-        (doc_id, len(text), sum(b - a for a, b in spans), [{"start": a, "end": b} for a, b in spans], without(text, spans))
-        for doc_id, text, spans in zip(ids, contents, repeated_spans(contents, length))
+        (doc_id, len(text), sum(b - a for a, b in own), [{"start": a, "end": b} for a, b in own], without(text, own))
+        for doc_id, text, own in zip(ids, contents, repeated_spans(contents, length))
     ]
     assert_rows(result.select("doc_id", "n_bytes", "n_removed", "removed_spans", "kept"), expected)
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.tuples(st.text("ab\0", min_size=10, max_size=24), st.booleans()), min_size=1, max_size=5), st.integers(1, 10))
+@given(st.lists(st.tuples(FRAGMENT, st.booleans()), min_size=1, max_size=5), st.integers(1, 10))
 def test_the_scan_finds_each_maximal_repeat_with_all_its_occurrences(fragments, length):
     texts, copied = [text.encode() for text, _ in fragments], np.array([flag for _, flag in fragments])
     places = defaultdict(list)

@@ -100,7 +100,8 @@ def test_written_token_files_are_flat_and_count_back(spark, tokenizer, encode, t
     folder = tmp_path / "token files"
     write_token_files(frame(spark, [(text,) for text in TEXTS], "text string").coalesce(1), str(folder), tokenizer)
     (file,) = folder.glob("part-*")
-    assert np.fromfile(file, "<u2").tolist() == [i for text in TEXTS for i in (*encode(text), tokenizer.end_of_document)]
+    expected = [token for text in TEXTS for token in (*encode(text), tokenizer.end_of_document)]
+    assert np.fromfile(file, "<u2").tolist() == expected
     counts = count_document_tokens(spark, str(folder), tokenizer.end_of_document, block_tokens=1000)
     assert_rows(counts.select("doc_index", "n_tokens"), [(at, len(encode(text))) for at, text in enumerate(TEXTS)])
 
