@@ -62,7 +62,7 @@ class DailySummary:
         tables = (self._summary(), self._quarantine())
         missing = [period for table in tables for period in _subtract(_ALL_TIME, _periods_of(table))]
         pending = entries.where(self._arrived_in(missing)).withColumns(slim)
-        extracts, latest = StoredTable(self.spark, scratch_folder(self.spark), "_month"), Observation()
+        extracts, latest = StoredTable(self.spark, f"{scratch_folder(self.spark)}/extracts", "_month"), Observation()
         observed = pending.observe(latest, F.max(self.arrival).cast("string").alias("arrival"))
         extracts.replace(observed.withColumn("_month", month_of(self.arrival)))
 

@@ -14,7 +14,7 @@ from tablewright.functions.numbers import or_zero
 from tablewright.operators.joins import lookup
 from tablewright.operators.sets import union_all
 from tablewright.operators.skew import reusable
-from tablewright.workspace import materialize_and_measure
+from tablewright.workspace import materialize_and_measure, release
 
 
 def paths(nodes: DataFrame, node: str, parent: str) -> DataFrame:
@@ -67,9 +67,11 @@ def subtree_sums(nodes: DataFrame, node: str, parent: str, values: Sequence[str]
     state = reusable(nodes.select(*values, *named({"_node": node, "_up": parent, "_least": node, **sums})))
     receivers = None
     while True:
+        spent = state
         state, counts = materialize_and_measure(
             _hand_up(state, values, list(sums)), receivers=F.count_if("_received"), relabelled=F.count_if("_relabelled")
         )
+        release(spent)
         # Only the nodes of loops go on receiving for ever. They end up agreeing on the least id below them.
         if not counts["receivers"] or (counts["receivers"] == receivers and not counts["relabelled"]):
             break
