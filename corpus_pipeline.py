@@ -5,6 +5,8 @@ next stage's ``docs``, so a lost executor never costs more than part of one stag
 the columns that they were given, and each turns an empty table into an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tablewright.llm.mixing import Mixture, document_sizes
 from tablewright.llm.prefix_join import drop_near_duplicates
 from tablewright.llm.repeats import remove_repeats
 from tablewright.llm.weak_rules import LabelModel, measure_texts
+from tablewright.session import build_session
 from tablewright.workspace import materialize, release
 
 
@@ -75,3 +78,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         spent, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(spent)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
