@@ -1,38 +1,26 @@
-"""Finding and removing long repeated byte strings with a suffix array that is spread over the cluster.
+"""Removing long repeated byte strings from documents, or listing them as groups of occurrences.
 
-A *window* is a string of ``min_length`` bytes. Its *key* is the least hash among its substrings of a shorter,
-fixed width, so equal windows have equal keys and neighbouring windows mostly do. A *fragment* is the stretch of a
-text whose windows share one key. All occurrences of a window thus lie in fragments with the same key, and the
-suffix array can be built key by key with no repeat lost:
-
-1. Keys alone are shuffled, to learn which of them occur twice. Fragments with any other key can't hold a repeat.
-2. The remaining fragments are cut out, and equal ones are merged into one with a count of copies.
-3. A key with too many different fragments is split: they are cut again, by the keys of wider substrings.
-4. Each task sorts the suffixes of its fragments and scans them for maximal repeats (:mod:`.suffix_array`).
-5. The occurrences are carried back from fragments to documents.
-
-Hashes only decide which fragments meet. Whether two strings are equal is decided on their bytes.
+Both rest on the suffix arrays of :mod:`.repeat_search`, which report a repeat in overlapping pieces.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import islice
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.executors import ship_package
-from tablewright.functions.columns import column, record
-from tablewright.llm.arrays import GOLDEN, Ragged, changes, mix, octets, ranges
-from tablewright.llm.frames import CHUNK_BYTES, in_stored_steps, parts_of, struct_array, unused_name, utf8, with_fields
-from tablewright.llm.suffix_array import SuffixArray
+from tablewright.llm.arrays import Ragged
+from tablewright.llm.frames import CHUNK_BYTES, in_stored_steps, struct_array, unused_name, utf8, with_fields
+from tablewright.llm.repeat_search import RepeatSearch, origin_of
 from tablewright.operators.joins import lookup
-from tablewright.workspace import materialize, materialize_and_measure, release
+from tablewright.workspace import materialize, release
 
-_HASHING_CHUNK_BYTES = 1 << 16
-_CUT_FIELDS = "n_bytes bigint, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>, kept binary"
+_CUT_FIELDS = """
+    n_bytes bigint, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>, kept binary,
+    kept_text string"""
 
 
 def remove_repeats(
@@ -49,265 +37,108 @@ def remove_repeats(
     together; it bounds memory and has no effect on the result.
     """
     with in_stored_steps(docs.sparkSession):
-        search = _Search(min_length, task_fragments, outermost_only=True)
+        search = RepeatSearch(min_length, task_fragments, outermost_only=True)
         found = search.in_documents(docs, doc_id, text)
         spans = materialize(found.groupBy("origin").agg(F.collect_list(F.struct("start", "length")).alias("spans")))
         release(*search.steps)
     origin, listed = unused_name(docs, "_origin"), unused_name(docs, "_spans")
-    joined = docs.withColumn(origin, _origin(doc_id, text)).join(spans.toDF(origin, listed), origin, "left")
-    cut = F.arrow_udf(_cut_out, f"{_CUT_FIELDS}, kept_text string")(utf8(text), F.col(listed))
+    joined = docs.withColumn(origin, origin_of(doc_id, text)).join(spans.toDF(origin, listed), origin, "left")
+    cut = F.arrow_udf(_cut_out, _CUT_FIELDS)(utf8(text), F.col(listed))
     return with_fields(joined, cut).drop(origin, listed)
 
 
 def repeat_groups(
     docs: DataFrame, min_length: int = 200, doc_id: str = "doc_id", text: str = "text", task_fragments: int = 512
 ) -> DataFrame:
-    """One row per occurrence of a repeat: ``repeat_id``, ``length``, ``n_occurrences``, ``doc_id`` and ``start``.
+    """One row per occurrence of a maximal repeat: ``repeat_id``, ``length``, ``n_occurrences``, ``doc_id``, ``start``.
 
-    Repeats are maximal within fragments, and overlapping pieces that occur in the same places are joined. A
-    passage is thus reported whole, unless further documents share a long stretch of it. That stretch then has
-    all its occurrences, and the passage is reported as the parts around it. In text that repeats with a period
-    below ``min_length``, a group lists the occurrences that no fragment border goes through. Together the
-    occurrences cover exactly what :func:`remove_repeats` removes, and odd rows are treated as there.
+    No group can be extended to either side, and together they cover exactly what :func:`remove_repeats` removes.
+    A passage that two documents share and the part of it that a third one has are two groups. A repeat may go
+    unlisted if each of its parts is in a group with more occurrences. A group has all occurrences of its string,
+    except perhaps within text that repeats with a period below ``min_length``. Rows with the same id and text repeat
+    each other, and are listed once.
     """
     with in_stored_steps(docs.sparkSession):
-        search = _Search(min_length, task_fragments, outermost_only=False)
-        places = materialize(search.in_documents(docs, doc_id, text))
-        release(*search.steps)
-    pieces = places.groupBy("piece").agg(F.min(F.struct("origin", "start")).alias("first"))
+        search = RepeatSearch(min_length, task_fragments, outermost_only=False)
+        pieces = materialize(search.in_documents(docs, doc_id, text))
+        texts = docs.select(origin_of(doc_id, text).alias("origin"), utf8(text).alias("content"))
+        joined = materialize(_join_pieces(pieces))
+        places = materialize(_extended(joined, texts))
+        counts = places.groupBy("repeat_id").agg(F.count("*").alias("n_occurrences"))
+        groups = materialize(lookup(places, counts, ["repeat_id"], "inner"))
+        release(*search.steps, pieces, joined, places)
+    return groups.select("repeat_id", "length", "n_occurrences", "origin.doc_id", "start")
+
+
+def _join_pieces(places: DataFrame) -> DataFrame:
+    """Merge overlapping pieces whose occurrences have the same layout into the first of them."""
+    firsts = places.groupBy("piece").agg(F.min(F.struct("origin", "start")).alias("first"))
     relative_place = F.xxhash64("origin", F.col("start") - F.col("first.start")).cast("decimal(20,0)")
     layouts = (
-        lookup(places, pieces, ["piece"], "inner")
+        lookup(places, firsts, ["piece"], "inner")
         .groupBy("piece", "first.origin", "first.start", "length")
-        .agg(F.sum(relative_place).alias("layout"), F.count("*").alias("n_occurrences"))
+        .agg(F.sum(relative_place).alias("layout"))
     )
     # Pieces with one layout all begin in the same document, which bounds these windows.
-    alike = ["origin", "layout", "n_occurrences"]
-    in_order = Window.partitionBy(*alike).orderBy("start", "length")
+    in_order = Window.partitionBy("origin", "layout").orderBy("start", "length")
     end = F.col("start") + F.col("length")
     after_gap = F.col("start") > F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    joined = (
+    runs = (
         layouts.withColumn("after_gap", after_gap)
         .withColumn("run", F.count_if("after_gap").over(in_order))
-        .groupBy(*alike, "run")
-        .agg(F.min_by("piece", F.struct("start", "length")).alias("piece"), (F.max(end) - F.min("start")).alias("span"))
-        .select("piece", F.col("span").alias("length"), "n_occurrences")
-    )
-    return lookup(places.drop("length"), joined, ["piece"], "inner").select(
-        F.hex("piece").alias("repeat_id"), "length", "n_occurrences", "origin.doc_id", "start"
-    )
-
-
-def _origin(doc_id: str, text: str) -> Column:
-    """Tells apart all rows but those whose results must be equal."""
-    return record(doc_id=column(doc_id), text_hash=F.xxhash64(utf8(text)))
-
-
-@dataclass(frozen=True)
-class _Fragments:
-    row: np.ndarray
-    start: np.ndarray
-    length: np.ndarray
-    key: np.ndarray
-
-    def take(self, which: np.ndarray) -> "_Fragments":
-        return _Fragments(self.row[which], self.start[which], self.length[which], self.key[which])
-
-
-class _Search:
-    """The steps of one search. Its results are tables of ``origin``, ``start``, ``length`` and ``piece``."""
-
-    def __init__(self, min_length: int, task_fragments: int, outermost_only: bool):
-        if min_length < 1:
-            raise ValueError("min_length must be at least 1")
-        self.min_length = min_length
-        self.task_fragments = task_fragments
-        self.outermost_only = outermost_only
-        self.steps: list[DataFrame] = []
-
-    def in_documents(self, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-        ship_package(docs.sparkSession)
-        # With the last width a key stands for one window, so its fragments are all alike and merge into one.
-        widths = sorted({max(1, self.min_length // 3), self.min_length - self.min_length // 8, self.min_length})
-        texts = docs.select(_origin(doc_id, text).alias("origin"), utf8(text).alias("content"))
-        origin_type = texts.schema["origin"].dataType.simpleString()
-        keys = texts.mapInArrow(
-            _KeyLister(self.min_length, widths[0]), f"origin {origin_type}, start int, length int, key bigint, salt int"
-        )
-        is_shared = (F.col("salt") != 0) | (F.count("*").over(Window.partitionBy("key", "salt")) > 1)
-        wanted = (
-            keys.withColumn("is_shared", is_shared)
-            .where("is_shared")
-            .groupBy("origin")
-            .agg(F.collect_list(F.struct("start", "length", "key")).alias("wanted"))
-        )
-        fragments = texts.join(wanted.select("origin", F.sort_array("wanted").alias("wanted")), "origin").mapInArrow(
-            _cut_wanted, _fragment_fields(origin_type)
-        )
-        return self._in_fragments(fragments, widths[1:])
-
-    def _in_fragments(self, fragments: DataFrame, wider: list[int]) -> DataFrame:
-        identity = record(key="key", content_hash=F.xxhash64("content"))
-        fragments = materialize(fragments.withColumn("fragment", identity))
-        merged = fragments.groupBy("key", "content").agg(F.sum("copies").alias("copies"))
-        distinct, size = materialize_and_measure(merged.withColumn("origin", identity), rows=F.count("*"))
-        self.steps += [fragments, distinct]
-        found = None
-        if wider and size["rows"] > self.task_fragments:
-            crowded, keys = materialize_and_measure(
-                distinct.groupBy("key").count().where(F.col("count") > self.task_fragments), count=F.count("*")
-            )
-            self.steps.append(crowded)
-            if keys["count"]:
-                fields = _fragment_fields(distinct.schema["origin"].dataType.simpleString())
-                finer = lookup(distinct, crowded, ["key"], "left_semi").mapInArrow(
-                    _Recutter(self.min_length, wider[0]), fields
-                )
-                found = self._in_fragments(finer, wider[1:])
-                distinct = lookup(distinct, crowded, ["key"], "left_anti")
-        scanned = self._scan(distinct, parts_of(size["rows"], self.task_fragments))
-        found = scanned if found is None else scanned.unionByName(found)
-        within = found.withColumnsRenamed({"origin": "fragment", "start": "offset"})
-        return lookup(fragments.select("origin", "start", "fragment"), within, ["fragment"], "inner").select(
-            "origin", (F.col("start") + F.col("offset")).alias("start"), "length", "piece"
-        )
-
-    def _scan(self, distinct: DataFrame, shards: int) -> DataFrame:
-        min_length, outermost_only = self.min_length, self.outermost_only
-
-        def scan(shard: pa.Table) -> pa.Table:
-            fragments = Ragged.from_binary(shard["content"])
-            suffixes = SuffixArray.build(fragments, min_length)
-            report = suffixes.outermost_occurrences if outermost_only else suffixes.occurrences
-            found = report(shard["copies"].to_numpy() > 1)
-            _, sample, repeat = np.unique(found.repeat, return_index=True, return_inverse=True)
-            strings = _slices(fragments, found.fragment[sample], found.offset[sample], found.length[sample])
-            digests = pa.array(map(xxhash.xxh3_128_digest, strings), pa.binary())
-            origin = shard["origin"].take(found.fragment)
-            return pa.table([origin, found.offset, found.length, digests.take(repeat)], names)
-
-        names = ["origin", "start", "length", "piece"]
-        origin_type = distinct.schema["origin"].dataType.simpleString()
-        sharded = distinct.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
-        return sharded.groupBy("shard").applyInArrow(
-            scan, f"origin {origin_type}, start bigint, length bigint, piece binary"
+        .groupBy("origin", "layout", "run")
+        .agg(
+            F.min_by("piece", F.struct("start", "length")).alias("piece"),
+            F.min("start").alias("first_start"),
+            (F.max(end) - F.min("start")).alias("length"),
         )
+        .select("piece", "length", F.col("origin").alias("first_origin"), "first_start")
+    )
+    return places.drop("length").join(runs, "piece")
 
 
-def _fragment_fields(origin_type: str) -> str:
-    return f"origin {origin_type}, start int, key bigint, content binary, copies bigint"
-
-
-@dataclass(frozen=True)
-class _KeyLister:
-    """Lists the fragments of texts without their bytes.
+def _extended(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """Lengthen each piece on both sides for as long as all its occurrences agree, and merge those that then meet.
 
-    Two rows of a batch are enough to show that a key is shared. The others get a salt, which says the same and
-    keeps a frequent key from gathering in one task. A fragment that may repeat within itself is listed twice.
+    What the least and the greatest of some strings have in common, all have, so only those two are shuffled.
     """
-
-    min_length: int
-    width: int
-
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, is_periodic = _fragments_of(Ragged.from_binary(batch["content"]), self.min_length, self.width)
-            found = found.take(np.append(np.arange(len(is_periodic)), np.flatnonzero(is_periodic)))
-            order = np.argsort(found.key, kind="stable")
-            surplus = order[2:][found.key[order[2:]] == found.key[order[:-2]]]
-            origin = batch["origin"].take(found.row)
-            salt = np.zeros(len(order), np.int32)
-            salt[surplus] = (origin.field("text_hash").to_numpy()[surplus] + surplus).astype(np.int32) | 1
-            yield pa.record_batch(
-                {"origin": origin, "start": found.start, "length": found.length, "key": found.key, "salt": salt}
-            )
-
-
-@dataclass(frozen=True)
-class _Recutter:
-    """Cuts fragments into finer ones."""
-
-    min_length: int
-    width: int
-
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, _ = _fragments_of(Ragged.from_binary(batch["content"]), self.min_length, self.width)
-            yield from _with_bytes(batch, found, batch["copies"].to_numpy())
+    listed = places.groupBy("origin").agg(F.collect_list(F.struct("piece", "start", "length")).alias("places"))
+    contexts = texts.join(listed, "origin").mapInArrow(_contexts, "piece binary, before binary, after binary")
+    common_length = F.arrow_udf(_common_lengths, "bigint")
+    growth = contexts.groupBy("piece").agg(
+        *(common_length(F.min(side), F.max(side)).alias(side) for side in ("before", "after"))
+    )
+    length = (F.col("before") + F.col("length") + F.col("after")).alias("length")
+    first_place = F.struct("first_origin", (F.col("first_start") - F.col("before")).alias("start"), length)
+    start = (F.col("start") - F.col("before")).alias("start")
+    repeat_id = F.md5(F.to_json(first_place)).alias("repeat_id")
+    return lookup(places, growth, ["piece"], "inner").select(repeat_id, length, "origin", start).distinct()
 
 
-def _cut_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes before each place, backwards, and after it, as far as the document has any repeat there."""
     for batch in batches:
-        row = batch["wanted"].value_parent_indices().to_numpy()
-        start, length, key = (field.to_numpy() for field in batch["wanted"].flatten().flatten())
-        found = _Fragments(row, start, length, key).take(changes(row) | changes(start))
-        yield from _with_bytes(batch, found, np.ones(len(batch), np.int64))
-
+        for content, places in zip(batch["content"], batch["places"]):
+            text, (pieces, starts, lengths) = content.as_py(), places.values.flatten()
+            starts, ends = starts.to_numpy(), starts.to_numpy() + lengths.to_numpy()
+            lows, highs = _merged(starts, ends)
+            span = np.searchsorted(lows, starts, "right") - 1
+            rows = zip(pieces.to_pylist(), lows[span], starts, ends, highs[span])
+            while part := list(islice(rows, 1 + CHUNK_BYTES // (highs - lows).max())):
+                found = [(piece, text[low:start][::-1], text[end:high]) for piece, low, start, end, high in part]
+                yield pa.record_batch(list(zip(*found)), ["piece", "before", "after"])
 
-def _with_bytes(batch: pa.RecordBatch, found: _Fragments, copies: np.ndarray) -> Iterator[pa.RecordBatch]:
-    texts = Ragged.from_binary(batch["content"])
-    for part in np.array_split(np.arange(len(found.row)), parts_of(len(found.row), 10_000)):
-        row, start = found.row[part], found.start[part]
-        content = pa.array(_slices(texts, row, start, found.length[part]), pa.binary())
-        columns = [batch["origin"].take(row), start, found.key[part], content, copies[row]]
-        yield pa.record_batch(columns, ["origin", "start", "key", "content", "copies"])
 
+def _common_lengths(ones: pa.Array, others: pa.Array) -> pa.Array:
+    return pa.array([len(commonprefix(pair)) for pair in zip(ones.to_pylist(), others.to_pylist())], pa.int64())
 
-def _slices(texts: Ragged, row: np.ndarray, start: np.ndarray, length: np.ndarray) -> list[bytes]:
-    content, first = memoryview(texts.values), texts.offsets[row] + start
-    return [bytes(content[low:high]) for low, high in zip(first.tolist(), (first + length).tolist())]
 
-
-def _fragments_of(texts: Ragged, min_length: int, width: int) -> tuple[_Fragments, np.ndarray]:
-    """Fragments that hold every window of the texts exactly once, and which of them may hold two equal windows."""
-    runs, rows_before = [np.empty((5, 0), np.int64)], 0
-    for chunk in texts.chunks(_HASHING_CHUNK_BYTES):
-        runs.append(_runs_of_keys(chunk, min_length, width))
-        runs[-1][0] += rows_before
-        rows_before += len(chunk)
-    row, start, windows, key, is_periodic = np.concatenate(runs, axis=1)
-    # Only periodic text keeps one key for longer than a substring stays within the window.
-    most = min_length - width + 1
-    parts = -(-windows // most)
-    run, skipped = np.repeat(np.arange(len(row)), parts), most * ranges(0, parts)
-    length = np.minimum(windows[run] - skipped, most) + min_length - 1
-    fragments = _Fragments(row[run], (start[run] + skipped).astype(np.int32), length.astype(np.int32), key[run])
-    return fragments, is_periodic[run] > 0
-
-
-def _runs_of_keys(texts: Ragged, min_length: int, width: int) -> np.ndarray:
-    """Row, start, number of windows, key and periodicity of each run of windows with one key."""
-    hashes = _substring_hashes(texts.values, width)
-    keys = _sliding_minima(hashes, min_length - width + 1)
-    window_ends = np.maximum(texts.offsets[1:] - min_length + 1, texts.offsets[:-1])
-    is_first = np.zeros(len(texts.values) + 1, bool)
-    is_first[texts.offsets] = is_first[window_ends] = True
-    first = np.flatnonzero(is_first[: len(keys)] | changes(keys))
-    # If two windows of a fragment are equal, the substring that ends its first window ends a later one too.
-    endings = Ragged(hashes[min_length - width :], np.append(first, len(keys)))
-    is_periodic = endings.count(endings.values == np.repeat(endings.values[first], endings.sizes)) > 1
-    row = np.searchsorted(texts.offsets, first, "right") - 1
-    runs = np.array([row, first - texts.offsets[row], endings.sizes, keys[first].view(np.int64), is_periodic])
-    return runs[:, first < window_ends[row]]
-
-
-def _substring_hashes(content: np.ndarray, width: int) -> np.ndarray:
-    covered = 8 if width >= 8 else 1
-    hashes = mix((octets(content)[:-7] if covered == 8 else content).astype(np.uint64) + GOLDEN)
-    while covered < width:
-        step = min(covered, width - covered)
-        hashes = hashes[:-step] * np.uint64(pow(int(GOLDEN), covered, 1 << 64)) + hashes[step:]
-        covered += step
-    return hashes
-
-
-def _sliding_minima(values: np.ndarray, span: int) -> np.ndarray:
-    covered = 1
-    while covered < span:
-        step = min(covered, span - covered)
-        values = np.minimum(values[:-step], values[step:])
-        covered += step
-    return values
+def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal runs that some spans cover."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    is_first = np.ones(len(starts), bool)
+    is_first[1:] = starts[1:] > ends[:-1]
+    return starts[is_first], ends[np.roll(is_first, -1)]
 
 
 def _cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -322,10 +153,7 @@ def _without_spans(texts: Ragged, spans: pa.Array) -> pa.Array:
     row = spans.value_parent_indices().to_numpy()
     start, length = (field.to_numpy() for field in spans.flatten().flatten())
     # Offsets are paired with their row in one number, so that a single sweep merges the spans of all rows.
-    starts, ends = np.sort((row << 32) + start), np.sort((row << 32) + start + length)
-    is_first = np.ones(len(starts), bool)
-    is_first[1:] = starts[1:] > ends[:-1]
-    starts, ends = starts[is_first], ends[np.roll(is_first, -1)]
+    starts, ends = _merged((row << 32) + start, (row << 32) + start + length)
     offsets = np.searchsorted(starts >> 32, np.arange(len(texts) + 1))
     starts, ends = Ragged(starts & 0xFFFFFFFF, offsets), Ragged(ends & 0xFFFFFFFF, offsets)
     kept = [

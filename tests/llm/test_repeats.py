@@ -94,15 +94,35 @@ def test_a_cut_through_a_character_leaves_valid_text(spark):
     assert_rows(result.select("kept", "kept_text"), [(b"a\xa4", "a"), (b"b\xb6", "b")])
 
 
-def test_a_group_has_the_whole_passage_and_all_its_occurrences(spark):
-    chance = random.Random(2)
-    passage, other = prose(chance, 400), prose(chance, 50)
-    texts = [f"1{passage}1", f"22{passage}2 3{passage}3", f"4{other}4", f"555{other}5", None, prose(chance, 100)]
+def groups_of(spark, texts: list[str | None], **options: int) -> list[tuple[int, set]]:
     groups = defaultdict(set)
-    for repeat_id, length, count, doc_id, start in tuples(repeat_groups(documents(spark, texts))):
+    for repeat_id, length, count, doc_id, start in tuples(repeat_groups(documents(spark, texts), **options)):
         groups[repeat_id, length, count].add((doc_id, start))
-    assert len(groups) == 2
-    assert {key[1:]: places for key, places in groups.items()} == {
-        (len(passage), 3): {(0, 1), (1, 2), (1, len(passage) + 5)},
-        (len(other), 2): {(2, 1), (3, 3)},
-    }
+    assert all(len(places) == count for (_, _, count), places in groups.items())
+    return sorted((length, places) for (_, length, _), places in groups.items())
+
+
+def test_a_passage_and_its_more_widely_shared_part_are_two_whole_groups(spark):
+    chance = random.Random(2)
+    passage = prose(chance, 500)
+    texts = [f"1{passage}1", f"22{passage}2 3{passage}3", f"4444{passage[500:2000]}4", None, prose(chance, 100)]
+    whole = {(0, 1), (1, 2), (1, len(passage) + 5)}
+    part = {(2, 4), *((doc_id, start + 500) for doc_id, start in whole)}
+    assert groups_of(spark, texts) == [(1500, part), (len(passage), whole)]
+    assert groups_of(spark, []) == []
+
+
+def test_every_group_is_maximal_and_complete_and_together_they_cover_all_repeats(spark):
+    chance = random.Random(3)
+    original = prose(chance, 300)
+    texts = [edited(chance, original[chance.randrange(900) :], chance.randrange(5)) for _ in range(30)]
+    covered = set()
+    for length, places in groups_of(spark, texts, min_length=60, task_fragments=4):
+        (string,) = {texts[doc_id][start : start + length] for doc_id, start in places}
+        assert places == {(doc_id, text.find(string)) for doc_id, text in enumerate(texts) if string in text}
+        before = {texts[doc_id][:start][-1:] for doc_id, start in places}
+        after = {texts[doc_id][start + length :][:1] for doc_id, start in places}
+        assert all("" in neighbours or len(neighbours) > 1 for neighbours in (before, after))
+        covered |= {(doc_id, at) for doc_id, start in places for at in range(start, start + length)}
+    spans = enumerate(repeated_spans([text.encode() for text in texts], 60))
+    assert covered == {(doc_id, at) for doc_id, own in spans for span in own for at in range(*span)}
