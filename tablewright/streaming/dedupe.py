@@ -1,7 +1,10 @@
 """Dropping the rows that a feed delivers more than once, however late and in whatever order they come."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,13 +16,22 @@ from tablewright.sources.tables import StoredTable
 from tablewright.streaming.job import StreamJob, for_each_batch
 
 
-def drop_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """``dropDuplicates`` in two steps, because on a stream it would send all copies of a row to one task.
+def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's first row. With no limit on lateness, Spark's state store keeps the keys for good."""
+    return thin_out_copies(stream, key).dropDuplicates([key])
 
-    Each input partition's copies are dropped first. Without a watermark, Spark's state store keeps the keys for good.
+
+def thin_out_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key of every few thousand neighbours, without any state.
+
+    On a stream, ``dropDuplicates`` merges nothing before its shuffle, so a flood of copies would all go to one task.
     """
-    spread = stream.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*keys, "_salt"])
-    return spread.drop("_salt").dropDuplicates(keys)
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(first_rows, stream.schema)
 
 
 @dataclass

@@ -35,7 +35,7 @@ class FollowUps(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         sides = stream.where(self.is_original | self.is_follow_up).select(self.key, *self.on, self.time, *self.values)
-        entries = drop_repeats(sides, [self.key]).withColumn("period", period_number(self.time, self.limit))
+        entries = drop_repeats(sides, self.key).withColumn("period", period_number(self.time, self.limit))
         return {"matches": for_each_stored_batch(entries, self._add)}
 
     def matches(self) -> DataFrame:

@@ -35,7 +35,7 @@ class Sessions(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         entries = stream.where(filled(*self.by, self.time)).select(self.key, *self.by, self.time, self.amount)
-        return {"sessions": for_each_stored_batch(drop_repeats(entries, [self.key]), self._add)}
+        return {"sessions": for_each_stored_batch(drop_repeats(entries, self.key), self._add)}
 
     def result(self) -> DataFrame:
         return self.table("sessions").read().drop("last_day")

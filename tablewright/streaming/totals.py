@@ -14,7 +14,7 @@ from tablewright.functions.numbers import exact_sum, or_zero
 from tablewright.operators.compare import upsert
 from tablewright.session import settings
 from tablewright.streaming.clock import event_time, from_event_time, interval_text
-from tablewright.streaming.dedupe import Ingest, drop_repeats
+from tablewright.streaming.dedupe import Ingest, drop_repeats, thin_out_copies
 from tablewright.streaming.job import STATE_STORE, StreamJob, batch_note, for_each_stored_batch, has_batch
 
 
@@ -74,12 +74,13 @@ class SlidingTotals(StreamJob):
         time = column(self.time)
         timely = column(self.arrival).between(time, time + duration(self.lateness)).eqNullSafe(True)
         entries = stream.where(timely).select(self.key, *self.by, self.amount, event_time(time).alias("_at"))
+        entries = thin_out_copies(entries, self.key)
         # The extra second admits a row that is exactly as late as allowed.
         entries = entries.withWatermark("_at", interval_text(self.lateness + timedelta(seconds=1)))
         has_amounts = F.max(column(self.amount).isNotNull())
         # The aggregates are named after their functions, as they are in the state that still_open reads.
         windows = (
-            drop_repeats(entries, [self.key, "_at"])
+            entries.dropDuplicates([self.key, "_at"])
             .groupBy(F.window("_at", interval_text(self.length), interval_text(self.slide)), *self.by)
             .agg(F.count("*").alias("count"), exact_sum(self.amount).alias("sum"), has_amounts.alias("max"))
         )
@@ -132,7 +133,7 @@ class DailyTurnover(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         calendar = [day_of(self.time).alias("day"), month_of(self.time).alias("month")]
         entries = stream.where(filled(self.time)).select(self.key, self.on, self.amount, *calendar)
-        return {"turnover": for_each_stored_batch(drop_repeats(entries, [self.key]), self._add)}
+        return {"turnover": for_each_stored_batch(drop_repeats(entries, self.key), self._add)}
 
     def result(self) -> DataFrame:
         return self.table("turnover", "month").read().drop("month")

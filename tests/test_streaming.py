@@ -11,6 +11,7 @@ import pytest
 from tablewright.plans import JOBS, plain_sql
 from tablewright.plans.ledger import ACCOUNT_FEED
 from tablewright.sources.catalog import SCHEMAS, load
+from tablewright.streaming.dedupe import thin_out_copies
 from tablewright.streaming.feed import stream_files
 from tablewright.streaming.replicate import Replica
 from tablewright.streaming.sessions import Sessions
@@ -78,6 +79,11 @@ def test_a_single_file_is_read_in_batches_and_more_may_follow(spark, awkward_dir
     assert_matches_sql(JOBS[name](spark, str(feed.parent), str(tmp_path / "out")), awkward_dir, STATEMENTS[name])
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    feed = spark.range(0, 60_000, 1, 2).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    assert_rows(thin_out_copies(feed, "key").groupBy("key").count().groupBy("count").count(), [(1, 40_000), (6, 1)])
+
+
 def test_a_late_row_joins_two_stored_sessions_across_a_month_end(spark, tmp_path):
     job = Sessions(spark, str(tmp_path), key="id", by=["owner"], time="at", amount="amount", gap=30 * MINUTE)
     first, middle, last = (datetime(2024, 1, 31, 23, 20) + minutes * MINUTE for minutes in (0, 30, 60))
