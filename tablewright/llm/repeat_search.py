@@ -16,10 +16,12 @@ Hashes only decide which fragments meet. Whether two strings are equal is decide
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from tablewright.executors import ship_package
 from tablewright.functions.columns import column, record
 from tablewright.llm.arrays import GOLDEN, Ragged, changes, mix, octets, ranges
 from tablewright.llm.frames import parts_of, utf8
+from tablewright.llm.frequent import frequent_hashes
 from tablewright.llm.suffix_array import SuffixArray
 from tablewright.operators.joins import lookup
 from tablewright.workspace import materialize, materialize_and_measure
@@ -36,7 +39,7 @@ _HASHING_CHUNK_BYTES = 1 << 16
 
 def origin_of(doc_id: str, text: str) -> Column:
     """Tells apart all rows but those whose results must be equal."""
-    return record(doc_id=column(doc_id), text_hash=F.xxhash64(utf8(text)))
+    return record(doc_id=column(doc_id), row_hash=F.xxhash64(column(doc_id), utf8(text)))
 
 
 @dataclass(frozen=True)
@@ -67,15 +70,17 @@ class RepeatSearch:
         widths = sorted({max(1, self.min_length // 3), self.min_length - self.min_length // 8, self.min_length})
         texts = docs.select(origin_of(doc_id, text).alias("origin"), utf8(text).alias("content"))
         origin_type = texts.schema["origin"].dataType.simpleString()
+        frequent = frequent_hashes(texts, "content", partial(_keys_of, min_length=self.min_length, width=widths[0]))
         keys = texts.mapInArrow(
-            _KeyLister(self.min_length, widths[0]), f"origin {origin_type}, start int, length int, key bigint, salt int"
+            _KeyLister(self.min_length, widths[0], frequent),
+            f"origin {origin_type}, start int, length int, key bigint, salt int",
         )
         is_shared = (F.col("salt") != 0) | (F.count("*").over(Window.partitionBy("key", "salt")) > 1)
         wanted = (
             keys.withColumn("is_shared", is_shared)
             .where("is_shared")
             .groupBy("origin")
-            .agg(F.collect_list(F.struct("start", "length", "key")).alias("wanted"))
+            .agg(F.collect_set(F.struct("start", "length", "key")).alias("wanted"))
         )
         fragments = texts.join(wanted.select("origin", F.sort_array("wanted").alias("wanted")), "origin").mapInArrow(
             _cut_wanted, _fragment_fields(origin_type)
@@ -138,22 +143,21 @@ def _fragment_fields(origin_type: str) -> str:
 class _KeyLister:
     """Lists the fragments of texts without their bytes.
 
-    Two rows of a batch are enough to show that a key is shared. The others get a salt, which says the same and
-    keeps a frequent key from gathering in one task. A fragment that may repeat within itself is listed twice.
+    A frequent key is known to be shared. Its rows get a salt, which says so and keeps them from gathering in one
+    task. A fragment that may repeat within itself is listed twice.
     """
 
     min_length: int
     width: int
+    frequent: Broadcast
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, is_periodic = _fragments_of(Ragged.from_binary(batch["content"]), self.min_length, self.width)
             found = found.take(np.append(np.arange(len(is_periodic)), np.flatnonzero(is_periodic)))
-            order = np.argsort(found.key, kind="stable")
-            surplus = order[2:][found.key[order[2:]] == found.key[order[:-2]]]
             origin = batch["origin"].take(found.row)
-            salt = np.zeros(len(order), np.int32)
-            salt[surplus] = (origin.field("text_hash").to_numpy()[surplus] + surplus).astype(np.int32) | 1
+            salt = (origin.field("row_hash").to_numpy() + found.start).astype(np.int32) | 1
+            salt[self.frequent.value.index.get_indexer(found.key) < 0] = 0
             yield pa.record_batch(
                 {"origin": origin, "start": found.start, "length": found.length, "key": found.key, "salt": salt}
             )
@@ -176,8 +180,7 @@ def _cut_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         row = batch["wanted"].value_parent_indices().to_numpy()
         start, length, key = (field.to_numpy() for field in batch["wanted"].flatten().flatten())
-        found = _Fragments(row, start, length, key).take(changes(row) | changes(start))
-        yield from _with_bytes(batch, found, np.ones(len(batch), np.int64))
+        yield from _with_bytes(batch, _Fragments(row, start, length, key), np.ones(len(batch), np.int64))
 
 
 def _with_bytes(batch: pa.RecordBatch, found: _Fragments, copies: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -194,6 +197,11 @@ def _slices(texts: Ragged, row: np.ndarray, start: np.ndarray, length: np.ndarra
     return [bytes(content[low:high]) for low, high in zip(first.tolist(), (first + length).tolist())]
 
 
+def _keys_of(texts: Ragged, min_length: int, width: int) -> Ragged:
+    found, _ = _fragments_of(texts, min_length, width)
+    return Ragged.from_sizes(found.key, np.bincount(found.row, minlength=len(texts)))
+
+
 def _fragments_of(texts: Ragged, min_length: int, width: int) -> tuple[_Fragments, np.ndarray]:
     """Fragments that hold every window of the texts exactly once, and which of them may hold two equal windows."""
     runs, rows_before = [np.empty((5, 0), np.int64)], 0

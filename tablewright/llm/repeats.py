@@ -39,7 +39,7 @@ def remove_repeats(
     with in_stored_steps(docs.sparkSession):
         search = RepeatSearch(min_length, task_fragments, outermost_only=True)
         found = search.in_documents(docs, doc_id, text)
-        spans = materialize(found.groupBy("origin").agg(F.collect_list(F.struct("start", "length")).alias("spans")))
+        spans = materialize(found.groupBy("origin").agg(F.collect_set(F.struct("start", "length")).alias("spans")))
         release(*search.steps)
     origin, listed = unused_name(docs, "_origin"), unused_name(docs, "_spans")
     joined = docs.withColumn(origin, origin_of(doc_id, text)).join(spans.toDF(origin, listed), origin, "left")
@@ -102,7 +102,7 @@ def _extended(places: DataFrame, texts: DataFrame) -> DataFrame:
 
     What the least and the greatest of some strings have in common, all have, so only those two are shuffled.
     """
-    listed = places.groupBy("origin").agg(F.collect_list(F.struct("piece", "start", "length")).alias("places"))
+    listed = places.groupBy("origin").agg(F.collect_set(F.struct("piece", "start", "length")).alias("places"))
     contexts = texts.join(listed, "origin").mapInArrow(_contexts, "piece binary, before binary, after binary")
     common_length = F.arrow_udf(_common_lengths, "bigint")
     growth = contexts.groupBy("piece").agg(

@@ -13,10 +13,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import Ragged, changes, mix, multiplicities
-from tablewright.llm.frames import CHUNK_BYTES, over_texts, parts_of
+from tablewright.llm.frames import CHUNK_BYTES, parts_of
+from tablewright.llm.frequent import frequent_hashes
 from tablewright.llm.words import shingle_sets
 
 _BLOCK_FIELDS = "shard bigint, owners binary, tokens binary, ranks binary"
@@ -26,10 +26,6 @@ _UNCOUNTED = 0
 _SET_SIZE = 0xFFFF
 """The rank of the entry that carries the size of its owner's set in place of a token. It sorts last."""
 
-_SAMPLE_SHARE = 1 / 64
-_SAMPLED_AT_LEAST = 8
-_MAX_FREQUENT = 1 << 20
-
 
 @dataclass(frozen=True)
 class _Entries:
@@ -62,7 +58,8 @@ def ordered_sets(texts: DataFrame, total_bytes: int, width: int, least_shared: F
     is empty where they make up less than ``least_shared`` of the set.
     """
     shards = parts_of(total_bytes, _TEXT_BYTES_PER_SHARD)
-    frequent = texts.sparkSession.sparkContext.broadcast(_frequent_tokens(texts, width))
+    # Frequent tokens are ranked by their estimates and skip the count. Any one order finds the same links.
+    frequent = frequent_hashes(texts, "text", lambda chunk: _tokens_of(chunk, width))
 
     def deal_by_token(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,20 +96,8 @@ def ordered_sets(texts: DataFrame, total_bytes: int, width: int, least_shared: F
 
 
 def _rank(documents: np.ndarray | int) -> np.ndarray:
-    return (1024 * np.log2(documents, dtype=np.float32)).astype(np.uint16)
-
-
-def _frequent_tokens(texts: DataFrame, width: int) -> pd.Series:
-    """At most ``_MAX_FREQUENT`` tokens that a sample shows in many documents, with their estimated ranks.
-
-    They skip the count, so that none gathers in one task. Any order finds the same links, so the sample affects
-    only the cost.
-    """
-    sets = over_texts(lambda chunk: _tokens_of(chunk, width).to_lists(), "array<bigint>", "text")
-    counts = texts.sample(_SAMPLE_SHARE, seed=1).select(F.explode(sets).alias("token")).groupBy("token").count()
-    found = counts.where(F.col("count") >= _SAMPLED_AT_LEAST).orderBy(F.desc("count"), "token").limit(_MAX_FREQUENT)
-    table = found.toArrow()
-    return pd.Series(_rank(table["count"].to_numpy() / _SAMPLE_SHARE), index=table["token"].to_numpy())
+    """A count in 16 bits that keep its order: the leading bits of its floating-point form, equal on all machines."""
+    return (np.asarray(documents, np.float32).view(np.uint32) >> 15).astype(np.uint16)
 
 
 def _tokens_of(texts: Ragged, width: int) -> Ragged:
@@ -123,7 +108,8 @@ def _tokens_of(texts: Ragged, width: int) -> Ragged:
 
 def _entries_of(doc_ids: np.ndarray, texts: Ragged, width: int, frequent: pd.Series) -> _Entries:
     sets = _tokens_of(texts, width)
-    ranks = frequent.reindex(sets.values, fill_value=_UNCOUNTED).to_numpy(np.uint16)
+    ranks, place = np.full(len(sets.values), _UNCOUNTED, np.uint16), frequent.index.get_indexer(sets.values)
+    ranks[place >= 0] = _rank(frequent.to_numpy()[place[place >= 0]])
     return _Entries(
         np.concatenate([np.repeat(doc_ids, sets.sizes), doc_ids]),
         np.concatenate([sets.values, sets.sizes]),

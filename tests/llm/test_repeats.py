@@ -126,3 +126,10 @@ def test_every_group_is_maximal_and_complete_and_together_they_cover_all_repeats
         covered |= {(doc_id, at) for doc_id, start in places for at in range(start, start + length)}
     spans = enumerate(repeated_spans([text.encode() for text in texts], 60))
     assert covered == {(doc_id, at) for doc_id, own in spans for span in own for at in range(*span)}
+
+
+def test_a_passage_in_very_many_documents_is_removed_from_each(spark):
+    chance = random.Random(4)
+    passage = prose(chance, 45)
+    texts = [f"{prose(chance, 12)} {passage} {prose(chance, 12)}" for _ in range(1500)]
+    assert_removes_exactly(remove_repeats(documents(spark, texts)), range(1500), texts, 200)
