@@ -72,6 +72,9 @@ class Codec:
         both ends can be joined in any order and still be encoded each on its own.
         """
         content = texts.values
+        if len(texts) == 1:
+            # A very long text comes alone. Piece by piece, it needs little more memory than its ids.
+            return Ragged.from_rows([self.encode(content.tobytes().decode())], ID_TYPE)
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[1:-1] = (content[1:] == 0x20) & (content[:-1] > 0x20) & (content[:-1] < 0x7F)
         is_cut[texts.offsets] = True
@@ -95,13 +98,13 @@ class Codec:
         return Ragged(in_order.values, in_order.offsets[first_pieces])
 
     def decode_all(self, ids: Ragged) -> pa.Array:
-        """The raw bytes of each row of ids; null where an id is not in the vocabulary."""
+        """The raw bytes of each row of ids, which may be packed; null where that isn't whole, known ids."""
         return pa.array(map(self._decode, ids), pa.binary())
 
     def _decode(self, ids: np.ndarray) -> bytes | None:
         try:
-            return self._splitting.decode_bytes(ids.tolist())
-        except KeyError:
+            return self._splitting.decode_bytes(ids.view(ID_TYPE).tolist())
+        except (KeyError, ValueError):
             return None
 
 
@@ -169,13 +172,9 @@ class Tokenizer:
     def decode(self, docs: DataFrame, ids: str = "ids") -> DataFrame:
         """Add ``decoded``: the raw bytes of the packed ``ids``, which may begin or end within a character.
 
-        Null and empty ids give no bytes. An id outside the vocabulary gives null.
+        Null and empty ids give no bytes. An id that is cut off or outside the vocabulary gives null.
         """
-
-        def decode(cells: Ragged) -> pa.Array:
-            return self.codec.decode_all(Ragged(cells.values.view(ID_TYPE), cells.offsets // ID_TYPE.itemsize))
-
-        return docs.withColumn("decoded", over_texts(decode, "binary", ids))
+        return docs.withColumn("decoded", over_texts(lambda packed: self.codec.decode_all(packed), "binary", ids))
 
 
 def valid_text(text: str) -> Column:

@@ -56,8 +56,8 @@ def test_every_row_is_encoded_and_decoded(spark, tokenizer, encode):
 
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, tokenizer, encode):
     ids = [(np.array(row, "<u4").tobytes(),) for row in (encode("𐍈")[:1], [10**6])]
-    decoded = tokenizer.decode(frame(spark, [*ids, (None,)], "ids binary")).select("decoded")
-    assert_rows(decoded, [(b"\xf0",), (None,), (b"",)])
+    decoded = tokenizer.decode(frame(spark, [(b"\x01",), *ids, (None,)], "ids binary")).select("decoded")
+    assert_rows(decoded, [(None,), (b"\xf0",), (None,), (b"",)])
 
 
 @settings(max_examples=300, deadline=None, database=None)
