@@ -44,7 +44,7 @@ def stream_hourly_totals(spark: SparkSession, data_dir: str, output: str | None
     job = TumblingTotals(
         spark, output, time="ts", by=["event_type"], amount=to_decimal("value", 12, 2), length=timedelta(hours=1)
     )
-    totals = _follow(job, data_dir, "events", arrival="ts")
+    totals = _follow(job, data_dir, "events")
     return totals.withColumnsRenamed({"entry_count": "event_count", "total": "total_value"})
 
 
@@ -116,5 +116,5 @@ def stream_match_refunds(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
-def _follow(job: StreamJob, data_dir: str, table: str, arrival: str = "received_at") -> DataFrame:
-    return follow(job, f"{data_dir}/{table}{TABLE_SUFFIX}", SCHEMAS[table], arrival)
+def _follow(job: StreamJob, data_dir: str, table: str) -> DataFrame:
+    return follow(job, f"{data_dir}/{table}{TABLE_SUFFIX}", SCHEMAS[table])

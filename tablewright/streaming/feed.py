@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from tablewright.operators.skew import input_bytes
 from tablewright.session import shuffle_partitions
-from tablewright.sources.formats import write_files
 from tablewright.sources.storage import Location
 from tablewright.streaming.job import StreamJob
 
@@ -23,18 +22,18 @@ def stream_files(spark: SparkSession, path: str, schema: StructType | str, **opt
     return spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(f"{folder}{slash}{{{name}}}")
 
 
-def follow(job: StreamJob, source: str, schema: StructType | str, arrival: str) -> DataFrame:
+def follow(job: StreamJob, source: str, schema: StructType | str) -> DataFrame:
     """Run ``job`` over the files at ``source`` that it hasn't seen yet, and return its result.
 
     The files are streamed where they lie. A batch takes at most 128 MB per shuffle partition and about a third of
-    the table, but always a whole file. So a table that is a single file is first split by ``arrival``, as is the
-    feed of a job that needs that order. A job that began on split files goes on that way.
+    the table, but always a whole file. So a table that is a single file is first split, and the feed of a job
+    that needs an order is sorted. A job that began on split files goes on that way.
     """
     spark = job.spark
     table = spark.read.schema(schema).parquet(source)
     inbox = Location(spark, f"{job.folder}/inbox")
-    if inbox.exists() or job.needs_arrival_order or (not job.has_started and len(table.inputFiles()) <= 1):
-        _split_new_files(source, table, arrival, inbox, job.checkpoint("inbox"))
+    if inbox.exists() or job.feed_order or (not job.has_started and len(table.inputFiles()) <= 1):
+        _split_new_files(job, source, table, inbox)
         source = f"{inbox.path}/*"
         table = spark.read.schema(schema).parquet(source)
     size, tasks = input_bytes(table), shuffle_partitions(spark)
@@ -45,22 +44,25 @@ def follow(job: StreamJob, source: str, schema: StructType | str, arrival: str)
     return job.result()
 
 
-def _split_new_files(source: str, table: DataFrame, arrival: str, inbox: Location, checkpoint: str) -> None:
-    """Add the table's new rows to ``inbox`` as files whose times follow ``arrival``, the order a stream reads by."""
+def _split_new_files(job: StreamJob, source: str, table: DataFrame, inbox: Location) -> None:
+    """Add the table's new rows to ``inbox`` as several files with rising times, which is the order a stream reads."""
 
     def split(rows: DataFrame, batch_id: int) -> None:
         target, draft = inbox / f"{batch_id:010d}", inbox.parent / f"_draft-{uuid4().hex}"
         if target.exists():
             return
         files = max(min(input_bytes(rows), input_bytes(table)) // _BYTES_PER_TASK, _MIN_BATCHES)
-        write_files(rows.repartitionByRange(files, arrival), draft.path, "parquet")
-        names = draft.names()
+        if job.feed_order:
+            rows.repartitionByRange(files, job.feed_order).write.parquet(draft.path)
+        else:
+            rows.write.option("maxRecordsPerFile", rows.count() // files + 1).parquet(draft.path)
+        names = sorted(draft.names(), key=lambda name: int(name.split("-")[1]))
         for millisecond, name in enumerate(names, start=time.time_ns() // 1_000_000 - len(names)):
             (draft / name).set_modified(millisecond)
         draft.move_to(target)
 
     inbox.make_folder()
-    writer = stream_files(table.sparkSession, source, table.schema).writeStream.foreachBatch(split)
-    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    writer = stream_files(job.spark, source, table.schema).writeStream.foreachBatch(split)
+    writer.trigger(availableNow=True).start(checkpointLocation=job.checkpoint("inbox")).awaitTermination()
     if not inbox.names():
-        write_files(table.limit(0), f"{inbox.path}/empty", "parquet")
+        table.limit(0).write.parquet(f"{inbox.path}/empty")

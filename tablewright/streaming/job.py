@@ -33,7 +33,11 @@ class StreamJob(ABC):
 
     closes_windows: ClassVar[Collection[str]] = ()
     """The queries that have output to write when the watermark moves. Only they run batches without input."""
-    needs_arrival_order: ClassVar[bool] = False
+
+    @property
+    def feed_order(self) -> str | None:
+        """The column by which rows must come in order, if any."""
+        return None
 
     @property
     def has_started(self) -> bool:

@@ -68,7 +68,10 @@ class SlidingTotals(StreamJob):
     lateness: timedelta
 
     closes_windows = ("windows",)
-    needs_arrival_order = True
+
+    @property
+    def feed_order(self) -> str:
+        return self.arrival
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         time = column(self.time)
