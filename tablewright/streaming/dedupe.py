@@ -47,12 +47,14 @@ class Ingest(StreamJob):
     name: str = "rows"
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {self.name: for_each_batch(stream.withColumn("arrival_month", month_of(self.arrival)), self._add)}
+        return {self.name: for_each_batch(stream, lambda batch, _: self.add(batch))}
 
     def result(self) -> DataFrame:
         return self.table(self.name).read().drop("arrival_month")
 
-    def _add(self, batch: DataFrame, batch_id: int) -> None:
+    def add(self, rows: DataFrame) -> None:
+        """Store those of the rows that the table lacks."""
+        batch = rows.withColumn("arrival_month", month_of(self.arrival))
         table, fresh = self.table(self.name, "arrival_month"), batch.distinct()
         if table.exists:
             fresh = fresh.join(self._stored_keys(table, batch), self.key, "left_anti").select(*batch.columns)

@@ -53,6 +53,8 @@ def _split_new_files(job: StreamJob, source: str, table: DataFrame, inbox: Locat
             return
         files = max(min(input_bytes(rows), input_bytes(table)) // _BYTES_PER_TASK, _MIN_BATCHES)
         if job.feed_order:
+            if inbox.names():
+                rows = job.without_overdue(rows, rows.sparkSession.read.schema(table.schema).parquet(f"{inbox.path}/*"))
             rows.repartitionByRange(files, job.feed_order).write.parquet(draft.path)
         else:
             rows.write.option("maxRecordsPerFile", rows.count() // files + 1).parquet(draft.path)

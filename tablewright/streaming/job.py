@@ -39,6 +39,10 @@ class StreamJob(ABC):
         """The column by which rows must come in order, if any."""
         return None
 
+    def without_overdue(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        """With a :attr:`feed_order`: deal with the ``rows`` that can't follow ``earlier``, return the rest."""
+        return rows
+
     @property
     def has_started(self) -> bool:
         return Location(self.spark, self.checkpoint("")).exists()

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.functions.columns import ColumnOrName, column, filled
-from tablewright.functions.dates import day_of, duration, month_of
+from tablewright.functions.dates import clock_time, day_of, duration, month_of
 from tablewright.functions.numbers import exact_sum, or_zero
 from tablewright.operators.compare import upsert
 from tablewright.session import settings
@@ -74,8 +74,7 @@ class SlidingTotals(StreamJob):
         return self.arrival
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        time = column(self.time)
-        timely = column(self.arrival).between(time, time + duration(self.lateness)).eqNullSafe(True)
+        time, timely = column(self.time), self._is_timely()
         entries = stream.where(timely).select(self.key, *self.by, self.amount, event_time(time).alias("_at"))
         entries = thin_out_copies(entries, self.key)
         # The extra second admits a row that is exactly as late as allowed.
@@ -89,6 +88,19 @@ class SlidingTotals(StreamJob):
         )
         return self.appended_to(windows=self._report(windows)) | self._side_table().writers(stream.where(~timely))
 
+    def without_overdue(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Set aside the timely rows of a delayed file that the watermark would drop, unless they are repeats."""
+        time, timely = column(self.time), self._is_timely()
+        (latest,) = earlier.where(timely).agg(F.max(time).cast("string")).first()
+        if latest is None:
+            return rows
+        is_overdue = timely & (time < clock_time(latest) - duration(self.lateness))
+        low, high = rows.where(is_overdue).agg(F.min(self.key), F.max(self.key)).first()
+        if low is not None:
+            seen = earlier.where(column(self.key).between(low, high))
+            self._side_table().add(rows.where(is_overdue).join(seen, self.key, "left_anti").select(*rows.columns))
+        return rows.where(~is_overdue)
+
     def finished(self) -> DataFrame:
         """The windows that no timely row can still change."""
         return self.spark.read.parquet(f"{self.folder}/windows")
@@ -106,6 +118,10 @@ class SlidingTotals(StreamJob):
         """Finished and open windows together. Call it while the job is stopped, so that both are of one batch."""
         return self.finished().unionByName(self.still_open())
 
+    def _is_timely(self) -> Column:
+        time = column(self.time)
+        return column(self.arrival).between(time, time + duration(self.lateness)).eqNullSafe(True)
+
     def _side_table(self) -> Ingest:
         return Ingest(self.spark, self.folder, self.key, self.arrival, name="set_aside")
 

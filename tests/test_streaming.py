@@ -12,7 +12,7 @@ from tablewright.plans import JOBS, plain_sql
 from tablewright.plans.ledger import ACCOUNT_FEED
 from tablewright.sources.catalog import SCHEMAS, load
 from tablewright.streaming.dedupe import thin_out_copies
-from tablewright.streaming.feed import stream_files
+from tablewright.streaming.feed import follow, stream_files
 from tablewright.streaming.replicate import Replica
 from tablewright.streaming.sessions import Sessions
 from tablewright.streaming.totals import SlidingTotals
@@ -133,3 +133,16 @@ def test_windows_are_published_when_final_and_late_rows_are_set_aside(spark, tmp
     assert tuples(job.finished()) == [(noon, one, "a", 2, 11)]
     assert_rows(job.still_open(), [(three - 60 * MINUTE, three, "a", 1, None), (four, five, "a", 1, 7)])
     assert tuples(job.set_aside()) == [too_late]
+
+
+def test_a_delayed_file_revises_no_window_and_loses_no_row(spark, tmp_path):
+    lengths = {"length": 60 * MINUTE, "slide": 60 * MINUTE, "lateness": 120 * MINUTE}
+    job = SlidingTotals(spark, str(tmp_path / "out"), "id", "at", "arrived", ["owner"], "amount", **lengths)
+    first, overdue, in_time, last = (
+        (hour, "a", datetime(2024, 1, 1, hour), datetime(2024, 1, 1, hour), hour) for hour in (1, 2, 7, 9)
+    )
+    for rows in ([first, last], [first, overdue, in_time]):
+        frame(spark, rows, ENTRIES).write.mode("append").parquet(str(tmp_path / "feed"))
+        totals = follow(job, str(tmp_path / "feed"), ENTRIES)
+    assert_rows(totals.select("total"), [(1,), (7,), (9,)])
+    assert tuples(job.set_aside()) == [overdue]
