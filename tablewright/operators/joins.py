@@ -1,6 +1,5 @@
 """Joins by equal keys and by bands of values, safe against keys that hold much of the table."""
 
-import json
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -134,8 +133,7 @@ def band_join(df: DataFrame, bands: DataFrame, value: ColumnOrName, lo: str, hi:
     under each cell it touches. That makes this a join by equal cells, in which a row meets only the bands
     near its value, instead of a comparison of every row with every band.
     """
-    steps = F.from_json(F.lit(json.dumps([step / _BAND_CELLS for step in range(_BAND_CELLS)])), "array<double>")
-    cuts = Cuts.collect(bands, F.array_distinct(F.percentile_approx(lo, steps)))
+    cuts = Cuts.at_quantiles(bands, lo, _BAND_CELLS).distinct()
     spans = cuts.locate(cuts.locate(bands, column(lo), "_first"), column(hi), "_last")
     last = F.when(column(hi).isNull(), len(cuts)).otherwise(F.greatest("_first", "_last"))
     cells = spans.withColumn("_cell", F.explode(F.sequence("_first", last))).drop("_first", "_last")

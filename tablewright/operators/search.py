@@ -1,5 +1,6 @@
 """Locating each row among sorted values, by a binary search that runs in generated code."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from tablewright.functions.columns import computed_once
+from tablewright.functions.columns import ColumnOrName, column, computed_once
 from tablewright.functions.json_values import to_json_with_nulls
 from tablewright.sources.formats import MICROSECOND_TIMES
 
@@ -44,6 +45,12 @@ class Cuts:
         data_type = found.schema["cuts"].dataType.toNullable().elementType
         return cls(tuple(text[1:-1] for text in bracketed or ()), data_type)
 
+    @classmethod
+    def at_quantiles(cls, df: DataFrame, value: ColumnOrName, cells: int) -> "Cuts":
+        """The cuts between so many ``cells`` with about equally many rows. A frequent value is listed repeatedly."""
+        steps = F.from_json(F.lit(json.dumps([step / cells for step in range(1, cells)])), "array<double>")
+        return cls.collect(df, F.percentile_approx(column(value), steps))
+
     def __len__(self) -> int:
         return len(self.texts)
 
@@ -51,6 +58,9 @@ class Cuts:
     def has_repeats(self) -> bool:
         return len(set(self.texts)) < len(self)
 
+    def distinct(self) -> "Cuts":
+        return Cuts(tuple(dict.fromkeys(self.texts)), self.data_type)
+
     def locate(self, df: DataFrame, value: Column, name: str) -> DataFrame:
         """Add ``name``: the cell of ``value``, which is the number of cuts at or below it."""
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from tablewright.plans import (
     balances,
+    design,
     enrichment,
     exchange,
     housekeeping,
@@ -35,6 +36,7 @@ AREAS = (
     enrichment,
     parsing,
     quality,
+    design,
     networks,
     master_data,
     exchange,

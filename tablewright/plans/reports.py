@@ -12,6 +12,7 @@ from tablewright.functions.numbers import exact_sum, or_zero, ratio, summable
 from tablewright.operators import aggregates, ranking, sets
 from tablewright.operators.allocation import allocate
 from tablewright.operators.funnels import funnel
+from tablewright.operators.joins import lookup
 from tablewright.operators.reshape import pivot, pivot_on_found_values
 from tablewright.operators.sequences import weekly_cohorts
 from tablewright.operators.skew import reusable
@@ -35,6 +36,8 @@ __all__ = [
     "page_after_bookmark",
     "allocate_shared_costs",
     "event_funnel",
+    "net_transfers",
+    "unusual_amounts",
 ]
 
 MAIN_KINDS = ("deposit", "payment", "transfer", "refund")
@@ -204,3 +207,33 @@ def event_funnel(spark: SparkSession, data_dir: str, within_hours: int = 24) ->
     """How far each user gets from signup through view and click to purchase within a day, and when."""
     events = load(spark, data_dir, "events")
     return funnel(events, ["user_id"], "ts", "event_type", FUNNEL_STEPS, timedelta(hours=within_hours))
+
+
+def net_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's transfers between two accounts, offset into one payment from ``payer_id`` to ``payee_id``.
+
+    A debit is money sent to the payee, and a credit money taken back. If ``net`` is 0, the lesser id is the payer.
+    Transfers to oneself, and those that lack an account, a time or an amount, are left out.
+    """
+    sender, payee, amount = F.col("account_id"), F.col("payee_id"), F.col("amount")
+    rows = deliveries(spark, data_dir, "kind", "account_id", "payee_id", "posted_at", "amount")
+    transfers = rows.where((F.col("kind") == "transfer") & (sender != payee) & filled("posted_at", "amount"))
+    pair = [F.least(sender, payee).alias("lesser"), F.greatest(sender, payee).alias("greater")]
+    totals = transfers.drop("kind").distinct().groupBy(month_of("posted_at").alias("month_start"), *pair).agg(
+        F.count("*").alias("transfer_count"),
+        exact_sum(F.abs(amount)).alias("gross"),
+        exact_sum(F.when(sender < payee, -amount).otherwise(amount)).alias("flow"),
+    )
+    ends = ("if(flow >= 0, lesser, greater) AS payer_id", "if(flow >= 0, greater, lesser) AS payee_id")
+    return totals.selectExpr("month_start", *ends, "transfer_count", "gross", "abs(flow) AS net")
+
+
+def unusual_amounts(spark: SparkSession, data_dir: str, spreads: int = 3) -> DataFrame:
+    """The postings whose size is more than three interquartile ranges above the upper quartile of their kind."""
+    rows = deliveries(spark, data_dir, "account_id", "kind", "amount").where(filled("kind", "amount"))
+    sizes = rows.select("posting_id", "kind", F.abs("amount").alias("size")).distinct()
+    limit = F.col("p75") + spreads * (F.col("p75") - F.col("p25"))
+    limits = aggregates.exact_percentiles(sizes, ["kind"], "size", [25, 50, 75]).select(
+        "kind", F.col("p50").alias("usual_size"), limit.cast("decimal(18,4)").alias("size_limit")
+    )
+    return lookup(rows, reusable(limits), ["kind"], "inner", F.abs("amount") > F.col("size_limit")).distinct()

@@ -29,7 +29,6 @@ from tablewright.functions.columns import record
 from tablewright.functions.json_values import to_json_with_nulls
 from tablewright.scripting.query import run_query
 from tablewright.scripting.statements import Statement, split_statements
-from tablewright.sources.formats import MICROSECOND_TIMES
 from tablewright.sources.storage import Location
 from tablewright.sources.tables import StoredTable
 
