@@ -58,7 +58,7 @@ class StarSchema:
     def load(self, increment: DataFrame, month: str | None, notes: dict | None = None) -> None:
         """Add the rows of one ``arrival_month``."""
         concurrently(self.spark, *(partial(self._add_members, dimension, increment) for dimension in self.dimensions))
-        table, facts = self._facts(), increment.distinct()
+        table, facts = self._facts(), increment.dropDuplicates([self.key])
         if month in table.partitions():
             facts = facts.join(table.read([month]), self.key, "left_anti")
         for dimension in self.dimensions:

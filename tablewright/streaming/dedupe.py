@@ -55,7 +55,7 @@ class Ingest(StreamJob):
     def add(self, rows: DataFrame) -> None:
         """Store those of the rows that the table lacks."""
         batch = rows.withColumn("arrival_month", month_of(self.arrival))
-        table, fresh = self.table(self.name, "arrival_month"), batch.distinct()
+        table, fresh = self.table(self.name, "arrival_month"), batch.dropDuplicates([self.key])
         if table.exists:
             fresh = fresh.join(self._stored_keys(table, batch), self.key, "left_anti").select(*batch.columns)
         table.append(fresh)
