@@ -19,6 +19,7 @@ from tablewright.functions.columns import column, computed_once, record
 from tablewright.llm.components import least_connected_ids
 from tablewright.llm.frames import in_stored_steps, unused_name, utf8
 from tablewright.llm.shingle_order import ordered_sets
+from tablewright.operators.joins import lookup
 from tablewright.workspace import materialize, materialize_and_measure, release
 
 _POSTING = ("head", "side", "size", "reach")
@@ -96,8 +97,8 @@ class _Join:
     """The stored steps of one join.
 
     A *node* is a distinct set that may have a partner, named by its least document. A group is named by its
-    least node, its *head*. Everything is aggregated before it is shuffled, and adaptive execution is told to
-    split each join in which a token, group or component is heavy.
+    least node, its *head*. Everything is aggregated before it is shuffled. Heavy tokens are salted, and adaptive
+    execution is told to split each join in which a set, group or component is heavy.
     """
 
     def __init__(self, docs: DataFrame, threshold: float, width: int, doc_id: str, text: str):
@@ -203,7 +204,7 @@ class _Join:
             listed=F.sum("listed"),
         )
         self.steps.append(tokens)
-        contested = postings.join(tokens.select("token", "largest"), "token")
+        contested = self._store(postings.join(tokens.select("token", "largest"), "token"))
         outsiders = contested.where(F.col("side").isNull() | (F.col("side") != F.col("largest")))
         return outsiders, contested, found["pairs"] or 0, found["listed"] or 0
 
@@ -251,7 +252,7 @@ def _filtered_pairs(postings: DataFrame, others: DataFrame) -> DataFrame:
         "head != other_head AND coalesce(side != other_side, true) AND size <= other_reach AND other_size <= reach"
     )
     others = others.select("token", *(F.col(name).alias(f"other_{name}") for name in _POSTING))
-    return postings.join(others, "token").where(possible).select("head", "other_head")
+    return lookup(postings, others, ["token"], "inner", possible).select("head", "other_head")
 
 
 def _as_other(df: DataFrame) -> DataFrame:
