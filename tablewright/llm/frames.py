@@ -60,11 +60,12 @@ def unboxed(df: DataFrame, added: Mapping[str, Column]) -> DataFrame:
 
 
 def in_stored_steps(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for a run of stored steps: split every skewed join, compress hard and free shuffle files early."""
+    """Settings for a run of stored steps: split every skewed join, and be sparing with memory and disk."""
     values = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
         "spark.sql.parquet.compression.codec": "zstd",
     }
     return settings(spark, values)
