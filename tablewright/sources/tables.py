@@ -130,7 +130,7 @@ class StoredTable:
 
     def _scan(self, base: Location, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+            return self.spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
         paths = [f"{base.path}/{folder}" for folder in folders]
         return read_files(self.spark, paths, self.file_format, schema, basePath=base.path).to(schema.toNullable())
 
