@@ -147,7 +147,7 @@ class _Join:
     def components(self) -> DataFrame:
         """Each ``node`` with the least node of its ``component``.
 
-        First every node meets its group's head, and every group meets one leader per token. That connects
+        First every node meets its group's head and one leader per token of its prefix. That connects
         nearly all that belongs together. The pairs that remain between components are then verified in full.
         """
         members = self.members.withColumn("component", F.col("node"))
@@ -176,10 +176,11 @@ class _Join:
         return tokens.select("token", "head", "side", "size", reach.alias("reach"))
 
     def _pairs_with_leaders(self, eligible: DataFrame, postings: DataFrame) -> DataFrame:
-        """Pair each posting with the ``eligible`` one of its token that has the most overlap to spare."""
+        """Pair each posting's members with the ``eligible`` head of its token that has the most overlap to spare."""
         merit = F.struct(F.col("reach") / F.col("size"), -F.col("head"))
         leaders = eligible.groupBy("token").agg(F.max_by(F.struct(*_POSTING), merit).alias("leader"))
-        return _filtered_pairs(postings, leaders.select("token", "leader.*"))
+        pairs = _filtered_pairs(postings, leaders.select("token", "leader.*")).distinct()
+        return pairs.join(self.members, "head").select("node", "other_head")
 
     def _contested(self, members: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
         """The postings of tokens that span components: those outside each token's largest component, and all.
