@@ -17,7 +17,7 @@ from tablewright.operators.ordered import (
     running_count,
     running_sum,
 )
-from tablewright.operators.skew import share_count
+from tablewright.operators.skew import hot_keys, is_small, share_count
 from tablewright.workspace import materialize_and_measure
 
 
@@ -28,7 +28,8 @@ def top_n(
 
     Spark trims each group to ``n`` rows before the shuffle, up to a limit on ``n``. Beyond that limit the
     groups are first trimmed in salted pieces. With ``ties_are_copies``, rows that tie count as one, which saves
-    the shuffle of the whole table that ``distinct()`` would take.
+    the shuffle of the whole table that ``distinct()`` would take. Only if a sample shows more copies of one row
+    than a task should receive are they merged beforehand.
     """
 
     def first_rows(rows: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
@@ -38,6 +39,8 @@ def top_n(
         return first.distinct() if ties_are_copies else first
 
     spark = df.sparkSession
+    if ties_are_copies and not is_small(df) and hot_keys(df, df.columns):
+        return top_n(df.distinct(), by, order, n)
     if n > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         df = first_rows(df, [*by, F.pmod(F.xxhash64(*df.columns), share_count(spark))])
     return first_rows(df, by).withColumn("place", F.col("place").cast("long"))

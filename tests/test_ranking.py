@@ -33,6 +33,18 @@ def test_top_rows_are_trimmed_before_the_only_shuffle(spark, tiny_dir):
     assert steps.count("Exchange") == 1 and "WindowGroupLimit" in steps.partition("Exchange")[2]
 
 
+def test_a_flood_of_copies_is_merged_before_it_is_shuffled(spark, as_if_large):
+    def largest_and_steps(value):
+        df = spark.range(9000).select((value % 2).alias("grp"), value.alias("value"))
+        largest = top_n(df, ["grp"], [F.desc("value")], 2, ties_are_copies=True)
+        return largest, physical_plan(largest).partition("\n\n")[0]
+
+    largest, steps = largest_and_steps(F.least("id", F.lit(6000)))
+    assert "HashAggregate" in steps.rpartition("Exchange")[2]
+    assert_rows(largest, [(0, 6000, 1), (0, 5998, 2), (1, 5999, 1), (1, 5997, 2)])
+    assert largest_and_steps(F.col("id"))[1].count("Exchange") == 1
+
+
 def test_a_page_is_full_among_floods_of_copies_and_needs_no_sort(spark):
     page = page_after(spark.range(5000).select((F.col("id") % 10).alias("key")), {"key": F.lit(2)}, 4)
     assert tuples(page) == [(3,), (4,), (5,), (6,)]
