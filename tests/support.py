@@ -104,13 +104,14 @@ def physical_plan(df: DataFrame) -> str:
 
 
 @contextmanager
-def plans_of_writes(spark: SparkSession) -> Iterator[list[str]]:
+def plans_of_writes(spark: SparkSession, with_shuffles: bool = False) -> Iterator[list[str]]:
     """The physical plan of everything that is written within the block, intermediate results included."""
     frame_type, plans = type(spark.range(0)), []
     write = frame_type.write
 
     def record_and_write(df: DataFrame):
-        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        execution = df._jdf.queryExecution()
+        plans.append((execution.executedPlan() if with_shuffles else execution.sparkPlan()).toString())
         return write.fget(df)
 
     with patch.object(frame_type, "write", property(record_and_write)):
