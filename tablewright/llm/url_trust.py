@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import ColumnOrName, column, named, record
 from tablewright.llm.frames import unboxed
 from tablewright.operators.joins import lookup
-from tablewright.workspace import materialize, materialize_and_measure, release
+from tablewright.workspace import materialize, materialize_and_measure, materialize_bucketed, release
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 _LINKS_PER_SALT = 50_000
+_EDGE_KEYS = ["trusted", "source", "salt"]
 
 
 @dataclass(frozen=True)
@@ -97,7 +98,8 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
     """The ``trust`` and ``distrust`` of each ``host`` that either reaches. Each adds up to 1 if it has seeds.
 
     ``links`` has ``source`` and ``target``, and ``seeds`` has ``host`` and ``trusted``. Repeated rows count once;
-    rows with a null or an empty host and links within a host don't count. Both walks run in the same loop.
+    rows with a null or an empty host and links within a host don't count. Both walks run in the same loop, over
+    edges that are stored in buckets beforehand, so that a step shuffles ranks but no edges.
     """
     if not (0 <= propagation.damping < 1 and propagation.tolerance > 0):
         raise ValueError("damping must be from 0 to below 1, and tolerance positive")
@@ -110,7 +112,7 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
             (F.col("rank") / F.col("degree")).alias("inflow"),
             F.explode(F.sequence(F.lit(0), _salts() - 1)).alias("salt"),
         )
-        flows = edges.join(offers, ["trusted", "source", "salt"]).select("trusted", "host", "inflow")
+        flows = edges.join(offers, _EDGE_KEYS).select("trusted", "host", "inflow")
         # Whatever doesn't follow a link, also for want of one, returns to the seeds.
         linked = F.when(F.col("trusted"), state["trust"] or 0.0).otherwise(state["distrust"] or 0.0)
         rank = (1 - propagation.damping * linked) * F.sum("restart") + propagation.damping * F.sum("inflow")
@@ -168,7 +170,8 @@ def _walk_graph(links: DataFrame, seeds: DataFrame) -> tuple[DataFrame, DataFram
     ranks, state = materialize_and_measure(nodes.withColumn("rank", F.col("restart")), **_rank_with_links())
     hubs = ranks.where(F.col("degree") > _LINKS_PER_SALT).select("trusted", F.col("host").alias("source"), "degree")
     salt = F.coalesce(F.pmod(F.xxhash64("host"), _salts()), F.lit(0))
-    edges = materialize(lookup(steps, hubs, ["trusted", "source"]).select(*steps.columns, salt.alias("salt")))
+    salted = lookup(steps, hubs, ["trusted", "source"]).select(*steps.columns, salt.alias("salt"))
+    edges = materialize_bucketed(salted, _EDGE_KEYS)
     release(distinct, seeds)
     return edges, ranks, state
 

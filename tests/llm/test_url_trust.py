@@ -9,7 +9,7 @@ from tablewright.llm import url_trust
 from tablewright.llm.jobs import URL_RULES
 from tablewright.llm.url_trust import ALLOW, BLOCK, Propagation, host_links, host_scores, judge_urls, rule_table
 from tests.llm.corpora import assert_bystanders_intact, with_clashes
-from tests.support import assert_rows, frame, physical_plan, tuples
+from tests.support import assert_rows, frame, physical_plan, plans_of_writes, tuples
 
 LINKS = "source string, target string"
 
@@ -37,6 +37,16 @@ def test_scores_match_solving_the_equations(spark, as_if_large, monkeypatch):
     assert found[1] == pytest.approx(solved_page_rank({(b, a) for a, b in edges}, [5], 31, 0.4), abs=3e-4)
 
 
+def test_every_step_finds_the_edges_already_in_their_buckets(spark, as_if_large):
+    links = frame(spark, [("a", "b"), ("b", "c"), ("c", "a")], LINKS)
+    seeds = frame(spark, [("a", True)], "host string, trusted boolean")
+    with plans_of_writes(spark, with_shuffles=True) as plans:
+        host_scores(links, seeds, Propagation(damping=0.3, tolerance=0.2))
+    steps = [plan for plan in plans if "inflow" in plan]
+    # One shuffle brings the ranks to the edges, and the other sums what arrives.
+    assert len(steps) > 1 and all("Bucketed: true" in plan and plan.count("Exchange") == 2 for plan in steps)
+
+
 def test_the_longest_fitting_rule_decides(spark):
     long_host = "a." * 20_000 + "net"
     expected = [
