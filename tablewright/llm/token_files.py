@@ -10,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.executors import ship_package
+from tablewright.functions.columns import record
 from tablewright.llm.arrays import Ragged
 from tablewright.llm.byte_bpe import ENCODING_CHUNK_BYTES, Tokenizer, valid_text
 from tablewright.llm.frames import over_texts, parts_of
@@ -47,28 +48,26 @@ def count_document_tokens(
     Index and start count from 0 within the file, and ``n_tokens`` leaves out the end-of-document id. Two such ids in
     a row make an empty document. Tokens after the last one are a document that isn't ``terminated``. A document may
     span any number of blocks but never two files. Empty files, and stray bytes that don't fill an id, hold nothing.
-    The files must be on a file system that PyArrow can open.
+
+    Where PyArrow can open the files, tasks read single blocks of them, and a file may have any size. Elsewhere Spark
+    reads each file whole, which takes about four times its size in memory and fails beyond 2 GB.
     """
     ship_package(spark)
     dtype = np.dtype(dtype)
-    files = spark.read.format("binaryFile").load(path)
-    files = files.selectExpr("path AS file", "_metadata.file_path AS uri", f"length div {dtype.itemsize} AS tokens")
-    starts = F.explode(F.sequence(F.lit(0), F.col("tokens") - 1, F.lit(block_tokens)))
-    blocks = files.where(F.col("tokens") > 0).withColumn("block_start", starts)
-    tasks = max(parts_of(blocks.count(), _BLOCKS_PER_TASK), spark.sparkContext.defaultParallelism)
 
     def find_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, block in enumerate(batch.to_pylist()):
                 start, stop = block["block_start"], min(block["block_start"] + block_tokens, block["tokens"])
-                ids = _read_ids(block["uri"], start, stop, dtype)
+                content = block.get("content") or _read(block["uri"], start * dtype.itemsize, stop * dtype.itemsize)
+                ids = np.frombuffer(content, dtype, stop - start)
                 ends = start + np.flatnonzero(ids == end_of_document)
                 if stop == block["tokens"] and ids[-1] != end_of_document:
                     ends = np.append(ends, stop)
                 found = batch.select(["file", "tokens", "block_start"]).slice(index, 1)
                 yield found.append_column("ends", Ragged.from_rows([ends], np.int64).to_lists())
 
-    scanned = blocks.repartition(tasks, "file", "block_start").mapInArrow(
+    scanned = _blocks(spark, path, dtype.itemsize, block_tokens).mapInArrow(
         find_ends, "file string, tokens bigint, block_start bigint, ends array<bigint>"
     )
     scanned = materialize(scanned.withColumns({"found": F.array_size("ends"), "last_end": F.array_max("ends")}))
@@ -93,7 +92,39 @@ def count_document_tokens(
     )
 
 
-def _read_ids(uri: str, start: int, stop: int, dtype: np.dtype) -> np.ndarray:
+def _blocks(spark: SparkSession, path: str, id_bytes: int, block_tokens: int) -> DataFrame:
+    """Per block: its ``file``, that file's ``tokens``, its ``block_start``, and either a ``uri`` or its ``content``."""
+    files = (
+        spark.read.format("binaryFile")
+        .load(path)
+        .selectExpr("path AS file", f"length div {id_bytes} AS tokens", "_metadata.file_path AS uri", "content")
+        .where(F.col("tokens") > 0)
+    )
+    starts = F.sequence(F.lit(0), F.col("tokens") - 1, F.lit(block_tokens))
+    if all(_is_readable(uri) for (uri,) in files.select("uri").take(1)):
+        blocks = files.select("file", "tokens", "uri", F.explode(starts).alias("block_start"))
+        tasks = max(parts_of(blocks.count(), _BLOCKS_PER_TASK), spark.sparkContext.defaultParallelism)
+        return blocks.repartition(tasks, "file", "block_start")
+
+    def cut(whole: Column) -> Column:
+        def block(start: Column) -> Column:
+            first_byte = (start * id_bytes + 1).cast("int")
+            return record(block_start=start, content=F.substring(whole, first_byte, block_tokens * id_bytes))
+
+        return F.transform(starts, block)
+
+    # As the argument of a function the content is fetched once; as a column it would be copied for every block.
+    return files.select("file", "tokens", F.inline(F.transform(F.array("content"), cut)[0]))
+
+
+def _is_readable(uri: str) -> bool:
+    try:
+        return bool(_read(uri, 0, 1))
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _read(uri: str, start: int, stop: int) -> bytes:
     file_system, name = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     with file_system.open_input_file(name) as stream:
-        return np.frombuffer(stream.read_at((stop - start) * dtype.itemsize, start * dtype.itemsize), dtype)
+        return stream.read_at(stop - start, start)

@@ -16,6 +16,7 @@ from tablewright.llm.arrays import Ragged
 from tablewright.llm.byte_bpe import SPLIT_PATTERN
 from tablewright.llm.packing import Packer, best_fit
 from tablewright.llm.token_files import count_document_tokens, write_token_files
+from tablewright.session import settings as session_settings
 from tests.llm.corpora import ODD_TEXTS, assert_bystanders_intact, documents, prose, with_clashes
 from tests.support import assert_rows, frame, tuples
 
@@ -124,3 +125,13 @@ def test_documents_are_stitched_across_blocks(spark, as_if_large, tmp_path, dtyp
         expected += [(name, index, a + 1, b - a - 1, b < len(ids)) for index, (a, b) in spans]
     found = tuples(count_document_tokens(spark, str(tmp_path), end, dtype, block_tokens))
     assert_rows([(file.rpartition("/")[2], *rest) for file, *rest in found], expected)
+
+
+def test_files_that_only_spark_can_open_give_the_same_counts(spark, tmp_path):
+    ids = random.Random(4).choices([257, 256, 1], [1, 6, 6], k=600)
+    (tmp_path / "tokens").write_bytes(np.array([*ids, 1], "<u2").tobytes() + b"\x01")
+    (tmp_path / "empty").touch()
+    expected = tuples(count_document_tokens(spark, str(tmp_path), 257, block_tokens=7).drop("file"))
+    assert len(expected) == ids.count(257) + 1
+    with session_settings(spark, {"fs.viewfs.mounttable.corpus.link./files": tmp_path.as_uri()}):
+        assert_rows(count_document_tokens(spark, "viewfs://corpus/files", 257, block_tokens=7).drop("file"), expected)
