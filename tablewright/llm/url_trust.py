@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import ColumnOrName, column, named, record
 from tablewright.llm.frames import unboxed
 from tablewright.operators.joins import lookup
+from tablewright.operators.skew import is_small
 from tablewright.workspace import materialize, materialize_and_measure, materialize_bucketed, release
 
 ALLOW, BLOCK = "allow", "block"
@@ -98,8 +99,8 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
     """The ``trust`` and ``distrust`` of each ``host`` that either reaches. Each adds up to 1 if it has seeds.
 
     ``links`` has ``source`` and ``target``, and ``seeds`` has ``host`` and ``trusted``. Repeated rows count once;
-    rows with a null or an empty host and links within a host don't count. Both walks run in the same loop, over
-    edges that are stored in buckets beforehand, so that a step shuffles ranks but no edges.
+    rows with a null or an empty host and links within a host don't count. Both walks run in the same loop. If the
+    ranks are too large to broadcast, the edges are stored in buckets beforehand, so that no step shuffles them.
     """
     if not (0 <= propagation.damping < 1 and propagation.tolerance > 0):
         raise ValueError("damping must be from 0 to below 1, and tolerance positive")
@@ -171,7 +172,7 @@ def _walk_graph(links: DataFrame, seeds: DataFrame) -> tuple[DataFrame, DataFram
     hubs = ranks.where(F.col("degree") > _LINKS_PER_SALT).select("trusted", F.col("host").alias("source"), "degree")
     salt = F.coalesce(F.pmod(F.xxhash64("host"), _salts()), F.lit(0))
     salted = lookup(steps, hubs, ["trusted", "source"]).select(*steps.columns, salt.alias("salt"))
-    edges = materialize_bucketed(salted, _EDGE_KEYS)
+    edges = materialize(salted) if is_small(ranks) else materialize_bucketed(salted, _EDGE_KEYS)
     release(distinct, seeds)
     return edges, ranks, state
 
