@@ -1,10 +1,11 @@
 """Building small tables, comparing results, and interrupting jobs."""
 
+import json
 import math
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from io import SEEK_END, StringIO
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -118,6 +119,20 @@ def plans_of_writes(spark: SparkSession, with_shuffles: bool = False) -> Iterato
         yield plans
 
 
+@contextmanager
+def finished_tasks(spark: SparkSession) -> Iterator[list[dict]]:
+    """After the block, the metrics that the event log has for each task that ran within it."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    listeners, tasks = spark.sparkContext._jsc.sc().listenerBus(), []
+    listeners.waitUntilEmpty()
+    with log.open("rb") as lines:
+        lines.seek(0, SEEK_END)
+        yield tasks
+        listeners.waitUntilEmpty()
+        ends = [line for line in lines if line.startswith(b'{"Event":"SparkListenerTaskEnd"') and line.endswith(b"\n")]
+    tasks.extend(filter(None, (json.loads(line).get("Task Metrics") for line in ends)))
+
+
 def busiest_task_share(df: DataFrame) -> float:
     """The largest share of the rows that a single task of the last stage produces."""
     with settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):

@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -10,7 +11,7 @@ from tablewright.operators.discovery import inclusions
 from tablewright.operators.keys import candidate_keys
 from tablewright.plans import JOBS, plain_sql
 from tests.awkward_ledger import write_ledger
-from tests.support import assert_matches_sql, assert_rows, connect, frame
+from tests.support import assert_matches_sql, assert_rows, connect, finished_tasks, frame, tuples
 
 
 def minimal_keys(rows: list[tuple], names: list[str]) -> list[tuple]:
@@ -42,6 +43,30 @@ def test_candidate_keys_of_the_order_lines(spark, tiny_dir):
     assert_rows(found.drop("table_name"), minimal_keys(lines.fetchall(), lines.columns))
 
 
+def test_many_keys_are_proven_without_a_shuffle_for_each(spark):
+    others = [f"id % 2 + hash(id DIV 2, {seed}) % 3 AS c{seed}" for seed in range(6)]
+    df = spark.range(0, 50_000, 1, 2).selectExpr("id DIV 2 AS pair", *others)
+    with finished_tasks(spark) as tasks:
+        assert_rows(candidate_keys(df), [(f"c{seed},pair", 2, 50_000, False) for seed in range(6)])
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) < 30 * 50_000
+
+
+def test_candidate_keys_with_values_and_copies_too_frequent_for_one_task(spark):
+    rows = [(n if n % 2 else None, n // 2, str(n // 20)) for n in range(150)]
+    rows += [(n, None, "") for n in range(150, 200)] + [rows[0]] * 60 + [rows[1]] * 60 + rows[:10]
+    df = frame(spark, rows, "a int, b int, c string")
+    with patch("tablewright.operators.keys._BYTES_PER_BUCKET", 1400):
+        assert_rows(candidate_keys(df), minimal_keys(rows, df.columns))
+
+
+def test_candidate_keys_compare_nested_values(spark):
+    lists = [None, [], [None], [0.0], [-0.0], [float("nan")], [-float("nan")], [0.0, None]]
+    places = [None, {"city": None}, {"city": ""}]
+    rows = [(own, place, True) for own in lists for place in places]
+    df = frame(spark, rows, "list array<double>, place struct<city:string>, flag boolean")
+    assert tuples(candidate_keys(df)) == [("list,place", 2, 18, True)]
+
+
 def test_inclusions_among_more_columns_than_one_word_has_bits(spark):
     table = spark.range(100).selectExpr(*(f"id + {shift} AS c{shift}" for shift in range(70)))
     found = inclusions({"t": table}, [f"t.c{shift}" for shift in range(70)], ["t.c0", "t.c69"])
