@@ -32,7 +32,10 @@ def lookup(
     salted, and that key's rows in ``other`` are repeated once per salt. Heavy keys are looked for in
     ``sample_from``, if given: a table that is cheaper to compute than ``df`` and has a like spread of keys.
     """
-    needs_no_care = is_small(other) or is_small(df) or will_broadcast(other)
+    if not is_small(df) and will_broadcast(other):
+        # Without the hint, adaptive execution may yet turn to a shuffle join, for which nothing has been salted.
+        return _salted_join(df, F.broadcast(other), on, how, condition, {})
+    needs_no_care = is_small(other) or is_small(df)
     heavy = {} if needs_no_care else hot_keys(df if sample_from is None else sample_from, on)
     return _salted_join(df, other, on, how, condition, heavy)
 

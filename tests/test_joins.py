@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.joins import band_join, join_many_to_many, lookup, matched, unmatched
 from tablewright.session import settings
-from tests.support import assert_rows, busiest_task_share, frame, physical_plan
+from tests.support import assert_rows, busiest_task_share, finished_tasks, frame, physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -71,3 +71,13 @@ def test_band_join_with_more_bands_than_cells_equals_brute_force(spark):
     )
     expected = [(value, band) for value in values for band in bands_of(value) or [None]]
     assert_rows(joined.select("value", "band"), expected)
+
+
+def test_a_lookup_in_a_small_summary_never_gathers_the_rows_by_key(spark):
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("id", "id % 2 AS key")
+    running = spark.range(1000).selectExpr("id % 2 AS key", "sum(id) OVER (PARTITION BY id % 2 ORDER BY id) AS upto")
+    summary = running.groupBy("key").agg(F.max("upto").alias("total"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), finished_tasks(spark) as tasks:
+        joined = lookup(rows, summary, ["key"], "inner", F.col("id") * 100_000 < F.col("total")).distinct()
+        assert_rows(joined, [(0, 0, 249_500), (1, 1, 250_000), (2, 0, 249_500)])
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) <= 1000
