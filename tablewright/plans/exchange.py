@@ -92,13 +92,14 @@ def reconcile_settlement_files(spark: SparkSession, data_dir: str, output: str |
 def file_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the postings as Parquet, ORC, CSV and JSON, and return what each export reads back as.
 
-    Each format has its own folder, in which a rerun replaces the earlier export.
+    Each format has its own folder, in which a rerun replaces the earlier export. The CSV and JSON files are gzipped,
+    because as plain text they take many times the table's space.
     """
     output = output or new_folder(spark, "file_round_trip")
     postings = load(spark, data_dir, "postings")
 
     def export_and_import(file_format: str) -> DataFrame:
-        export = StoredTable(spark, f"{output}/{file_format}", file_format=file_format)
+        export = StoredTable(spark, f"{output}/{file_format}", file_format=file_format, compact=True)
         export.replace(postings)
         schema = None if file_format in SELF_DESCRIBING else postings.schema
         rows = read_files(spark, [export.path], file_format, schema)

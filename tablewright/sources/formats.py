@@ -30,6 +30,8 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _WRITE_OPTIONS = {"csv": _CSV_DIALECT, "json": MICROSECOND_TIMES}
+_ZSTD = {"compression": "zstd"}
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _READ_OPTIONS = {
     # The reader turns an unquoted empty field into nullValue and then every nullValue into null. A marker
     # that no file contains therefore keeps null apart from "" and from any other text.
@@ -44,9 +46,13 @@ _READ_OPTIONS = {
 }
 
 
-def write_files(df: DataFrame, path: str, file_format: str, partition_by: str | None = None) -> None:
-    """Write ``df`` to a folder that must not exist yet."""
+def write_files(
+    df: DataFrame, path: str, file_format: str, partition_by: str | None = None, compact: bool = False
+) -> None:
+    """Write ``df`` to a folder that must not exist yet. ``compact`` uses gzip for text and zstd for the others."""
     writer = df.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {}))
+    if compact:
+        writer = writer.options(**(_ZSTD if file_format in SELF_DESCRIBING else _GZIP))
     writer.save(path, partitionBy=partition_by)
 
 

@@ -49,12 +49,21 @@ class _Change:
 
 
 class StoredTable:
-    """A table in a folder. ``partition_by`` and ``file_format`` lay out a new one; an existing one keeps its own."""
+    """A table in a folder. ``partition_by`` and ``file_format`` lay out a new one; an existing one keeps its own.
+
+    With ``compact``, the files that are written from now on are compressed as :func:`write_files` describes.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+        compact: bool = False,
     ):
         self.spark = spark
+        self.compact = compact
         self._root = Location(spark, path)
         self._work = self._root.parent / "_publishing" / self._root.name
         self._last = self._last_change() or _Change(partition_by, file_format)
@@ -144,7 +153,7 @@ class StoredTable:
     def _write_draft(self, df: DataFrame, verify: Verifier | None = None) -> Location:
         draft = self._work / f"draft-{uuid4().hex}"
         try:
-            write_files(df, draft.path, self.file_format, self.partition_by)
+            write_files(df, draft.path, self.file_format, self.partition_by, self.compact)
             if verify:
                 verify(self._scan(draft, [_WHOLE_TABLE], df.schema))
         except Exception:

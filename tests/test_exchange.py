@@ -1,3 +1,4 @@
+import gzip
 from math import sqrt
 
 import pytest
@@ -8,11 +9,13 @@ from tablewright.operators.sampling import is_drawn
 from tablewright.plans.exchange import (
     ACCOUNT_CHILDREN,
     export_insert_statements,
+    file_round_trip,
     import_csv_files,
     reconcile_settlement_files,
     sample_linked_tables,
 )
 from tablewright.sources.tables import StoredTable
+from tests.awkward_ledger import write_ledger
 from tests.support import assert_rows, connect, query, tuples
 
 
@@ -59,3 +62,13 @@ def test_the_draw_favours_no_range_or_pattern_of_keys(spark):
     drawn = spark.range(200_000).where(is_drawn("id", 0.1, seed=1))
     for group in (F.col("id") % 10, F.floor(F.col("id") / 20_000)):
         assert [abs(count - 2000) < 200 for _, count in tuples(drawn.groupBy(group).count())] == [True] * 10
+
+
+def test_text_exports_take_a_fraction_of_their_plain_size(spark, tmp_path_factory, tmp_path):
+    postings = [{"posting_id": number, "kind": "payment", "channel": "branch"} for number in range(2000)]
+    data_dir = write_ledger(tmp_path_factory.mktemp("ledger"), {"postings": postings})
+    assert file_round_trip(spark, data_dir, str(tmp_path)).count() == 4 * len(postings)
+    for file_format in ("csv", "json"):
+        stored = b"".join(path.read_bytes() for path in tmp_path.glob(f"{file_format}/part-*"))
+        plain = gzip.decompress(stored)
+        assert plain.count(b"payment") == len(postings) and len(stored) < len(plain) / 3
