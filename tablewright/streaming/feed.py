@@ -12,6 +12,8 @@ from tablewright.sources.storage import Location
 from tablewright.streaming.job import StreamJob
 
 _BYTES_PER_TASK = 128 << 20
+# One task sorts each file of a split feed, and unpacked rows take many times their stored size.
+_BYTES_PER_FILE = 16 << 20
 _MIN_BATCHES = 3
 
 
@@ -51,7 +53,7 @@ def _split_new_files(job: StreamJob, source: str, table: DataFrame, inbox: Locat
         target, draft = inbox / f"{batch_id:010d}", inbox.parent / f"_draft-{uuid4().hex}"
         if target.exists():
             return
-        files = max(min(input_bytes(rows), input_bytes(table)) // _BYTES_PER_TASK, _MIN_BATCHES)
+        files = max(min(input_bytes(rows), input_bytes(table)) // _BYTES_PER_FILE, _MIN_BATCHES)
         if job.feed_order:
             if inbox.names():
                 rows = job.without_overdue(rows, rows.sparkSession.read.schema(table.schema).parquet(f"{inbox.path}/*"))

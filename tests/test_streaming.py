@@ -16,7 +16,7 @@ from tablewright.streaming.feed import follow, stream_files
 from tablewright.streaming.replicate import Replica
 from tablewright.streaming.sessions import Sessions
 from tablewright.streaming.totals import SlidingTotals
-from tests.support import assert_matches_sql, assert_rows, frame, stopped_at_commit, tuples
+from tests.support import arrow_table, assert_matches_sql, assert_rows, finished_tasks, frame, stopped_at_commit, tuples
 
 STATEMENTS = plain_sql()
 ENTRIES = "id bigint, owner string, at timestamp_ntz, arrived timestamp_ntz, amount decimal(12,2)"
@@ -146,3 +146,16 @@ def test_a_delayed_file_revises_no_window_and_loses_no_row(spark, tmp_path):
         totals = follow(job, str(tmp_path / "feed"), ENTRIES)
     assert_rows(totals.select("total"), [(1,), (7,), (9,)])
     assert tuples(job.set_aside()) == [overdue]
+
+
+def test_a_large_feed_is_sorted_in_small_pieces(spark, tmp_path):
+    lengths = {"length": 60 * MINUTE, "slide": 60 * MINUTE, "lateness": 120 * MINUTE}
+    job = SlidingTotals(spark, str(tmp_path / "out"), "id", "at", "arrived", ["owner"], "amount", **lengths)
+    chance, schema = Random(1), f"{ENTRIES}, padding binary"
+    times = [datetime(2024, 1, 1) + minutes * MINUTE for minutes in chance.sample(range(1200), 1200)]
+    rows = [(number, "a", time, time, 1, chance.randbytes(75_000)) for number, time in enumerate(times)]
+    pq.write_table(arrow_table(rows, schema), tmp_path / "feed.parquet", row_group_size=100)
+    with finished_tasks(spark) as tasks:
+        totals = follow(job, str(tmp_path / "feed.parquet"), schema)
+    assert_rows(totals.select("entry_count"), [(60,)] * 20)
+    assert max(task["Shuffle Read Metrics"]["Local Bytes Read"] for task in tasks) < 24 << 20
