@@ -11,6 +11,7 @@ from tablewright.functions.dates import day_of
 from tablewright.functions.numbers import or_zero
 from tablewright.functions.text import contains_ignoring_case
 from tablewright.operators.sets import one_row, union_all
+from tablewright.operators.skew import reusable, small_tasks
 
 
 def profile(df: DataFrame) -> DataFrame:
@@ -18,6 +19,7 @@ def profile(df: DataFrame) -> DataFrame:
 
     The table is read once. Each cell becomes a narrow row with one slot per data type, so values keep their own
     order, and equal values are counted before the shuffle. Only the two extremes are turned into text.
+    A large table is profiled at once, in as many tasks as its size calls for.
     """
     slots = {data_type: f"slot{index}" for index, data_type in enumerate(dict.fromkeys(t for _, t in df.dtypes))}
     position = F.col("_position")
@@ -33,7 +35,7 @@ def profile(df: DataFrame) -> DataFrame:
     cells = df.select("*", every_position).select(position, *(slot_value(t).alias(slot) for t, slot in slots.items()))
     counts = cells.groupBy(position, *slots.values()).count()
     has_value = any_of(F.col(slot).isNotNull() for slot in slots.values())
-    return (
+    summary = (
         counts.unionByName(one_row(df.sparkSession).select(every_position), allowMissingColumns=True)
         .groupBy(position)
         .agg(
@@ -46,6 +48,8 @@ def profile(df: DataFrame) -> DataFrame:
         )
         .drop("_position")
     )
+    with small_tasks(df):
+        return reusable(summary)
 
 
 def _as_text(value: Column, data_type: str) -> Column:

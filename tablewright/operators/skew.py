@@ -4,16 +4,19 @@ What is found here only ever decides how work is spread. No result depends on it
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.session import shuffle_partitions
+from tablewright.session import SHUFFLE_PARTITIONS, settings, shuffle_partitions
 from tablewright.workspace import materialize
 
 _SHARES_PER_TASK = 4
 _MAX_SHARES = 20_000
 SAMPLES_PER_SHARE = 64
+_STORED_BYTES_PER_TASK = 4 << 20
+_FILES_PER_TASK = 32
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -41,6 +44,26 @@ def reusable(df: DataFrame) -> DataFrame:
     return df if is_small(df) else materialize(df)
 
 
+def small_tasks(df: DataFrame) -> AbstractContextManager:
+    """A block in which the session takes more tasks, not larger ones, the more ``df`` reads.
+
+    This is for plans that hold their rows in hash tables or sorts, at dozens of times their stored size. Left
+    alone, Spark keeps to a fixed number of shuffle partitions, and even merges those into one per core.
+    """
+    spark, size = df.sparkSession, input_bytes(df)
+    if is_small(df) or size >= spark._jconf.defaultSizeInBytes():
+        return nullcontext()
+    sizes = {
+        SHUFFLE_PARTITIONS: max(shuffle_partitions(spark), min(size // _STORED_BYTES_PER_TASK, _MAX_SHARES)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _STORED_BYTES_PER_TASK,
+        "spark.sql.files.maxPartitionBytes": min(
+            spark._jconf.filesMaxPartitionBytes(), max(_STORED_BYTES_PER_TASK, size // _MAX_SHARES)
+        ),
+        "spark.sql.files.openCostInBytes": _STORED_BYTES_PER_TASK // _FILES_PER_TASK,
+    }
+    return settings(spark, {name: str(value) for name, value in sizes.items()})
+
+
 def share_count(spark: SparkSession) -> int:
     """Into how many equal shares a table is divided: a few per shuffle task, so that they even out."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
