@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tablewright.functions.columns import column, filled
 from tablewright.functions.dates import day_of, duration
 from tablewright.operators.sequences import bursts, join_sessions
+from tablewright.operators.skew import small_tasks
 from tablewright.streaming.dedupe import drop_repeats
 from tablewright.streaming.job import StreamJob, batch_note, for_each_stored_batch, has_batch
 
@@ -46,15 +47,20 @@ class Sessions(StreamJob):
             return
         spans = bursts(entries, by, self.time, self.amount, self.gap)
         if not table.exists:
-            table.append(self._filed(join_sessions(spans, by, self.gap)), batch_note(batch_id))
+            with small_tasks(entries):
+                table.append(self._filed(join_sessions(spans, by, self.gap)), batch_note(batch_id))
             return
         groups = entries.select(*by).distinct()
         nearby = table.read(table.partitions_of(self._days_in_reach(entries)) | {None})
-        reopened = table.partitions_of(nearby.join(groups, by, "left_semi"))
+        # With the batch's side first, the join runs in the stream's own session, whose settings no one else uses.
+        touched = groups.join(nearby, by)
+        with small_tasks(touched):
+            reopened = table.partitions_of(touched)
         stored = table.read(reopened).drop("last_day")
         joined = join_sessions(spans.unionByName(stored.join(groups, by, "left_semi")), by, self.gap)
         sessions = joined.unionByName(stored.join(groups, by, "left_anti"))
-        table.append(self._filed(sessions), batch_note(batch_id), instead_of=reopened)
+        with small_tasks(sessions):
+            table.append(self._filed(sessions), batch_note(batch_id), instead_of=reopened)
 
     def _days_in_reach(self, entries: DataFrame) -> DataFrame:
         """The days on which a session of up to a day may end if an entry touches it."""

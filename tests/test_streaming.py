@@ -10,6 +10,7 @@ import pytest
 
 from tablewright.plans import JOBS, plain_sql
 from tablewright.plans.ledger import ACCOUNT_FEED
+from tablewright.session import SHUFFLE_PARTITIONS, settings
 from tablewright.sources.catalog import SCHEMAS, load
 from tablewright.streaming.dedupe import thin_out_copies
 from tablewright.streaming.feed import follow, stream_files
@@ -159,3 +160,15 @@ def test_a_large_feed_is_sorted_in_small_pieces(spark, tmp_path):
         totals = follow(job, str(tmp_path / "feed.parquet"), schema)
     assert_rows(totals.select("entry_count"), [(60,)] * 20)
     assert max(task["Shuffle Read Metrics"]["Local Bytes Read"] for task in tasks) < 24 << 20
+
+
+def test_many_sessions_are_joined_in_more_tasks_than_the_session_asks_for(spark, tmp_path):
+    job = Sessions(spark, str(tmp_path), key="id", by=["owner"], time="at", amount="amount", gap=30 * MINUTE)
+    chance, days = Random(1), [datetime(2024, 1, day, 12) for day in range(1, 21)]
+    visits = [(chance.randbytes(500).hex(), day) for day in days for _ in range(1000)]
+    with settings(spark, {SHUFFLE_PARTITIONS: "1"}), finished_tasks(spark) as tasks:
+        for batch in (0, 1):
+            rows = [(2 * at + batch, owner, day + batch * MINUTE, day, 1) for at, (owner, day) in enumerate(visits)]
+            deliver(spark, job, rows)
+    assert tuples(job.result().groupBy("entry_count").count()) == [(2, len(visits))]
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 0.6 * len(visits)
