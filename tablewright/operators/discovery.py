Hold fewer counts in each task of discover_dependencies

Symptom: discover_dependencies needed more memory per task as the table grew, until its counts spilled to disk.
Evidence: The number of tasks was fixed, and the same value pairs were held by many of them. On 1.6 million postings a task that counted pairs took 122 MB, and that stage wrote 5.8 million partial counts.
Fix: Let the number of tasks follow the table's size, bring equal values of the most varied repeating column together before pairs are counted, and keep one entry per value instead of one per value and column. A large table is now examined when the job is called.
Effect: at 1 GB of input CPU 1427 -> 683 s, shuffle 3.45 -> 3.90 GB, spill 0.74 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 58 -> 5 s, peak JVM execution memory of a task 841 -> 76 MB; at 6 GB of input CPU 4974 -> 4085 s, shuffle 23.66 -> 25.57 GB, spill 5.97 -> 0.00 GB, read 3.66 -> 3.70 GB, longest task 73 -> 4 s, peak JVM execution memory of a task 1357 -> 168 MB; with hot keys, at 1 GB of input CPU 986 -> 1048 s, shuffle 3.45 -> 4.02 GB, spill 0.65 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 37 -> 4 s, peak JVM execution memory of a task 841 -> 84 MB.

@@ -11,9 +11,12 @@ from tablewright.functions.columns import column, filled, record
 from tablewright.functions.numbers import or_zero, quotient, ratio
 from tablewright.operators.joins import lookup
 from tablewright.operators.sets import one_row, union_all
+from tablewright.operators.skew import is_small, reusable, small_tasks
 from tablewright.workspace import materialize_and_measure
 
 _WORD_BITS = 63
+# With no more values than this, each one recurs in every task however the rows are dealt out.
+_FEW_VALUES = 1000
 
 
 def dependencies(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -25,21 +28,32 @@ def dependencies(df: DataFrame, names: Sequence[str]) -> DataFrame:
     A value that occurs once can be in no conflict, and a pair of values that occurs once is never more frequent
     than another (the "stripped partitions" of TANE, Huhtala et al., 1999). So only what repeats is passed on,
     and a key-like column adds almost nothing to the work.
+    A large table is examined at once, in as many tasks as its size calls for.
     """
+    with small_tasks(df):
+        return reusable(_count_conflicts(df, names))
+
+
+def _count_conflicts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     positions = range(len(names))
     # As text, all columns fit one table of counts. The prefix keeps every real value apart from null.
     texts = [F.coalesce(F.concat(F.lit("="), column(name).cast("string")), F.lit("")) for name in names]
     cells = df.select(*texts).toDF(*(f"cell{position}" for position in positions))
     census = _Census.take(cells)
 
-    every_position = F.explode(F.lit(list(positions)))
-    sizes = census.repeated.withColumnRenamed("position", "determinant").withColumn("dependent", every_position)
+    def excess(dependent: int) -> Column:
+        most_together = F.max(F.when(F.col("dependent") == dependent, F.col("together")))
+        return F.max("rows") - F.coalesce(most_together, F.lit(1))
+
+    sizes = census.repeated.withColumnRenamed("position", "determinant")
     groups = (
-        _repeated_pairs(census.without_unique_values(cells))
+        _repeated_pairs(census.with_equal_values_together(census.without_unique_values(cells)))
         .unionByName(sizes, allowMissingColumns=True)
-        .groupBy("determinant", "dependent", "value")
-        .agg((F.max("rows") - F.coalesce(F.max("together"), F.lit(1))).alias("excess"))
+        .groupBy("determinant", "value")
+        .agg(F.array(*map(excess, positions)).alias("excesses"))
+        .select("determinant", F.posexplode("excesses").alias("dependent", "excess"))
     )
+    every_position = F.explode(F.lit(list(positions)))
     listed = one_row(df.sparkSession).withColumn("determinant", every_position).withColumn("dependent", every_position)
     return (
         groups.unionByName(listed, allowMissingColumns=True)
@@ -91,6 +105,15 @@ class _Census:
             blanked = lookup(blanked, kept, [name], sample_from=cells).withColumn(name, F.col("value")).drop("value")
         return blanked
 
+    def with_equal_values_together(self, cells: DataFrame) -> DataFrame:
+        """Deal the rows out by the most varied column that isn't key-like, which has the most distinct pairs.
+
+        Each of its pairs is then held by one task instead of many. Spark splits a value that is too heavy for one.
+        """
+        columns = zip(self.distinct_counts, cells.columns, self.key_like)
+        count, name = max(((count, name) for count, name, key_like in columns if not key_like), default=(0, None))
+        return cells if count <= _FEW_VALUES or is_small(cells) else cells.hint("rebalance", name)
+
 
 def _repeated_pairs(cells: DataFrame) -> DataFrame:
     """How often a determinant's ``value`` occurs ``together`` with each dependent value, if more than once."""

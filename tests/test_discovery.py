@@ -1,15 +1,17 @@
 """Keys, inclusions, repeated submissions, funnels and rules on rows that are built to be hard."""
 
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from itertools import combinations
+from itertools import combinations, permutations
 from random import Random
 from unittest.mock import patch
 
 import pytest
 
-from tablewright.operators.discovery import inclusions
+from tablewright.operators.discovery import dependencies, inclusions
 from tablewright.operators.keys import candidate_keys
 from tablewright.plans import JOBS, plain_sql
+from tablewright.session import SHUFFLE_PARTITIONS, settings, shuffle_partitions
 from tests.awkward_ledger import write_ledger
 from tests.support import assert_matches_sql, assert_rows, connect, finished_tasks, frame, tuples
 
@@ -99,3 +101,40 @@ def test_rules_of_any_size_are_found(spark, tmp_path):
     postings = [{"posting_id": number, "tag_list": own} for number, own in enumerate(lists)]
     data_dir = write_ledger(tmp_path, {"postings": postings + postings[:20]})
     assert_matches_sql(JOBS["association_rules"](spark, data_dir), data_dir, plain_sql()["association_rules"])
+
+
+def counted_dependencies(rows: list[tuple], names: list[str]) -> list[tuple]:
+    """By counting every pair of values."""
+    found = []
+    for first, second in permutations(range(len(names)), 2):
+        groups = defaultdict(Counter)
+        for row in rows:
+            groups[row[first]][row[second]] += 1
+        excess = [group.total() - max(group.values()) for group in groups.values()]
+        found.append((names[first], names[second], len(groups), sum(map(bool, excess)), sum(excess), not any(excess)))
+    return found
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("count", [0, 1, 9000])
+def test_dependencies_with_nulls_copies_and_a_heavy_value(spark, count):
+    chance = Random(count)
+    owners = [chance.choice([None, 0, *chance.sample(range(1500), 3)]) for _ in range(count)]
+    texts = [None, "", "=", "a", "A", "a "]
+    rows = [(at or None, owner, owner and owner % 7, chance.choice(texts)) for at, owner in enumerate(owners)]
+    rows += rows[1::20]
+    df = frame(spark, rows, "id bigint, owner bigint, branch int, text string")
+    assert_rows(dependencies(df, df.columns), counted_dependencies(rows, df.columns))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_no_task_holds_much_of_a_large_table_with_a_heavy_value(spark, tmp_path):
+    count, names = 300_000, ["code", "owner", "place"]
+    values = [f"sha2(string({value}), 256)" for value in ("id", "if(id % 2 = 0, 0, id % 80000)", "id % 30011")]
+    spark.range(0, count, 1, 12).selectExpr(*values).toDF(*names).write.parquet(str(tmp_path / "rows"))
+    with settings(spark, {SHUFFLE_PARTITIONS: "1"}), finished_tasks(spark) as tasks:
+        found = tuples(dependencies(spark.read.parquet(str(tmp_path / "rows")), names))
+        assert shuffle_partitions(spark) == 1
+    assert ("code", "owner", count, 0, 0, True) in found
+    assert ("place", "code", 30_011, 30_011, count - 30_011, False) in found
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 0.4 * count
