@@ -1,6 +1,7 @@
 """Dropping the rows that a feed delivers more than once, however late and in whatever order they come."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -12,8 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from tablewright.functions.columns import any_of, column
 from tablewright.functions.dates import month_of
 from tablewright.operators.skew import will_broadcast
+from tablewright.session import settings
 from tablewright.sources.tables import StoredTable
 from tablewright.streaming.job import StreamJob, for_each_batch
+from tablewright.workspace import materialize_and_measure, release
 
 
 def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
@@ -40,11 +43,15 @@ class Ingest(StreamJob):
 
     Rows with the same key must be equal. The table itself shows what has been seen, so there is no state to outgrow
     and no row is too late. A batch is compared only with the stored keys in its own range of each month.
+
+    ``is_sparse`` says that the rows are a few picked from a much larger feed. Every look at a batch would pick them
+    again, so they are copied out once, and their one range of keys is measured on the way.
     """
 
     key: str
     arrival: str
     name: str = "rows"
+    is_sparse: bool = False
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {self.name: for_each_batch(stream, lambda batch, _: self.add(batch))}
@@ -55,14 +62,34 @@ class Ingest(StreamJob):
     def add(self, rows: DataFrame) -> None:
         """Store those of the rows that the table lacks."""
         batch = rows.withColumn("arrival_month", month_of(self.arrival))
-        table, fresh = self.table(self.name, "arrival_month"), batch.dropDuplicates([self.key])
-        if table.exists:
-            fresh = fresh.join(self._stored_keys(table, batch), self.key, "left_anti").select(*batch.columns)
-        table.append(fresh)
-
-    def _stored_keys(self, table: StoredTable, batch: DataFrame) -> DataFrame:
+        table = self.table(self.name, "arrival_month")
+        if not table.exists:
+            table.append(batch.dropDuplicates([self.key]))
+            return
+        with self._measured(batch) as (batch, extents):
+            stored = self._stored_keys(table, batch, extents)
+            table.append(batch.dropDuplicates([self.key]).join(stored, self.key, "left_anti").select(*batch.columns))
+
+    @contextmanager
+    def _measured(self, batch: DataFrame) -> Iterator[tuple[DataFrame, dict]]:
+        """The batch or its copy, and for each of its months two keys between which that month's lie."""
         month, key = F.col("arrival_month").cast("string"), column(self.key)
-        extents = {name: ends for name, *ends in batch.groupBy(month).agg(F.min(key), F.max(key)).collect()}
-        in_range = any_of(key.between(low, high) for low, high in extents.values())
+        if not self.is_sparse:
+            yield batch, {name: ends for name, *ends in batch.groupBy(month).agg(F.min(key), F.max(key)).collect()}
+            return
+        # The struct keeps a null month in the set.
+        months = F.collect_set(F.struct(month))
+        copy, found = materialize_and_measure(batch, months=months, low=F.min(key), high=F.max(key))
+        try:
+            # Left alone, Spark would pack the small files together, and one task would sort what many had picked.
+            with settings(copy.sparkSession, {"spark.sql.files.minPartitionNum": str(len(copy.inputFiles()) or 1)}):
+                yield copy, {name: (found["low"], found["high"]) for (name,) in found["months"]}
+        finally:
+            release(copy)
+
+    def _stored_keys(self, table: StoredTable, batch: DataFrame, extents: dict) -> DataFrame:
+        in_range = any_of(column(self.key).between(low, high) for low, high in extents.values())
         stored, keys = table.read(extents).where(in_range).select(self.key), batch.select(self.key)
+        if self.is_sparse and will_broadcast(stored):
+            return stored
         return stored.join(keys, self.key, "left_semi") if will_broadcast(keys) else stored

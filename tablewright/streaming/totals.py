@@ -123,7 +123,7 @@ class SlidingTotals(StreamJob):
         return column(self.arrival).between(time, time + duration(self.lateness)).eqNullSafe(True)
 
     def _side_table(self) -> Ingest:
-        return Ingest(self.spark, self.folder, self.key, self.arrival, name="set_aside")
+        return Ingest(self.spark, self.folder, self.key, self.arrival, name="set_aside", is_sparse=True)
 
     def _report(self, windows: DataFrame) -> DataFrame:
         return windows.select(

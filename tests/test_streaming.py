@@ -149,6 +149,38 @@ def test_a_delayed_file_revises_no_window_and_loses_no_row(spark, tmp_path):
     assert tuples(job.set_aside()) == [overdue]
 
 
+def test_a_batch_is_read_once_for_its_windows_and_once_for_its_late_rows(spark, tmp_path):
+    lengths = {"length": 60 * MINUTE, "slide": 60 * MINUTE, "lateness": 120 * MINUTE}
+    job = SlidingTotals(spark, str(tmp_path), "id", "at", "arrived", ["owner"], "amount", **lengths)
+    times = [datetime(2024, 1, 1) + minutes * MINUTE for minutes in range(2000)]
+    rows = [(number, "a", time if number % 50 else time - 121 * MINUTE, time, 1) for number, time in enumerate(times)]
+    deliver(spark, job, rows[:1000])
+    with finished_tasks(spark) as tasks:
+        deliver(spark, job, rows[1000:])
+    assert_rows(job.set_aside(), rows[::50])
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 2100
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_odd_rows_are_set_aside_once_despite_repeats_and_a_stop(spark, tmp_path, broadcast_limit):
+    lengths = {"length": 60 * MINUTE, "slide": 60 * MINUTE, "lateness": 120 * MINUTE}
+    job = SlidingTotals(spark, str(tmp_path), "id", "at", "arrived", ["owner"], "amount", **lengths)
+    january, march = datetime(2024, 1, 1), datetime(2024, 3, 1)
+    first = [(9, None, None, january, None), (5, "a", january, None, 1), (1, "", january, march, 1)]
+    later = [(7, "a", march, january, 1), (None, "a", None, march, 1), (3, None, None, None, None)]
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("scratch-*"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        for rows in (first, [], [(2, "a", march, march, 1)]):
+            deliver(spark, job, rows)
+        with stopped_at_commit(1):
+            deliver(spark, job, first + later * 2)
+        deliver(spark, job, first)
+    assert_rows(job.set_aside(), first + later)
+    assert_rows(job.result(), [(march, march + 60 * MINUTE, "a", 1, 1)])
+    assert set(scratch.glob("scratch-*")) == before
+
+
 def test_a_large_feed_is_sorted_in_small_pieces(spark, tmp_path):
     lengths = {"length": 60 * MINUTE, "slide": 60 * MINUTE, "lateness": 120 * MINUTE}
     job = SlidingTotals(spark, str(tmp_path / "out"), "id", "at", "arrived", ["owner"], "amount", **lengths)
